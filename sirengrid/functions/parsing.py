@@ -113,6 +113,7 @@ def as_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
-def as_seconds(timestamp: Column | str) -> Column:
+def as_seconds(column: str) -> Column:
     """A timestamp without time zone, in wall-clock seconds."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), timestamp)
+    # Not `timestamp_diff`, which would pass through the session's time zone.
+    return (F.col(column) - F.expr(_EPOCH)).cast("bigint")

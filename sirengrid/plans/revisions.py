@@ -91,9 +91,10 @@ class CrashStore:
         if step > 0:
             self._apply(step - 1)
         is_known = F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS), F.lit(False))
+        unknown = revisions.where(~is_known).distinct()
         run_concurrently(
             self.spark,
-            lambda: self.quarantine.upsert(self.quarantine.next_step(), revisions.where(~is_known)),
+            lambda: self.quarantine.upsert(self.quarantine.next_step(), unknown),
             lambda: self.changes.append(step, self._changes_from(revisions.where(is_known))),
         )
         self._apply(step)

@@ -31,7 +31,7 @@ def by_id_range(column: str, n_partitions: int = 256, ids_per_range: int = 2**22
 
 
 def _as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
 class StepLog:

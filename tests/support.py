@@ -10,10 +10,12 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sirengrid import sql_twins
+from sirengrid.sources.files import Files
 from sirengrid.sources.schemas import EXPORTS
 
 SPARK_TYPES = {
@@ -29,14 +31,42 @@ def export_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(EXPORTS[name]))
 
 
-def write_exports(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write a data folder with the given rows. Exports that are not named are empty."""
+def write_exports(folder: Path, feeds: Iterable[str] = (), **tables: Iterable[dict]) -> str:
+    """Write a data folder. Exports without rows are empty; `feeds` are folders to deliver into."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in EXPORTS:
-        pq.write_table(export_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+        if name in feeds:
+            (folder / f"{name}.parquet").mkdir()
+        else:
+            pq.write_table(export_table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
+def deliver(data_dir: str, feed: str, rows: Iterable[dict]) -> None:
+    """Add one file to a feed."""
+    folder = Path(data_dir, f"{feed}.parquet")
+    pq.write_table(export_table(feed, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a run."""
+
+
+@contextmanager
+def stop_before_note(name: str) -> Iterator[None]:
+    """Stop the block's job when it has done a piece of work but has not yet recorded that."""
+    commit_note = Files.commit_note
+
+    def commit_unless_named(files: Files, path: str, note: dict) -> None:
+        if path.endswith(f"/{name}.json"):
+            raise Stopped(f"stopped before {name}")
+        commit_note(files, path, note)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        patch.setattr(Files, "commit_note", commit_unless_named)
+        yield
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each export of a data folder."""
     database = duckdb.connect()
