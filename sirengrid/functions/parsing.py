@@ -2,16 +2,13 @@
 
 Each reader gives null for text that is not in its format, so no bad value stops a job. The shape
 is checked before any cast, because Spark's casts accept more than the exports allow (`NaN`,
-`1d`, `2019-1`) and pay for an exception on every value that they reject.
+`1d`, `2019-1`) and pay for an exception on every value that they reject. Reading text is most of
+the work of most jobs, so the readers are built to be cheap on the usual spelling.
 
 Times are wall-clock. They are held as seconds since 1970-01-01 00:00:00 with 24 hours in every
 day, which keeps all arithmetic independent of the session's time zone and of daylight saving.
 """
 
-import math
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,27 +19,50 @@ DAY = 24 * HOUR
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # The text formats of the exports.
-_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?:19|20)[0-9]{2}"
-_ISO_DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
-_TIME = _DATE + r" (?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]"
-_CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
-_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-_ZIP_CODE = r" *+[0-9]{5}(?:-[0-9]{4})? *+"
+_YEAR = r"(?:20|19)\d\d"
+_DATE = rf"\d\d?/\d\d?/{_YEAR}"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_TIME_OF_DAY = r"(?:1[0-2]|0?[1-9]):[0-5]\d:[0-5]\d [AaPp][Mm]"
+_CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
+_ZIP_CODE = r" *+\d{5}(?:-\d{4})? *+"
+
+# The padded months and days that exist in every year.
+_SURE_DAY = (
+    r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])/(?:29|30)"
+    r"|(?:0[13578]|1[02])/31"
+)
+
+
+def _has_form(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
 
+def _if_form(text: str, pattern: str, value: str) -> Column:
+    return F.expr(f"IF({_has_form(text, pattern)}, {value}, NULL)")
 
-def _has_form(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
 
+def _slice(text: str, start: int, length: int) -> str:
+    """A part of ASCII text. Counting bytes, unlike counting characters, needs no scan."""
+    return f"string(substr(binary({text}), {start}, {length}))"
 
-def _month_first_date(text: Column) -> Column:
-    year = F.substring_index(text, "/", -1)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.concat_ws("-", year, month_and_day).try_cast("date")
+
+def _leading_date(text: str, padded_length: int) -> str:
+    month, day, year = _slice(text, 1, 2), _slice(text, 4, 2), _slice(text, 7, 4)
+    padded = f"concat({year}, '-', {month}, '-', {day})"
+    unpadded = rf"regexp_replace({text}, r'(\d+)/(\d+)/(\d+).*', '$3-$1-$2')"
+    return f"try_cast(IF(octet_length({text}) = {padded_length}, {padded}, {unpadded}) AS DATE)"
+
+
+def _trailing_time_of_day(text: str) -> str:
+    hour, minute, second = (f"int({_slice(text, start, 2)})" for start in (-11, -8, -5))
+    afternoon = f"IF({_slice(text, -2, 1)} IN ('P', 'p'), 12, 0)"
+    return f"(({hour} % 12 + {afternoon}) * {HOUR} + {minute} * {MINUTE} + {second})"
 
 
 def all_filled(*columns: str) -> Column:
     """Whether none of the text columns is null or empty."""
-    return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in columns))
 
 
 def read_text(column: str) -> Column:
@@ -52,55 +72,64 @@ def read_text(column: str) -> Column:
 
 def read_number(column: str) -> Column:
     """A finite decimal number, as a double. Spaces around it are allowed."""
-    text = F.col(column)
-    number = F.when(_has_form(text, _NUMBER), text.cast("double"))
+    # The cast would also take hexadecimal, a suffix such as `d`, and control characters at an end.
+    is_plain = (
+        f"trim({column}) >= '+' AND substr(trim({column}), -1) BETWEEN '.' AND '9' "
+        f"AND NOT contains({column}, 'x') AND NOT contains({column}, 'X')"
+    )
+    number = f"IF({is_plain}, try_cast({column} AS DOUBLE), NULL)"
     # The remainder leaves finite values alone and turns an overflow such as 1e999 into NaN.
-    return F.nanvl(number % math.inf, F.lit(None))
+    return F.expr(f"nanvl({number} % double('Infinity'), NULL)")
 
 
-def read_integer(column: str) -> Column:
-    """A whole number within 32 bits, in any spelling of a number: `7`, `7.0`, `7e0`."""
-    number = read_number(column)
+def as_integer(number: Column) -> Column:
+    """A number that is whole and fits 32 bits, as an integer."""
     whole = number.try_cast("int")
     return F.when(number == whole, whole)
 
 
+def read_integer(column: str) -> Column:
+    """A whole number within 32 bits, in any spelling of a number: `7`, `7.0`, `7e0`."""
+    return as_integer(read_number(column))
+
+
 def read_date(column: str) -> Column:
     """A month/day/year date of the years 1900 to 2099, padded or not."""
-    text = F.col(column)
-    return F.when(_has_form(text, _DATE), _month_first_date(text))
+    return _if_form(column, _DATE, _leading_date(column, len("MM/dd/yyyy")))
 
 
 def read_iso_date(column: str) -> Column:
     """A date of the years 1900 to 2099, written like `2019-01-05`."""
-    text = F.col(column)
-    return F.when(_has_form(text, _ISO_DATE), text.try_cast("date"))
+    return _if_form(column, _ISO_DATE, f"try_cast({column} AS DATE)")
 
 
 def read_time(column: str) -> Column:
     """A time such as `1/5/2019 3:04:05 PM`, in wall-clock seconds."""
-    text = F.col(column)
-    date = _month_first_date(F.substring_index(text, " ", 1))
-    hour = F.substring_index(F.substring_index(text, ":", 1), " ", -1).cast("int")
-    rest = F.substring_index(text, ":", -2)
-    minute, second = rest.substr(1, 2).cast("int"), rest.substr(4, 2).cast("int")
-    hour_of_day = hour % 12 + F.when(rest.substr(7, 1).isin("P", "p"), 12).otherwise(0)
-    seconds = midnight(date) + hour_of_day * HOUR + minute * MINUTE + second
-    return F.when(_has_form(text, _TIME), seconds)
+    date = _leading_date(column, len("MM/dd/yyyy hh:mm:ss AM"))
+    seconds = f"bigint(unix_date({date})) * {DAY} + {_trailing_time_of_day(column)}"
+    return _if_form(column, f"{_DATE} {_TIME_OF_DAY}", seconds)
+
+
+def read_duration(start: str, end: str) -> Column:
+    """The wall-clock seconds from one time to another; null unless both are readable.
+
+    Nearly all pairs fall on one day. Those take a single match and no calendar arithmetic.
+    """
+    same_day = rf"((?:{_SURE_DAY})/{_YEAR}) {_TIME_OF_DAY}~\1 {_TIME_OF_DAY}"
+    within_day = f"{_trailing_time_of_day(end)} - {_trailing_time_of_day(start)}"
+    quickly = _if_form(f"concat({start}, '~', {end})", same_day, within_day)
+    return F.coalesce(quickly, read_time(end) - read_time(start))
 
 
 def read_clock(column: str) -> Column:
     """A 24-hour clock reading such as `7:38`, in seconds since midnight."""
-    text = F.col(column)
-    hour = F.substring_index(text, ":", 1).cast("int")
-    minute = F.substring_index(text, ":", -1).cast("int")
-    return F.when(_has_form(text, _CLOCK), hour * HOUR + minute * MINUTE)
+    hour, minute = (f"int(substring_index({column}, ':', {side}))" for side in (1, -1))
+    return _if_form(column, _CLOCK, f"{hour} * {HOUR} + {minute} * {MINUTE}")
 
 
 def read_zip_code(column: str) -> Column:
     """The five digits of a ZIP or ZIP+4 code. Lost leading zeros are not guessed."""
-    text = F.col(column)
-    return F.when(_has_form(text, _ZIP_CODE), F.trim(text).substr(1, 5))
+    return _if_form(column, _ZIP_CODE, f"substr(trim({column}), 1, 5)")
 
 
 def midnight(date: Column) -> Column:

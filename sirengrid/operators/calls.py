@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.categories import VEHICLE_ACCIDENT
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import MINUTE, all_filled, read_time
+from sirengrid.functions.parsing import MINUTE, all_filled, read_duration, read_time
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.ordering import with_position
 from sirengrid.operators.zones import with_place, with_stored_point
@@ -49,15 +49,13 @@ def select_roles(export: DataFrame, **roles: Role) -> DataFrame:
 
 
 def with_response_time(calls: DataFrame) -> DataFrame:
-    """Read `disp_ts` and `arrivd_ts`, and add the gap in seconds and in whole minutes.
+    """Add `dispatch_second`, and the gap from `disp_ts` to `arrivd_ts` in seconds and in minutes.
 
     The minutes are cut toward zero. All are null where a time is unreadable; no row is dropped.
     """
-    timed = compute_once(
-        calls, dispatch_second=read_time("disp_ts"), arrival_second=read_time("arrivd_ts")
-    )
-    seconds = F.col("arrival_second") - F.col("dispatch_second")
-    return timed.withColumns({"response_seconds": seconds, MINUTES: (seconds / MINUTE).cast("int")})
+    timed = compute_once(calls, response_seconds=read_duration("disp_ts", "arrivd_ts"))
+    minutes = (F.col("response_seconds") / MINUTE).cast("int")
+    return timed.withColumns({"dispatch_second": read_time("disp_ts"), MINUTES: minutes})
 
 
 def answered_calls(calls: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import read_integer, read_number
+from sirengrid.functions.parsing import as_integer, read_number
 from sirengrid.functions.statistics import mae, r_squared, rmse, varies, weighted_mean
 from sirengrid.operators.ordering import histogram, quantile, running_totals, with_position
 from sirengrid.runtime import materialize, small_table
@@ -26,8 +26,9 @@ WHOLE_NUMBERS = {"event_type_value", "zone", "day_of_year", "accident_count", "c
 
 def typed_scores(log: DataFrame, *columns: str) -> DataFrame:
     """Read some text columns of a prediction log as numbers; what is unreadable becomes null."""
-    readers = {name: read_integer if name in WHOLE_NUMBERS else read_number for name in columns}
-    return compute_once(log, **{name: read(name) for name, read in readers.items()})
+    numbers = compute_once(log, **{name: read_number(name) for name in columns})
+    whole = [name for name in columns if name in WHOLE_NUMBERS]
+    return numbers.withColumns({name: as_integer(F.col(name)) for name in whole})
 
 
 def judged(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +72,29 @@ def test_readers_agree_with_plain_python(spark, reader, plain, odd, valid):
     assert found == {text: plain(text) for text in texts}
 
 
+@pytest.mark.parametrize("text", ["0x1p3", "0X1.8P1", "1\x00", "\x1f1", "+NaN", "1/", "1e5F"])
+def test_what_only_a_cast_takes_for_a_number_is_unreadable(spark, text):
+    assert read(spark, parsing.read_number, [text]) == [None]
+
+
+def test_a_duration_is_the_difference_of_two_readable_times(spark):
+    start, end = "04/30/2019 12:05:59 AM", "04/30/2019 1:10:00 pm"
+    days = (f"{month:02}/{day:02}" for month in range(14) for day in range(33))
+    dates = [f"{day}/{year}" for day in days for year in (1899, 1900, 2000, 2019, 2100)]
+    pairs = [
+        *((f"{date} 11:59:01 AM", f"{date} 12:03:00 PM") for date in dates),
+        *((edited, end) for edited in one_edit_away(start)),
+        *((start, edited) for edited in one_edit_away(end)),
+        *((edited, edited) for edited in one_edit_away(start)),
+        *product(ODD_TIMES, repeat=2),
+        (f"{start}~{end}", ""),
+    ]
+    table = small_table(spark, pairs, "sent string, came string")
+    for sent, came, found in table.select("*", parsing.read_duration("sent", "came")).collect():
+        times = plain_time(sent), plain_time(came)
+        assert found == (None if None in times else times[1] - times[0]), (sent, came)
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.datetimes(dt.datetime(1900, 1, 1), dt.datetime(2099, 12, 31)), min_size=50))
 def test_any_time_comes_back_from_its_text(spark, moments):
