@@ -12,6 +12,8 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     generator, and a generator of one row stays inside whole-stage code generation. Unused
     columns are not pruned from it, so pass only those that are needed.
     """
+    if not columns:
+        return rows
     packed = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
     rows = rows.withColumn("_once", packed).drop(*columns)
     return rows.select("*", F.inline_outer("_once")).drop("_once")

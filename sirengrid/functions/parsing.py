@@ -23,6 +23,7 @@ _YEAR = r"(?:20|19)\d\d"
 _DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _TIME_OF_DAY = r"(?:1[0-2]|0?[1-9]):[0-5]\d:[0-5]\d [AaPp][Mm]"
+_TIME = f"{_DATE} {_TIME_OF_DAY}"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 _ZIP_CODE = r" *+\d{5}(?:-\d{4})? *+"
 
@@ -34,29 +35,25 @@ _SURE_DAY = (
 )
 
 
-def _has_form(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _if_form(text: str, pattern: str, value: str, otherwise: str = "NULL") -> str:
+    return rf"IF({text} RLIKE r'\A{pattern}\z', {value}, {otherwise})"
 
 
-def _if_form(text: str, pattern: str, value: str) -> Column:
-    return F.expr(f"IF({_has_form(text, pattern)}, {value}, NULL)")
-
-
-def _slice(text: str, start: int, length: int) -> str:
-    """A part of ASCII text. Counting bytes, unlike counting characters, needs no scan."""
-    return f"string(substr(binary({text}), {start}, {length}))"
+def _year_first(text: str) -> str:
+    """The date at the start of a readable date or time, in the order that a cast takes."""
+    return rf"regexp_replace({text}, r'(\d+)/(\d+)/(\d+).*', '$3-$1-$2')"
 
 
 def _leading_date(text: str, padded_length: int) -> str:
-    month, day, year = _slice(text, 1, 2), _slice(text, 4, 2), _slice(text, 7, 4)
+    month, day, year = (f"substr({text}, {span})" for span in ("1, 2", "4, 2", "7, 4"))
     padded = f"concat({year}, '-', {month}, '-', {day})"
-    unpadded = rf"regexp_replace({text}, r'(\d+)/(\d+)/(\d+).*', '$3-$1-$2')"
-    return f"try_cast(IF(octet_length({text}) = {padded_length}, {padded}, {unpadded}) AS DATE)"
+    is_padded = f"octet_length({text}) = {padded_length}"
+    return f"try_cast(IF({is_padded}, {padded}, {_year_first(text)}) AS DATE)"
 
 
 def _trailing_time_of_day(text: str) -> str:
-    hour, minute, second = (f"int({_slice(text, start, 2)})" for start in (-11, -8, -5))
-    afternoon = f"IF({_slice(text, -2, 1)} IN ('P', 'p'), 12, 0)"
+    hour, minute, second = (f"try_cast(substr({text}, {at}, 2) AS INT)" for at in (-11, -8, -5))
+    afternoon = f"IF(substr({text}, -2, 1) IN ('P', 'p'), 12, 0)"
     return f"(({hour} % 12 + {afternoon}) * {HOUR} + {minute} * {MINUTE} + {second})"
 
 
@@ -95,19 +92,19 @@ def read_integer(column: str) -> Column:
 
 def read_date(column: str) -> Column:
     """A month/day/year date of the years 1900 to 2099, padded or not."""
-    return _if_form(column, _DATE, _leading_date(column, len("MM/dd/yyyy")))
+    return F.expr(_if_form(column, _DATE, _leading_date(column, len("MM/dd/yyyy"))))
 
 
 def read_iso_date(column: str) -> Column:
     """A date of the years 1900 to 2099, written like `2019-01-05`."""
-    return _if_form(column, _ISO_DATE, f"try_cast({column} AS DATE)")
+    return F.expr(_if_form(column, _ISO_DATE, f"try_cast({column} AS DATE)"))
 
 
 def read_time(column: str) -> Column:
     """A time such as `1/5/2019 3:04:05 PM`, in wall-clock seconds."""
     date = _leading_date(column, len("MM/dd/yyyy hh:mm:ss AM"))
     seconds = f"bigint(unix_date({date})) * {DAY} + {_trailing_time_of_day(column)}"
-    return _if_form(column, f"{_DATE} {_TIME_OF_DAY}", seconds)
+    return F.expr(_if_form(column, _TIME, seconds))
 
 
 def read_duration(start: str, end: str) -> Column:
@@ -116,20 +113,23 @@ def read_duration(start: str, end: str) -> Column:
     Nearly all pairs fall on one day. Those take a single match and no calendar arithmetic.
     """
     same_day = rf"((?:{_SURE_DAY})/{_YEAR}) {_TIME_OF_DAY}~\1 {_TIME_OF_DAY}"
-    within_day = f"{_trailing_time_of_day(end)} - {_trailing_time_of_day(start)}"
-    quickly = _if_form(f"concat({start}, '~', {end})", same_day, within_day)
-    return F.coalesce(quickly, read_time(end) - read_time(start))
+    first, last = (
+        _if_form(text, _TIME, f"try_cast({_year_first(text)} AS DATE)") for text in (start, end)
+    )
+    days = _if_form(f"concat({start}, '~', {end})", same_day, "0", f"datediff({last}, {first})")
+    clock_gap = f"{_trailing_time_of_day(end)} - {_trailing_time_of_day(start)}"
+    return F.expr(f"bigint({days}) * {DAY} + ({clock_gap})")
 
 
 def read_clock(column: str) -> Column:
     """A 24-hour clock reading such as `7:38`, in seconds since midnight."""
     hour, minute = (f"int(substring_index({column}, ':', {side}))" for side in (1, -1))
-    return _if_form(column, _CLOCK, f"{hour} * {HOUR} + {minute} * {MINUTE}")
+    return F.expr(_if_form(column, _CLOCK, f"{hour} * {HOUR} + {minute} * {MINUTE}"))
 
 
 def read_zip_code(column: str) -> Column:
     """The five digits of a ZIP or ZIP+4 code. Lost leading zeros are not guessed."""
-    return _if_form(column, _ZIP_CODE, f"substr(trim({column}), 1, 5)")
+    return F.expr(_if_form(column, _ZIP_CODE, f"substr(trim({column}), 1, 5)"))
 
 
 def midnight(date: Column) -> Column:

@@ -11,6 +11,7 @@ from sirengrid.plans import (
     forecasts,
     frame_upkeep,
     full_run,
+    influences,
     ingest,
     maps,
     predictions,
@@ -19,6 +20,7 @@ from sirengrid.plans import (
     response,
     revisions,
     training,
+    zone_trends,
 )
 from sirengrid.streaming import bursts, calls, matching, monitors
 
@@ -34,27 +36,31 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.crash_files_ingest,
         ingest.calls_typed_load,
         ingest.agency_calls_union,
+        ingest.typed_snapshot,
         quality.call_quarantine,
         quality.crash_screening,
         quality.input_profile,
         quality.weather_calendar_audit,
         quality.feature_drift,
+        quality.delivery_lateness,
         revisions.weather_source_merge,
         revisions.crash_counts_upsert,
         frame_upkeep.frame_late_refresh,
         frame_upkeep.frame_backfill_resume,
-        response.feature_correlations,
         response.event_class_summary,
         response.zip_response_profile,
-        response.weather_response_bands,
-        response.crash_load_response,
-        response.zone_feature_effects,
         response.response_cap_impact,
-        response.zone_rolling_response,
-        response.zone_year_change,
         response.hour_of_week_response,
-        response.dispatch_load_response,
-        response.zone_mean_baseline,
+        response.call_stage_times,
+        influences.feature_correlations,
+        influences.weather_response_bands,
+        influences.crash_load_response,
+        influences.zone_feature_effects,
+        influences.dispatch_load_response,
+        zone_trends.zone_rolling_response,
+        zone_trends.zone_year_change,
+        zone_trends.zone_mean_baseline,
+        zone_trends.zone_credible_ranking,
         maps.geodesic_grid,
         maps.borough_income_heatmap,
         maps.zone_activity_grid,
@@ -64,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maps.geodesic_cell_response,
         maps.grid_resolution_sweep,
         maps.zone_neighbour_smoothing,
+        maps.zone_map_layer,
         collisions.crash_hotspots,
         collisions.nearest_crash_match,
         collisions.crash_corridors,
@@ -90,6 +97,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         predictions.prediction_scatter_bins,
         predictions.daily_response_series,
         predictions.segment_error_metrics,
+        predictions.prediction_margins,
         full_run.full_run_zone_report,
         monitors.stream_crash_counts,
         monitors.stream_zone_hourly_response,

@@ -11,7 +11,7 @@ from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import MINUTE, all_filled, read_duration, read_time
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.ordering import with_position
-from sirengrid.operators.zones import with_place, with_stored_point
+from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.sources.schemas import MINUTES
 
 Role = int | str
@@ -31,7 +31,7 @@ class CallRoles:
 
 
 # The column positions in the exports of the two known agencies.
-CITY_ROLES = CallRoles(event_type=11, dispatch=14, arrival=15, location=(17, 18))
+CITY_ROLES = CallRoles(event_type=11, dispatch=14, arrival=15, location=(17, 18), call_id="row_id")
 ZIP_ROLES = CallRoles(event_type=1, dispatch=10, arrival=11, location=(18,))
 
 
@@ -48,6 +48,23 @@ def select_roles(export: DataFrame, **roles: Role) -> DataFrame:
     return export.select(*(column(role, choice) for role, choice in roles.items()))
 
 
+def in_common_layout(export: DataFrame, roles: CallRoles) -> DataFrame:
+    """Cut an export with coordinates down to its role columns, under the names used here."""
+    if len(roles.location) != 2:
+        raise ValueError("the location roles must be a latitude and a longitude")
+    calls = select_roles(
+        export,
+        row_id=roles.call_id,
+        incident_date="incident_date",
+        typ_desc=roles.event_type,
+        latitude=roles.location[0],
+        longitude=roles.location[1],
+        disp_ts=roles.dispatch,
+        arrivd_ts=roles.arrival,
+    )
+    return calls.withColumn("row_id", F.col("row_id").cast("bigint"))
+
+
 def with_response_time(calls: DataFrame) -> DataFrame:
     """Add `dispatch_second`, and the gap from `disp_ts` to `arrivd_ts` in seconds and in minutes.
 
@@ -64,43 +81,19 @@ def answered_calls(calls: DataFrame, required: Sequence[str]) -> DataFrame:
     return with_response_time(complete).where(F.col("response_seconds") >= MINUTE)
 
 
-def usable_calls(
-    export: DataFrame, roles: CallRoles = CITY_ROLES, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The answered calls that state a type, a date and a point, which stay raw text here.
-
-    `carry` names further columns of the export to keep.
-    """
-    if len(roles.location) != 2:
-        raise ValueError("the location roles must be a latitude and a longitude")
-    calls = select_roles(
-        export,
-        row_id=roles.call_id,
-        incident_date="incident_date",
-        typ_desc=roles.event_type,
-        latitude=roles.location[0],
-        longitude=roles.location[1],
-        disp_ts=roles.dispatch,
-        arrivd_ts=roles.arrival,
-        **{name: name for name in carry},
-    )
-    return answered_calls(calls, ["incident_date", "typ_desc", "latitude", "longitude"])
-
-
-def keep_located(placed: DataFrame) -> DataFrame:
-    """Of rows that went through `with_place`, those with a date and a zone."""
-    located = placed.where(F.col("event_date").isNotNull() & F.col("zone").isNotNull())
-    return with_stored_point(located).withColumn("day_of_year", F.dayofyear("event_date"))
+def usable_calls(export: DataFrame) -> DataFrame:
+    """The answered calls that state a type, a date and a point, which stay raw text here."""
+    return answered_calls(export, ["incident_date", "typ_desc", "latitude", "longitude"])
 
 
-def located_calls(export: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def located_calls(export: DataFrame) -> DataFrame:
     """The usable calls that have a readable date and lie in a zone. No row is shuffled."""
-    return keep_located(with_place(usable_calls(export, carry=carry), "incident_date"))
+    return keep_located(with_place(usable_calls(export), "incident_date"))
 
 
-def vehicle_accident_calls(export: DataFrame) -> DataFrame:
-    """The located calls whose type mentions a vehicle accident, whatever their event class."""
-    return located_calls(export).where(F.col("typ_desc").contains(VEHICLE_ACCIDENT))
+def is_vehicle_accident() -> Column:
+    """Whether a call's type mentions a vehicle accident, whatever its event class."""
+    return F.col("typ_desc").contains(VEHICLE_ACCIDENT)
 
 
 def event_dictionary(calls: DataFrame) -> DataFrame:

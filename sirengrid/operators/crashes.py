@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.parsing import all_filled
 from sirengrid.operators.joins import lookup
-from sirengrid.operators.zones import with_place, with_stored_point
+from sirengrid.operators.zones import keep_located, with_place
 
 FIRST_YEAR = 2018
 KEPT = "kept"
@@ -31,12 +31,18 @@ def screen_crashes(reports: DataFrame, first_year: int = FIRST_YEAR) -> DataFram
     return with_place(reports, "crash_date").withColumn("status", status)
 
 
+def located_crashes(reports: DataFrame) -> DataFrame:
+    """The reports of any year that have a readable date and lie in a zone."""
+    return keep_located(with_place(reports, "crash_date"))
+
+
 def counted_crashes(reports: DataFrame) -> DataFrame:
     """The reports that screening keeps, with their date, 32-bit point and zone."""
-    return with_stored_point(with_place(reports, "crash_date").where(is_counted()))
+    return located_crashes(reports).where(is_counted())
 
 
 def count_by_day_and_zone(crashes: DataFrame) -> DataFrame:
+    """The `accident_count` of located crashes."""
     return crashes.groupBy(DAY_AND_ZONE).agg(F.count("*").alias("accident_count"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import as_integer, read_number
+from sirengrid.functions.parsing import MINUTE, as_integer, read_number
 from sirengrid.functions.statistics import mae, r_squared, rmse, varies, weighted_mean
 from sirengrid.operators.ordering import histogram, quantile, running_totals, with_position
 from sirengrid.runtime import materialize, small_table
@@ -172,6 +172,24 @@ def daily_series(scored: DataFrame) -> DataFrame:
     return days.withColumn("last_day", days.select(F.max("day_of_year")).scalar())
 
 
+def error_margins(scored: DataFrame, is_past: Column, segment: str, percent: int) -> DataFrame:
+    """Per segment, the margin that held `percent` of the past errors, and how many later ones.
+
+    Errors are rounded up to whole seconds, which makes their histogram small.
+    """
+    seconds = F.ceil(F.abs(residual()) * MINUTE).alias("seconds")
+    by_error = judged(scored).dropna(subset=segment).groupBy(segment, seconds)
+    counts = by_error.agg(F.count_if(is_past).alias("n"), F.count_if(~is_past).alias("later"))
+    errors = running_totals(counts, ["n", "later"], ["seconds"], [segment])
+    by_segment = errors.where(F.col("total_n") > 0).groupBy(segment)
+    return by_segment.agg(
+        F.sum("n").alias("n_past"),
+        quantile("seconds", percent).alias("margin_seconds"),
+        F.sum("later").alias("n_later"),
+        F.try_divide(quantile("running_later", percent), F.sum("later")).alias("later_coverage"),
+    )
+
+
 def least_squares(rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
     """The weights of an ordinary least-squares fit of the minutes, with an intercept.
 

@@ -62,8 +62,8 @@ _ARRIVE = {
 
 
 def wrap_longitude(lon: Column) -> Column:
-    """The same meridian, from -180 up to but not including 180."""
-    return lon - 360 * F.floor((lon + 180) / 360)
+    """The same meridian, from -180 up to but not including 180, for a value within a turn of it."""
+    return F.when(lon >= 180, lon - 360).when(lon < -180, lon + 360).otherwise(lon)
 
 
 def travel(rows: DataFrame, start: str, bearing: Column, metres: Column, end: str) -> DataFrame:

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirengrid.runtime import measure
-
-BROADCAST_SETTING = "spark.sirengrid.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+from sirengrid.runtime import BROADCAST_LIMIT, measure
 
 
 def lookup(
@@ -24,7 +21,7 @@ def lookup(
     not shuffled at all. Otherwise both sides are shuffled afresh, which is the shape in which
     adaptive execution splits a hot key of `rows` over many tasks.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     table, _, n_bytes = measure(table, extra_bytes)
-    side = F.broadcast(table) if n_bytes <= limit else table.hint("merge")
+    is_small = n_bytes <= BROADCAST_LIMIT.of(table.sparkSession)
+    side = F.broadcast(table) if is_small else table.hint("merge")
     return rows.join(side, list(on), how)

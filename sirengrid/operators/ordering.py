@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirengrid.operators.joins import lookup
-from sirengrid.runtime import materialize, measure
-
-RANGE_SETTING = "spark.sirengrid.rangeBytes"
-DEFAULT_RANGE_BYTES = 32 * 2**20
+from sirengrid.runtime import RANGE_LIMIT, materialize, measure
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -28,7 +25,7 @@ def running_totals(
     A table too large for one task is cut into ranges of equal size, whatever the sizes of its
     groups. Each range is summed alone and then shifted by the sums of the ranges before it.
     """
-    limit = int(rows.sparkSession.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_BYTES)))
+    limit = RANGE_LIMIT.of(rows.sparkSession)
     rows, _, n_bytes = measure(rows)
     if n_bytes <= limit:
         return _sum_in_windows(rows, amounts, order_by, group_by)

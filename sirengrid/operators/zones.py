@@ -10,17 +10,19 @@ from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import read_date, read_number
 
 
-def with_place(rows: DataFrame, date_column: str | None = None) -> DataFrame:
+def with_place(
+    rows: DataFrame, date_column: str | None = None, grid: Grid = CITY_GRID, narrow: bool = True
+) -> DataFrame:
     """Read the `latitude` and `longitude` text into `lat`, `lon` and `zone`.
 
     A `date_column` is read into `event_date`. What cannot be determined is null; no row is dropped.
-    The zone is that of the point as it is stored, in 32-bit floats.
+    The zone is that of the point as it is stored, in 32-bit floats, unless `narrow` is off.
     """
     parsed = {"lat": read_number("latitude"), "lon": read_number("longitude")}
     if date_column is not None:
         parsed["event_date"] = read_date(date_column)
-    zone = CITY_GRID.cell_of(F.col("lat").cast("float"), F.col("lon").cast("float"))
-    return compute_once(compute_once(rows, **parsed), zone=zone)
+    point = (F.col(name).cast("float" if narrow else "double") for name in ("lat", "lon"))
+    return compute_once(compute_once(rows, **parsed), zone=grid.cell_of(*point))
 
 
 def with_stored_point(placed: DataFrame) -> DataFrame:
@@ -30,6 +32,12 @@ def with_stored_point(placed: DataFrame) -> DataFrame:
     )
 
 
+def keep_located(placed: DataFrame) -> DataFrame:
+    """Of rows that went through `with_place`, those with a date and a zone."""
+    located = placed.dropna(subset=["event_date", "zone"])
+    return with_stored_point(located).withColumn("day_of_year", F.dayofyear("event_date"))
+
+
 def grid_cells(spark: SparkSession, grid: Grid = CITY_GRID) -> DataFrame:
     """Every zone of a grid with its column, row, bounds and centre."""
     zone = F.col("id").cast("int")

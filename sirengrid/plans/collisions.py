@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import CITY_GRID
-from sirengrid.operators.calls import keep_located, vehicle_accident_calls
+from sirengrid.operators.calls import is_vehicle_accident
 from sirengrid.operators.components import connected_regions
 from sirengrid.operators.crashes import DAY_AND_ZONE
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.proximity import SPOT, nearest_within
-from sirengrid.operators.zones import with_place
-from sirengrid.plans.inputs import load_crash_counts, load_crashes
+from sirengrid.plans.inputs import load_calls, load_crash_counts, load_crashes, load_located_crashes
 from sirengrid.runtime import materialize
-from sirengrid.sources.tables import read_export
 
 ALL_YEARS = 0
 
@@ -52,9 +50,9 @@ def nearest_crash_match(spark: SparkSession, data_dir: str, radius_m: float = 50
 
     Also counts the crashes within the radius, which tells how sure the link is.
     """
-    calls = vehicle_accident_calls(read_export(spark, data_dir, "service_calls"))
+    calls = load_calls(spark, data_dir).where(is_vehicle_accident())
     calls = materialize(calls.select("row_id", *SPOT))
-    reports = keep_located(with_place(read_export(spark, data_dir, "crashes"), "crash_date"))
+    reports = load_located_crashes(spark, data_dir)
     crashes = reports.select(F.col("collision_id").alias("id"), *SPOT).distinct()
     return lookup(calls, nearest_within(calls, crashes, radius_m), SPOT).select(
         "row_id",

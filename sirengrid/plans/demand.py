@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import read_date
-from sirengrid.operators.calls import event_dictionary, keep_located, usable_calls, with_event_index
+from sirengrid.operators.calls import event_dictionary, usable_calls, with_event_index
 from sirengrid.operators.frame import HOLDOUT_START, is_before, with_event_class
 from sirengrid.operators.ordering import histogram, quantile
-from sirengrid.operators.zones import with_place
+from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_calls
 from sirengrid.runtime import materialize
 from sirengrid.sources.output import open_output

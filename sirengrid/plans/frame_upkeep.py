@@ -189,7 +189,7 @@ class MonthlyBackfill:
         if not months:
             return []
         dates = [dt.date.fromisoformat(month) for month in months]
-        calls = located_calls(self.calls.where(_month_of("incident_date").isin(dates)), ["event_id"])
+        calls = located_calls(self.calls.where(_month_of("incident_date").isin(dates)))
         counts = crash_counts(self.crashes.where(_month_of("crash_date").isin(dates)))
         frame = enrich(capped_calls(calls), self.weather, counts)
         frame = frame.withColumn("month_start", F.trunc("event_date", "month"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sirengrid.ml.model import DEFAULT_TREES, TreeSettings
 from sirengrid.ml.tuning import Search
-from sirengrid.operators.calls import CITY_ROLES, CallRoles, usable_calls
+from sirengrid.operators.calls import CITY_ROLES, CallRoles, in_common_layout
 from sirengrid.operators.crashes import FIRST_YEAR
 from sirengrid.operators.frame import SLOW_MINUTES
 from sirengrid.operators.weather import daily_weather
@@ -19,7 +19,7 @@ from sirengrid.sources import schemas
 from sirengrid.sources.files import Files
 from sirengrid.sources.output import open_output
 from sirengrid.sources.shards import read_shards
-from sirengrid.sources.tables import PARQUET, export_path, format_of, read_table
+from sirengrid.sources.tables import PARQUET, export_path, read_export_at, read_table
 
 INPUTS = ("service_calls", "crashes", "weather_daily")
 
@@ -63,11 +63,8 @@ def run_all_stages(
     it skips the finished stages and redoes one that was stopped halfway.
     """
     paths = dict(zip(INPUTS, map(str, (calls_path, crashes_path, weather_path)), strict=True))
-    calls, crashes, weather = (
-        read_table(spark, path, schemas.EXPORTS[name], format_of(spark, path))
-        for name, path in paths.items()
-    )
-    usable_calls(calls, settings.roles)
+    calls, crashes, weather = (read_export_at(spark, path, name) for name, path in paths.items())
+    in_common_layout(calls, settings.roles)
     out = open_output(spark, out_dir, *paths.values(), fmt=settings.fmt)
 
     def table(name: str, schema: StructType) -> DataFrame:

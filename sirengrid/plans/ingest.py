@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from sirengrid.functions.parsing import as_timestamp, read_date, read_number, read_text, read_time
 from sirengrid.operators.calls import CITY_ROLES, ZIP_ROLES, CallRoles, answered_calls, select_roles
 from sirengrid.operators.uploads import OK, parse_uploads
-from sirengrid.runtime import map_concurrently
+from sirengrid.plans.inputs import OTHER_TIMES, load_calls, load_located_crashes
+from sirengrid.runtime import SPLIT_LIMIT
 from sirengrid.sources.files import Files
 from sirengrid.sources.output import open_output
-from sirengrid.sources.schemas import EXPORTS, MINUTES
+from sirengrid.sources.schemas import EXPORTS, MINUTES, SNAPSHOT_TABLES
 from sirengrid.sources.tables import CSV, PARQUET, export_path, read_export, read_table
 
-# An export up to this size may be read by a single task, and is spread out before it is written.
-SMALL_EXPORT_BYTES = 256 * 2**20
+# The small exports that a snapshot holds unchanged, so that it can stand in for the data folder.
+COPIED_EXPORTS = ("weather_daily", "weather_sheet", "service_areas")
 
 
 class Agency(NamedTuple):
@@ -46,7 +47,7 @@ def crash_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
             "file_id", "line_no", F.col("status").alias("reason"), "raw_line"
         ),
     }
-    map_concurrently(spark, lambda table: out.write(*table), tables.items())
+    out.store_all(tables)
     return lines.drop("raw_line")
 
 
@@ -61,7 +62,9 @@ def calls_typed_load(
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
     if csv_dir is None:
         export = read_export(spark, data_dir, "service_calls")
-        if Files(spark).size(export_path(spark, data_dir, "service_calls")) <= SMALL_EXPORT_BYTES:
+        n_bytes = Files(spark).size(export_path(spark, data_dir, "service_calls"))
+        if n_bytes <= SPLIT_LIMIT.of(spark):
+            # So small an export may be read by a single task, which would write a single file.
             export = export.repartition(max(2, spark.sparkContext.defaultParallelism), "row_id")
         out.write("calls_csv", export, CSV)
         csv_dir = out.path("calls_csv")
@@ -82,6 +85,34 @@ def calls_typed_load(
     return out.store("typed_calls", typed)
 
 
+def typed_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the text of the calls and crashes once, into a folder that stands in for the exports.
+
+    Reading text is most of what a report costs. Given this folder as their data, the reports, maps
+    and models scan a few typed columns instead, and their filters reach the Parquet files. Returns
+    the size and the span of dates of both typed tables.
+    """
+    out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
+    located = {
+        "located_calls": load_calls(spark, data_dir, OTHER_TIMES),
+        "located_crashes": load_located_crashes(spark, data_dir),
+    }
+    tables = {name: rows.to(SNAPSHOT_TABLES[name]) for name, rows in located.items()}
+    present = (name for name in COPIED_EXPORTS if Files(spark).count(f"{data_dir}/{name}.*"))
+    tables |= {name: read_export(spark, data_dir, name) for name in present}
+    stored = out.store_all({f"{name}.{PARQUET}": rows for name, rows in tables.items()})
+    spans = (
+        stored[f"{name}.{PARQUET}"].select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
+        for name in located
+    )
+    return reduce(DataFrame.unionByName, spans)
+
+
 def agency_calls_union(
     spark: SparkSession,
     data_dir: str,

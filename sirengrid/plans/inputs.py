@@ -1,11 +1,16 @@
-"""The views of the exports that most jobs start from. Each reads only the exports it needs."""
+"""The views of the exports that most jobs start from. Each reads only the exports it needs.
 
-from collections.abc import Sequence
+The data folder may also be one that `typed_snapshot` wrote, which spares them reading text.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirengrid.functions.once import compute_once
+from sirengrid.functions.parsing import read_time
 from sirengrid.operators.calls import located_calls
-from sirengrid.operators.crashes import count_by_day_and_zone, counted_crashes
+from sirengrid.operators.crashes import count_by_day_and_zone, is_counted, located_crashes
 from sirengrid.operators.frame import capped_calls, enrich, has_weather
 from sirengrid.operators.weather import (
     HAND_KEPT_SHEET,
@@ -13,18 +18,33 @@ from sirengrid.operators.weather import (
     daily_weather,
     weather_readings,
 )
-from sirengrid.sources.schemas import TRAINING_FRAME
-from sirengrid.sources.tables import format_of, read_export, read_table
+from sirengrid.sources.files import Files
+from sirengrid.sources.schemas import SNAPSHOT_TABLES, TRAINING_FRAME
+from sirengrid.sources.tables import PARQUET, format_of, read_export, read_table
+
+# The times of a call that few jobs need, and the export's columns that hold them.
+OTHER_TIMES = {"entry_second": "add_ts", "close_second": "closng_ts"}
+
 
+def _from_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    path = f"{data_dir}/{name}.{PARQUET}"
+    if not Files(spark).exists(path):
+        return None
+    return read_table(spark, path, SNAPSHOT_TABLES[name], PARQUET)
 
-def load_calls(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """All answered calls with a type, a date and a zone, however slow."""
-    return located_calls(read_export(spark, data_dir, "service_calls"), carry)
 
+def load_calls(spark: SparkSession, data_dir: str, times: Iterable[str] = ()) -> DataFrame:
+    """All answered calls with a type, a date and a zone, however slow, and any `OTHER_TIMES`."""
+    stored = _from_snapshot(spark, data_dir, "located_calls")
+    if stored is not None:
+        return stored
+    calls = located_calls(read_export(spark, data_dir, "service_calls"))
+    return compute_once(calls, **{name: read_time(OTHER_TIMES[name]) for name in times})
 
-def load_capped_calls(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+
+def load_capped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the training frame, before weather and crashes are added."""
-    return capped_calls(load_calls(spark, data_dir, carry))
+    return capped_calls(load_calls(spark, data_dir))
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +60,15 @@ def load_weather_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
+def load_located_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash reports of any year with a date and a zone."""
+    stored = _from_snapshot(spark, data_dir, "located_crashes")
+    return located_crashes(read_export(spark, data_dir, "crashes")) if stored is None else stored
+
+
 def load_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash reports that pass screening."""
-    return counted_crashes(read_export(spark, data_dir, "crashes"))
+    return load_located_crashes(spark, data_dir).where(is_counted())
 
 
 def load_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from sirengrid.operators.frame import call_totals
 from sirengrid.operators.ordering import histogram, quantile
 from sirengrid.operators.zones import grid_cells, matrix_rows, with_block
 from sirengrid.plans.inputs import load_calls, load_capped_calls, load_crashes
-from sirengrid.runtime import observed
+from sirengrid.runtime import materialize, observed
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import MINUTES
-from sirengrid.sources.tables import read_export
+from sirengrid.sources.tables import TEXT, read_export
 
 ALL_CLASSES = -1
 SWEPT_CELL_SIZES = (0.0025, 0.005, 0.01, 0.02)
@@ -67,6 +67,30 @@ def borough_income_heatmap(
     )
 
 
+def zone_map_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every zone as a GeoJSON polygon with its borough, calls and response time, for map viewers.
+
+    Stores `zone_map` with one feature per line.
+    """
+    zones = _borough_cells(spark).join(
+        _response_by(load_calls(spark, data_dir), "zone"), "zone", "left"
+    )
+    facts = ("zone", "borough", "n_calls", "avg_response_time")
+    # GeoJSON wants a closed ring, counterclockwise, with longitude first.
+    corners = (("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax"))
+    ring = F.array(*(F.array(F.round(x, 7), F.round(y, 7)) for x, y in (*corners, corners[0])))
+    polygon = F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates"))
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        polygon.alias("geometry"),
+        F.struct(*facts).alias("properties"),
+    )
+    text = F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature")
+    layer = materialize(zones.fillna({"n_calls": 0}).select(*facts, text))
+    open_output(spark, out_dir, data_dir).write("zone_map", layer.select("feature"), TEXT)
+    return layer
+
+
 def borough_response_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether richer boroughs are reached faster: response times by borough and event class.
 

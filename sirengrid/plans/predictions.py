@@ -118,3 +118,16 @@ def segment_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = {"event_class": "event_type_value", "cluster_label": "cluster_prediction"}
     scored = _load_scores(spark, data_dir, "prediction", *segments.values())
     return evaluation.segment_metrics(scored, **segments)
+
+
+def prediction_margins(
+    spark: SparkSession, data_dir: str, percent: int = 90, split_day: int = 183
+) -> DataFrame:
+    """The margin to quote with a prediction of each event class, and whether it keeps its promise.
+
+    The margin covers `percent` of the errors before `split_day` of the year. `later_coverage` is
+    the share of the later errors that it covers too.
+    """
+    scored = _load_scores(spark, data_dir, "prediction", "event_type_value", "day_of_year")
+    is_past = F.col("day_of_year") < split_day
+    return evaluation.error_margins(scored, is_past, "event_type_value", percent)

@@ -11,7 +11,7 @@ from sirengrid.operators.calls import (
     CITY_ROLES,
     CallRoles,
     event_dictionary,
-    keep_located,
+    in_common_layout,
     usable_calls,
     with_event_index,
 )
@@ -24,7 +24,7 @@ from sirengrid.operators.crashes import (
 )
 from sirengrid.operators.frame import SLOW_MINUTES, capped_calls, is_slow
 from sirengrid.operators.weather import with_weather
-from sirengrid.operators.zones import with_place
+from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_calls, load_crash_counts, load_weather
 from sirengrid.runtime import materialize, observed
 from sirengrid.sources import schemas
@@ -160,10 +160,8 @@ def store_crash_counts(out: Output, reports: DataFrame, first_year: int = FIRST_
 
 
 def store_usable_calls(out: Output, export: DataFrame, roles: CallRoles = CITY_ROLES) -> DataFrame:
-    export, read = observed(export, n=F.count("*"))
-    calls, kept = observed(
-        usable_calls(export, roles).select(schemas.USABLE_CALLS.names), n=F.count("*")
-    )
+    calls, read = observed(in_common_layout(export, roles), n=F.count("*"))
+    calls, kept = observed(usable_calls(calls).select(schemas.USABLE_CALLS.names), n=F.count("*"))
     stored = out.store("usable_calls", calls)
     out.report("usable_calls", kept=kept.get["n"], dropped=read.get["n"] - kept.get["n"])
     return stored

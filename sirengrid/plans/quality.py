@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import MINUTE, all_filled, read_number
+from sirengrid.functions.parsing import MINUTE, all_filled, read_date, read_number
 from sirengrid.functions.statistics import weighted_mean
 from sirengrid.ml.features import FEATURES
 from sirengrid.operators.calls import with_response_time
@@ -16,12 +16,13 @@ from sirengrid.operators.ordering import running_totals
 from sirengrid.operators.weather import calendar_faults, with_weather
 from sirengrid.operators.zones import with_place, with_stored_point
 from sirengrid.plans.inputs import load_calls, load_frame, load_weather, load_weather_sources
-from sirengrid.runtime import map_concurrently, materialize, observed, small_table
+from sirengrid.runtime import materialize, observed, small_table
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import MINUTES
 from sirengrid.sources.tables import PARQUET, read_export
 
 PROFILED_EXPORTS = ("service_calls", "crashes", "weather_daily")
+EVENT_DATES = {"service_calls": "incident_date", "crashes": "crash_date"}
 
 
 def call_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def crash_screening(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "crash_quarantine": screened.where(~is_kept).select(*reports.columns, "status"),
     }
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
-    kept, rejected = map_concurrently(spark, lambda table: out.store(*table), tables.items())
+    kept, rejected = out.store_all(tables).values()
     return kept.unionByName(rejected.select(verdict), allowMissingColumns=True)
 
 
@@ -129,6 +130,27 @@ def weather_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select(*faults.columns, "n_calls", joined_rows.alias("joined_rows"))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event the calls and the crash reports are delivered.
+
+    `cumulative_share` is how complete a day is after that wait, which tells when it can be trained
+    on and how far back a refresh has to reach.
+    """
+
+    def waits(name: str) -> DataFrame:
+        deliveries = read_export(spark, data_dir, name).groupBy(
+            F.col(EVENT_DATES[name]).alias("date"), F.to_date("received_at").alias("delivered_on")
+        )
+        days_late = F.datediff("delivered_on", read_date("date")).alias("days_late")
+        return deliveries.count().select(F.lit(name).alias("table_name"), days_late, "count")
+
+    late = reduce(DataFrame.unionByName, map(waits, EVENT_DATES))
+    counts = late.groupBy("table_name", "days_late").agg(F.sum("count").alias("n_rows"))
+    totals = running_totals(materialize(counts).dropna(), ["n_rows"], ["days_late"], ["table_name"])
+    share = F.col("running_n_rows") / F.col("total_n_rows")
+    return totals.select(*counts.columns, share.alias("cumulative_share"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature and the label have moved since the calls that the last model scored.
 

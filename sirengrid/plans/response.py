@@ -1,85 +1,24 @@
-"""Reports on measured response times: by class, weather, crash load, time and workload."""
+"""The distribution of measured response times: by class, ZIP code, zone, hour and stage."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirengrid.functions.categories import EVENT_CLASSES
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import DAY, HOUR, read_integer, read_time, read_zip_code
-from sirengrid.functions.statistics import correlation, intercept, slope, weighted_mean
+from sirengrid.functions.parsing import DAY, HOUR, read_integer, read_text, read_zip_code
+from sirengrid.functions.statistics import weighted_mean
 from sirengrid.operators.calls import ZIP_ROLES, answered_calls, select_roles
-from sirengrid.operators.crashes import DAY_AND_ZONE
-from sirengrid.operators.evaluation import error_metrics
-from sirengrid.operators.frame import (
-    HOLDOUT_START,
-    SLOW_MINUTES,
-    call_totals,
-    has_weather,
-    is_before,
-    is_slow,
-    with_event_class,
-)
-from sirengrid.operators.ordering import histogram, quantile, running_totals
-from sirengrid.operators.weather import with_weather
-from sirengrid.operators.zones import grid_cells
-from sirengrid.plans.inputs import (
-    load_calls,
-    load_capped_calls,
-    load_crash_counts,
-    load_frame,
-    load_weather,
-)
-from sirengrid.runtime import materialize
-from sirengrid.sources.output import open_output
+from sirengrid.operators.frame import SLOW_MINUTES, has_weather, is_slow, with_event_class
+from sirengrid.operators.ordering import histogram, quantile
+from sirengrid.plans.inputs import OTHER_TIMES, load_calls, load_frame
 from sirengrid.sources.schemas import MINUTES
 from sirengrid.sources.tables import read_export
 
-CORRELATED_FEATURES = ("tavg", "prcp", "event_type_value", "zone", "day_of_year")
-LOCAL_FEATURES = ("tavg", "prcp", "accident_count")
-HEAVY_RAIN_INCHES = 0.5
-TEMPERATURE_BAND_F = 10
-
 
 def _mean_minutes() -> Column:
     """The mean response time of a histogram of minutes."""
     return weighted_mean(F.col(MINUTES), F.col("n"))
 
 
-def feature_correlations(
-    spark: SparkSession, data_dir: str, frame_dir: str | None = None
-) -> DataFrame:
-    """Pearson's correlation of response time with five features, over the rows with full weather.
-
-    `frame_dir` reads a stored training frame instead of building it from the exports.
-    """
-    if frame_dir is None:
-        frame = with_weather(load_capped_calls(spark, data_dir), load_weather(spark, data_dir))
-    else:
-        frame = load_frame(spark, data_dir, frame_dir)
-    correlations = frame.where(has_weather()).agg(
-        F.count("*").alias("n_rows"),
-        *(correlation(name, MINUTES).alias(name) for name in CORRELATED_FEATURES),
-    )
-    long = correlations.unpivot("n_rows", list(CORRELATED_FEATURES), "feature", "correlation")
-    return long.select("feature", "n_rows", "correlation")
-
-
-def zone_feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within each zone, how response time moves with temperature, precipitation and crashes."""
-    effects = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_rows"),
-            correlation(name, MINUTES).alias("correlation"),
-            slope(name, MINUTES).alias("slope"),
-            intercept(name, MINUTES).alias("intercept"),
-        )
-        for name in LOCAL_FEATURES
-    )
-    zones = load_frame(spark, data_dir).where(has_weather()).groupBy("zone")
-    return zones.agg(F.array(*effects).alias("effects")).select("zone", F.inline_outer("effects"))
-
-
 def event_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, spread and typical values of the training frame for each event class."""
     # The cap leaves few possible minutes, so counters give the exact median without a sort.
@@ -132,47 +71,6 @@ def zip_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.join(profiles, "zip_code", "left")
 
 
-def weather_response_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call volume and response time by amount of rain and by ten-degree band of temperature."""
-    by_date = load_calls(spark, data_dir).groupBy("event_date")
-    days = by_date.agg(*call_totals(), F.count_if(is_slow()).alias("n_slow"))
-    days = with_weather(days, load_weather(spark, data_dir)).where(has_weather())
-    rain = F.when(F.col("prcp") <= 0, "dry").when(F.col("prcp") < HEAVY_RAIN_INCHES, "light")
-    temperature = F.floor(F.col("tavg") / TEMPERATURE_BAND_F) * float(TEMPERATURE_BAND_F)
-    bands = days.groupBy(
-        rain.otherwise("heavy").alias("rain_band"),
-        temperature.try_cast("int").alias("temperature_band"),
-    )
-    return bands.agg(
-        F.sum("n_calls").alias("n_calls"),
-        F.count("*").alias("n_days"),
-        F.avg("n_calls").alias("calls_per_day"),
-        (F.sum("total_minutes") / F.sum("n_calls")).alias("avg_response_time"),
-        (F.sum("n_slow") / F.sum("n_calls")).alias("slow_share"),
-    )
-
-
-def crash_load_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether responses are slower on days with more crashes in the zone.
-
-    Busy zones have both more crashes and other travel times, so `avg_excess` compares each call
-    with the mean of its own zone and event class.
-    """
-    calls = load_capped_calls(spark, data_dir)
-    days = calls.groupBy(*DAY_AND_ZONE, "event_type_value").agg(*call_totals())
-    peers = Window.partitionBy("zone", "event_type_value")
-    usual = F.sum("total_minutes").over(peers) / F.sum("n_calls").over(peers)
-    days = days.withColumn("excess", F.col("total_minutes") - F.col("n_calls") * usual)
-    days = days.join(load_crash_counts(spark, data_dir), DAY_AND_ZONE, "left")
-    by_load = days.fillna({"accident_count": 0}).groupBy("accident_count")
-    return by_load.agg(
-        F.sum("n_calls").alias("n_calls"),
-        F.count_distinct(*DAY_AND_ZONE).alias("n_zone_days"),
-        (F.sum("total_minutes") / F.sum("n_calls")).alias("avg_response_time"),
-        (F.sum("excess") / F.sum("n_calls")).alias("avg_excess"),
-    )
-
-
 def response_cap_impact(spark: SparkSession, data_dir: str, cap: int = SLOW_MINUTES) -> DataFrame:
     """Per zone, how many slow calls the training frame's cap hides and how it lowers the mean."""
     n, slow = F.col("n"), is_slow(cap)
@@ -189,42 +87,6 @@ def response_cap_impact(spark: SparkSession, data_dir: str, cap: int = SLOW_MINU
     )
 
 
-def zone_rolling_response(spark: SparkSession, data_dir: str, window_days: int = 28) -> DataFrame:
-    """Each zone's daily response time, and its mean over the calls of the trailing four weeks."""
-    days = load_calls(spark, data_dir).groupBy("zone", "event_date").agg(*call_totals())
-    by_date = Window.partitionBy("zone").orderBy(F.unix_date("event_date"))
-    trailing = by_date.rangeBetween(1 - window_days, Window.currentRow)
-    window_calls = F.sum("n_calls").over(trailing)
-    return days.select(
-        "zone",
-        "event_date",
-        "n_calls",
-        (F.col("total_minutes") / F.col("n_calls")).alias("avg_response_time"),
-        window_calls.alias("window_calls"),
-        (F.sum("total_minutes").over(trailing) / window_calls).alias("window_avg_response_time"),
-    )
-
-
-def zone_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the zones by response time in each year, with the change from the year before.
-
-    A negative change is an improvement.
-    """
-    calls = load_capped_calls(spark, data_dir)
-    years = calls.groupBy("zone", F.year("event_date").alias("event_year")).agg(
-        F.count("*").alias("n_calls"), F.avg(MINUTES).alias("avg_response_time")
-    )
-    rank = F.rank().over(Window.partitionBy("event_year").orderBy("avg_response_time"))
-    year_before = Window.partitionBy("zone").orderBy("event_year").rangeBetween(-1, -1)
-
-    def change(name: str) -> Column:
-        return F.col(name) - F.first(name).over(year_before)
-
-    return years.withColumn("year_rank", rank).withColumns(
-        {"minutes_change": change("avg_response_time"), "rank_change": change("year_rank")}
-    )
-
-
 def hour_of_week_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and response time by event class, weekday (1 is Monday) and hour of dispatch."""
     second = F.col("dispatch_second")
@@ -245,75 +107,28 @@ def hour_of_week_response(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dispatch_load_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Response time by the number of other calls still open in the precinct at dispatch.
+def call_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a call's time goes: 'waiting' for dispatch, 'travel' and 'on_scene'.
 
-    Calls are never paired. Each opens at one second and closes at another, and a running total
-    over those seconds gives the load.
+    Response time covers only the travel, though the caller also sits through the wait. One row per
+    event class, urgency and stage; a stage counts where it has both ends, in the right order.
     """
-    calls = load_calls(spark, data_dir, carry=["precinct", "closng_ts"])
-    calls = compute_once(calls.where(F.col("precinct") != ""), close_second=read_time("closng_ts"))
-    stays_open = F.col("close_second") > F.col("dispatch_second")
-    seconds = F.array("dispatch_second", F.when(stays_open, F.col("close_second")))
-    events = calls.select(
-        "precinct", MINUTES, stays_open.alias("opens"), F.posexplode(seconds).alias("end", "second")
-    )
-    is_dispatch = F.col("end") == 0
-    opened = F.count_if(is_dispatch & F.col("opens"))
-    moments = (
-        events.dropna(subset="second")
-        .groupBy("precinct", "second")
-        .agg(
-            F.count_if(is_dispatch).alias("n_calls"),
-            F.sum(F.when(is_dispatch, F.col(MINUTES))).alias("total_minutes"),
-            opened.alias("opened"),
-            (opened - F.count_if(~is_dispatch)).alias("change"),
-        )
-    )
-    # A call that closes at this very second is no longer open, and one that opens is not yet.
-    open_calls = F.col("running_change") - F.col("opened")
-    return (
-        running_totals(moments, ["change"], ["second"], ["precinct"])
-        .where(F.col("n_calls") > 0)
-        .groupBy("precinct", open_calls.alias("open_calls"))
-        .agg(
-            F.sum("n_calls").alias("n_calls"),
-            (F.sum("total_minutes") / F.sum("n_calls")).alias("avg_response_time"),
-        )
+    calls = with_event_class(load_calls(spark, data_dir, OTHER_TIMES))
+    calls = compute_once(calls, dispatch_second=F.col("dispatch_second"))
+    dispatch, travel = F.col("dispatch_second"), F.col("response_seconds")
+    stages = calls.select(
+        "event_type_value",
+        F.coalesce(read_text("urgency"), F.lit("unknown")).alias("urgency"),
+        (dispatch - F.col("entry_second")).alias("waiting"),
+        travel.alias("travel"),
+        (F.col("close_second") - dispatch - travel).alias("on_scene"),
+    )
+    keys = ["event_type_value", "urgency", "stage"]
+    spans = stages.unpivot(keys[:2], None, "stage", "seconds").where(F.col("seconds") >= 0)
+    by_stage = histogram(spans, "seconds", keys).groupBy(keys)
+    return by_stage.agg(
+        F.sum("n").alias("n_calls"),
+        weighted_mean(F.col("seconds").cast("double"), F.col("n")).alias("avg_seconds"),
+        quantile("seconds", 50).alias("median_seconds"),
+        quantile("seconds", 90).alias("p90_seconds"),
     )
-
-
-def zone_mean_baseline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: str = HOLDOUT_START
-) -> DataFrame:
-    """Predict the calls from `split` on by the earlier mean of their zone and class.
-
-    This is the bar that a model has to clear. Without such history a call falls back on its class,
-    then on the whole city. Reports the baseline's errors.
-    """
-    place = ["zone", "event_type_value"]
-    calls = load_capped_calls(spark, data_dir).withColumn("is_past", is_before(split))
-    tallies = materialize(calls.groupBy("is_past", *place, MINUTES).agg(*call_totals()))
-
-    zones = grid_cells(spark).select("zone")
-    places = zones.withColumn("event_type_value", F.explode(F.lit(list(EVENT_CLASSES))))
-    sums = (F.sum(name).alias(name) for name in ("n_calls", "total_minutes"))
-    history = places.join(tallies.where("is_past").groupBy(place).agg(*sums), place, "left")
-
-    def level(basis: str, *keys: str) -> Column:
-        group = Window.partitionBy(*keys)
-        n = F.sum("n_calls").over(group)
-        mean = F.sum("total_minutes").over(group) / n
-        fields = F.lit(basis).alias("basis"), n.alias("n_history"), mean.alias("prediction")
-        return F.when(n > 0, F.struct(*fields))
-
-    best = F.coalesce(level("zone_class", *place), level("class", place[1]), level("city"))
-    means = history.select(*place, best.alias("best")).select(*place, "best.*")
-    # One row per zone and class: 9,408 whatever the data.
-    means = F.broadcast(materialize(means.fillna({"basis": "none", "n_history": 0})))
-
-    later = ~F.col("is_past")
-    metrics = error_metrics(tallies.where(later).join(means, place), {}, weight="n_calls")
-    open_output(spark, out_dir, data_dir).report("zone_mean_baseline", metrics=metrics)
-    predicted = calls.where(later).join(means, place)
-    return predicted.select("row_id", MINUTES, "basis", "n_history", "prediction")

@@ -19,6 +19,22 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class SizeLimit(NamedTuple):
+    """A number of bytes that a session setting can override."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The most that is broadcast, that one task puts in order, and that one task reads of a CSV file.
+BROADCAST_LIMIT = SizeLimit("spark.sirengrid.broadcastBytes", 128 * 2**20)
+RANGE_LIMIT = SizeLimit("spark.sirengrid.rangeBytes", 32 * 2**20)
+SPLIT_LIMIT = SizeLimit("spark.sirengrid.csvFileBytes", 256 * 2**20)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them all."""
     context = spark.sparkContext

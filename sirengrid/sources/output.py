@@ -1,12 +1,13 @@
 """The folder in which a job stores its tables and its report."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirengrid.runtime import scratch_folder
+from sirengrid.runtime import map_concurrently, scratch_folder
 from sirengrid.sources.files import Files
 from sirengrid.sources.tables import CSV, load_table, writer
 
@@ -33,6 +34,11 @@ class Output:
         self.write(name, rows, fmt)
         return load_table(self.spark, self.path(name), rows.schema, fmt or self.fmt)
 
+    def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`store` several tables side by side."""
+        stored = map_concurrently(self.spark, lambda name: self.store(name, tables[name]), tables)
+        return dict(zip(tables, stored, strict=True))
+
     def report(self, name: str, **facts: Any) -> None:
         """Log a few figures about a run, and keep them as `reports/<name>.json`."""
         log.info("%s: %s", name, facts)

@@ -74,6 +74,43 @@ EXPORTS = {
 # What the analysis needs of a prediction log, whichever model wrote it.
 PREDICTION_LOG = EXPORTS["scored_calls"][1:]
 
+# These exports are refused only without the columns listed here. Their other columns matter to
+# single jobs, or are named by roles.
+ESSENTIAL_COLUMNS = {
+    "service_calls": ("incident_date",),
+    "zip_calls": (),
+    "crashes": ("crash_date", "latitude", "longitude"),
+    "scored_calls": ("prediction", MINUTES),
+    "weather_daily": ("obs_date", "prcp", "tmin", "tmax"),
+    "weather_sheet": ("sheet_day", "precip_in_inches", "low_in_f", "high_in_f"),
+}
+
+# What the sources themselves call some columns.
+OTHER_HEADERS = {
+    "weather_daily": {"DATE": "obs_date"},
+    "weather_sheet": {"Day": "sheet_day"},
+    "zip_profiles": {"COUNT PARTICIPANTS": "count_surveyed"},
+}
+
+_PLACE = (
+    ("event_date", DateType),
+    ("zone", IntegerType),
+    ("lat lon", DoubleType),
+    ("latitude longitude", FloatType),
+)
+
+# The tables of a snapshot, in which the text of the two large exports has been read already.
+SNAPSHOT_TABLES = {
+    "located_calls": _schema(
+        ("row_id event_id", LongType),
+        ("typ_desc precinct urgency", StringType),
+        *_PLACE,
+        ("entry_second dispatch_second close_second response_seconds", LongType),
+        (f"{MINUTES} day_of_year", IntegerType),
+    ),
+    "located_crashes": _schema(("collision_id", LongType), *_PLACE),
+}
+
 CRASH_COUNTS = _schema(
     ("event_date", DateType), ("zone", IntegerType), ("accident_count", LongType)
 )

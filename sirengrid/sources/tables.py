@@ -1,13 +1,19 @@
 """Tables as folders of header CSV or Parquet files, always read with a declared schema."""
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from sirengrid.runtime import SPLIT_LIMIT
 from sirengrid.sources.files import Files
-from sirengrid.sources.schemas import EXPORTS
+from sirengrid.sources.schemas import ESSENTIAL_COLUMNS, EXPORTS, OTHER_HEADERS
 
 CSV = "csv"
 PARQUET = "parquet"
+TEXT = "text"
 
 # CSV follows RFC 4180, so that commas, quotes, backslashes, line breaks and outer spaces survive.
 # Without `enforceSchema`, Spark refuses any file whose header differs from the schema.
@@ -26,6 +32,7 @@ WRITE_OPTIONS = {
         "maxRecordsPerFile": 1_000_000,
     },
     PARQUET: {},
+    TEXT: {},
 }
 
 
@@ -51,20 +58,64 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, fmt: str, allow_extra: bool = True
 ) -> DataFrame:
     """Read the declared columns of a table, matched by name, after checking that it has them."""
+    table = _open(spark, path, schema, fmt, schema.names, {})
+    extra = [name for name in table.columns if name not in schema.names]
+    if extra and not allow_extra:
+        raise LayoutError(f"{path} has the unexpected columns {extra}")
+    return table.select(schema.names)
+
+
+def _open(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str,
+    required: Sequence[str],
+    other_headers: Mapping[str, str],
+) -> DataFrame:
+    """All columns in the order of the files, the declared ones under their own name and type."""
     if not Files(spark).exists(path):
         raise LayoutError(f"there is no table at {path}")
     table = _reader(spark, fmt).load(path)
-    found = table.schema
-    missing = [name for name in schema.names if name not in found.names]
+    declared = {_letters(name): name for name in schema.names}
+    declared |= {_letters(header): name for header, name in other_headers.items()}
+    names = [declared.get(_letters(header), header) for header in table.columns]
+    missing = [name for name in required if name not in names]
     if missing:
         raise LayoutError(f"{path} lacks the columns {missing}")
-    extra = [name for name in found.names if name not in schema.names]
-    if extra and not allow_extra:
-        raise LayoutError(f"{path} has the unexpected columns {extra}")
+
+    typed = StructType(
+        [
+            StructField(field.name, schema[name].dataType) if name in schema.names else field
+            for field, name in zip(table.schema, names, strict=True)
+        ]
+    )
     if fmt == CSV:
-        in_file_order = [field if field.name in extra else schema[field.name] for field in found]
-        table = load_table(spark, path, StructType(in_file_order), fmt)
-    return table if table.schema == schema else table.to(schema)
+        reader = _reader(spark, CSV).option("multiLine", not _can_split(spark, path))
+        table = reader.schema(typed).load(path)
+    elif table.schema != typed:
+        table = table.to(typed)
+    return table.toDF(*names)
+
+
+def _letters(header: str) -> str:
+    """What `CRASH DATE`, `CrashDate` and `crash_date` have in common."""
+    return re.sub(r"[\W_]", "", header).lower()
+
+
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether some CSV file is too large for one task, and every record keeps to one line.
+
+    A quoted line break leaves a line with an odd number of quotes, which a parallel scan finds.
+    """
+    limit = SPLIT_LIMIT.of(spark)
+    if Files(spark).size(path) <= limit:
+        return False
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(F.col("length") > limit).isEmpty():
+        return False
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
@@ -81,8 +132,8 @@ def format_of(spark: SparkSession, path: str) -> str:
     for fmt in (PARQUET, CSV):
         if path.rstrip("/").endswith(f".{fmt}"):
             return fmt
-    files = Files(spark)
-    return PARQUET if files.count(f"{path}/*.parquet") or files.count(f"{path}/*/*.parquet") else CSV
+    patterns = (f"{path}/*.parquet", f"{path}/*/*.parquet")
+    return PARQUET if any(map(Files(spark).count, patterns)) else CSV
 
 
 def export_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -96,6 +147,19 @@ def export_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw exports from the data folder, in its declared column order."""
-    path = export_path(spark, data_dir, name)
-    return read_table(spark, path, EXPORTS[name], format_of(spark, path))
+    """Read one of the raw exports from the data folder."""
+    return read_export_at(spark, export_path(spark, data_dir, name), name)
+
+
+def read_export_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an export as its source wrote it, whatever the case and spacing of its header.
+
+    Columns keep their positions, so roles can address them. An export without its id column gets
+    one at the end, which numbers the rows as they lie in the files.
+    """
+    schema, other_headers = EXPORTS[name], OTHER_HEADERS.get(name, {})
+    required = ESSENTIAL_COLUMNS.get(name, schema.names)
+    export = _open(spark, path, schema, format_of(spark, path), required, other_headers)
+    if schema.names[0] in export.columns:
+        return export
+    return export.withColumn(schema.names[0], F.monotonically_increasing_id())

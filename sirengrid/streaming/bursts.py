@@ -39,7 +39,7 @@ def stream_zone_bursts(
     """
     out = open_output(spark, out_dir, data_dir)
     tracker = ChainTracker(out)
-    calls = located_calls(read_feed(spark, data_dir, "service_calls", pace), ["event_id"])
+    calls = located_calls(read_feed(spark, data_dir, "service_calls", pace))
     calls = calls.select("zone", "event_id", "dispatch_second", MINUTES)
     for_each_batch(calls, tracker.absorb, out, "call_chains", pace)
     return tracker.chains.read().where(F.col("n_events") >= min_events)

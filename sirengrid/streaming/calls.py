@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sirengrid.functions.parsing import all_filled
 from sirengrid.ml.features import FEATURES
 from sirengrid.ml.model import fit_response_model, load_model, save_model, score
-from sirengrid.operators.calls import keep_located, located_calls, with_response_time
+from sirengrid.operators.calls import located_calls, with_response_time
 from sirengrid.operators.frame import (
     HOLDOUT_START,
     capped_calls,
@@ -15,7 +15,7 @@ from sirengrid.operators.frame import (
     is_before,
     with_event_class,
 )
-from sirengrid.operators.zones import with_place
+from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_crash_counts, load_model_rows, load_weather
 from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files

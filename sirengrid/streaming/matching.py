@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import HOUR, as_timestamp, midnight, read_clock
-from sirengrid.operators.calls import vehicle_accident_calls
+from sirengrid.operators.calls import is_vehicle_accident, located_calls
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.zones import with_place
 from sirengrid.runtime import materialize
@@ -67,7 +67,8 @@ def stream_crash_call_match(
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    calls = vehicle_accident_calls(read_feed(spark, data_dir, "service_calls", pace))
+    calls = located_calls(read_feed(spark, data_dir, "service_calls", pace))
+    calls = calls.where(is_vehicle_accident())
     reports = with_place(read_feed(spark, data_dir, "crashes", pace), "crash_date")
     reports = compute_once(reports, second=midnight(F.col("event_date")) + read_clock("crash_time"))
     calls = calls.select("row_id", "zone", "dispatch_second", F.lit(True))

@@ -4,20 +4,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from sirengrid.operators.ordering import (
-    RANGE_SETTING,
-    histogram,
-    quantile,
-    running_totals,
-    with_position,
-)
-from sirengrid.runtime import small_table
+from sirengrid.operators.ordering import histogram, quantile, running_totals, with_position
+from sirengrid.runtime import RANGE_LIMIT, small_table
 from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture(params=[2**30, 1000], ids=["one range", "many ranges"], autouse=True)
 def range_size(request, spark):
-    with settings(spark, {RANGE_SETTING: request.param}):
+    with settings(spark, {RANGE_LIMIT.setting: request.param}):
         yield
 
 

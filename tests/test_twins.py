@@ -4,16 +4,15 @@ import pytest
 
 from sirengrid import sql_twins
 from sirengrid.jobs import JOBS
-from sirengrid.operators.joins import BROADCAST_SETTING
-from sirengrid.operators.ordering import RANGE_SETTING
+from sirengrid.runtime import BROADCAST_LIMIT, RANGE_LIMIT
 from tests.support import assert_matches_twin, settings
 
 EXACT_JOBS = [name for name in JOBS if sql_twins.has_twin(name)]
 
 # With these settings nothing counts as small, so jobs take the paths that they take on huge data.
 AS_IF_HUGE = {
-    BROADCAST_SETTING: 0,
-    RANGE_SETTING: 600,
+    BROADCAST_LIMIT.setting: 0,
+    RANGE_LIMIT.setting: 600,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
