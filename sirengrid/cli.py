@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from typing import get_args, get_type_hints
 
 from sirengrid.jobs import JOBS
 from sirengrid.session import build_session
@@ -40,9 +41,28 @@ def _defaults(job: Callable) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
+def _as_setting(value: object, kind: object, default: object = None) -> object:
+    """Turn JSON objects into the settings classes that the annotation `kind` allows."""
+    choices = get_args(kind) or (kind,)
+    if isinstance(value, list):
+        return tuple(_as_setting(item, choices[0]) for item in value)
+    if not isinstance(value, dict):
+        return value
+    for settings_class in filter(is_dataclass, choices):
+        kinds = get_type_hints(settings_class)
+        if value.keys() <= kinds.keys():
+            fields = {
+                name: _as_setting(item, kinds[name], getattr(default, name, None))
+                for name, item in value.items()
+            }
+            is_change = isinstance(default, settings_class)
+            return replace(default, **fields) if is_change else settings_class(**fields)
+    raise ValueError(f"{list(value)} are not fields of {kind}")
+
+
 def job_options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Keyword arguments from `NAME=VALUE` texts. A JSON object changes the fields of a setting."""
-    defaults, options = _defaults(job), {}
+    defaults, kinds, options = _defaults(job), get_type_hints(job), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in defaults:
@@ -51,7 +71,7 @@ def job_options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
             value = json.loads(text)
         except json.JSONDecodeError:
             value = text
-        options[name] = replace(defaults[name], **value) if is_dataclass(defaults[name]) else value
+        options[name] = _as_setting(value, kinds[name], defaults[name])
     return options
 
 

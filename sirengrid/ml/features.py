@@ -22,7 +22,7 @@ FEATURES = ("event_type_value", "zone", "day_of_year", "tavg", "prcp", "accident
 WEIGHT = "n_calls"
 LABEL = "mean_label"
 
-POINTS_PER_PARTITION = 50_000
+POINTS_PER_PARTITION = 15_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,12 @@ class Scaling:
 
     def expressions(self) -> list[str]:
         """SQL for the scaled columns. A constant feature scales to 0."""
-        return [
-            f"({name} - ({mean!r}D)) / {deviation!r}D AS scaled_{name}"
-            if deviation
-            else f"0D AS scaled_{name}"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
-        ]
+        moments = zip(self.features, self.means, self.deviations, strict=True)
+        values = (
+            f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+            for name, mean, deviation in moments
+        )
+        return [f"{value} AS {name}" for value, name in zip(values, self.columns, strict=True)]
 
 
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
@@ -74,7 +74,10 @@ class Points:
 
 
 def distinct_points(
-    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = MINUTES
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = MINUTES,
+    per_partition: int = POINTS_PER_PARTITION,
 ) -> Points | None:
     """Collapse calls, or a `tally` of them, into points; None if there are none.
 
@@ -84,10 +87,11 @@ def distinct_points(
     weight = F.col(WEIGHT)
     calls = weight if WEIGHT in rows.columns else F.lit(1)
     mean_label = weighted_mean(F.col(label).cast("bigint"), calls).alias(LABEL)
-    table, n_points, _ = measure(rows.groupBy(*features).agg(F.sum(calls).alias(WEIGHT), mean_label))
+    points = rows.groupBy(*features).agg(F.sum(calls).alias(WEIGHT), mean_label)
+    table, n_points, _ = measure(points)
     if n_points == 0:
         return None
-    table = table.repartition(math.ceil(n_points / POINTS_PER_PARTITION), *features)
+    table = table.repartition(math.ceil(n_points / per_partition), *features)
     table = materialize(table.sortWithinPartitions(*features))
 
     means = F.array(*(weighted_mean(F.col(name).cast("double"), weight) for name in features))

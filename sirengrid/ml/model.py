@@ -15,13 +15,14 @@ from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, Points, distinct_poin
 N_TREES = 20
 STEP_SIZE = 0.1
 
-# Every task of a fit carries the trees grown since the last checkpoint, so short spans are faster.
-TREES_PER_CHECKPOINT = 3
+# Every task of a fit carries the trees grown since the last checkpoint, so deep trees need
+# checkpoints more often.
+LEVELS_PER_CHECKPOINT = 35
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How the trees grow. `min_instances` counts calls; `subsampling_rate` draws distinct points."""
+    """How the trees grow. `min_instances` counts calls; `subsampling_rate` draws points."""
 
     max_depth: int = 5
     max_bins: int = 32
@@ -57,7 +58,7 @@ def fit_trees(encoded: DataFrame, n_calls: int, settings: TreeSettings) -> GBTRe
         maxBins=settings.max_bins,
         minInfoGain=settings.min_info_gain,
         subsamplingRate=settings.subsampling_rate,
-        checkpointInterval=TREES_PER_CHECKPOINT,
+        checkpointInterval=LEVELS_PER_CHECKPOINT // max(settings.max_depth, 1),
         seed=SEED,
         **_leaf_limits(settings.max_depth, settings.min_instances, n_calls),
     ).fit(encoded)

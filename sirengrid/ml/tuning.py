@@ -23,6 +23,9 @@ SEARCH_GRID = tuple(
     starmap(TreeSettings, product((5, 10), (20, 40), (1, 10), (0.01, 0.001), (0.5, 0.75)))
 )
 
+# Many fits at once keep the cluster busy, so each can do with fewer and larger tasks.
+POINTS_PER_SEARCH_PARTITION = 60_000
+
 SCORES_SCHEMA = (
     "max_depth int, max_bins int, min_instances int, min_info_gain double, "
     "subsampling_rate double, n_rows bigint, cv_rmse double, is_best boolean"
@@ -67,7 +70,8 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel, search: Search) -
         return dict.fromkeys(search.candidates)
 
     def prepare(number: int) -> _Fold:
-        points = distinct_points(tallies.where(F.col("fold") != number))
+        others = tallies.where(F.col("fold") != number)
+        points = distinct_points(others, per_partition=POINTS_PER_SEARCH_PARTITION)
         training = encoder.transform(points.table).select("features", LABEL, WEIGHT)
         held_out = encoder.transform(tallies.where(F.col("fold") == number))
         held_out = held_out.select("features", MINUTES, WEIGHT)

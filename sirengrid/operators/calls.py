@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.categories import VEHICLE_ACCIDENT
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import MINUTE, all_filled, read_duration, read_time
+from sirengrid.functions.parsing import MINUTE, all_filled, read_date, read_duration, read_time
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.ordering import with_position
 from sirengrid.operators.zones import keep_located, with_place
@@ -87,8 +87,13 @@ def usable_calls(export: DataFrame) -> DataFrame:
 
 
 def located_calls(export: DataFrame) -> DataFrame:
-    """The usable calls that have a readable date and lie in a zone. No row is shuffled."""
-    return keep_located(with_place(usable_calls(export), "incident_date"))
+    """The usable calls that have a readable date and lie in a zone. No row is shuffled.
+
+    The date is read first, then the times, then the point, so that a later filter on one of them
+    spares the reading of the rest.
+    """
+    dated = compute_once(export, event_date=read_date("incident_date"))
+    return keep_located(with_place(usable_calls(dated)))
 
 
 def is_vehicle_accident() -> Column:

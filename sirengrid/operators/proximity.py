@@ -46,7 +46,8 @@ class _Tiling:
 
     def site_tile(self, splits: int, prefix: str = "tile") -> dict[str, Column]:
         y, x = self.position("site_lat", "site_lon")
-        return {f"{prefix}_y": F.floor(y * SPLIT**splits), f"{prefix}_x": F.floor(x * SPLIT**splits)}
+        scale = SPLIT**splits
+        return {f"{prefix}_y": F.floor(y * scale), f"{prefix}_x": F.floor(x * scale)}
 
     def probes(self, spots: DataFrame) -> DataFrame:
         for name, position in zip(("tile_y", "tile_x"), self.position("lat", "lon"), strict=True):

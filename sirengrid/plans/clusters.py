@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.statistics import weighted_mean
 from sirengrid.ml.clustering import CLUSTER, N_CLUSTERS, centres_of, fit_clusters, squared_distance
-from sirengrid.ml.features import LABEL, WEIGHT, distinct_points, fit_scaling
+from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, distinct_points, fit_scaling
 from sirengrid.plans.inputs import load_model_rows
 from sirengrid.runtime import map_concurrently, small_table
+from sirengrid.sources.schemas import MINUTES
+from sirengrid.sources.tables import spool
 
 CLUSTERED_SCHEMA = f"row_id bigint, {CLUSTER} int, cluster_size bigint, squared_distance double"
 SWEEP_SCHEMA = (
@@ -18,11 +20,17 @@ SWEEP_SCHEMA = (
 )
 
 
+def _feature_rows(spark: SparkSession, data_dir: str, frame_dir: str | None) -> DataFrame:
+    """The calls' features, stored for a pass that fits and a pass that applies the fit."""
+    rows = load_model_rows(spark, data_dir, frame_dir)
+    return spool(rows.select("row_id", *FEATURES, MINUTES), "features")
+
+
 def standardized_features(
     spark: SparkSession, data_dir: str, frame_dir: str | None = None
 ) -> DataFrame:
     """Each call's six features at mean 0 and deviation 1, so that none dominates a distance."""
-    rows = load_model_rows(spark, data_dir, frame_dir)
+    rows = _feature_rows(spark, data_dir, frame_dir)
     return rows.selectExpr("row_id", *fit_scaling(rows).expressions())
 
 
@@ -33,7 +41,7 @@ def kmeans_clusters(
 
     `squared_distance`, to the mean of the call's cluster, tells how untypical a call is.
     """
-    rows = load_model_rows(spark, data_dir, frame_dir)
+    rows = _feature_rows(spark, data_dir, frame_dir)
     points = distinct_points(rows)
     if points is None:
         return small_table(spark, [], CLUSTERED_SCHEMA)

@@ -10,7 +10,7 @@ from sirengrid.operators.frame import HOLDOUT_START, is_before, with_event_class
 from sirengrid.operators.ordering import histogram, quantile
 from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_calls
-from sirengrid.runtime import materialize
+from sirengrid.runtime import materialize, small_table
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import EVENT_TYPES
 from sirengrid.sources.tables import PARQUET, read_export, read_table
@@ -20,6 +20,8 @@ TOTAL = -1
 # Sketches of 2**14 registers err by 0.8% typically, and are all but exact on small groups.
 SKETCH_BITS = 14
 
+COUNTING_TASKS = 10_000
+
 
 def _own_and_total(key: Column) -> Column:
     return F.explode(F.array(key, F.lit(TOTAL)))
@@ -90,12 +92,21 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_locations(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """The addresses behind more than one in a thousand calls: terminals, or a geocoder's default.
 
-    Calls are counted by the raw text first, so only distinct addresses are parsed and shuffled,
-    and the counts come out exact.
+    Most addresses are rare, and counting them all would shuffle nearly every row. A first pass
+    keeps about `one_in` counters, which no frequent address can drop out of (Misra and Gries,
+    1982). A second pass counts just those candidates, so the counts come out exact.
     """
-    by_address = read_export(spark, data_dir, "service_calls").groupBy("latitude", "longitude")
-    addresses = with_place(by_address.agg(F.count("*").alias("approx_calls")))
-    addresses = addresses.select("latitude", "longitude", "zone", "approx_calls")
-    addresses = addresses.dropna(subset="zone")
-    counted = addresses.withColumn("total_calls", addresses.select(F.sum("approx_calls")).scalar())
+    location = ["latitude", "longitude", "zone"]
+    calls = with_place(read_export(spark, data_dir, "service_calls")).dropna(subset="zone")
+    calls = calls.select(*location, F.concat_ws("|", "latitude", "longitude").alias("address"))
+    # One task merges the counters of all others, so their number is bounded.
+    counters = calls.coalesce(max(COUNTING_TASKS, 2 * spark.sparkContext.defaultParallelism))
+    (found,) = counters.freqItems(["address"], support=1 / (one_in + 1)).first()
+
+    candidates = small_table(spark, zip(found), "candidate string")
+    calls = calls.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
+    candidate_or_rest = F.when(F.col("candidate").isNotNull(), F.struct(*location)).alias("place")
+    counts = materialize(calls.groupBy(candidate_or_rest).agg(F.count("*").alias("approx_calls")))
+    total = counts.select(F.sum("approx_calls")).scalar().alias("total_calls")
+    counted = counts.dropna().select("place.*", "approx_calls", total)
     return counted.where(F.col("approx_calls") * one_in > F.col("total_calls"))

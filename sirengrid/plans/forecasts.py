@@ -67,9 +67,8 @@ def saved_model_scoring(
     and reports their errors beside those of the training calls' mean and median.
     """
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
-    rows = load_model_rows(spark, data_dir, frame_dir).withColumn("is_past", is_before(split))
-    tallies = materialize(tally(rows, "is_past"))
-    past, later = tallies.where("is_past"), tallies.where("not is_past")
+    rows = load_model_rows(spark, data_dir, frame_dir)
+    past = materialize(tally(rows.where(is_before(split))))
     fitted, baselines = run_concurrently(
         spark, lambda: fit_response_model(past, trees), lambda: constant_baselines(past)
     )
@@ -77,18 +76,13 @@ def saved_model_scoring(
     if fitted is not None:
         save_model(fitted, out.path("model"))
         model = load_model(out.path("model"))
-        check_same_scores(fitted, model, tallies)
+        check_same_scores(fitted, model, past)
 
     baseline = F.lit(baselines["mean"]).cast("double").alias("baseline")
-    scored = score(model, rows.where(~F.col("is_past") & F.lit(model is not None)))
-    predictions, metrics = run_concurrently(
-        spark,
-        lambda: out.store(
-            "held_out_predictions", scored.select("row_id", MINUTES, baseline, CLUSTER, "prediction")
-        ),
-        lambda: error_metrics(score(model, later), baselines, weight=WEIGHT),
-    )
-    out.report("held_out_metrics", metrics=metrics)
+    scored = score(model, rows.where(~is_before(split) & F.lit(model is not None)))
+    scored = scored.select("row_id", MINUTES, baseline, CLUSTER, "prediction")
+    predictions = out.store("held_out_predictions", scored)
+    out.report("held_out_metrics", metrics=error_metrics(predictions, baselines))
     return predictions
 
 
@@ -112,20 +106,23 @@ def quarterly_backtest(
     tallies = materialize(tally(rows, "quarter_start"))
     quarters = sorted(start for (start,) in tallies.select("quarter_start").distinct().collect())
 
-    def predict(start: dt.date) -> DataFrame:
+    out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
+    path = out.path("backtest_predictions")
+    # Start from an empty table, so that no quarter of an earlier run is left over.
+    nothing = small_table(spark, [], BACKTEST_PREDICTIONS)
+    writer(nothing, PARQUET).partitionBy("quarter_start").save(path)
+
+    def predict(start: dt.date) -> None:
         quarter, weight = F.col("quarter_start"), F.col(WEIGHT)
         earlier = tallies.where(quarter < start)
         n_train, mean = earlier.agg(F.sum(weight), weighted_mean(F.col(MINUTES), weight)).first()
         scored = score(fit_response_model(earlier, trees), rows.where(quarter == start))
-        return scored.withColumns({"n_train": F.lit(n_train), "baseline": F.lit(mean)})
-
-    predictions = small_table(spark, [], BACKTEST_PREDICTIONS)
-    for quarter in map_concurrently(spark, predict, quarters[1:]):
-        predictions = predictions.unionByName(quarter.select(predictions.columns))
-    path = open_output(spark, out_dir, data_dir).path("backtest_predictions")
-    writer(predictions, PARQUET).partitionBy("quarter_start").save(path)
+        scored = scored.withColumns({"n_train": F.lit(n_train), "baseline": F.lit(mean)})
+        predictions = scored.to(nothing.schema).drop("quarter_start")
+        writer(predictions, PARQUET).save(f"{path}/quarter_start={start}")
 
-    stored = load_table(spark, path, predictions.schema, PARQUET)
+    map_concurrently(spark, predict, quarters[1:])
+    stored = load_table(spark, path, nothing.schema, PARQUET)
     errors = {"baseline": F.col(MINUTES) - F.col("baseline"), "model": residual()}
     return stored.groupBy("quarter_start", "n_train").agg(
         F.count("*").alias("n_test"),

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -94,7 +94,7 @@ class RefreshedFrame:
         self._files = Files(spark)
 
     def refresh(self, until: dt.datetime | None = None) -> None:
-        """Apply what was delivered before `until`, by default everything, and is not yet applied."""
+        """Apply the new deliveries: those before `until`, or by default all of them."""
         step = self._files.count(self._span_note("*"))
         start = None
         if step > 0:
@@ -168,14 +168,13 @@ class MonthlyBackfill:
 
     def months(self) -> list[str]:
         """The first days of the months to build, fixed when the backfill began."""
-        path = self.out.path("backfill/plan.json")
-        plan = self._files.read_note(path)
-        if plan is None:
+
+        def plan() -> dict[str, list[str]]:
             dates = self.calls.select("incident_date").distinct()
-            found = dates.select(_month_of("incident_date")).distinct().collect()
-            plan = {"months": sorted(str(month) for (month,) in found if month is not None)}
-            self._files.commit_note(path, plan)
-        return plan["months"]
+            found = dates.select(F.trunc(read_date("incident_date"), "month")).distinct().collect()
+            return {"months": sorted(str(month) for (month,) in found if month is not None)}
+
+        return self._files.note_once(self.out.path("backfill/plan.json"), plan)["months"]
 
     def finished(self) -> dict[str, int]:
         """The recorded row count of each finished month."""
@@ -189,10 +188,11 @@ class MonthlyBackfill:
         if not months:
             return []
         dates = [dt.date.fromisoformat(month) for month in months]
-        calls = located_calls(self.calls.where(_month_of("incident_date").isin(dates)))
-        counts = crash_counts(self.crashes.where(_month_of("crash_date").isin(dates)))
+        month_start = F.trunc("event_date", "month")
+        calls = located_calls(self.calls).where(month_start.isin(dates))
+        counts = crash_counts(self.crashes).where(month_start.isin(dates))
         frame = enrich(capped_calls(calls), self.weather, counts)
-        frame = frame.withColumn("month_start", F.trunc("event_date", "month"))
+        frame = frame.withColumn("month_start", month_start)
         replace_partitions(frame.select(MONTHLY_FRAME.names), self.path, "month_start")
 
         written = self.read().where(F.col("month_start").isin(dates)).groupBy("month_start").count()
@@ -228,7 +228,3 @@ class MonthlyBackfill:
 
     def _note(self, month: str) -> str:
         return self.out.path(f"backfill/finished/{month}.json")
-
-
-def _month_of(date_column: str) -> Column:
-    return F.trunc(read_date(date_column), "month")

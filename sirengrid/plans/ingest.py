@@ -1,8 +1,8 @@
 """Loading exports of different shapes into typed tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from sirengrid.sources.tables import CSV, PARQUET, export_path, read_export, rea
 COPIED_EXPORTS = ("weather_daily", "weather_sheet", "service_areas")
 
 
-class Agency(NamedTuple):
+@dataclass(frozen=True)
+class Agency:
     """An agency's name, the export that holds its calls, and the roles of that export's columns."""
 
     name: str

@@ -8,7 +8,7 @@ from sirengrid.operators.weather import gapless_weather
 from sirengrid.operators.zones import with_place, with_stored_point
 from sirengrid.plans.inputs import load_weather_sources
 from sirengrid.runtime import materialize, run_concurrently
-from sirengrid.sources.incremental import KeyedTable, StepLog, by_id_range, by_month
+from sirengrid.sources.incremental import DEFAULT_RANGES, KeyedTable, StepLog, by_month
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, EXPORTS
 from sirengrid.sources.tables import read_export
@@ -61,7 +61,7 @@ class CrashStore:
     """
 
     def __init__(self, out: Output) -> None:
-        spark, by_collision = out.spark, by_id_range("collision_id")
+        spark, by_collision = out.spark, DEFAULT_RANGES.of("collision_id")
         self.spark = spark
         self.crashes = KeyedTable(
             spark, out.path("crashes"), STORED_CRASHES, ["collision_id"], by_collision
@@ -74,14 +74,15 @@ class CrashStore:
             out.path("revision_quarantine"),
             EXPORTS["crash_revisions"],
             ["revision_id"],
-            by_id_range("revision_id"),
+            DEFAULT_RANGES.of("revision_id"),
         )
         self.changes = StepLog(spark, out.path("crash_changes"), f"{STORED_CRASHES}, sign int")
 
     def load(self, reports: DataFrame) -> None:
         """Store the crash export and its counts, unless that has been done."""
         copies = reports.groupBy("collision_id", *REPORTED).agg(F.count("*").alias("n_copies"))
-        self.crashes.upsert(0, self._placed(copies.withColumns(dict.fromkeys(VERSION, F.lit(None)))))
+        unrevised = copies.withColumns(dict.fromkeys(VERSION, F.lit(None)))
+        self.crashes.upsert(0, self._placed(unrevised))
         loaded = self.crashes.read().withColumn("sign", F.lit(1))
         self.counts.upsert(0, _count_changes(loaded))
 

@@ -17,7 +17,8 @@ samples AS (
         FROM scored_calls
         UNION ALL
         SELECT false, [
-            event_type_value, zone, day_of_year, tavg, prcp, accident_count, response_time_in_minutes
+            event_type_value, zone, day_of_year, tavg, prcp, accident_count,
+            response_time_in_minutes
         ]
         FROM training_frame
     )
@@ -25,8 +26,8 @@ samples AS (
 gaps AS (
     SELECT *,
         count(*) FILTER (is_old) OVER up_to / nullif(count(*) FILTER (is_old) OVER whole, 0)
-        - count(*) FILTER (NOT is_old) OVER up_to / nullif(count(*) FILTER (NOT is_old) OVER whole, 0)
-            AS gap
+        - count(*) FILTER (NOT is_old) OVER up_to
+            / nullif(count(*) FILTER (NOT is_old) OVER whole, 0) AS gap
     FROM samples
     WHERE x IS NOT NULL
     WINDOW whole AS (PARTITION BY position), up_to AS (PARTITION BY position ORDER BY x)

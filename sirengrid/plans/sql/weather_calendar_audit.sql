@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT weather_source,
-        unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS event_date
+        unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+            AS event_date
     FROM typed_weather_rows
     GROUP BY weather_source
 ),

@@ -4,7 +4,8 @@ WITH calls AS (
         nullif(regexp_extract(zip_code, '^ *(\d{5})(-\d{4})? *$', 1), '') AS code
     FROM zip_calls
 )
-SELECT coalesce(code, 'unknown') AS zip_code, count(*) AS n_calls, avg(minutes) AS avg_response_time,
+SELECT coalesce(code, 'unknown') AS zip_code, count(*) AS n_calls,
+    avg(minutes) AS avg_response_time,
     quantile_disc(minutes, 0.5)::INT AS median_response_time,
     any_value(
         as_integer(count_receives_public_assistance) / nullif(as_integer(count_surveyed), 0)

@@ -54,7 +54,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on `rows` computes in passing."""
+    """Attach aggregates that the next action on `rows` computes in passing.
+
+    They are exact in a job's last stage. Before a shuffle, a task that is repeated because its
+    executor was lost counts twice, so there they may feed a report but never a result.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return rows.observe(observation, *named), observation

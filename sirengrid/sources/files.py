@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -76,6 +76,12 @@ class Files:
         finally:
             stream.close()
 
+    def note_once(self, path: str, decide: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """A decision that the first run takes and records, and that all later runs keep to."""
+        if not self.exists(path):
+            self.commit_note(path, decide())
+        return self.read_note(path)
+
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder for the block. It is kept after a failure, for the next run to use."""

@@ -4,6 +4,7 @@ Steps count up from 0, as the batches of a stream do. A table has one writer at
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,22 @@ def by_month(column: str) -> Column:
     return F.year(column) * 100 + F.month(column)
 
 
-def by_id_range(column: str, n_partitions: int = 256, ids_per_range: int = 2**22) -> Column:
-    """Partition by ranges of ids, dealt out in turn.
+@dataclass(frozen=True)
+class IdRanges:
+    """Partitions that take turns in holding ranges of ids.
 
     Ids issued close together share a partition, so a delivery touches few of them, and their
     number stays bounded however the ids are spread.
     """
-    return F.pmod(F.expr(f"{column} div {ids_per_range}"), F.lit(n_partitions)).cast("int")
+
+    n_partitions: int = 1024
+    ids_per_range: int = 2**26
+
+    def of(self, column: str) -> Column:
+        return F.expr(f"int(pmod({column} div {self.ids_per_range}, {self.n_partitions}))")
+
+
+DEFAULT_RANGES = IdRanges()
 
 
 def _as_struct(schema: str | StructType) -> StructType:
@@ -195,5 +205,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         parted = rows.to(self.schema).withColumn(PART, self.partition).hint("rebalance", PART)
-        whole = writer(parted, PARQUET).option("partitionOverwriteMode", "static")
-        whole.partitionBy(PART).save(folder)
+        writer(parted, PARQUET).partitionBy(PART).save(folder)

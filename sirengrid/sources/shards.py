@@ -49,8 +49,7 @@ def store_shards(
     """Replace one shard folder, or all of them in one pass; return the rows and their counts."""
     calls, sizes = observed(only_shard(calls, shard), **shard_sizes(shard))
     if shard is None:
-        by_shard = writer(calls, out.fmt).partitionBy("shard")
-        by_shard.option("partitionOverwriteMode", "static").save(out.path(name))
+        writer(calls, out.fmt).partitionBy("shard").save(out.path(name))
         for empty in (n for n in SHARDS if not sizes.get[f"shard_{n}"]):
             out.write(f"{name}/shard={empty}", calls.drop("shard").limit(0))
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sirengrid.runtime import SPLIT_LIMIT
+from sirengrid.runtime import SPLIT_LIMIT, scratch_folder
 from sirengrid.sources.files import Files
 from sirengrid.sources.schemas import ESSENTIAL_COLUMNS, EXPORTS, OTHER_HEADERS
 
@@ -16,9 +16,16 @@ PARQUET = "parquet"
 TEXT = "text"
 
 # CSV follows RFC 4180, so that commas, quotes, backslashes, line breaks and outer spaces survive.
-# Without `enforceSchema`, Spark refuses any file whose header differs from the schema.
 READ_OPTIONS = {
-    CSV: {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
+    CSV: {
+        "header": True,
+        "escape": '"',
+        # Left unset, this is the NUL character, which the parser then drops from quoted text.
+        "charToEscapeQuoteEscaping": '"',
+        "multiLine": True,
+        # Refuse any file whose header differs from the schema.
+        "enforceSchema": False,
+    },
     PARQUET: {},
 }
 WRITE_OPTIONS = {
@@ -45,8 +52,9 @@ def _reader(spark: SparkSession, fmt: str) -> DataFrameReader:
 
 
 def writer(rows: DataFrame, fmt: str) -> DataFrameWriter:
-    """A writer that replaces earlier output."""
-    return rows.write.format(fmt).options(**WRITE_OPTIONS[fmt]).mode("overwrite")
+    """A writer that replaces all earlier output, whatever the session's overwrite mode."""
+    options = {**WRITE_OPTIONS[fmt], "partitionOverwriteMode": "static"}
+    return rows.write.format(fmt).options(**options).mode("overwrite")
 
 
 def load_table(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
@@ -118,6 +126,16 @@ def _can_split(spark: SparkSession, path: str) -> bool:
     return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
 
 
+def spool(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows that several passes need to Parquet in the shared folder, and return them.
+
+    For single calls this is much smaller than a checkpoint, and a pass reads only its own columns.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    writer(rows, PARQUET).save(path)
+    return load_table(rows.sparkSession, path, rows.schema, PARQUET)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace those partitions of a Parquet table that `rows` has rows for.
 

@@ -1,5 +1,7 @@
 """Tables of single calls, kept current as dispatch rows arrive."""
 
+from dataclasses import asdict
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_crash_counts, load_model_rows, load_weather
 from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files
-from sirengrid.sources.incremental import KeyedTable, by_id_range
+from sirengrid.sources.incremental import DEFAULT_RANGES, IdRanges, KeyedTable
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import MINUTES, TRAINING_FRAME
 from sirengrid.streaming.feeds import CATCH_UP, Pace, append_to_table, for_each_batch, read_feed
@@ -55,15 +57,16 @@ def stream_call_upsert(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    n_partitions: int = 256,
+    ranges: IdRanges = DEFAULT_RANGES,
 ) -> DataFrame:
     """Keep one record per event in `current_events`: its latest delivery, in any order of arrival.
 
-    A batch rewrites only those of the `n_partitions` ranges of event ids that it touches. Keep
-    that number the same for the life of a table.
+    A batch rewrites only the `ranges` of event ids that it touches. A table keeps the ranges that
+    it was started with.
     """
     out = open_output(spark, out_dir, data_dir)
-    partition = by_id_range("event_id", n_partitions)
+    layout = Files(spark).note_once(out.path("current_events/ranges.json"), lambda: asdict(ranges))
+    partition = IdRanges(**layout).of("event_id")
     events = KeyedTable(spark, out.path("current_events"), CURRENT_EVENTS, ["event_id"], partition)
     rows = with_response_time(read_feed(spark, data_dir, "service_calls", pace))
     rows = with_event_class(with_place(rows, "incident_date")).withColumn("n_versions", F.lit(1))

@@ -14,7 +14,7 @@ from sirengrid.operators.crashes import (
 )
 from sirengrid.operators.evaluation import residual, typed_scores
 from sirengrid.operators.frame import is_slow
-from sirengrid.sources.incremental import KeyedTable, StepLog, by_id_range, by_month
+from sirengrid.sources.incremental import DEFAULT_RANGES, KeyedTable, StepLog, by_month
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, MINUTES
 from sirengrid.streaming.feeds import CATCH_UP, Pace, first_sightings, for_each_batch, read_feed
@@ -97,7 +97,8 @@ def stream_error_monitor(
     scored = typed_scores(read_feed(spark, data_dir, "scored_calls", pace), *needed)
     scored = scored.select("score_id", *needed).dropna()
     seen = StepLog(spark, out.path("monitored_scores"), scored.schema)
-    errors = KeyedTable(spark, out.path("zone_errors"), ERROR_SCHEMA, ["zone"], by_id_range("zone"))
+    by_zone = DEFAULT_RANGES.of("zone")
+    errors = KeyedTable(spark, out.path("zone_errors"), ERROR_SCHEMA, ["zone"], by_zone)
 
     def absorb(batch: DataFrame, step: int) -> None:
         errors.merge(step, _zone_errors(first_sightings(seen, step, batch, "score_id")), _pool)

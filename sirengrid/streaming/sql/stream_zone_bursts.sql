@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, dispatched_at - lag(dispatched_at) OVER (PARTITION BY zone ORDER BY dispatched_at) AS gap
+    SELECT *,
+        dispatched_at - lag(dispatched_at) OVER (PARTITION BY zone ORDER BY dispatched_at) AS gap
     FROM located_call_rows
 ),
 numbered AS (

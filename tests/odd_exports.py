@@ -1,4 +1,4 @@
-"""Small exports full of ties, boundaries, repeats and faults. Every row is made up for the tests."""
+"""Small exports full of ties, boundaries, repeats and faults. All rows are made up."""
 
 import datetime as dt
 import random
@@ -26,7 +26,7 @@ EVENT_TYPES = [
     *("VEHICLE ACCIDENT", "VEHICLE ACCIDENT: FIRE", "AMBULANCE: VEHICLE ACCIDENT", "AMBULANCE"),
     *("GUNFIRE", "fire", "DISPUTE", "DISPUTE ", " ", "VEHICLE ACCIDENT", "CAFÉ", "CAFÉ"),
     *('SAID "HELP", LEFT', "ENDS IN \\", '\\"', "TWO\nLINES", "CR\rONLY", "CR\r\nLF", "#1", '""'),
-    *("￿", "📱 FIRE", "null", "﻿MARK", "LONG " * 2000, "", None),
+    *("￿", "📱 FIRE", "null", "﻿MARK", "LONG " * 2000, "NUL,\0", "", None),
 ]
 
 HOT_POINT = ("40.752134", "-73.989712")
@@ -116,6 +116,8 @@ class _Maker(random.Random):
             event_id=self.choice([-7, row_id // 3, row_id, 2**40 * (row_id % 5)]),
             typ_desc=self.choice(EVENT_TYPES[:4] * 4 + EVENT_TYPES),
             precinct=self.choice(["1", "1", "1", "01", " ", "", None]),
+            urgency=("ROUTINE", "CRITICAL", "", None)[row_id % 4],
+            add_ts=time_text(moment - dt.timedelta(seconds=row_id % 200 - 9)),
             closng_ts=time_text(closed),
             received_at=self.choice(DELIVERIES),
             **self.point(),
@@ -136,7 +138,8 @@ class _Maker(random.Random):
         }
 
     def crash(self, collision_id: int) -> dict:
-        row = crash(collision_id, self.moment(), received_at=self.choice(DELIVERIES), **self.point())
+        moment, received_at = self.moment(), self.choice(DELIVERIES)
+        row = crash(collision_id, moment, received_at=received_at, **self.point())
         points = dict.fromkeys(("latitude", "longitude"), ODD_NUMBERS)
         return self.spoil(row, 0.08, crash_date=ODD_DATES, crash_time=ODD_CLOCKS, **points)
 
@@ -171,7 +174,7 @@ class _Maker(random.Random):
         rows = []
         for day in self.sample(days, 32) + self.sample(days, 16):
             values = self.choice(["0", "0", "0.5", ".49"]), str(day.month * 3 - 20), str(day.day)
-            row = {date_column: day.strftime(date_format), **dict(zip(columns, values, strict=True))}
+            row = dict(zip(columns, values, strict=True)) | {date_column: day.strftime(date_format)}
             faults = dict.fromkeys(columns, [None, "T", "M", "-0.0"])
             rows.append(self.spoil(row, 0.06, **faults, **{date_column: [None, "2019-1-5"]}))
         return [{"line_no": line_no, **row} for line_no, row in enumerate(rows)]

@@ -52,13 +52,16 @@ def expected_cells(data_dir):
     grids = []
     for area_id, lat, lon, side in valid_areas(data_dir):
         for origin, (outward, inward, inset) in origins.items():
-            lat0, lon0 = integrate(*integrate(lat, lon, outward, side * HALF_DIAGONAL), inward, inset)
+            area_corner = integrate(lat, lon, outward, side * HALF_DIAGONAL)
+            lat0, lon0 = integrate(*area_corner, inward, inset)
             cell = np.arange(int(side) ** 2)
-            centres = lat0 - cell // side / 111, wrap(lon0 + cell % side / 111 / np.cos(np.radians(lat0)))
+            east = cell % side / 111 / np.cos(np.radians(lat0))
+            centres = lat0 - cell // side / 111, wrap(lon0 + east)
             grid = {"area_id": area_id, "grid_origin": origin, "cell_id": cell}
             grid["cell_lat"], grid["cell_lon"] = centres
             for name, bearing in CORNERS.items():
-                grid[f"{name}_lat"], grid[f"{name}_lon"] = integrate(*centres, bearing, HALF_DIAGONAL, 2)
+                corners = integrate(*centres, bearing, HALF_DIAGONAL, 2)
+                grid[f"{name}_lat"], grid[f"{name}_lon"] = corners
             grids.append(pd.DataFrame(grid))
     return pd.concat(grids)
 
@@ -69,9 +72,8 @@ def data_dir(request):
 
 
 def test_long_moves_at_any_latitude(spark):
-    moves = [
-        (lat, 179.0, bearing, 353_553.0) for lat in (-80.0, 0.0, 41.0, 80.0) for bearing in (45, 225)
-    ]
+    latitudes = (-80.0, 0.0, 41.0, 80.0)
+    moves = [(lat, 179.0, bearing, 353_553.0) for lat in latitudes for bearing in (45, 225)]
     table = small_table(spark, moves, "a_lat double, a_lon double, bearing int, metres double")
     for row in travel(table, "a", F.col("bearing"), F.col("metres"), "b").collect():
         assert row[4:] == pytest.approx(integrate(*row[:4], steps=1000), abs=1e-10, rel=0)

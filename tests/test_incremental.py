@@ -97,9 +97,10 @@ def test_merging_the_same_weather_again_changes_nothing(spark, odd_dir, tmp_path
 
 
 def test_revisions_in_any_order_with_replays_and_a_stop(spark, odd_dir, odd_rows, tmp_path):
-    shuffled = random.Random(2).sample(odd_rows["crash_revisions"], len(odd_rows["crash_revisions"]))
+    crashes, delivered = odd_rows["crashes"], odd_rows["crash_revisions"]
+    shuffled = random.Random(2).sample(delivered, len(delivered))
     first, second = (
-        write_exports(tmp_path / f"in{n}", crashes=odd_rows["crashes"], crash_revisions=shuffled[n::2])
+        write_exports(tmp_path / f"in{n}", crashes=crashes, crash_revisions=shuffled[n::2])
         for n in range(2)
     )
     out = tmp_path / "out"
@@ -115,7 +116,8 @@ def test_revisions_in_any_order_with_replays_and_a_stop(spark, odd_dir, odd_rows
 
     store = revisions.CrashStore(Output(spark, str(out)))
     assert_same_rows(store.counts.read(), counts.where("accident_count > 0").drop("old_count"))
-    unknown = {(r["revision_id"],) for r in shuffled if r["change_kind"] not in ("upsert", "delete")}
+    known = ("upsert", "delete")
+    unknown = {(row["revision_id"],) for row in shuffled if row["change_kind"] not in known}
     assert_same_rows(store.quarantine.read().select("revision_id"), unknown)
 
 
@@ -134,7 +136,8 @@ def test_a_stopped_refresh_ends_in_the_whole_frame(spark, odd_dir, tmp_path, sto
 
 
 def test_a_backfill_redoes_only_unfinished_months(spark, odd_dir, tmp_path):
-    backfill = frame_upkeep.MonthlyBackfill(Output(spark, str(tmp_path)), *frame_sources(spark, odd_dir))
+    out = Output(spark, str(tmp_path))
+    backfill = frame_upkeep.MonthlyBackfill(out, *frame_sources(spark, odd_dir))
     with stop_before_note("finished/2019-12-01"):
         backfill.run()
     finished = tmp_path / "monthly_frame" / "month_start=2019-11-01"

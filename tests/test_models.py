@@ -72,7 +72,8 @@ def test_trees_on_weighted_points_equal_trees_on_single_calls(spark):
     weighted = add_trees(encoder, collapsed, TreeSettings(max_depth=4, min_instances=55))
     plain = GBTRegressor(labelCol=MINUTES, maxDepth=4, minInstancesPerNode=55)
     expected = plain.fit(encoder.transform(rows)).transform(encoder.transform(rows))
-    assert_same_rows(*(each.select("id", "prediction") for each in (score(weighted, rows), expected)))
+    compared = ["id", "prediction"]
+    assert_same_rows(score(weighted, rows).select(compared), expected.select(compared))
 
 
 def test_clusters_have_settled_and_do_not_depend_on_the_files(spark, sample_dir, points, tmp_path):
@@ -101,7 +102,8 @@ def test_the_sweep_describes_settled_clusters(spark, sample_dir, frame, points):
         assert list(found.cluster_id) == list(range(k))
         assert list(found.cluster_size) == list(np.bincount(nearest))
         assert list(found.cost) == pytest.approx(np.bincount(nearest, distances.min(axis=1)))
-        assert list(found.avg_response_time) == pytest.approx(list(frame[MINUTES].groupby(nearest).mean()))
+        minutes = frame[MINUTES].groupby(nearest).mean()
+        assert list(found.avg_response_time) == pytest.approx(list(minutes))
         moved = ((points - points.groupby(nearest).transform("mean")) ** 2).to_numpy().sum()
         assert moved > 0.99 * found.cost.sum()
 
@@ -121,14 +123,16 @@ def test_tuning_prefers_trees_to_a_constant(spark, sample_dir, frame, tmp_path):
 
 
 def test_training_stores_the_winning_model_and_its_predictions(spark, sample_dir, frame, tmp_path):
-    found = by_row_id(training.train_response_model(spark, sample_dir, tmp_path, trees=SHORT_SEARCH))
+    trained = training.train_response_model(spark, sample_dir, tmp_path, trees=SHORT_SEARCH)
+    found = by_row_id(trained)
     assert_same_values(found, frame, [*FEATURES, MINUTES])
     assert found.groupby(FEATURE_COLUMNS).prediction.nunique().eq(1).all()
     assert rmse(found[MINUTES], found.prediction) <= 0.9 * frame[MINUTES].std()
     assert found.prediction.mean() == pytest.approx(frame[MINUTES].mean(), abs=0.25)
 
     report = read_report(tmp_path, "training")
-    assert report["dropped_for_missing_features"] == len(twin("training_frame", sample_dir)) - len(frame)
+    n_incomplete = len(twin("training_frame", sample_dir)) - len(frame)
+    assert report["dropped_for_missing_features"] == n_incomplete
     assert report["metrics"][0]["rmse"] == pytest.approx(rmse(found[MINUTES], found.prediction))
     rescored = score(load_model(f"{tmp_path}/model"), load_model_rows(spark, sample_dir))
     assert_same_values(by_row_id(rescored), found, ["cluster_prediction", "prediction"])
@@ -153,9 +157,9 @@ def test_a_reloaded_model_beats_the_mean_on_later_calls(spark, sample_dir, frame
 
     fixed = {name: rows_of(name) for name in ("crashes", "weather_daily")}
     data = write_exports(tmp_path / "data", feeds=["service_calls"], **fixed)
-    past_ids = set(frame.index[is_past])
-    later = [{**row, "arrivd_ts": None} for row in rows_of("service_calls") if row["row_id"] not in past_ids]
-    deliver(data, "service_calls", [row for row in rows_of("service_calls") if row["row_id"] in past_ids])
+    calls, past_ids = rows_of("service_calls"), set(frame.index[is_past])
+    later = [{**row, "arrivd_ts": None} for row in calls if row["row_id"] not in past_ids]
+    deliver(data, "service_calls", [row for row in calls if row["row_id"] in past_ids])
     for half in range(2):
         deliver(data, "service_calls", later[half::2])
         streamed = by_row_id(stream_model_scoring(spark, data, tmp_path / "live"))
@@ -174,7 +178,8 @@ def test_the_model_holds_up_quarter_after_quarter(spark, sample_dir, frame, tmp_
         past, now = frame[starts < row.quarter_start], frame[starts == row.quarter_start]
         assert (row.n_train, row.n_test) == (len(past), len(now))
         assert row.baseline_rmse == pytest.approx(rmse(now[MINUTES], past[MINUTES].mean()))
-        stored = pd.read_parquet(tmp_path / f"backtest_predictions/quarter_start={row.quarter_start}")
+        folder = tmp_path / "backtest_predictions" / f"quarter_start={row.quarter_start}"
+        stored = pd.read_parquet(folder)
         assert row.model_rmse == pytest.approx(rmse(now[MINUTES], by_row_id(stored).prediction))
         if row.n_train >= 3000:
             assert 0.7 <= row.model_rmse / row.baseline_rmse <= 0.97
@@ -188,7 +193,8 @@ def test_the_map_covers_every_zone_and_follows_the_calls(spark, sample_dir, fram
     crashes = twin("crash_zone_counts", sample_dir).merge(days)
     assert len(found.merge(crashes)) == len(crashes) == sum(found.accident_count > 0)
     place = ["zone", "event_type_value"]
-    past = frame.query("event_date < '2020-12-25'").join(found.groupby(place).prediction.mean(), place)
+    weekly = found.groupby(place).prediction.mean()
+    past = frame.query("event_date < '2020-12-25'").join(weekly, place)
     assert past.prediction.corr(past[MINUTES]) >= 0.3
 
 
@@ -199,7 +205,8 @@ def test_slow_risk_ranks_and_is_calibrated(spark, sample_dir):
     chance = found.slow_probability
     assert chance.between(0, 1).all()
     assert chance.mean() == pytest.approx(found.is_slow.mean(), abs=0.05)
-    area_under_curve = np.greater.outer(*(chance[side].to_numpy() for side in (found.is_slow, ~found.is_slow))).mean()
+    slow, quick = chance[found.is_slow].to_numpy(), chance[~found.is_slow].to_numpy()
+    area_under_curve = np.greater.outer(slow, quick).mean()
     assert area_under_curve >= 0.65
 
 
@@ -214,11 +221,13 @@ def rainy_dir(tmp_path_factory):
         for n, day in enumerate(days)
     ]
     calls = [call(n, day, 120 + 300 * rain[n]) for n, day in enumerate(days)]
-    return write_exports(tmp_path_factory.mktemp("rain"), service_calls=calls, weather_daily=weather)
+    folder = tmp_path_factory.mktemp("rain")
+    return write_exports(folder, service_calls=calls, weather_daily=weather)
 
 
 def test_importance_and_ablation_find_the_feature_that_matters(spark, rainy_dir):
-    ranking = training.model_feature_importance(spark, rainy_dir).orderBy("importance_rank").collect()
+    importances = training.model_feature_importance(spark, rainy_dir)
+    ranking = importances.orderBy("importance_rank").collect()
     assert len(ranking) == 7
     assert (ranking[0].feature, ranking[0].importance) == ("prcp", pytest.approx(1))
     ablation = training.feature_group_ablation(spark, rainy_dir)
@@ -258,7 +267,8 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, name):
 def test_a_resumed_full_run_equals_an_unbroken_one(spark, small_dir, tmp_path):
     with stop_before_note("stages/training_frame"):
         full_run.full_run_zone_report(spark, small_dir, tmp_path)
-    finished, halfway = data_files(tmp_path / "zoned_calls"), data_files(tmp_path / "training_frame")
+    finished = data_files(tmp_path / "zoned_calls")
+    halfway = data_files(tmp_path / "training_frame")
     resumed = full_run.full_run_zone_report(spark, small_dir, tmp_path)
     assert data_files(tmp_path / "zoned_calls") == finished
     assert data_files(tmp_path / "training_frame") != halfway

@@ -17,7 +17,7 @@ def range_size(request, spark):
 
 def test_running_totals_within_groups_of_very_different_size(spark):
     draw = random.Random(1)
-    groups = {name: [draw.randint(-5, 5) for _ in range(size)] for name, size in enumerate([1, 400, 9])}
+    groups = {name: draw.choices(range(-5, 6), k=size) for name, size in enumerate([1, 400, 9])}
     expected = [
         (name, at, amount, so_far, sum(amounts))
         for name, amounts in groups.items()
@@ -40,4 +40,5 @@ def test_quantiles_are_values_that_occur(spark):
     rows = [(name, value) for name, values in groups.items() for value in values]
     counted = histogram(small_table(spark, rows, "g string, x int"), "x", ["g"])
     found = counted.groupBy("g").agg(*(quantile("x", percent) for percent in (50, 90, 100)))
-    assert_same_rows(found, [("even", 2, 4, 4), ("one", 7, 7, 7), ("ten", 5, 9, 10), ("hot", 5, 5, 9)])
+    expected = [("even", 2, 4, 4), ("one", 7, 7, 7), ("ten", 5, 9, 10), ("hot", 5, 5, 9)]
+    assert_same_rows(found, expected)

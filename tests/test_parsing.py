@@ -62,7 +62,12 @@ def one_edit_away(text):
     ("reader", "plain", "odd", "valid"),
     [
         (parsing.read_date, plain_date, ODD_DATES, ["02/28/2019", "1/5/1999", "12/31/2000"]),
-        (parsing.read_time, plain_time, ODD_TIMES, ["02/29/2020 12:05:59 AM", "1/5/1999 1:10:00 pm"]),
+        (
+            parsing.read_time,
+            plain_time,
+            ODD_TIMES,
+            ["02/29/2020 12:05:59 AM", "1/5/1999 1:10:00 pm"],
+        ),
         (parsing.read_number, plain_number, ODD_NUMBERS, ["-73.989712", " 1.5e-3 ", "7", ".5"]),
     ],
 )
@@ -107,7 +112,8 @@ def test_any_time_comes_back_from_its_text(spark, moments):
     ("reader", "cases"),
     [
         (parsing.read_integer, {"7": 7, " 7.0": 7, "70e-1": 7, "7.5": None, "2147483648": None}),
-        (parsing.read_clock, {"0:00": 0, "7:38": 27480, "23:59": 86340, "24:00": None, "7:5": None}),
+        (parsing.read_clock, {"0:00": 0, "7:38": 27480, "23:59": 86340}),
+        (parsing.read_clock, {"24:00": None, "7:5": None}),
         (
             parsing.read_iso_date,
             {"2020-02-29": dt.date(2020, 2, 29), "2019-02-29": None, "2019-1-5": None},

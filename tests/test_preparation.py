@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from sirengrid.operators.calls import CITY_ROLES, CallRoles
-from sirengrid.plans import preparation, response
+from sirengrid.plans import influences, preparation
 from sirengrid.sources import schemas
 from sirengrid.sources.output import Output
 from sirengrid.sources.shards import read_shards
@@ -42,7 +42,7 @@ def test_stored_stages_lead_to_the_same_frame(spark, odd_dir, empty_dir, chain,
     assert_matches_twin(frame, "training_frame", odd_dir)
     report = read_report(tmp_path, "training_frame")
     assert sum(report[f"shard_{n}"] for n in range(4)) - report["over_cap"] == frame.count()
-    correlations = response.feature_correlations(spark, empty_dir, f"{tmp_path}/training_frame")
+    correlations = influences.feature_correlations(spark, empty_dir, f"{tmp_path}/training_frame")
     assert_matches_twin(correlations, "feature_correlations", odd_dir)
 
 

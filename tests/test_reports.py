@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.operators.calls import CallRoles
 from sirengrid.operators.evaluation import LINEAR_FEATURES, least_squares
-from sirengrid.plans import demand, ingest, maps, predictions, quality, response
+from sirengrid.plans import demand, ingest, maps, predictions, quality, zone_trends
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS, MINUTES
 from sirengrid.sources.tables import LayoutError, read_export
@@ -121,14 +121,15 @@ def test_request_time_matrix_runs_north_to_south_and_west_to_east(spark, empty_d
 def test_a_stored_dictionary_applies_to_other_calls(spark, small_dir, sample_dir, tmp_path):
     demand.event_type_dictionary(spark, small_dir, tmp_path)
     stored = dict(pd.read_parquet(tmp_path / "event_types").to_numpy())
-    later = demand.event_type_dictionary(spark, sample_dir, dictionary_dir=f"{tmp_path}/event_types")
+    folder = f"{tmp_path}/event_types"
+    later = demand.event_type_dictionary(spark, sample_dir, dictionary_dir=folder)
     found = dict(later.select("typ_desc", "event_type_index").collect())
     assert found == {name: stored.get(name, -1) for name in found}
     assert min(found.values()) == -1 < max(found.values())
 
 
 def test_the_zone_baseline_reports_its_errors(spark, sample_dir, tmp_path):
-    rows = response.zone_mean_baseline(spark, sample_dir, tmp_path).toPandas()
+    rows = zone_trends.zone_mean_baseline(spark, sample_dir, tmp_path).toPandas()
     (metrics,) = read_report(tmp_path, "zone_mean_baseline")["metrics"]
     errors = rows[MINUTES] - rows.prediction
     assert metrics["rmse"] == pytest.approx(np.sqrt(np.mean(errors**2)))

@@ -42,7 +42,8 @@ def forget_last_commit(out):
 def test_shuffled_deliveries_with_stops(spark, odd_rows, odd_dir, tmp_path, name):
     feeds, table = STREAMS[name]
     data, out = write_exports(tmp_path / "data", feeds=feeds, **odd_rows), tmp_path / "out"
-    shuffled = {feed: random.Random(4).sample(odd_rows[feed], len(odd_rows[feed])) for feed in feeds}
+    draw = random.Random(4)
+    shuffled = {feed: draw.sample(odd_rows[feed], len(odd_rows[feed])) for feed in feeds}
 
     def arrive_and_run(*parts):
         for feed in feeds:
@@ -96,4 +97,5 @@ def test_a_crash_may_come_before_or_after_its_call(spark, tmp_path):
     assert_same_rows(matches_after("crashes", crash(1, midnight + half_hour)), [])
     calls = call(1, midnight), call(2, midnight - dt.timedelta(seconds=1))
     assert_same_rows(matches_after("service_calls", *calls), [(1, 1, 1), (2, 0, None)])
-    assert_same_rows(matches_after("crashes", crash(9, midnight - half_hour)), [(1, 2, 9), (2, 1, 9)])
+    earlier_crash = crash(9, midnight - half_hour)
+    assert_same_rows(matches_after("crashes", earlier_crash), [(1, 2, 9), (2, 1, 9)])
