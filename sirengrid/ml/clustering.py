@@ -40,6 +40,8 @@ def fit_clusters(points: Points, k: int = N_CLUSTERS) -> PipelineModel:
             initMode="random" if start else "k-means||",
             tol=SETTLED,
             maxIter=MAX_ITERATIONS,
+            # The block solver fails when there are fewer points than clusters.
+            solver="block" if points.n_points >= k else "row",
         ).fit(scaled)
         if sum(size > 0 for size in kmeans.summary.clusterSizes) == min(k, points.n_points):
             break

@@ -47,9 +47,9 @@ def _mean_and_median(actuals: DataFrame) -> dict[str, float | None]:
     return actuals.agg(mean.alias("mean"), median.alias("median")).first().asDict()
 
 
-def constant_baselines(rows: DataFrame) -> dict[str, float | None]:
+def constant_baselines(rows: DataFrame, weight: str | None = None) -> dict[str, float | None]:
     """The `mean` and the lower `median` of the actual minutes: the constants a model must beat."""
-    return _mean_and_median(histogram(rows, MINUTES, []))
+    return _mean_and_median(histogram(rows, MINUTES, [], weight))
 
 
 def error_metrics(

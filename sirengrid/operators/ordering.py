@@ -73,12 +73,16 @@ def with_position(
     return counted.select(*rows.columns, position.alias(name))
 
 
-def histogram(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, group_by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """One row per group and value with its count `n`, ready for `quantile`.
 
-    Counting first shrinks a hot group to its distinct values before anything is shuffled.
+    A row counts `weight` times. Counting first shrinks a hot group to its distinct values before
+    anything is shuffled.
     """
-    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("n"))
+    n = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.groupBy(*group_by, value).agg(n.alias("n"))
     return running_totals(counts, ["n"], [value], group_by)
 
 

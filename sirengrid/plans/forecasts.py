@@ -70,7 +70,7 @@ def saved_model_scoring(
     rows = load_model_rows(spark, data_dir, frame_dir)
     past = materialize(tally(rows.where(is_before(split))))
     fitted, baselines = run_concurrently(
-        spark, lambda: fit_response_model(past, trees), lambda: constant_baselines(past)
+        spark, lambda: fit_response_model(past, trees), lambda: constant_baselines(past, WEIGHT)
     )
     model = None
     if fitted is not None:

@@ -117,6 +117,12 @@ def assert_matches_twin(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explained(rows._jdf.queryExecution(), "formatted")
+
+
 def read_report(out_dir: Path | str, name: str) -> dict:
     return json.loads(Path(out_dir, "reports", f"{name}.json").read_text())
 

@@ -150,6 +150,7 @@ def test_a_reloaded_model_beats_the_mean_on_later_calls(spark, sample_dir, frame
     metrics = read_report(tmp_path / "out", "held_out_metrics")["metrics"]
     assert [entry["predictor"] for entry in metrics] == ["model", "mean", "median"]
     assert [entry["rmse"] for entry in metrics[:2]] == pytest.approx(errors)
+    assert metrics[2]["baseline_value"] == frame[MINUTES][is_past].quantile(0.5, "lower")
 
     # Streamed without their arrival times, the later calls must get the very same predictions.
     def rows_of(name):
@@ -191,7 +192,7 @@ def test_the_map_covers_every_zone_and_follows_the_calls(spark, sample_dir, fram
     days = twin("station_weather", sample_dir).dropna().query("'2020-12-25' <= event_date < '2021'")
     assert len(found.merge(days)) == len(found) == len(days) * 2352 * 4
     crashes = twin("crash_zone_counts", sample_dir).merge(days)
-    assert len(found.merge(crashes)) == len(crashes) == sum(found.accident_count > 0)
+    assert len(found.merge(crashes)) == len(crashes) * 4 == sum(found.accident_count > 0)
     place = ["zone", "event_type_value"]
     weekly = found.groupby(place).prediction.mean()
     past = frame.query("event_date < '2020-12-25'").join(weekly, place)
@@ -236,7 +237,7 @@ def test_importance_and_ablation_find_the_feature_that_matters(spark, rainy_dir)
     assert increase["without_crashes"] == pytest.approx(0) == increase["without_cluster"]
 
 
-@pytest.mark.parametrize("n_days", [1, 6])
+@pytest.mark.parametrize("n_days", [1, 3, 6])
 def test_a_handful_of_points_with_one_hot_point(spark, tmp_path, n_days):
     days = [dt.datetime(2019, 1, 1) + dt.timedelta(days=3**n) for n in range(n_days)]
     weather = [

@@ -12,6 +12,7 @@ from sirengrid.functions import parsing
 from sirengrid.functions.categories import borough_of, event_class
 from sirengrid.functions.grid import CITY_GRID, Grid
 from sirengrid.operators.calls import with_response_time
+from sirengrid.operators.zones import with_place
 from sirengrid.runtime import small_table
 from tests.odd_exports import ODD_DATES, ODD_NUMBERS, ODD_TIMES
 
@@ -161,6 +162,12 @@ def test_cells_run_down_columns_and_exclude_their_edges(spark):
     assert [cell for (cell,) in found] == list(cases.values())
 
 
+def test_rounding_to_32_bits_can_move_a_point_into_the_next_zone(spark):
+    point = small_table(spark, [("40.91", "-74.245589")], "latitude string, longitude string")
+    zones = [with_place(point, narrow=narrow).first().zone for narrow in (False, True)]
+    assert zones == [42, 0]
+
+
 def test_grid_shapes():
     assert (CITY_GRID.n_columns, CITY_GRID.n_rows) == (56, 42)
     assert CITY_GRID.resized(0.0025).n_cells == 223 * 168

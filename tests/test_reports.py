@@ -1,5 +1,7 @@
 """What the loading, quality and analysis jobs store, and the results that SQL cannot state."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,12 +13,14 @@ from sirengrid.plans import demand, ingest, maps, predictions, quality, zone_tre
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS, MINUTES
 from sirengrid.sources.tables import LayoutError, read_export
+from tests.odd_exports import call
 from tests.support import (
     assert_matches_twin,
     assert_same_rows,
     read_csv_folder,
     read_report,
     twin,
+    write_exports,
 )
 
 
@@ -118,6 +122,31 @@ def test_request_time_matrix_runs_north_to_south_and_west_to_east(spark, empty_d
     assert list(matrix.columns.astype(float)) == pytest.approx(list(expected.columns))
 
 
+def test_the_map_layer_is_geojson_whose_polygons_hold_the_calls(spark, odd_dir, tmp_path):
+    maps.zone_map_layer(spark, odd_dir, tmp_path)
+    texts = (path.read_text() for path in (tmp_path / "zone_map").glob("*.txt"))
+    features = [json.loads(line) for text in texts for line in text.splitlines()]
+    assert len(features) == 2352
+    calls = twin("zoned_calls", odd_dir)
+    lat, lon = calls.zone_lat.to_numpy(), calls.zone_lon.to_numpy()
+    for feature in features:
+        (ring,) = feature["geometry"]["coordinates"]
+        (west, south), (east, north) = ring[0], ring[2]
+        assert ring == [[west, south], [east, south], [east, north], [west, north], [west, south]]
+        minutes = calls[MINUTES][(west < lon) & (lon < east) & (south < lat) & (lat < north)]
+        mean = pytest.approx(minutes.mean()) if len(minutes) else None
+        facts = feature["properties"]
+        assert (facts["n_calls"], facts["avg_response_time"]) == (len(minutes), mean)
+
+
+def test_one_lucky_call_does_not_make_the_best_zone(spark, tmp_path):
+    zones = {"40.60": [1], "40.65": [1, 7] * 40, "40.70": [1, 9] * 40, "40.75": [3, 9] * 40}
+    cases = [(latitude, minutes) for latitude, times in zones.items() for minutes in times]
+    calls = [call(n, seconds=60 * minutes, latitude=at) for n, (at, minutes) in enumerate(cases)]
+    ranking = zone_trends.zone_credible_ranking(spark, write_exports(tmp_path, service_calls=calls))
+    assert [row.avg_response_time for row in ranking.orderBy("best_rank").collect()] == [4, 1, 5, 6]
+
+
 def test_a_stored_dictionary_applies_to_other_calls(spark, small_dir, sample_dir, tmp_path):
     demand.event_type_dictionary(spark, small_dir, tmp_path)
     stored = dict(pd.read_parquet(tmp_path / "event_types").to_numpy())

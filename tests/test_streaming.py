@@ -6,6 +6,7 @@ import random
 import pytest
 
 from sirengrid.jobs import JOBS
+from sirengrid.sources.incremental import IdRanges
 from sirengrid.sources.output import Output
 from sirengrid.sources.tables import read_export
 from sirengrid.streaming.feeds import Pace
@@ -99,3 +100,11 @@ def test_a_crash_may_come_before_or_after_its_call(spark, tmp_path):
     assert_same_rows(matches_after("service_calls", *calls), [(1, 1, 1), (2, 0, None)])
     earlier_crash = crash(9, midnight - half_hour)
     assert_same_rows(matches_after("crashes", earlier_crash), [(1, 2, 9), (2, 1, 9)])
+
+
+def test_an_upsert_table_keeps_the_id_ranges_that_it_began_with(spark, tmp_path):
+    data, out = write_exports(tmp_path / "data", feeds=["service_calls"]), tmp_path / "out"
+    for row_id, ids_per_range in ((1, 2), (2, 100)):
+        deliver(data, "service_calls", [call(row_id, event_id=7)])
+        events = JOBS["stream_call_upsert"](spark, data, out, ranges=IdRanges(8, ids_per_range))
+    assert_same_rows(events.select("event_id", "row_id", "n_versions"), [(7, 2, 2)])

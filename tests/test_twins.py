@@ -1,11 +1,14 @@
 """Every job with an exact result gives the rows of its SQL twin."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sirengrid import sql_twins
 from sirengrid.jobs import JOBS
 from sirengrid.runtime import BROADCAST_LIMIT, RANGE_LIMIT
-from tests.support import assert_matches_twin, settings
+from tests.support import assert_matches_twin, plan_of, settings
 
 EXACT_JOBS = [name for name in JOBS if sql_twins.has_twin(name)]
 
@@ -17,21 +20,47 @@ AS_IF_HUGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks():
+    """The comparisons by test id, and the threads that run them side by side."""
+    pool = ThreadPoolExecutor(6)
+    yield {}, pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def compare(spark, checks, request):
+    """Compare this test's job with its twin. The first case of a test starts all of its cases."""
+    started, pool = checks
+
+    def check(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_twin(result, name, data_dir)
+        return result
+
+    def outcome(data_dir):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, case.callspec.params["name"], data_dir)
+        return started[request.node.nodeid].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_twin(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_data(compare, sample_dir, name):
+    plan = plan_of(compare(sample_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), name
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_matches_twin(result, name, odd_dir)
-    assert not result.isEmpty()
+def test_on_odd_rows(compare, odd_dir, name):
+    assert not compare(odd_dir).isEmpty(), name
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT_JOBS if name != "input_profile"])
-def test_on_empty_exports(spark, empty_dir, name):
-    assert_matches_twin(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_on_empty_exports(compare, empty_dir, name):
+    compare(empty_dir)
 
 
 def test_profile_of_empty_exports_still_lists_their_columns(spark, empty_dir):
