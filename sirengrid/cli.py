@@ -91,6 +91,7 @@ def _run(job: Callable, arguments: argparse.Namespace, options: dict[str, object
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command; `argv` defaults to the process's arguments."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

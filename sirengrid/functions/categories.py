@@ -14,6 +14,8 @@ EVENT_CLASSES = tuple(range(POLICE_CLASS + 1))
 
 
 class Borough(NamedTuple):
+    """A borough's bounding box and the mean income of its households."""
+
     name: str
     south: float
     north: float

@@ -35,6 +35,7 @@ class Scaling:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the scaled columns."""
         return [f"scaled_{name}" for name in self.features]
 
     def expressions(self) -> list[str]:

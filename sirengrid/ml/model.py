@@ -132,6 +132,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load what `save_model` saved."""
     return PipelineModel.load(path)
 
 

@@ -97,6 +97,7 @@ def best_settings(scores: Scores) -> TreeSettings:
 
 
 def scores_table(spark: SparkSession, scores: Scores, n_calls: int) -> DataFrame:
+    """One row per candidate with its error, and a mark on the best."""
     best = best_settings(scores)
     rows = [(*astuple(each), n_calls, error, each == best) for each, error in scores.items()]
     return small_table(spark, rows, SCORES_SCHEMA).coalesce(1)

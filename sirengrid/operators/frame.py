@@ -16,10 +16,12 @@ HOLDOUT_START = "2020-01-01"
 
 
 def is_slow(cap: int = SLOW_MINUTES) -> Column:
+    """Whether a call took `cap` minutes or more."""
     return F.col(MINUTES) >= cap
 
 
 def has_weather() -> Column:
+    """Whether a row has both weather features, without which the model cannot use it."""
     return F.col("tavg").isNotNull() & F.col("prcp").isNotNull()
 
 
@@ -34,6 +36,7 @@ def call_totals() -> tuple[Column, Column]:
 
 
 def with_event_class(calls: DataFrame) -> DataFrame:
+    """Add `event_type_value`, the class of each call's type."""
     return calls.withColumn("event_type_value", event_class(F.col("typ_desc")))
 
 

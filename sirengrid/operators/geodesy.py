@@ -107,6 +107,7 @@ def screen_areas(areas: DataFrame) -> DataFrame:
 
 
 def valid_areas(areas: DataFrame) -> DataFrame:
+    """The centre and side of each area that has no problem."""
     valid = screen_areas(areas).where(F.col("problem").isNull())
     return valid.select("area_id", "centre_lat", "centre_lon", "side")
 

@@ -202,6 +202,7 @@ class MonthlyBackfill:
         return months
 
     def read(self) -> DataFrame:
+        """All stored months, finished or not."""
         if not self._files.exists(self.path):
             return small_table(self.out.spark, [], MONTHLY_FRAME)
         return load_table(self.out.spark, self.path, MONTHLY_FRAME, PARQUET)

@@ -59,6 +59,7 @@ def store_analysis(out: Output, scored: DataFrame) -> DataFrame:
 
 
 def store_zone_ranking(out: Output, scored: DataFrame) -> DataFrame:
+    """Write the zones best first and worst first, as two tables, and return the ranking."""
     ranking = evaluation.rank_zones(scored)
     map_concurrently(
         out.spark,

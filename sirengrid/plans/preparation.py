@@ -149,6 +149,7 @@ def training_frame(
 
 
 def store_crash_counts(out: Output, reports: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Count the reports. One scan gives both the counts and the reasons for dropped rows."""
     screened = screen_crashes(reports, first_year).groupBy("status", *DAY_AND_ZONE)
     tallies = materialize(screened.agg(F.count("*").alias("accident_count")))
     counts = tallies.where(F.col("status") == KEPT).drop("status")
@@ -160,6 +161,7 @@ def store_crash_counts(out: Output, reports: DataFrame, first_year: int = FIRST_
 
 
 def store_usable_calls(out: Output, export: DataFrame, roles: CallRoles = CITY_ROLES) -> DataFrame:
+    """Keep an export's usable calls, counting the others while it is written."""
     calls, read = observed(in_common_layout(export, roles), n=F.count("*"))
     calls, kept = observed(usable_calls(calls).select(schemas.USABLE_CALLS.names), n=F.count("*"))
     stored = out.store("usable_calls", calls)
@@ -168,6 +170,7 @@ def store_usable_calls(out: Output, export: DataFrame, roles: CallRoles = CITY_R
 
 
 def store_call_shards(out: Output, calls: DataFrame) -> DataFrame:
+    """Write usable calls to all shard folders in one pass."""
     sharded = with_shard(calls.select(schemas.USABLE_CALLS.names))
     stored, sizes = store_shards(out, "call_shards", sharded)
     out.report("call_shards", **sizes)
@@ -175,6 +178,7 @@ def store_call_shards(out: Output, calls: DataFrame) -> DataFrame:
 
 
 def store_zoned_calls(out: Output, calls: DataFrame, shard: int | None = None) -> DataFrame:
+    """Place the calls of one shard or of all. `calls` must hold all, for the type index."""
     dated = F.col("event_date").isNotNull()
     placed, dropped = observed(
         with_place(only_shard(calls, shard), "incident_date"),
@@ -193,6 +197,7 @@ def store_calls_with_weather(
     shard: int | None = None,
     refuse_repeats: bool = False,
 ) -> DataFrame:
+    """Join zoned calls to `daily_weather`, and report the dates that had several lines."""
     repeats = weather.where(F.col("n_lines") > 1).select("event_date")
     repeated_dates = sorted(str(date) for (date,) in repeats.collect())
     if repeated_dates and refuse_repeats:
@@ -206,6 +211,7 @@ def store_calls_with_weather(
 def store_training_frame(
     out: Output, calls: DataFrame, counts: DataFrame, cap: int = SLOW_MINUTES
 ) -> DataFrame:
+    """Cap and classify sharded calls with weather, and add their crash counts."""
     calls, sizes = observed(calls, **shard_sizes(), over_cap=F.count_if(is_slow(cap)))
     frame = with_crash_counts(capped_calls(calls, cap), counts)
     stored = out.store("training_frame", frame.select(schemas.TRAINING_FRAME.names))

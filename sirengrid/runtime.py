@@ -26,6 +26,7 @@ class SizeLimit(NamedTuple):
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit that holds in a session."""
         return int(spark.conf.get(self.setting, str(self.default)))
 
 

@@ -21,10 +21,12 @@ class Files:
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
         system, location = self._locate(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
+        """Whether an existing path is a folder."""
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 

@@ -34,6 +34,7 @@ class IdRanges:
     ids_per_range: int = 2**26
 
     def of(self, column: str) -> Column:
+        """The partition of the id in a column."""
         return F.expr(f"int(pmod({column} div {self.ids_per_range}, {self.n_partitions}))")
 
 
@@ -67,6 +68,7 @@ class StepLog:
         return self.read_step(step)
 
     def read_step(self, step: int) -> DataFrame:
+        """The rows of one complete step."""
         return load_table(self.spark, self._folder(step), self.schema, PARQUET)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -101,6 +103,7 @@ class KeyedTable:
         self._rows = f"{path}/rows"
 
     def has_applied(self, step: int) -> bool:
+        """Whether a step is complete."""
         return self._files.exists(f"{self.path}/done/{step}.json")
 
     def next_step(self) -> int:

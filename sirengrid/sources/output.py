@@ -23,6 +23,7 @@ class Output:
     fmt: str = CSV
 
     def path(self, name: str) -> str:
+        """Where a table of this name lies."""
         return f"{self.folder}/{name}"
 
     def write(self, name: str, rows: DataFrame, fmt: str | None = None) -> None:

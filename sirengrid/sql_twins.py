@@ -47,6 +47,7 @@ READERS = {
 
 
 def has_twin(name: str) -> bool:
+    """Whether there is SQL for a job or relation."""
     return name in _FILES
 
 

@@ -1,6 +1,6 @@
 """Bursts of calls in one zone, the sign of a major scene."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirengrid.functions.parsing import as_seconds, as_timestamp
@@ -16,13 +16,15 @@ from sirengrid.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed,
 GAP_SECONDS = 900
 MIN_EVENTS = 3
 
+CHAIN = ["zone", "start"]
+
 SLOTS_SCHEMA = (
     "zone int, slot bigint, event_id bigint, first bigint, last bigint, n_calls bigint, "
     "total_minutes bigint"
 )
 CHAINS_SCHEMA = (
     "zone int, first_dispatch timestamp_ntz, last_dispatch timestamp_ntz, n_calls bigint, "
-    "n_events bigint, avg_response_time double"
+    "n_events bigint, avg_response_time double, total_minutes bigint"
 )
 
 
@@ -42,15 +44,18 @@ def stream_zone_bursts(
     calls = located_calls(read_feed(spark, data_dir, "service_calls", pace))
     calls = calls.select("zone", "event_id", "dispatch_second", MINUTES)
     for_each_batch(calls, tracker.absorb, out, "call_chains", pace)
-    return tracker.chains.read().where(F.col("n_events") >= min_events)
+    return tracker.chains.read().where(F.col("n_events") >= min_events).drop("total_minutes")
 
 
 class ChainTracker:
     """Maintains the chains of calls without ever sorting a zone's calls in one task.
 
     Time is cut into slots as long as the allowed gap, so the calls of a slot always share a chain.
-    Only slots are put in order, at most 96 per zone and day however busy the zone is. The calls
-    then find their chain by slot, and only chains that a batch touches are counted again.
+    Only slots are put in order, at most 96 per zone and day however busy the zone is.
+
+    In a busy zone one chain may run for years, so it is never counted again. A batch links its
+    slots and the stored chains into new chains. Each of those starts from the events of its `base`,
+    the largest stored chain in it, and adds the events of its other parts that the base lacks.
     """
 
     def __init__(self, out: Output) -> None:
@@ -64,57 +69,86 @@ class ChainTracker:
         )
 
     def absorb(self, calls: DataFrame, step: int) -> None:
+        """Store the chains that a batch begins, and replace those that it extends or joins."""
+        if self.chains.next_step() > step:
+            return
         second = F.col("dispatch_second")
         by_slot = calls.groupBy("zone", F.floor(second / GAP_SECONDS).alias("slot"), "event_id")
         ends = F.min(second).alias("first"), F.max(second).alias("last")
-        history = self.slots.append(step, by_slot.agg(*ends, *call_totals()))
+        arrivals = self.slots.append(step, by_slot.agg(*ends, *call_totals()))
 
-        spans = history.groupBy("zone", "slot").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.lit(True).alias("is_new")
+        spans = arrivals.groupBy("zone", "slot").agg(
+            *_extent(), F.lit(0).alias("n_events"), F.lit(True).alias("is_new")
         )
         if step > 0:
-            spans = spans.unionByName(self._stored_near(history), allowMissingColumns=True)
-        touched = materialize(_link(spans))
+            spans = spans.drop("slot").unionByName(self._stored_near(arrivals))
+        parts = materialize(_link(spans))
 
-        slots = F.sequence(*(F.floor(F.col(end) / GAP_SECONDS) for end in ("first", "last")))
-        covered = touched.select("zone", "start", F.explode(slots).alias("slot"))
-        if step > 0:
-            covered = covered.distinct()
-            history = within_span(self.slots.read(before=step + 1), covered, "slot")
-        members = lookup(history, covered, ["zone", "slot"], "inner")
-        recounted = members.groupBy("zone", as_timestamp("start").alias("first_dispatch")).agg(
-            as_timestamp(F.max("last")).alias("last_dispatch"),
-            F.sum("n_calls").alias("n_calls"),
-            F.count_distinct("event_id").alias("n_events"),
-            (F.sum("total_minutes") / F.sum("n_calls")).alias("avg_response_time"),
+        totals = parts.groupBy(CHAIN).agg(*_extent(), F.max("base.n_events").alias("n_known"))
+        added = self._events_beyond_base(parts, step).groupBy(CHAIN).count()
+        counted = totals.join(added, CHAIN, "left").fillna(0, ["n_known", "count"])
+        chains = counted.select(
+            "zone",
+            as_timestamp("first").alias("first_dispatch"),
+            as_timestamp("last").alias("last_dispatch"),
+            "n_calls",
+            (F.col("n_known") + F.col("count")).alias("n_events"),
+            (F.col("total_minutes") / F.col("n_calls")).alias("avg_response_time"),
+            "total_minutes",
         )
-        replaced = touched.where(~F.col("is_new"))
+        replaced = parts.where(~F.col("is_new"))
         replaced = replaced.select("zone", as_timestamp("first").alias("first_dispatch"))
-        self.chains.upsert(step, recounted, removed=replaced)
+        self.chains.upsert(step, chains, removed=replaced)
 
-    def _stored_near(self, new_slots: DataFrame) -> DataFrame:
-        low, high = new_slots.agg(F.min("first") - GAP_SECONDS, F.max("last") + GAP_SECONDS).first()
+    def _stored_near(self, arrivals: DataFrame) -> DataFrame:
+        low, high = arrivals.agg(F.min("first") - GAP_SECONDS, F.max("last") + GAP_SECONDS).first()
         near = self.chains.read().where(
             (F.col("last_dispatch") >= as_timestamp(F.lit(low)))
             & (F.col("first_dispatch") <= as_timestamp(F.lit(high)))
         )
         return near.select(
-            "zone",
+            *("zone", "n_calls", "total_minutes", "n_events"),
             as_seconds("first_dispatch").alias("first"),
             as_seconds("last_dispatch").alias("last"),
             F.lit(False).alias("is_new"),
         )
 
+    def _events_beyond_base(self, parts: DataFrame, step: int) -> DataFrame:
+        """One row per chain and event that is in some part of the chain, but not in its base."""
+        others = parts.where(F.col("is_new") | (F.col("first") != F.col("base.first")))
+        slots = F.sequence(*(F.floor(F.col(end) / GAP_SECONDS) for end in ("first", "last")))
+        covered = others.select(*CHAIN, "base.first", "base.last", F.explode(slots).alias("slot"))
+        history = self.slots.read(before=step + 1).select("zone", "slot", "event_id")
+        if step > 0:
+            history = within_span(history, covered, "slot")
+        events = lookup(history, covered, ["zone", "slot"], "inner").drop("slot").distinct()
+        if step == 0:
+            return events
+
+        events = materialize(events)
+        earlier = within_span(self.slots.read(before=step), events, "event_id")
+        is_in_base = F.expr(
+            "seen.zone = event.zone AND seen.event_id = event.event_id "
+            "AND seen.first BETWEEN event.first AND event.last"
+        )
+        return events.alias("event").join(earlier.alias("seen"), is_in_base, "left_anti")
+
+
+def _extent() -> list[Column]:
+    """The aggregates that make one span of several."""
+    sums = (F.sum(name).alias(name) for name in ("n_calls", "total_minutes"))
+    return [F.min("first").alias("first"), F.max("last").alias("last"), *sums]
+
 
 def _link(spans: DataFrame) -> DataFrame:
-    """Give spans the `start` of the chain that they form, and keep the chains with a new span."""
-    in_order = Window.partitionBy("zone").orderBy("first")
+    """Give spans the `start` and `base` of their chain, and keep the chains with a new span."""
+    in_order, chain = Window.partitionBy("zone").orderBy("first"), Window.partitionBy(CHAIN)
     reached = F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     begins_chain = reached.isNull() | (F.col("first") - reached > GAP_SECONDS)
+    stored = F.when(~F.col("is_new"), F.struct("n_calls", "first", "last", "n_events"))
     return (
         spans.withColumn("start", F.when(begins_chain, F.col("first")))
         .withColumn("start", F.max("start").over(in_order))
-        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy("zone", "start")))
+        .withColumns({"base": F.max(stored).over(chain), "is_touched": F.max("is_new").over(chain)})
         .where("is_touched")
-        .select("zone", "start", "first", "last", "is_new")
     )

@@ -10,7 +10,7 @@ from sirengrid.sources.incremental import IdRanges
 from sirengrid.sources.output import Output
 from sirengrid.sources.tables import read_export
 from sirengrid.streaming.feeds import Pace
-from tests.odd_exports import call, crash
+from tests.odd_exports import MOMENTS, call, crash
 from tests.support import (
     assert_matches_twin,
     assert_same_rows,
@@ -86,6 +86,21 @@ def test_a_late_call_joins_two_bursts_across_a_month_end(spark, tmp_path):
     assert_same_rows(bursts_after(), [(at(0), at(62), 7)])
 
 
+def test_an_event_counts_once_in_chains_that_are_joined_or_extended(spark, tmp_path):
+    data = write_exports(tmp_path / "data", feeds=["service_calls"])
+    events_by_minute = [
+        {0: 1, 5: 2, 10: 3, 15: 3, 40: 1, 41: 4, 70: 4, 71: 5, 500: 6},
+        {25: 2, 55: 6},
+        {80: 5, 81: 7, 505: 1, 510: 6, 515: 7},
+    ]
+    for events in events_by_minute:
+        moments = {minute: MOMENTS[0] + dt.timedelta(minutes=minute) for minute in events}
+        deliver(data, "service_calls", [call(n, moments[n], event_id=events[n]) for n in events])
+        bursts = JOBS["stream_zone_bursts"](spark, data, tmp_path / "out")
+        assert_matches_twin(bursts, "stream_zone_bursts", data)
+    assert_same_rows(bursts.select("n_calls", "n_events"), [(12, 7), (4, 3)])
+
+
 def test_a_crash_may_come_before_or_after_its_call(spark, tmp_path):
     data = write_exports(tmp_path / "data", feeds=["service_calls", "crashes"])
     midnight, half_hour = dt.datetime(2019, 6, 1), dt.timedelta(minutes=30)
