@@ -103,6 +103,7 @@ def approx_frequent_locations(spark: SparkSession, data_dir: str, one_in: int =
     counters = calls.coalesce(max(COUNTING_TASKS, 2 * spark.sparkContext.defaultParallelism))
     (found,) = counters.freqItems(["address"], support=1 / (one_in + 1)).first()
 
+    # At most `one_in` + 1 rows, whatever the data.
     candidates = small_table(spark, zip(found), "candidate string")
     calls = calls.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
     candidate_or_rest = F.when(F.col("candidate").isNotNull(), F.struct(*location)).alias("place")

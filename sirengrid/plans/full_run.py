@@ -15,9 +15,10 @@ from sirengrid.operators.weather import daily_weather
 from sirengrid.plans import preparation
 from sirengrid.plans.predictions import store_analysis
 from sirengrid.plans.training import store_trained_model
+from sirengrid.runtime import run_concurrently
 from sirengrid.sources import schemas
 from sirengrid.sources.files import Files
-from sirengrid.sources.output import open_output
+from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.shards import read_shards
 from sirengrid.sources.tables import PARQUET, export_path, read_export_at, read_table
 
@@ -43,29 +44,22 @@ def full_run_zone_report(
     data_dir: str,
     out_dir: str | None = None,
     settings: RunSettings = DEFAULT_RUN,
+    calls_path: str | None = None,
+    crashes_path: str | None = None,
+    weather_path: str | None = None,
 ) -> DataFrame:
-    """Run every stage on the exports of one folder, and rank the zones by predicted response."""
-    paths = (export_path(spark, data_dir, name) for name in INPUTS)
-    return run_all_stages(spark, *paths, out_dir, settings)
+    """Prepare, train and analyse in one run, and rank the zones by predicted response time.
 
-
-def run_all_stages(
-    spark: SparkSession,
-    calls_path: str,
-    crashes_path: str,
-    weather_path: str,
-    out_dir: str | None = None,
-    settings: RunSettings = DEFAULT_RUN,
-) -> DataFrame:
-    """Prepare, train and analyse, with each stage reading what the ones before it stored.
-
-    Inputs and roles are checked before anything is written. Called again on the same `out_dir`,
-    it skips the finished stages and redoes one that was stopped halfway.
+    The exports are those of `data_dir`, unless their paths are given. They and the roles are
+    checked before anything is written. Each stage reads what the ones before it stored. Called
+    again on the same `out_dir`, the run skips finished stages and redoes one stopped halfway.
     """
-    paths = dict(zip(INPUTS, map(str, (calls_path, crashes_path, weather_path)), strict=True))
+    given = zip(INPUTS, (calls_path, crashes_path, weather_path), strict=True)
+    paths = {name: str(path or export_path(spark, data_dir, name)) for name, path in given}
     calls, crashes, weather = (read_export_at(spark, path, name) for name, path in paths.items())
     in_common_layout(calls, settings.roles)
     out = open_output(spark, out_dir, *paths.values(), fmt=settings.fmt)
+    _claim(out, {**paths, "settings": repr(settings)})
 
     def table(name: str, schema: StructType) -> DataFrame:
         return read_table(spark, out.path(name), schema, out.fmt)
@@ -73,10 +67,12 @@ def run_all_stages(
     def shards(name: str, schema: StructType) -> DataFrame:
         return read_shards(spark, out.path(name), schema, out.fmt)
 
-    stages = {
+    crash_stages = {
         "crash_counts": lambda: preparation.store_crash_counts(
             out, crashes, settings.first_crash_year
         ),
+    }
+    call_stages = {
         "usable_calls": lambda: preparation.store_usable_calls(out, calls, settings.roles),
         "call_shards": lambda: preparation.store_call_shards(
             out, table("usable_calls", schemas.USABLE_CALLS)
@@ -87,6 +83,8 @@ def run_all_stages(
         "calls_with_weather": lambda: preparation.store_calls_with_weather(
             out, shards("zoned_calls", schemas.ZONED_CALLS), daily_weather(weather)
         ),
+    }
+    model_stages = {
         "training_frame": lambda: preparation.store_training_frame(
             out,
             shards("calls_with_weather", schemas.CALLS_WITH_WEATHER),
@@ -98,20 +96,26 @@ def run_all_stages(
         ),
         "analysis": lambda: store_analysis(out, table("predictions", schemas.PREDICTIONS)),
     }
-    _run_unfinished(Files(spark), out.path("stages"), {**paths, "settings": repr(settings)}, stages)
+    run_concurrently(spark, lambda: _finish(out, crash_stages), lambda: _finish(out, call_stages))
+    _finish(out, model_stages)
     return table("best_zones", schemas.ZONE_RANKING).select(
         *("zone", "n_rows", "avg_response_time", "avg_latitude", "avg_longitude"),
         *("avg_prediction", "best_rank"),
     )
 
 
-def _run_unfinished(
-    files: Files, folder: str, identity: dict[str, str], stages: dict[str, Callable[[], object]]
-) -> None:
+def _claim(out: Output, run: dict[str, str]) -> None:
+    """Refuse a folder that a run with other inputs or settings has begun to fill."""
+    owner = Files(out.spark).note_once(out.path("stages/run.json"), lambda: run)
+    if owner != run:
+        raise ValueError(f"{out.folder} belongs to a run with other inputs or settings: {owner}")
+
+
+def _finish(out: Output, stages: dict[str, Callable[[], object]]) -> None:
+    """Run, in order, the stages that are not on record as finished."""
+    files = Files(out.spark)
     for name, run in stages.items():
-        finished = files.read_note(f"{folder}/{name}.json")
-        if finished is None:
+        record = out.path(f"stages/{name}.json")
+        if not files.exists(record):
             run()
-            files.commit_note(f"{folder}/{name}.json", identity)
-        elif finished != identity:
-            raise ValueError(f"{folder} belongs to a run with other inputs or settings: {finished}")
+            files.commit_note(record, {})

@@ -12,7 +12,13 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sirengrid.runtime import materialize, small_table
 from sirengrid.sources.files import Files
-from sirengrid.sources.tables import PARQUET, load_table, replace_partitions, writer
+from sirengrid.sources.tables import (
+    PARQUET,
+    load_table,
+    partitioned_writer,
+    replace_partitions,
+    writer,
+)
 
 PART = "part"
 
@@ -207,5 +213,5 @@ class KeyedTable:
         return load_table(self.spark, folder, schema, PARQUET)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        parted = rows.to(self.schema).withColumn(PART, self.partition).hint("rebalance", PART)
-        writer(parted, PARQUET).partitionBy(PART).save(folder)
+        parted = rows.to(self.schema).withColumn(PART, self.partition)
+        partitioned_writer(parted, PART).save(folder)

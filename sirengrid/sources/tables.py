@@ -42,6 +42,8 @@ WRITE_OPTIONS = {
     TEXT: {},
 }
 
+PIECES_PER_PARTITION = 8
+
 
 class LayoutError(ValueError):
     """A table is missing, or its columns are not the declared ones."""
@@ -136,13 +138,20 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     return load_table(rows.sparkSession, path, rows.schema, PARQUET)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace those partitions of a Parquet table that `rows` has rows for.
+def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
+    """A Parquet writer that brings the rows of a partition together, to keep its files few.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    A salt keeps a hot partition from going to a single task. Adaptive execution then merges the
+    pieces that are small and splits those that are still large.
     """
-    balanced = writer(rows.hint("rebalance", partition), PARQUET).partitionBy(partition)
-    balanced.option("partitionOverwriteMode", "dynamic").save(path)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(PIECES_PER_PARTITION)))
+    balanced = salted.hint("rebalance", partition, "_salt").drop("_salt")
+    return writer(balanced, PARQUET).partitionBy(partition)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace those partitions of a Parquet table that `rows` has rows for."""
+    partitioned_writer(rows, partition).option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def format_of(spark: SparkSession, path: str) -> str:

@@ -289,7 +289,7 @@ def test_a_resumed_full_run_equals_an_unbroken_one(spark, small_dir, tmp_path):
 
 
 def test_a_full_run_checks_its_inputs_before_writing(spark, small_dir, tmp_path):
-    calls, crashes = f"{small_dir}/service_calls.parquet", f"{small_dir}/crashes.parquet"
+    crashes = f"{small_dir}/crashes.parquet"
     with pytest.raises(LayoutError, match="obs_date"):
-        full_run.run_all_stages(spark, calls, crashes, crashes, tmp_path)
+        full_run.full_run_zone_report(spark, small_dir, tmp_path, weather_path=crashes)
     assert not list(tmp_path.iterdir())
