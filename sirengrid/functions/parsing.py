@@ -35,6 +35,11 @@ _SURE_DAY = (
 )
 
 
+def quoted(column: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _if_form(text: str, pattern: str, value: str, otherwise: str = "NULL") -> str:
     return rf"IF({text} RLIKE r'\A{pattern}\z', {value}, {otherwise})"
 
@@ -59,22 +64,24 @@ def _trailing_time_of_day(text: str) -> str:
 
 def all_filled(*columns: str) -> Column:
     """Whether none of the text columns is null or empty."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in columns))
+    texts = map(quoted, columns)
+    return F.expr(" AND ".join(f"{text} IS NOT NULL AND {text} != ''" for text in texts))
 
 
 def read_text(column: str) -> Column:
     """The text unchanged, with empty text as null."""
-    return F.nullif(F.col(column), F.lit(""))
+    return F.expr(f"nullif({quoted(column)}, '')")
 
 
 def read_number(column: str) -> Column:
     """A finite decimal number, as a double. Spaces around it are allowed."""
+    text = quoted(column)
     # The cast would also take hexadecimal, a suffix such as `d`, and control characters at an end.
     is_plain = (
-        f"trim({column}) >= '+' AND substr(trim({column}), -1) BETWEEN '.' AND '9' "
-        f"AND NOT contains({column}, 'x') AND NOT contains({column}, 'X')"
+        f"trim({text}) >= '+' AND substr(trim({text}), -1) BETWEEN '.' AND '9' "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
     )
-    number = f"IF({is_plain}, try_cast({column} AS DOUBLE), NULL)"
+    number = f"IF({is_plain}, try_cast({text} AS DOUBLE), NULL)"
     # The remainder leaves finite values alone and turns an overflow such as 1e999 into NaN.
     return F.expr(f"nanvl({number} % double('Infinity'), NULL)")
 
@@ -92,26 +99,30 @@ def read_integer(column: str) -> Column:
 
 def read_date(column: str) -> Column:
     """A month/day/year date of the years 1900 to 2099, padded or not."""
-    return F.expr(_if_form(column, _DATE, _leading_date(column, len("MM/dd/yyyy"))))
+    text = quoted(column)
+    return F.expr(_if_form(text, _DATE, _leading_date(text, len("MM/dd/yyyy"))))
 
 
 def read_iso_date(column: str) -> Column:
     """A date of the years 1900 to 2099, written like `2019-01-05`."""
-    return F.expr(_if_form(column, _ISO_DATE, f"try_cast({column} AS DATE)"))
+    text = quoted(column)
+    return F.expr(_if_form(text, _ISO_DATE, f"try_cast({text} AS DATE)"))
 
 
 def read_time(column: str) -> Column:
     """A time such as `1/5/2019 3:04:05 PM`, in wall-clock seconds."""
-    date = _leading_date(column, len("MM/dd/yyyy hh:mm:ss AM"))
-    seconds = f"bigint(unix_date({date})) * {DAY} + {_trailing_time_of_day(column)}"
-    return F.expr(_if_form(column, _TIME, seconds))
+    text = quoted(column)
+    date = _leading_date(text, len("MM/dd/yyyy hh:mm:ss AM"))
+    seconds = f"bigint(unix_date({date})) * {DAY} + {_trailing_time_of_day(text)}"
+    return F.expr(_if_form(text, _TIME, seconds))
 
 
-def read_duration(start: str, end: str) -> Column:
+def read_duration(start_column: str, end_column: str) -> Column:
     """The wall-clock seconds from one time to another; null unless both are readable.
 
     Nearly all pairs fall on one day. Those take a single match and no calendar arithmetic.
     """
+    start, end = quoted(start_column), quoted(end_column)
     same_day = rf"((?:{_SURE_DAY})/{_YEAR}) {_TIME_OF_DAY}~\1 {_TIME_OF_DAY}"
     first, last = (
         _if_form(text, _TIME, f"try_cast({_year_first(text)} AS DATE)") for text in (start, end)
@@ -123,13 +134,15 @@ def read_duration(start: str, end: str) -> Column:
 
 def read_clock(column: str) -> Column:
     """A 24-hour clock reading such as `7:38`, in seconds since midnight."""
-    hour, minute = (f"int(substring_index({column}, ':', {side}))" for side in (1, -1))
-    return F.expr(_if_form(column, _CLOCK, f"{hour} * {HOUR} + {minute} * {MINUTE}"))
+    text = quoted(column)
+    hour, minute = (f"int(substring_index({text}, ':', {side}))" for side in (1, -1))
+    return F.expr(_if_form(text, _CLOCK, f"{hour} * {HOUR} + {minute} * {MINUTE}"))
 
 
 def read_zip_code(column: str) -> Column:
     """The five digits of a ZIP or ZIP+4 code. Lost leading zeros are not guessed."""
-    return F.expr(_if_form(column, _ZIP_CODE, f"substr(trim({column}), 1, 5)"))
+    text = quoted(column)
+    return F.expr(_if_form(text, _ZIP_CODE, f"substr(trim({text}), 1, 5)"))
 
 
 def midnight(date: Column) -> Column:

@@ -1,5 +1,6 @@
 """Choosing tree settings by cross-validation."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import product, starmap
@@ -10,11 +11,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirengrid.functions.statistics import rmse
+from sirengrid.functions.statistics import weighted_mean
 from sirengrid.ml.clustering import SEED
-from sirengrid.ml.features import LABEL, WEIGHT, distinct_points
+from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, distinct_points
 from sirengrid.ml.model import TreeSettings, fit_trees
-from sirengrid.operators.evaluation import residual
 from sirengrid.runtime import map_concurrently, materialize, small_table
 from sirengrid.sources.schemas import MINUTES
 
@@ -57,6 +57,16 @@ def with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), "row_id"), F.lit(n_folds)))
 
 
+def _label_moments(tallies: DataFrame) -> DataFrame:
+    """Each point's mean label and mean squared label, which is all that a squared error needs."""
+    minutes, weight = F.col(MINUTES).cast("double"), F.col(WEIGHT)
+    return tallies.groupBy(*FEATURES).agg(
+        F.sum(weight).alias(WEIGHT),
+        weighted_mean(minutes, weight).alias(LABEL),
+        weighted_mean(minutes * minutes, weight).alias("mean_square"),
+    )
+
+
 def cross_validate(tallies: DataFrame, encoder: PipelineModel, search: Search) -> Scores:
     """Each candidate's held-out RMSE, averaged over the folds of a materialized tally.
 
@@ -73,14 +83,17 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel, search: Search) -
         others = tallies.where(F.col("fold") != number)
         points = distinct_points(others, per_partition=POINTS_PER_SEARCH_PARTITION)
         training = encoder.transform(points.table).select("features", LABEL, WEIGHT)
-        held_out = encoder.transform(tallies.where(F.col("fold") == number))
-        held_out = held_out.select("features", MINUTES, WEIGHT)
+        held_out = encoder.transform(_label_moments(tallies.where(F.col("fold") == number)))
+        held_out = held_out.select("features", LABEL, "mean_square", WEIGHT)
         return _Fold(materialize(training), points.n_calls, materialize(held_out))
 
     def held_out_error(trial: tuple[TreeSettings, _Fold]) -> float:
         settings, fold = trial
         scored = fit_trees(fold.training, fold.n_calls, settings).transform(fold.held_out)
-        return scored.agg(rmse(residual(), F.col(WEIGHT))).first()[0]
+        prediction = F.col("prediction")
+        squared_error = F.col("mean_square") + prediction * (prediction - 2 * F.col(LABEL))
+        (mean_squared_error,) = scored.agg(weighted_mean(squared_error, F.col(WEIGHT))).first()
+        return math.sqrt(max(mean_squared_error, 0))
 
     deepest_first = sorted(search.candidates, key=lambda settings: -settings.max_depth)
     trials = list(product(deepest_first, map_concurrently(spark, prepare, numbers)))

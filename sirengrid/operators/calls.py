@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.categories import VEHICLE_ACCIDENT
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import MINUTE, all_filled, read_date, read_duration, read_time
+from sirengrid.functions.parsing import (
+    MINUTE,
+    all_filled,
+    quoted,
+    read_date,
+    read_duration,
+    read_time,
+)
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.ordering import with_position
 from sirengrid.operators.zones import keep_located, with_place
@@ -43,7 +50,7 @@ def select_roles(export: DataFrame, **roles: Role) -> DataFrame:
         name = names[choice] if isinstance(choice, int) and 0 <= choice < len(names) else choice
         if name not in names:
             raise ValueError(f"the {role} role, {choice!r}, names none of the columns {names}")
-        return F.col("`" + name.replace("`", "``") + "`").alias(role)
+        return F.col(quoted(name)).alias(role)
 
     return export.select(*(column(role, choice) for role, choice in roles.items()))
 

@@ -45,7 +45,7 @@ from sirengrid.runtime import (
 )
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import MINUTES
-from sirengrid.sources.tables import PARQUET, load_table, replace_partitions, writer
+from sirengrid.sources.tables import PARQUET, gathered_by, load_table, replace_partitions, writer
 
 BACKTEST_PREDICTIONS = (
     f"row_id bigint, {MINUTES} int, n_train bigint, baseline double, prediction double, "
@@ -101,7 +101,7 @@ def quarterly_backtest(
         "row_id", *FEATURES, MINUTES, F.trunc("event_date", "quarter").alias("quarter_start")
     )
     by_quarter = scratch_folder(spark, "quarters")
-    replace_partitions(rows, by_quarter, "quarter_start")
+    replace_partitions(gathered_by(rows, "quarter_start"), by_quarter, "quarter_start")
     rows = load_table(spark, by_quarter, rows.schema, PARQUET)
     tallies = materialize(tally(rows, "quarter_start"))
     quarters = sorted(start for (start,) in tallies.select("quarter_start").distinct().collect())

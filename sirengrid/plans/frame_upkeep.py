@@ -18,7 +18,13 @@ from sirengrid.sources.files import Files
 from sirengrid.sources.incremental import KeyedTable, StepLog, by_month
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, MINUTES, TRAINING_FRAME
-from sirengrid.sources.tables import PARQUET, load_table, read_export, replace_partitions
+from sirengrid.sources.tables import (
+    PARQUET,
+    gathered_by,
+    load_table,
+    read_export,
+    replace_partitions,
+)
 
 FRAME_CHANGES = StructType(
     [
@@ -192,8 +198,8 @@ class MonthlyBackfill:
         calls = located_calls(self.calls).where(month_start.isin(dates))
         counts = crash_counts(self.crashes).where(month_start.isin(dates))
         frame = enrich(capped_calls(calls), self.weather, counts)
-        frame = frame.withColumn("month_start", month_start)
-        replace_partitions(frame.select(MONTHLY_FRAME.names), self.path, "month_start")
+        frame = frame.withColumn("month_start", month_start).select(MONTHLY_FRAME.names)
+        replace_partitions(gathered_by(frame, "month_start"), self.path, "month_start")
 
         written = self.read().where(F.col("month_start").isin(dates)).groupBy("month_start").count()
         sizes = {str(month): n_rows for month, n_rows in written.collect()}

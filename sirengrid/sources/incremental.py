@@ -12,13 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sirengrid.runtime import materialize, small_table
 from sirengrid.sources.files import Files
-from sirengrid.sources.tables import (
-    PARQUET,
-    load_table,
-    partitioned_writer,
-    replace_partitions,
-    writer,
-)
+from sirengrid.sources.tables import PARQUET, gathered_by, load_table, replace_partitions, writer
 
 PART = "part"
 
@@ -214,4 +208,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         parted = rows.to(self.schema).withColumn(PART, self.partition)
-        partitioned_writer(parted, PART).save(folder)
+        writer(gathered_by(parted, PART), PARQUET).partitionBy(PART).save(folder)

@@ -138,20 +138,20 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     return load_table(rows.sparkSession, path, rows.schema, PARQUET)
 
 
-def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    """A Parquet writer that brings the rows of a partition together, to keep its files few.
+def gathered_by(rows: DataFrame, partition: str) -> DataFrame:
+    """Bring the rows of a table partition together, so that it is written as few files.
 
     A salt keeps a hot partition from going to a single task. Adaptive execution then merges the
     pieces that are small and splits those that are still large.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(PIECES_PER_PARTITION)))
-    balanced = salted.hint("rebalance", partition, "_salt").drop("_salt")
-    return writer(balanced, PARQUET).partitionBy(partition)
+    return salted.hint("rebalance", partition, "_salt").drop("_salt")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace those partitions of a Parquet table that `rows` has rows for."""
-    partitioned_writer(rows, partition).option("partitionOverwriteMode", "dynamic").save(path)
+    by_partition = writer(rows, PARQUET).partitionBy(partition)
+    by_partition.option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def format_of(spark: SparkSession, path: str) -> str:

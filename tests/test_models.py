@@ -1,6 +1,7 @@
 """The model jobs: their rows against SQL, their laws, and their accuracy on held-out calls."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sirengrid.jobs import JOBS
-from sirengrid.ml.features import FEATURES, distinct_points
+from sirengrid.ml.features import FEATURES, distinct_points, tally
 from sirengrid.ml.model import TreeSettings, add_trees, fit_encoder, load_model, score
-from sirengrid.ml.tuning import FULL_SEARCH, Search
+from sirengrid.ml.tuning import FULL_SEARCH, Search, cross_validate, with_fold
 from sirengrid.plans import clusters, forecasts, full_run, predictions, training
 from sirengrid.plans.inputs import load_model_rows
 from sirengrid.sources.schemas import MINUTES
@@ -58,6 +59,29 @@ def points(sample_dir):
     return by_row_id(twin("standardized_features", sample_dir))
 
 
+@pytest.fixture(scope="module")
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, out):
+    """The model jobs on the sample data. A single fit leaves most cores idle, so they overlap."""
+    options = {
+        clusters.kmeans_clusters: {},
+        clusters.kmeans_k_sweep: {},
+        training.model_tuning_scores: {"out_dir": out / "tuned", "search": SHORT_SEARCH},
+        training.train_response_model: {"out_dir": out / "trained", "trees": SHORT_SEARCH},
+        forecasts.saved_model_scoring: {"out_dir": out / "saved"},
+        forecasts.quarterly_backtest: {"out_dir": out / "backtest"},
+        forecasts.zone_prediction_map: {},
+        forecasts.slow_response_risk: {},
+    }
+    with ThreadPoolExecutor(len(options)) as pool:
+        runs = {job: pool.submit(job, spark, sample_dir, **options[job]) for job in options}
+    return lambda job: runs[job].result()
+
+
 def squared_distances(points, centres):
     return ((points.to_numpy()[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
 
@@ -76,8 +100,10 @@ def test_trees_on_weighted_points_equal_trees_on_single_calls(spark):
     assert_same_rows(score(weighted, rows).select(compared), expected.select(compared))
 
 
-def test_clusters_have_settled_and_do_not_depend_on_the_files(spark, sample_dir, points, tmp_path):
-    found = by_row_id(clusters.kmeans_clusters(spark, sample_dir))
+def test_clusters_have_settled_and_do_not_depend_on_the_files(
+    spark, sample_dir, result_of, points, tmp_path
+):
+    found = by_row_id(result_of(clusters.kmeans_clusters))
     assert found.index.equals(points.index)
     members = points.groupby(found.cluster_prediction)
     assert list(members.groups) == list(range(6))
@@ -92,8 +118,8 @@ def test_clusters_have_settled_and_do_not_depend_on_the_files(spark, sample_dir,
     assert again.cluster_prediction.equals(found.cluster_prediction)
 
 
-def test_the_sweep_describes_settled_clusters(spark, sample_dir, frame, points):
-    sweep = clusters.kmeans_k_sweep(spark, sample_dir).toPandas().sort_values("cluster_id")
+def test_the_sweep_describes_settled_clusters(result_of, frame, points):
+    sweep = result_of(clusters.kmeans_k_sweep).toPandas().sort_values("cluster_id")
     assert sorted(set(sweep.k)) == list(range(2, 11))
     assert set(sweep.n_rows) == {len(points)}
     for k, found in sweep.groupby("k"):
@@ -112,47 +138,68 @@ def test_the_full_search_has_32_settings_and_7_folds():
     assert (len(set(FULL_SEARCH.candidates)), FULL_SEARCH.n_folds) == (32, 7)
 
 
-def test_tuning_prefers_trees_to_a_constant(spark, sample_dir, frame, tmp_path):
-    scores = training.model_tuning_scores(spark, sample_dir, tmp_path, search=SHORT_SEARCH)
+def test_tuning_prefers_trees_to_a_constant(result_of, out, frame):
+    scores = result_of(training.model_tuning_scores)
     stump, tree = scores.orderBy("max_depth").collect()
     assert (stump.is_best, tree.is_best, tree.n_rows) == (False, True, len(frame))
     assert stump.cv_rmse == pytest.approx(frame[MINUTES].std(), rel=0.005)
     assert 0.7 < tree.cv_rmse / frame[MINUTES].std() < 0.95
-    assert read_report(tmp_path, "best_settings")["max_depth"] == TREE.max_depth
-    assert len(read_csv_folder(tmp_path / "tuning_scores")) == 2
-
-
-def test_training_stores_the_winning_model_and_its_predictions(spark, sample_dir, frame, tmp_path):
-    trained = training.train_response_model(spark, sample_dir, tmp_path, trees=SHORT_SEARCH)
-    found = by_row_id(trained)
+    assert read_report(out / "tuned", "best_settings")["max_depth"] == TREE.max_depth
+    assert len(read_csv_folder(out / "tuned" / "tuning_scores")) == 2
+
+
+def test_a_score_is_the_mean_of_the_errors_on_the_held_out_folds(spark):
+    features = {name: F.col("id") % 2 for name in FEATURES}
+    rows = spark.range(200).withColumns({**features, MINUTES: F.col("id") % 7})
+    rows = with_fold(rows.withColumnRenamed("id", "row_id"), 3)
+    tallies = tally(rows, "fold")
+    encoder = fit_encoder(distinct_points(tallies), use_cluster=False)
+    (found,) = cross_validate(tallies, encoder, Search([TreeSettings(max_depth=1)], 3)).values()
+    calls, errors = rows.toPandas(), []
+    for number, held_out in calls.groupby("fold"):
+        means = calls[calls.fold != number].groupby("zone")[MINUTES].mean()
+        errors.append(rmse(held_out[MINUTES], held_out.zone.map(means)))
+    assert found == pytest.approx(np.mean(errors))
+
+
+def test_training_stores_the_winning_model_and_its_predictions(
+    spark, sample_dir, result_of, out, frame
+):
+    found, folder = by_row_id(result_of(training.train_response_model)), out / "trained"
     assert_same_values(found, frame, [*FEATURES, MINUTES])
     assert found.groupby(FEATURE_COLUMNS).prediction.nunique().eq(1).all()
     assert rmse(found[MINUTES], found.prediction) <= 0.9 * frame[MINUTES].std()
     assert found.prediction.mean() == pytest.approx(frame[MINUTES].mean(), abs=0.25)
 
-    report = read_report(tmp_path, "training")
+    report = read_report(folder, "training")
     n_incomplete = len(twin("training_frame", sample_dir)) - len(frame)
     assert report["dropped_for_missing_features"] == n_incomplete
     assert report["metrics"][0]["rmse"] == pytest.approx(rmse(found[MINUTES], found.prediction))
-    rescored = score(load_model(f"{tmp_path}/model"), load_model_rows(spark, sample_dir))
+    rescored = score(load_model(f"{folder}/model"), load_model_rows(spark, sample_dir))
     assert_same_values(by_row_id(rescored), found, ["cluster_prediction", "prediction"])
-    analysis = predictions.prediction_analysis(spark, sample_dir, None, f"{tmp_path}/predictions")
+    analysis = predictions.prediction_analysis(spark, sample_dir, None, f"{folder}/predictions")
     assert_same_rows(analysis, [metrics.values() for metrics in report["metrics"]])
 
 
-def test_a_reloaded_model_beats_the_mean_on_later_calls(spark, sample_dir, frame, tmp_path):
-    found = by_row_id(forecasts.saved_model_scoring(spark, sample_dir, tmp_path / "out"))
+def test_a_reloaded_model_beats_the_mean_on_later_calls(result_of, out, frame):
+    found = by_row_id(result_of(forecasts.saved_model_scoring))
     is_past = frame.event_date < "2020-01-01"
     assert_same_values(found, frame[~is_past], [MINUTES])
     assert found.baseline.to_numpy() == pytest.approx(frame[MINUTES][is_past].mean())
     errors = [rmse(found[MINUTES], found[name]) for name in ("prediction", "baseline")]
     assert errors[0] <= 0.95 * errors[1]
-    metrics = read_report(tmp_path / "out", "held_out_metrics")["metrics"]
+    metrics = read_report(out / "saved", "held_out_metrics")["metrics"]
     assert [entry["predictor"] for entry in metrics] == ["model", "mean", "median"]
     assert [entry["rmse"] for entry in metrics[:2]] == pytest.approx(errors)
     assert metrics[2]["baseline_value"] == frame[MINUTES][is_past].quantile(0.5, "lower")
 
-    # Streamed without their arrival times, the later calls must get the very same predictions.
+
+def test_calls_streamed_before_any_arrival_get_the_same_predictions(
+    spark, sample_dir, result_of, frame, tmp_path
+):
+    found = by_row_id(result_of(forecasts.saved_model_scoring))
+    is_past = frame.event_date < "2020-01-01"
+
     def rows_of(name):
         return pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
 
@@ -171,23 +218,23 @@ def test_a_reloaded_model_beats_the_mean_on_later_calls(spark, sample_dir, frame
     assert streamed.prediction.isna().equals(streamed.tavg.isna() | streamed.prcp.isna())
 
 
-def test_the_model_holds_up_quarter_after_quarter(spark, sample_dir, frame, tmp_path):
-    quarters = forecasts.quarterly_backtest(spark, sample_dir, tmp_path).collect()
+def test_the_model_holds_up_quarter_after_quarter(result_of, out, frame):
+    quarters = result_of(forecasts.quarterly_backtest).collect()
     starts = frame.event_date.dt.to_period("Q").dt.start_time.dt.date
     assert sorted(row.quarter_start for row in quarters) == sorted(set(starts))[1:]
     for row in quarters:
         past, now = frame[starts < row.quarter_start], frame[starts == row.quarter_start]
         assert (row.n_train, row.n_test) == (len(past), len(now))
         assert row.baseline_rmse == pytest.approx(rmse(now[MINUTES], past[MINUTES].mean()))
-        folder = tmp_path / "backtest_predictions" / f"quarter_start={row.quarter_start}"
+        folder = out / "backtest" / "backtest_predictions" / f"quarter_start={row.quarter_start}"
         stored = pd.read_parquet(folder)
         assert row.model_rmse == pytest.approx(rmse(now[MINUTES], by_row_id(stored).prediction))
         if row.n_train >= 3000:
             assert 0.7 <= row.model_rmse / row.baseline_rmse <= 0.97
 
 
-def test_the_map_covers_every_zone_and_follows_the_calls(spark, sample_dir, frame):
-    found = forecasts.zone_prediction_map(spark, sample_dir).toPandas()
+def test_the_map_covers_every_zone_and_follows_the_calls(result_of, sample_dir, frame):
+    found = result_of(forecasts.zone_prediction_map).toPandas()
     found["event_date"] = pd.to_datetime(found.event_date)
     days = twin("station_weather", sample_dir).dropna().query("'2020-12-25' <= event_date < '2021'")
     assert len(found.merge(days)) == len(found) == len(days) * 2352 * 4
@@ -199,8 +246,8 @@ def test_the_map_covers_every_zone_and_follows_the_calls(spark, sample_dir, fram
     assert past.prediction.corr(past[MINUTES]) >= 0.3
 
 
-def test_slow_risk_ranks_and_is_calibrated(spark, sample_dir):
-    found = by_row_id(forecasts.slow_response_risk(spark, sample_dir))
+def test_slow_risk_ranks_and_is_calibrated(result_of, sample_dir):
+    found = by_row_id(result_of(forecasts.slow_response_risk))
     later = by_row_id(twin("calls_with_weather", sample_dir).dropna().query("event_date >= '2020'"))
     assert found.is_slow.equals(later[MINUTES] >= 10)
     chance = found.slow_probability
