@@ -78,7 +78,7 @@ def read_number(column: str) -> Column:
     text = quoted(column)
     # The cast would also take hexadecimal, a suffix such as `d`, and control characters at an end.
     is_plain = (
-        f"trim({text}) >= '+' AND substr(trim({text}), -1) BETWEEN '.' AND '9' "
+        f"trim({text}) >= '+' AND contains('0123456789.', substr(trim({text}), -1)) "
         f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
     )
     number = f"IF({is_plain}, try_cast({text} AS DOUBLE), NULL)"

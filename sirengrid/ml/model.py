@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirengrid.functions.parsing import quoted
 from sirengrid.ml.clustering import CLUSTER, SEED, fit_clusters
 from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, Points, distinct_points
 
@@ -113,17 +114,19 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
     Both are null where a feature is missing or there is no model.
     """
-    is_complete = F.least(*(F.col(name).isNotNull() for name in FEATURES)).alias("is_complete")
-    scored = rows.select(F.struct(*rows.columns).alias("call"), is_complete, *FEATURES).fillna(0)
+    # MLlib refuses nulls, so it sees zeros while the given values wait under other names.
+    given = {name: f"_given_{name}" for name in FEATURES}
+    scored = rows.withColumns({copy: F.col(name) for name, copy in given.items()})
+    scored = scored.fillna(0, FEATURES)
     if model is not None:
         scored = model.transform(scored)
+    is_complete = F.expr(" AND ".join(f"{copy} IS NOT NULL" for copy in given.values()))
     outputs = (
-        F.when(F.col("is_complete"), F.col(name) if name in scored.columns else None)
-        .cast(kind)
-        .alias(name)
+        F.when(is_complete, F.col(name) if name in scored.columns else None).cast(kind).alias(name)
         for name, kind in ((CLUSTER, "int"), ("prediction", "double"))
     )
-    return scored.select("call.*", *outputs)
+    inputs = (F.col(quoted(given.get(name, name))).alias(name) for name in rows.columns)
+    return scored.select(*inputs, *outputs)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

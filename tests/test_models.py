@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     deliver,
+    plan_of,
     read_csv_folder,
     read_report,
     stop_before_note,
@@ -258,6 +259,11 @@ def test_slow_risk_ranks_and_is_calibrated(result_of, sample_dir):
     assert area_under_curve >= 0.65
 
 
+def test_scoring_reads_no_column_that_it_does_not_need(result_of):
+    plan = plan_of(result_of(forecasts.slow_response_risk))
+    assert "arrivd_ts" in plan and "closng_ts" not in plan
+
+
 @pytest.fixture(scope="module")
 def rainy_dir(tmp_path_factory):
     """Made-up calls whose response time depends on nothing but the rain."""
