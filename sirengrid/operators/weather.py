@@ -42,7 +42,11 @@ def weather_readings(export: DataFrame, layout: WeatherLayout = STATION_EXPORT)
     )
     return typed.where(F.col("event_date").isNotNull()).select(
         F.lit(layout.source).alias("weather_source"),
-        *("line_no", "event_date", "prcp", "tmin", "tmax"),
+        "line_no",
+        "event_date",
+        "prcp",
+        "tmin",
+        "tmax",
         ((F.col("tmin") + F.col("tmax")) / 2).alias("tavg"),
     )
 
@@ -104,5 +108,7 @@ def gapless_weather(*sources: DataFrame) -> DataFrame:
     return days.select(
         "event_date",
         F.coalesce("own.weather_source", fallback).alias("weather_source"),
-        *("taken.observed_on", "taken.prcp", "taken.tavg"),
+        "taken.observed_on",
+        "taken.prcp",
+        "taken.tavg",
     )

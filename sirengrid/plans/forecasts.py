@@ -160,8 +160,14 @@ def zone_prediction_map(
     cases = enrich(cases, weather, counts.where(~is_before(first_day)))
     scored = score(model, cases.where(has_weather() & F.lit(model is not None)))
     return scored.select(
-        *("event_date", "zone", "event_type_value", "day_of_year"),
-        *("tavg", "prcp", "accident_count", "prediction"),
+        "event_date",
+        "zone",
+        "event_type_value",
+        "day_of_year",
+        "tavg",
+        "prcp",
+        "accident_count",
+        "prediction",
     )
 
 

@@ -99,8 +99,13 @@ def full_run_zone_report(
     run_concurrently(spark, lambda: _finish(out, crash_stages), lambda: _finish(out, call_stages))
     _finish(out, model_stages)
     return table("best_zones", schemas.ZONE_RANKING).select(
-        *("zone", "n_rows", "avg_response_time", "avg_latitude", "avg_longitude"),
-        *("avg_prediction", "best_rank"),
+        "zone",
+        "n_rows",
+        "avg_response_time",
+        "avg_latitude",
+        "avg_longitude",
+        "avg_prediction",
+        "best_rank",
     )
 
 

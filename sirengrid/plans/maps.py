@@ -62,8 +62,13 @@ def borough_income_heatmap(
 
     measured = cells.join(_response_by(load_calls(spark, data_dir), "zone"), "zone", "left")
     return measured.select(
-        *("zone", "cell_lat", "cell_lon", "borough", "mean_income"),
-        *("request_time", "avg_response_time"),
+        "zone",
+        "cell_lat",
+        "cell_lon",
+        "borough",
+        "mean_income",
+        "request_time",
+        "avg_response_time",
     )
 
 

@@ -107,7 +107,10 @@ class ChainTracker:
             & (F.col("first_dispatch") <= as_timestamp(F.lit(high)))
         )
         return near.select(
-            *("zone", "n_calls", "total_minutes", "n_events"),
+            "zone",
+            "n_calls",
+            "total_minutes",
+            "n_events",
             as_seconds("first_dispatch").alias("first"),
             as_seconds("last_dispatch").alias("last"),
             F.lit(False).alias("is_new"),

@@ -47,8 +47,15 @@ def stream_training_frame(
     frame = _enriched(spark, data_dir, calls).select(TRAINING_FRAME.names)
     stored = append_to_table(frame, out, "live_frame", pace)
     return stored.select(
-        *("row_id", "event_date", "zone", "event_type_value", "day_of_year"),
-        *("prcp", "tavg", "accident_count", MINUTES),
+        "row_id",
+        "event_date",
+        "zone",
+        "event_type_value",
+        "day_of_year",
+        "prcp",
+        "tavg",
+        "accident_count",
+        MINUTES,
     )
 
 
