@@ -57,8 +57,10 @@ def _leading_date(text: str, padded_length: int) -> str:
 
 
 def _trailing_time_of_day(text: str) -> str:
-    hour, minute, second = (f"try_cast(substr({text}, {at}, 2) AS INT)" for at in (-11, -8, -5))
-    afternoon = f"IF(substr({text}, -2, 1) IN ('P', 'p'), 12, 0)"
+    # Slicing bytes, unlike slicing text, does not walk the characters before the slice.
+    digits = (f"string(substr(binary({text}), {at}, 2))" for at in (-11, -8, -5))
+    hour, minute, second = (f"try_cast({pair} AS INT)" for pair in digits)
+    afternoon = f"IF(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
     return f"(({hour} % 12 + {afternoon}) * {HOUR} + {minute} * {MINUTE} + {second})"
 
 

@@ -136,7 +136,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     """Load what `save_model` saved."""
-    return PipelineModel.load(path)
+    return PipelineModel.load(str(path))
 
 
 def check_same_scores(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> None:

@@ -51,7 +51,7 @@ def event_type_dictionary(
         out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
         dictionary = out.store("event_types", event_dictionary(types.where(F.col("n_before") > 0)))
     else:
-        dictionary = read_table(spark, dictionary_dir, EVENT_TYPES, PARQUET)
+        dictionary = read_table(spark, dictionary_dir, EVENT_TYPES)
     indexed = with_event_class(with_event_index(types, dictionary))
     return indexed.select(*EVENT_TYPES.names, "event_type_value", "n_before", "n_since")
 

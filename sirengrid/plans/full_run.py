@@ -62,10 +62,10 @@ def full_run_zone_report(
     _claim(out, {**paths, "settings": repr(settings)})
 
     def table(name: str, schema: StructType) -> DataFrame:
-        return read_table(spark, out.path(name), schema, out.fmt)
+        return read_table(spark, out.path(name), schema)
 
     def shards(name: str, schema: StructType) -> DataFrame:
-        return read_shards(spark, out.path(name), schema, out.fmt)
+        return read_shards(spark, out.path(name), schema)
 
     crash_stages = {
         "crash_counts": lambda: preparation.store_crash_counts(

@@ -69,7 +69,7 @@ def calls_typed_load(
             export = export.repartition(max(2, spark.sparkContext.defaultParallelism), "row_id")
         out.write("calls_csv", export, CSV)
         csv_dir = out.path("calls_csv")
-    calls = read_table(spark, csv_dir, EXPORTS["service_calls"], CSV, allow_extra=False)
+    calls = read_table(spark, csv_dir, EXPORTS["service_calls"], allow_extra=False)
     typed = calls.select(
         "row_id",
         "event_id",

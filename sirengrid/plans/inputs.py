@@ -20,7 +20,7 @@ from sirengrid.operators.weather import (
 )
 from sirengrid.sources.files import Files
 from sirengrid.sources.schemas import SNAPSHOT_TABLES, TRAINING_FRAME
-from sirengrid.sources.tables import PARQUET, format_of, read_export, read_table
+from sirengrid.sources.tables import PARQUET, read_export, read_table
 
 # The times of a call that few jobs need, and the export's columns that hold them.
 OTHER_TIMES = {"entry_second": "add_ts", "close_second": "closng_ts"}
@@ -30,7 +30,7 @@ def _from_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     path = f"{data_dir}/{name}.{PARQUET}"
     if not Files(spark).exists(path):
         return None
-    return read_table(spark, path, SNAPSHOT_TABLES[name], PARQUET)
+    return read_table(spark, path, SNAPSHOT_TABLES[name])
 
 
 def load_calls(spark: SparkSession, data_dir: str, times: Iterable[str] = ()) -> DataFrame:
@@ -39,7 +39,8 @@ def load_calls(spark: SparkSession, data_dir: str, times: Iterable[str] = ()) ->
     if stored is not None:
         return stored
     calls = located_calls(read_export(spark, data_dir, "service_calls"))
-    return compute_once(calls, **{name: read_time(OTHER_TIMES[name]) for name in times})
+    recorded = (name for name in times if OTHER_TIMES[name] in calls.columns)
+    return compute_once(calls, **{name: read_time(OTHER_TIMES[name]) for name in recorded})
 
 
 def load_capped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def load_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_frame(spark: SparkSession, data_dir: str, frame_dir: str | None = None) -> DataFrame:
     """The training frame: the one stored in `frame_dir`, or else straight from the exports."""
     if frame_dir is not None:
-        return read_table(spark, frame_dir, TRAINING_FRAME, format_of(spark, frame_dir))
+        return read_table(spark, frame_dir, TRAINING_FRAME)
     calls = load_capped_calls(spark, data_dir)
     return enrich(calls, load_weather(spark, data_dir), load_crash_counts(spark, data_dir))
 

@@ -29,7 +29,7 @@ def prediction_analysis(
     if predictions_dir is None:
         log = read_export(spark, data_dir, "scored_calls").select(PREDICTION_LOG.names)
     else:
-        log = read_table(spark, predictions_dir, PREDICTION_LOG, fmt)
+        log = read_table(spark, predictions_dir, PREDICTION_LOG)
     out = open_output(spark, out_dir, data_dir, fmt=fmt)
     scored = out.store("typed_predictions", evaluation.typed_scores(log, *log.columns), PARQUET)
     return store_analysis(out, scored)

@@ -92,7 +92,7 @@ def zoned_calls(
     if shards_dir is None:
         calls = with_shard(usable_calls(read_export(spark, data_dir, "service_calls")))
     else:
-        calls = read_shards(spark, shards_dir, schemas.USABLE_CALLS, fmt)
+        calls = read_shards(spark, shards_dir, schemas.USABLE_CALLS)
     out = open_output(spark, out_dir, data_dir, fmt=fmt)
     return store_zoned_calls(out, calls, shard).drop("shard")
 
@@ -116,7 +116,7 @@ def calls_with_weather(
         usable = with_shard(usable_calls(read_export(spark, data_dir, "service_calls")))
         calls = _zoned(with_place(usable, "incident_date"), event_dictionary(usable))
     else:
-        calls = read_shards(spark, shards_dir, schemas.ZONED_CALLS, fmt, shard)
+        calls = read_shards(spark, shards_dir, schemas.ZONED_CALLS, shard)
     out = open_output(spark, out_dir, data_dir, fmt=fmt)
     weather = load_weather(spark, data_dir)
     stored = store_calls_with_weather(out, calls, weather, shard, refuse_repeats)
@@ -140,11 +140,11 @@ def training_frame(
     if shards_dir is None:
         calls = with_shard(with_weather(load_calls(spark, data_dir), load_weather(spark, data_dir)))
     else:
-        calls = read_shards(spark, shards_dir, schemas.CALLS_WITH_WEATHER, fmt)
+        calls = read_shards(spark, shards_dir, schemas.CALLS_WITH_WEATHER)
     if counts_dir is None:
         counts = load_crash_counts(spark, data_dir)
     else:
-        counts = read_table(spark, counts_dir, schemas.CRASH_COUNTS, fmt)
+        counts = read_table(spark, counts_dir, schemas.CRASH_COUNTS)
     return store_training_frame(open_output(spark, out_dir, data_dir, fmt=fmt), calls, counts, cap)
 
 

@@ -59,12 +59,12 @@ def store_shards(
 
 
 def read_shards(
-    spark: SparkSession, path: str, schema: StructType, fmt: str, shard: int | None = None
+    spark: SparkSession, path: str, schema: StructType, shard: int | None = None
 ) -> DataFrame:
     """Unite stored shards by column name. A missing shard or one with other columns is refused."""
 
     def read(n: int) -> DataFrame:
-        rows = read_table(spark, f"{path}/shard={n}", schema, fmt, allow_extra=False)
+        rows = read_table(spark, f"{path}/shard={n}", schema, allow_extra=False)
         return rows.withColumn("shard", F.lit(n))
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, read, chosen_shards(shard)))

@@ -65,10 +65,10 @@ def load_table(spark: SparkSession, path: str, schema: StructType, fmt: str) ->
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, fmt: str, allow_extra: bool = True
+    spark: SparkSession, path: str, schema: StructType, allow_extra: bool = True
 ) -> DataFrame:
-    """Read the declared columns of a table, matched by name, after checking that it has them."""
-    table = _open(spark, path, schema, fmt, schema.names, {})
+    """Read the declared columns of a table in either format, after checking that it has them."""
+    table = _open(spark, str(path), schema, schema.names, {})
     extra = [name for name in table.columns if name not in schema.names]
     if extra and not allow_extra:
         raise LayoutError(f"{path} has the unexpected columns {extra}")
@@ -79,13 +79,13 @@ def _open(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    fmt: str,
     required: Sequence[str],
     other_headers: Mapping[str, str],
 ) -> DataFrame:
     """All columns in the order of the files, the declared ones under their own name and type."""
     if not Files(spark).exists(path):
         raise LayoutError(f"there is no table at {path}")
+    fmt = format_of(spark, path)
     table = _reader(spark, fmt).load(path)
     declared = {_letters(name): name for name in schema.names}
     declared |= {_letters(header): name for header, name in other_headers.items()}
@@ -186,7 +186,7 @@ def read_export_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     schema, other_headers = EXPORTS[name], OTHER_HEADERS.get(name, {})
     required = ESSENTIAL_COLUMNS.get(name, schema.names)
-    export = _open(spark, path, schema, format_of(spark, path), required, other_headers)
+    export = _open(spark, str(path), schema, required, other_headers)
     if schema.names[0] in export.columns:
         return export
     return export.withColumn(schema.names[0], F.monotonically_increasing_id())

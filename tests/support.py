@@ -43,9 +43,10 @@ def write_exports(folder: Path, feeds: Iterable[str] = (), **tables: Iterable[di
 
 
 def deliver(data_dir: str, feed: str, rows: Iterable[dict]) -> None:
-    """Add one file to a feed."""
-    folder = Path(data_dir, f"{feed}.parquet")
-    pq.write_table(export_table(feed, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    """Add one file to a feed. It appears whole, as a running stream requires."""
+    folder, draft = Path(data_dir, f"{feed}.parquet"), Path(data_dir, "delivery")
+    pq.write_table(export_table(feed, rows), draft)
+    draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 class Stopped(Exception):

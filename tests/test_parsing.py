@@ -51,7 +51,7 @@ def plain_number(text):
 
 
 def one_edit_away(text):
-    """The text with each character in turn dropped, replaced or preceded by another."""
+    """Made-up corruptions: each character in turn dropped, replaced or preceded by another."""
     for at in range(len(text) + 1):
         yield text[:at] + text[at + 1 :]
         for character in "0123569/: -+.eEAaPpMmdT\n\t٣":

@@ -11,7 +11,7 @@ from sirengrid.plans import influences, preparation
 from sirengrid.sources import schemas
 from sirengrid.sources.output import Output
 from sirengrid.sources.shards import read_shards
-from sirengrid.sources.tables import CSV, LayoutError, read_export
+from sirengrid.sources.tables import LayoutError, read_export
 from tests.odd_exports import call
 from tests.support import (
     assert_matches_twin,
@@ -118,7 +118,7 @@ def test_empty_shards_still_get_a_readable_folder(spark, tmp_path):
     data_dir = write_exports(tmp_path / "data", service_calls=[call(1)])
     preparation.call_shards(spark, data_dir, tmp_path / "out")
     path = f"{tmp_path}/out/call_shards"
-    sizes = [read_shards(spark, path, schemas.USABLE_CALLS, CSV, n).count() for n in range(4)]
+    sizes = [read_shards(spark, path, schemas.USABLE_CALLS, n).count() for n in range(4)]
     assert sorted(sizes) == [0, 0, 0, 1]
 
 
@@ -128,7 +128,7 @@ def test_one_shard_is_replaced_alone(spark, odd_dir, tmp_path):
     assert 0 < preparation.zoned_calls(spark, odd_dir, tmp_path, shard=2).count() < total
     changed = before.items() ^ data_files(tmp_path).items()
     assert {path.parent.name for path, _ in changed} == {"shard=2"}
-    stored = read_shards(spark, f"{tmp_path}/zoned_calls", schemas.ZONED_CALLS, CSV)
+    stored = read_shards(spark, f"{tmp_path}/zoned_calls", schemas.ZONED_CALLS)
     assert_matches_twin(stored.drop("shard"), "zoned_calls", odd_dir)
     with pytest.raises(ValueError, match="no shard 4"):
         preparation.zoned_calls(spark, odd_dir, tmp_path, shard=4)
@@ -140,7 +140,7 @@ def test_shards_unite_by_name_and_must_all_match(spark, tmp_path):
         (tmp_path / f"shard={shard}" / "part.csv").write_text(text)
 
     def read():
-        return read_shards(spark, str(tmp_path), schemas.EVENT_TYPES, CSV)
+        return read_shards(spark, str(tmp_path), schemas.EVENT_TYPES)
 
     for shard in range(3):
         write(shard, "typ_desc,event_type_index\nFIRE,7\n")

@@ -10,7 +10,7 @@ from sirengrid.operators.calls import CallRoles
 from sirengrid.runtime import SPLIT_LIMIT, small_table
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EVENT_TYPES, MINUTES
-from sirengrid.sources.tables import CSV, LayoutError, read_export, read_table
+from sirengrid.sources.tables import PARQUET, LayoutError, read_export, read_table
 from tests.support import assert_matches_twin, assert_same_rows, plan_of, settings
 
 # Exports with other headers, other columns and no ids, made up for the test.
@@ -50,6 +50,17 @@ def test_role_positions_are_those_of_the_file(spark, foreign_dir):
     assert_same_rows(calls.select("typ_desc", MINUTES), [("a", 4), ("b", 9)])
 
 
+def test_a_snapshot_does_without_the_columns_that_an_export_lacks(spark, foreign_dir):
+    sizes = JOBS["typed_snapshot"](spark, foreign_dir).select("table_name", "n_rows")
+    assert_same_rows(sizes, [("located_calls", 2), ("located_crashes", 2)])
+
+
+def test_a_stored_input_may_have_another_format_than_the_output(spark, odd_dir, tmp_path):
+    JOBS["crash_zone_counts"](spark, odd_dir, tmp_path, fmt=PARQUET)
+    frame = JOBS["training_frame"](spark, odd_dir, tmp_path, counts_dir=tmp_path / "crash_counts")
+    assert_matches_twin(frame, "training_frame", odd_dir)
+
+
 def test_a_missing_export_or_essential_column_is_refused(spark, tmp_path):
     with pytest.raises(LayoutError, match="holds neither"):
         read_export(spark, tmp_path, "crashes")
@@ -71,7 +82,7 @@ def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path,
     rows = [(text if n == 700 else "FIRE", n) for n in range(1000)]
     Output(spark, str(tmp_path)).write("types", small_table(spark, rows, EVENT_TYPES).coalesce(1))
     with settings(spark, {SPLIT_LIMIT.setting: 2000, "spark.sql.files.maxPartitionBytes": 2000}):
-        table = read_table(spark, f"{tmp_path}/types", EVENT_TYPES, CSV)
+        table = read_table(spark, f"{tmp_path}/types", EVENT_TYPES)
         assert (table.rdd.getNumPartitions() > 1) == is_split
         assert_same_rows(table, rows)
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -123,3 +125,20 @@ def test_an_upsert_table_keeps_the_id_ranges_that_it_began_with(spark, tmp_path)
         deliver(data, "service_calls", [call(row_id, event_id=7)])
         events = JOBS["stream_call_upsert"](spark, data, out, ranges=IdRanges(8, ids_per_range))
     assert_same_rows(events.select("event_id", "row_id", "n_versions"), [(7, 2, 2)])
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    data, out = write_exports(tmp_path / "data", feeds=["crashes"]), tmp_path / "out"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_crash_counts"], spark, data, out, Pace(every="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for batch, collision_id in enumerate((1, 2, 1)):
+                deliver(data, "crashes", [crash(collision_id)])
+                while query.isActive and not list(out.glob(f"checkpoints/*/commits/{batch}")):
+                    time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(job.result().select("accident_count"), [(2,)])
