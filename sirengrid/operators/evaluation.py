@@ -181,12 +181,14 @@ def error_margins(scored: DataFrame, is_past: Column, segment: str, percent: int
     by_error = judged(scored).dropna(subset=segment).groupBy(segment, seconds)
     counts = by_error.agg(F.count_if(is_past).alias("n"), F.count_if(~is_past).alias("later"))
     errors = running_totals(counts, ["n", "later"], ["seconds"], [segment])
+    # A running count grows with the seconds, so this is its value in the margin's own row.
+    n_covered = quantile("running_later", percent)
     by_segment = errors.where(F.col("total_n") > 0).groupBy(segment)
     return by_segment.agg(
         F.sum("n").alias("n_past"),
         quantile("seconds", percent).alias("margin_seconds"),
         F.sum("later").alias("n_later"),
-        F.try_divide(quantile("running_later", percent), F.sum("later")).alias("later_coverage"),
+        F.try_divide(n_covered, F.sum("later")).alias("later_coverage"),
     )
 
 

@@ -20,6 +20,7 @@ TOTAL = -1
 # Sketches of 2**14 registers err by 0.8% typically, and are all but exact on small groups.
 SKETCH_BITS = 14
 
+# One task merges the address counters of all others, so their number is bounded.
 COUNTING_TASKS = 10_000
 
 
@@ -99,7 +100,6 @@ def approx_frequent_locations(spark: SparkSession, data_dir: str, one_in: int =
     location = ["latitude", "longitude", "zone"]
     calls = with_place(read_export(spark, data_dir, "service_calls")).dropna(subset="zone")
     calls = calls.select(*location, F.concat_ws("|", "latitude", "longitude").alias("address"))
-    # One task merges the counters of all others, so their number is bounded.
     counters = calls.coalesce(max(COUNTING_TASKS, 2 * spark.sparkContext.defaultParallelism))
     (found,) = counters.freqItems(["address"], support=1 / (one_in + 1)).first()
 

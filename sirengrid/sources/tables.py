@@ -42,6 +42,7 @@ WRITE_OPTIONS = {
     TEXT: {},
 }
 
+# The number of salt values over which one partition of a table is spread for writing.
 PIECES_PER_PARTITION = 8
 
 
