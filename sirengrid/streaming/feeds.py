@@ -13,7 +13,14 @@ from sirengrid.sources.files import Files
 from sirengrid.sources.incremental import StepLog
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS
-from sirengrid.sources.tables import PARQUET, READ_OPTIONS, export_path, format_of, load_table
+from sirengrid.sources.tables import (
+    PARQUET,
+    READ_OPTIONS,
+    LayoutError,
+    export_path,
+    format_of,
+    load_table,
+)
 
 # By default Spark ignores a file that is a week older than the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
@@ -38,8 +45,15 @@ CATCH_UP = Pace()
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An export as a stream: the files in its folder as they arrive, or its one file."""
     path = export_path(spark, data_dir, name)
-    fmt = format_of(spark, path)
-    if not Files(spark).is_folder(path):
+    files, fmt = Files(spark), format_of(spark, path)
+    is_folder = files.is_folder(path)
+    if fmt == PARQUET and (not is_folder or files.count(f"{path}/*.parquet")):
+        # A CSV header is checked as it is read, but a missing Parquet column would become nulls.
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+        missing = [column for column in EXPORTS[name].names if column not in present]
+        if missing:
+            raise LayoutError(f"{path} lacks the columns {missing}")
+    if not is_folder:
         # A file stream takes a folder or a pattern, and this pattern matches just the file.
         folder, file_name = posixpath.split(path)
         path = f"{folder}/{{{file_name}}}"

@@ -10,7 +10,7 @@ import pytest
 from sirengrid.jobs import JOBS
 from sirengrid.sources.incremental import IdRanges
 from sirengrid.sources.output import Output
-from sirengrid.sources.tables import read_export
+from sirengrid.sources.tables import LayoutError, read_export
 from sirengrid.streaming.feeds import Pace
 from tests.odd_exports import MOMENTS, call, crash
 from tests.support import (
@@ -71,6 +71,13 @@ def test_a_feed_may_be_csv(spark, odd_dir, tmp_path):
     assert_matches_twin(events, "stream_call_upsert", odd_dir)
 
 
+def test_a_feed_that_lacks_a_column_is_refused(spark, odd_dir, tmp_path):
+    crashes = read_export(spark, odd_dir, "crashes").withColumnRenamed("crash_date", "day")
+    crashes.write.parquet(f"{tmp_path}/crashes.parquet")
+    with pytest.raises(LayoutError, match="crash_date"):
+        JOBS["stream_crash_counts"](spark, tmp_path)
+
+
 def test_a_late_call_joins_two_bursts_across_a_month_end(spark, tmp_path):
     data, out = write_exports(tmp_path / "data", feeds=["service_calls"]), tmp_path / "out"
     start = dt.datetime(2019, 1, 31, 23, 20)
