@@ -199,14 +199,19 @@ def least_squares(rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES) ->
     feature gets weight 0, and collinear features share their weight instead of failing the fit.
     """
     columns = [*features, MINUTES]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    # Whole-stage code generation stops at 100 buffer fields. Leaving out the unused variance of
+    # the minutes, and taking the other variances as such, keeps five features below that.
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))[:-1]
+    covariances = (
+        F.var_pop(columns[i]) if i == j else F.covar_pop(columns[i], columns[j]) for i, j in pairs
+    )
     moments = (
         rows.dropna(subset=columns)
         .agg(
             F.count("*").alias("n"),
             F.array(*map(F.avg, columns)).alias("means"),
             F.array(*map(varies, features)).alias("varying"),
-            F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)).alias("covariances"),
+            F.array(*covariances).alias("covariances"),
         )
         .first()
     )
