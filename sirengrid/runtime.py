@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from sirengrid.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -39,12 +41,13 @@ SPLIT_LIMIT = SizeLimit("spark.sirengrid.csvFileBytes", 256 * 2**20)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them all."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
         folder = tempfile.mkdtemp(prefix="sirengrid-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or not Files(spark).overlap(folder, in_use):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
