@@ -1,6 +1,7 @@
 """What large inputs rely on: narrow scans, checked broadcasts, split hot keys, safe checkpoints."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -60,11 +61,12 @@ def test_frequent_addresses_are_found_among_many_rare_ones(spark, tmp_path):
 
 
 def test_checkpoints_are_files_in_the_folder_that_the_session_names(spark, tmp_path):
-    for folder in (tmp_path / "first", tmp_path / "second"):
-        with settings(spark, {CHECKPOINT_SETTING: folder}):
-            table = materialize(spark.range(10))
-        assert list(folder.glob("*/rdd-*"))
-        assert table.count() == 10
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    folder = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(folder.glob("*/rdd-*"))
+    table = materialize(spark.range(10))
+    assert set(folder.glob("*/rdd-*")) - before and not list(tmp_path.glob("*/rdd-*"))
+    assert table.count() == 10
 
 
 def test_a_cluster_must_name_its_shared_folder():
