@@ -1,9 +1,12 @@
-"""Connected regions of grid cells."""
+"""Connected components of a graph, and connected regions of grid cells."""
+
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import Grid
+from sirengrid.operators.joins import spread_join
 from sirengrid.runtime import materialize, observed
 
 
@@ -32,28 +35,31 @@ def star_forest(links: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star moves of Kiveris et al., "Connected components in
     MapReduce and beyond" (2014). The passes needed grow with the logarithm of a component's size,
-    not with its length. Any change lowers the sum of the linked ids, which tells when to stop.
+    not with its length. A node's neighbours are only ever aggregated, never gathered, so one node
+    may be linked to all others.
     """
-    low, high = F.col("low"), F.col("high")
-    previous_sum = -1
-    while True:
-        both_ways = F.array(
-            F.struct(low.alias("node"), high.alias("other")),
-            F.struct(high.alias("node"), low.alias("other")),
-        )
-        lowest_near = F.least("node", F.min("other").over(Window.partitionBy("node")))
-        links = (
-            links.select(F.inline(both_ways))
-            .withColumn("low", lowest_near)
-            .where(F.col("other") > F.col("node"))
-            .select(low, F.col("other").alias("high"))
-        )
-        links = links.withColumn("hub", F.min(low).over(Window.partitionBy(high))).select(
-            F.col("hub").alias("low"),
-            F.when(low == F.col("hub"), high).otherwise(low).alias("high"),
+    low, high, node, lowest = F.col("low"), F.col("high"), F.col("node"), F.col("lowest")
+    both_ways = F.array(
+        F.struct(low.alias("node"), high.alias("other")),
+        F.struct(high.alias("node"), low.alias("other")),
+    )
+    # In a forest of stars, a node with a lower neighbour has no other.
+    is_unsettled = (lowest < node) & (lowest != F.col("highest"))
+    for is_large_star in cycle((True, False)):
+        links = materialize(links.distinct())
+        ends = links.select(F.inline(both_ways)).groupBy("node")
+        nodes = ends.agg(
+            F.min("other").alias("lowest"),
+            F.max("other").alias("highest"),
+            F.count("*").alias("n_rows"),
         )
-        links, ids = observed(links.distinct(), total=F.sum(low.cast("bigint") + high))
-        links = materialize(links)
-        if ids.get["total"] == previous_sum:
+        nodes, progress = observed(nodes, n_unsettled=F.count_if(is_unsettled))
+        moving = links.withColumn("node", low if is_large_star else high)
+        moving = spread_join(moving, nodes, ["node"], ["low", "high"])
+        if not progress.get["n_unsettled"]:
             return links
-        previous_sum = ids.get["total"]
+        if is_large_star:
+            links = moving.select(F.least(low, lowest).alias("low"), high)
+        else:
+            other = F.when(low == lowest, high).otherwise(low)
+            links = moving.select(lowest.alias("low"), other.alias("high"))

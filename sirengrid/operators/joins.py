@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirengrid.runtime import BROADCAST_LIMIT, measure
+from sirengrid.runtime import BROADCAST_LIMIT, materialize, measure, observed, shuffle_partitions
+
+# A key is split into pieces of a quarter of an average task's rows, but of no fewer than these.
+PIECES_PER_TASK = 4
+SMALLEST_PIECE = 64
 
 
 def lookup(
@@ -14,14 +18,47 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     extra_bytes: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key.
 
     The table is materialized and measured first. If it is small it is broadcast, and `rows` are
     not shuffled at all. Otherwise both sides are shuffled afresh, which is the shape in which
-    adaptive execution splits a hot key of `rows` over many tasks.
+    adaptive execution splits a hot key of `rows` over many tasks. With `spread_by`, a table that
+    counts each key's `n_rows` is joined by `spread_join` instead.
     """
     table, _, n_bytes = measure(table, extra_bytes)
     is_small = n_bytes <= BROADCAST_LIMIT.of(table.sparkSession)
+    if spread_by and not is_small:
+        return spread_join(rows, table, on, spread_by, how)
     side = F.broadcast(table) if is_small else table.hint("merge")
     return rows.join(side, list(on), how)
+
+
+def spread_join(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` to an aggregate of them, which has one row per key with the key's `n_rows`.
+
+    A key that would fill much of a task is salted by the `spread_by` columns of its rows, and its
+    summary is repeated for each salt. There can be at most four such keys per shuffle partition,
+    so their list is broadcast. Unlike adaptive execution, this also evens out the shuffle files.
+    """
+    n_rows = F.col("n_rows")
+    summary, sizes = observed(summary, total=F.sum(n_rows), largest=F.max(n_rows))
+    summary = materialize(summary)
+    n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    piece = max((sizes.get["total"] or 0) // n_pieces, SMALLEST_PIECE)
+    if (sizes.get["largest"] or 0) <= piece:
+        return rows.join(summary, list(on), how)
+
+    n_salts = F.ceil(n_rows / piece)
+    hot_keys = F.broadcast(summary.where(n_rows > piece).select(*on, n_salts.alias("_salt")))
+    salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_salt")), F.lit(0))
+    salted = rows.join(hot_keys, list(on), "left").withColumn("_salt", salt)
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -1,13 +1,18 @@
 """Cluster services that the jobs share: scratch space, checkpoints, counters and concurrency."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple, TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +25,9 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = threading.Lock()
+
 
 class SizeLimit(NamedTuple):
     """A number of bytes that a session setting can override."""
@@ -57,6 +65,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, by way of the shared folder.
+
+    A package that was itself loaded from an archive, as with `--py-files`, is there already.
+    """
+    package = Path(__file__).parent
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, package.name)}.zip"
+        Files(spark).write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(Files(spark).qualified(path))
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on `rows` computes in passing.
 

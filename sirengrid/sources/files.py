@@ -50,15 +50,28 @@ class Files:
         one, other = (self.qualified(path).rstrip("/") + "/" for path in (first, second))
         return one.startswith(other) or other.startswith(one)
 
-    def write_note(self, path: str, note: dict[str, Any]) -> None:
-        """Write a small JSON file. Dates and timestamps become text."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(note, indent=2, default=str).encode() + b"\n")
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_note(self, path: str, note: dict[str, Any]) -> None:
+        """Write a small JSON file. Dates and timestamps become text."""
+        self.write_bytes(path, json.dumps(note, indent=2, default=str).encode() + b"\n")
+
     def commit_note(self, path: str, note: dict[str, Any]) -> None:
         """Create a note that appears whole or not at all, so that it can mark finished work."""
         draft = f"{path}.{uuid.uuid4().hex}.tmp"
@@ -69,14 +82,7 @@ class Files:
 
     def read_note(self, path: str) -> dict[str, Any] | None:
         """The content of a note, or None if there is none."""
-        system, location = self._locate(path)
-        if not system.exists(location):
-            return None
-        stream = system.open(location)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes(path)) if self.exists(path) else None
 
     def note_once(self, path: str, decide: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """A decision that the first run takes and records, and that all later runs keep to."""

@@ -4,7 +4,7 @@ from itertools import product
 import pytest
 
 from sirengrid.functions.grid import Grid
-from sirengrid.operators.components import connected_regions
+from sirengrid.operators.components import connected_regions, star_forest
 from sirengrid.runtime import small_table
 from tests.support import assert_same_rows
 
@@ -36,3 +36,12 @@ def flood_fill(cells):
 def test_regions_match_a_flood_fill(spark, shape):
     cells = small_table(spark, [(x * SIDE + y,) for x, y in SHAPES[shape]], "cell_id int")
     assert_same_rows(connected_regions(cells, GRID), flood_fill(set(SHAPES[shape])))
+
+
+def test_a_hub_and_a_long_chain_with_extreme_ids_become_stars(spark):
+    top = 2**63 - 1
+    spokes = [(n, top) for n in range(1000, 1500)]
+    chain = [(n, n + 1) for n in range(-40, 40)]
+    forest = star_forest(small_table(spark, spokes + chain, "low bigint, high bigint"))
+    stars = [(1000, n) for n in [*range(1001, 1500), top]] + [(-40, n) for n in range(-39, 41)]
+    assert_same_rows(forest, stars)
