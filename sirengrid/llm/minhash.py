@@ -160,7 +160,7 @@ def _shared_lists(posted: DataFrame, settings: MinHash) -> DataFrame:
 
     Most documents share too few keys to have any candidate, and end here.
     """
-    distinct_sets = posted.groupBy("keys").agg(F.min("doc_id").alias("doc_id"))
+    distinct_sets = posted.groupBy("digest", "keys").agg(F.min("doc_id").alias("doc_id"))
     postings = distinct_sets.select("doc_id", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("hub"))
     shared = spread_join(postings, lists.where(F.col("n_rows") > 1), ["key"], ["doc_id"])
