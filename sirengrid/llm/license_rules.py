@@ -331,7 +331,7 @@ cc0-1.0            spdx license identifier cc0 1 0
 _DENIALS = (
     "not (licen[cs]ed|released|distributed|covered) (under|by)( the)?( terms of the)? [^ ]+",
     "no longer (licen[cs]ed|released|distributed|available) under( the)? [^ ]+",
-    "(compatible|incompatible) with the [^ ]+( [^ ]+){0,3} <lic>",
+    "(compatible|incompatible) with the [^ ]+( [^ ]+){0,3}? <lic>",
     "cc by (e ?mail|mistake|accident|default)",
     "mit <lic> plates?",
 )
