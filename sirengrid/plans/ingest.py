@@ -11,12 +11,14 @@ from sirengrid.functions.parsing import as_timestamp, read_date, read_number, re
 from sirengrid.operators.calls import CITY_ROLES, ZIP_ROLES, CallRoles, answered_calls, select_roles
 from sirengrid.operators.uploads import OK, parse_uploads
 from sirengrid.plans.inputs import OTHER_TIMES, load_calls, load_located_crashes
-from sirengrid.runtime import SPLIT_LIMIT
 from sirengrid.sources.files import Files
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import EXPORTS, MINUTES, SNAPSHOT_TABLES
 from sirengrid.sources.tables import CSV, PARQUET, export_path, read_export, read_table
 
+# So small an export may be read by a single task, which would write a single file.
+ONE_TASK_BYTES = 256 * 2**20
+
 # The small exports that a snapshot holds unchanged, so that it can stand in for the data folder.
 COPIED_EXPORTS = ("weather_daily", "weather_sheet", "service_areas")
 
@@ -64,8 +66,7 @@ def calls_typed_load(
     if csv_dir is None:
         export = read_export(spark, data_dir, "service_calls")
         n_bytes = Files(spark).size(export_path(spark, data_dir, "service_calls"))
-        if n_bytes <= SPLIT_LIMIT.of(spark):
-            # So small an export may be read by a single task, which would write a single file.
+        if n_bytes <= ONE_TASK_BYTES:
             export = export.repartition(max(2, spark.sparkContext.defaultParallelism), "row_id")
         out.write("calls_csv", export, CSV)
         csv_dir = out.path("calls_csv")

@@ -40,10 +40,9 @@ class SizeLimit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# The most that is broadcast, that one task puts in order, and that one task reads of a CSV file.
+# The most that is broadcast, and that one task puts in order.
 BROADCAST_LIMIT = SizeLimit("spark.sirengrid.broadcastBytes", 128 * 2**20)
 RANGE_LIMIT = SizeLimit("spark.sirengrid.rangeBytes", 32 * 2**20)
-SPLIT_LIMIT = SizeLimit("spark.sirengrid.csvFileBytes", 256 * 2**20)
 
 
 def shared_folder(spark: SparkSession) -> str:

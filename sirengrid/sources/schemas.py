@@ -85,6 +85,9 @@ ESSENTIAL_COLUMNS = {
     "weather_sheet": ("sheet_day", "precip_in_inches", "low_in_f", "high_in_f"),
 }
 
+# The columns whose text may hold line breaks.
+MULTI_LINE_COLUMNS = ("typ_desc", "type_text", "csv_text")
+
 # What the sources themselves call some columns.
 OTHER_HEADERS = {
     "weather_daily": {"DATE": "obs_date"},

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sirengrid.runtime import SPLIT_LIMIT, scratch_folder
+from sirengrid.functions.parsing import quoted
+from sirengrid.runtime import scratch_folder
 from sirengrid.sources.files import Files
-from sirengrid.sources.schemas import ESSENTIAL_COLUMNS, EXPORTS, OTHER_HEADERS
+from sirengrid.sources.schemas import ESSENTIAL_COLUMNS, EXPORTS, MULTI_LINE_COLUMNS, OTHER_HEADERS
 
 CSV = "csv"
 PARQUET = "parquet"
@@ -22,12 +23,19 @@ READ_OPTIONS = {
         "escape": '"',
         # Left unset, this is the NUL character, which the parser then drops from quoted text.
         "charToEscapeQuoteEscaping": '"',
-        "multiLine": True,
         # Refuse any file whose header differs from the schema.
         "enforceSchema": False,
     },
     PARQUET: {},
 }
+# Where a record may span lines, a stray quote would swallow the lines after it. So it is refused.
+MULTI_LINE_OPTIONS = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnPruning": False,
+}
+MULTI_LINE_SETTING = "spark.sirengrid.multiLineColumns"
 WRITE_OPTIONS = {
     CSV: {
         "header": True,
@@ -50,8 +58,20 @@ class LayoutError(ValueError):
     """A table is missing, or its columns are not the declared ones."""
 
 
-def _reader(spark: SparkSession, fmt: str) -> DataFrameReader:
-    return spark.read.format(fmt).options(**READ_OPTIONS[fmt])
+def read_options(spark: SparkSession, schema: StructType, fmt: str) -> dict[str, object]:
+    """How a table is read, which follows from its declared columns and never from its size.
+
+    A CSV table with a column that may hold line breaks is read file by file, and a record with a
+    broken quote or the wrong number of fields stops the job. In any other, each line is one row
+    however broken it is, and large files are split between tasks.
+    """
+    declared = spark.conf.get(MULTI_LINE_SETTING, ",".join(MULTI_LINE_COLUMNS)).split(",")
+    spans_lines = fmt == CSV and not set(declared).isdisjoint(schema.names)
+    return READ_OPTIONS[fmt] | (MULTI_LINE_OPTIONS if spans_lines else {})
+
+
+def _reader(spark: SparkSession, schema: StructType, fmt: str) -> DataFrameReader:
+    return spark.read.format(fmt).options(**read_options(spark, schema, fmt))
 
 
 def writer(rows: DataFrame, fmt: str) -> DataFrameWriter:
@@ -62,7 +82,7 @@ def writer(rows: DataFrame, fmt: str) -> DataFrameWriter:
 
 def load_table(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
     """Read a table that is known to have exactly this schema."""
-    return _reader(spark, fmt).schema(schema).load(path)
+    return _reader(spark, schema, fmt).schema(schema).load(path)
 
 
 def read_table(
@@ -87,7 +107,7 @@ def _open(
     if not Files(spark).exists(path):
         raise LayoutError(f"there is no table at {path}")
     fmt = format_of(spark, path)
-    table = _reader(spark, fmt).load(path)
+    table = _reader(spark, schema, fmt).load(path)
     declared = {_letters(name): name for name in schema.names}
     declared |= {_letters(header): name for header, name in other_headers.items()}
     names = [declared.get(_letters(header), header) for header in table.columns]
@@ -102,11 +122,17 @@ def _open(
         ]
     )
     if fmt == CSV:
-        reader = _reader(spark, CSV).option("multiLine", not _can_split(spark, path))
-        table = reader.schema(typed).load(path)
-    elif table.schema != typed:
-        table = table.to(typed)
-    return table.toDF(*names)
+        table = _reader(spark, schema, CSV).schema(typed).load(path)
+        return _without_line_end(table.toDF(*names))
+    return (table if table.schema == typed else table.to(typed)).toDF(*names)
+
+
+def _without_line_end(table: DataFrame) -> DataFrame:
+    """Drop the CR that stays on the last field where a file changes from LF to CRLF."""
+    name, kind = table.dtypes[-1]
+    if kind != "string" or name in MULTI_LINE_COLUMNS:
+        return table
+    return table.withColumn(name, F.rtrim(F.col(quoted(name)), F.lit("\r")))
 
 
 def _letters(header: str) -> str:
@@ -114,21 +140,6 @@ def _letters(header: str) -> str:
     return re.sub(r"[\W_]", "", header).lower()
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether some CSV file is too large for one task, and every record keeps to one line.
-
-    A quoted line break leaves a line with an odd number of quotes, which a parallel scan finds.
-    """
-    limit = SPLIT_LIMIT.of(spark)
-    if Files(spark).size(path) <= limit:
-        return False
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > limit).isEmpty():
-        return False
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
-
-
 def spool(rows: DataFrame, label: str) -> DataFrame:
     """Write rows that several passes need to Parquet in the shared folder, and return them.
 

@@ -15,11 +15,11 @@ from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS
 from sirengrid.sources.tables import (
     PARQUET,
-    READ_OPTIONS,
     LayoutError,
     export_path,
     format_of,
     load_table,
+    read_options,
 )
 
 # By default Spark ignores a file that is a week older than the newest one that it has seen.
@@ -61,8 +61,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
         batch_size = {"maxBytesPerTrigger": pace.max_bytes}
     else:
         batch_size = {"maxFilesPerTrigger": pace.max_files}
-    reader = spark.readStream.format(fmt).schema(EXPORTS[name])
-    return reader.options(**READ_OPTIONS[fmt], **batch_size, maxFileAge=ANY_FILE_AGE).load(path)
+    options = {**read_options(spark, EXPORTS[name], fmt), **batch_size, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.format(fmt).schema(EXPORTS[name]).options(**options).load(path)
 
 
 def _run(writer: DataStreamWriter, out: Output, name: str, pace: Pace) -> None:

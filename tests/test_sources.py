@@ -7,11 +7,11 @@ import pytest
 
 from sirengrid.jobs import JOBS
 from sirengrid.operators.calls import CallRoles
-from sirengrid.runtime import SPLIT_LIMIT, small_table
+from sirengrid.runtime import small_table
 from sirengrid.sources.output import Output
-from sirengrid.sources.schemas import EVENT_TYPES, MINUTES
-from sirengrid.sources.tables import PARQUET, LayoutError, read_export, read_table
-from tests.support import assert_matches_twin, assert_same_rows, plan_of, settings
+from sirengrid.sources.schemas import MINUTES
+from sirengrid.sources.tables import MULTI_LINE_SETTING, PARQUET, LayoutError, read_export
+from tests.support import assert_matches_twin, assert_same_rows, plan_of, read_report, settings
 
 # Exports with other headers, other columns and no ids, made up for the test.
 FOREIGN_EXPORTS = {
@@ -73,18 +73,50 @@ def test_any_short_text_survives_csv(spark, tmp_path):
     awkward = '",\\\n\r \t\0#a\ufeff'
     texts = ["".join(letters) for n in range(1, 5) for letters in product(awkward, repeat=n)]
     rows = [(n, text, texts[-n]) for n, text in enumerate(texts)]
-    table = small_table(spark, rows, "n bigint, inner string, last string")
+    table = small_table(spark, rows, "n bigint, inner string, typ_desc string")
     assert_same_rows(Output(spark, str(tmp_path)).store("texts", table), rows)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('A "B", C', True), ("A\nB", False)])
-def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, text, is_split):
-    rows = [(text if n == 700 else "FIRE", n) for n in range(1000)]
-    Output(spark, str(tmp_path)).write("types", small_table(spark, rows, EVENT_TYPES).coalesce(1))
-    with settings(spark, {SPLIT_LIMIT.setting: 2000, "spark.sql.files.maxPartitionBytes": 2000}):
-        table = read_table(spark, f"{tmp_path}/types", EVENT_TYPES)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(table, rows)
+def write_lines(path, header, line, eleventh):
+    """A thousand records, the second half ending in CRLF, with a made-up fault in the eleventh."""
+    lines = [line.format(eleventh if n == 10 else "FINE") for n in range(1000)]
+    text = "\n".join([header, *lines[:500], "\r\n".join(lines[500:])])
+    path.parent.mkdir()
+    path.write_bytes(text.encode())
+    return str(path.parent)
+
+
+def write_calls(folder, eleventh):
+    line = FOREIGN_EXPORTS["service_calls"][1].replace("FIRE", "{}")
+    header = FOREIGN_EXPORTS["service_calls"][0]
+    return write_lines(folder / "in" / "service_calls.csv", header, line, eleventh)
+
+
+@pytest.mark.parametrize("task_bytes", [5000, 2**27])
+@pytest.mark.parametrize(("street", "kept"), [("FINE", 1000), ('"OPEN', 999), ('"A" "B', 999)])
+def test_every_crash_line_is_kept_or_counted_at_any_size(spark, tmp_path, street, kept, task_bytes):
+    header, line = "CRASH DATE,STREET,LATITUDE,LONGITUDE", "01/05/2019,{},40.7521,-73.9897"
+    data = write_lines(tmp_path / "in" / "crashes.csv", header, line, street)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        assert (read_export(spark, data, "crashes").rdd.getNumPartitions() > 1) == (task_bytes < 1e6)
+        JOBS["crash_zone_counts"](spark, data, tmp_path / "out")
+    report = read_report(tmp_path / "out", "crash_counts")
+    assert (report["kept"], report["dropped"]) == (kept, 1000 - kept)
+
+
+def test_a_call_may_span_lines_and_line_ends_may_change(spark, tmp_path):
+    frame = JOBS["training_frame"](spark, write_calls(tmp_path, '"TWO\nLINES"'))
+    assert_same_rows(frame.groupBy("typ_desc").count(), [("FINE", 999), ("TWO\nLINES", 1)])
+
+
+@pytest.mark.parametrize("fault", ['"OPEN', '"A" "B', "ONE,TOO MANY"])
+def test_a_broken_call_is_refused_or_else_counted_line_by_line(spark, tmp_path, fault):
+    data = write_calls(tmp_path, fault)
+    with pytest.raises(Exception, match="service_calls.csv"):
+        JOBS["call_response_times"](spark, data, tmp_path / "out")
+    with settings(spark, {MULTI_LINE_SETTING: ""}):
+        JOBS["call_response_times"](spark, data, tmp_path / "out")
+    assert read_report(tmp_path / "out", "usable_calls") == {"kept": 999, "dropped": 1}
 
 
 @pytest.fixture(scope="module")
