@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Grid:
-    """Square cells over a box, numbered column by column from its north-west corner.
+    """Cells over a box, numbered column by column from its north-west corner.
 
-    All measures are degrees. The last column and row reach beyond the box.
+    All measures are degrees. Cells are `cell_size` wide, and as high unless `cell_height` is given.
+    The last column and row reach beyond the box.
     """
 
     west: float
@@ -19,28 +20,34 @@ class Grid:
     south: float
     north: float
     cell_size: float
+    cell_height: float | None = None
 
     def __post_init__(self) -> None:
-        if not (self.west < self.east and self.south < self.north and self.cell_size > 0):
+        extents = (self.east - self.west, self.north - self.south, self.cell_size, self.row_height)
+        if not all(extent > 0 for extent in extents):
             raise ValueError(f"{self} has no cells")
         if self.n_cells >= 2**31:
             raise ValueError(f"{self} has more cells than 32-bit ids can number")
 
+    @property
+    def row_height(self) -> float:
+        return self.cell_size if self.cell_height is None else self.cell_height
+
     @property
     def n_columns(self) -> int:
         return math.ceil((self.east - self.west) / self.cell_size)
 
     @property
     def n_rows(self) -> int:
-        return math.ceil((self.north - self.south) / self.cell_size)
+        return math.ceil((self.north - self.south) / self.row_height)
 
     @property
     def n_cells(self) -> int:
         return self.n_columns * self.n_rows
 
     def resized(self, cell_size: float) -> "Grid":
-        """The same box with another cell size."""
-        return replace(self, cell_size=cell_size)
+        """The same box with square cells of another size."""
+        return replace(self, cell_size=cell_size, cell_height=None)
 
     def x(self, lon: Column) -> Column:
         """How many cells a longitude lies east of the western edge."""
@@ -48,7 +55,7 @@ class Grid:
 
     def y(self, lat: Column) -> Column:
         """How many cells a latitude lies south of the northern edge."""
-        return (self.north - lat.cast("double")) / self.cell_size
+        return (self.north - lat.cast("double")) / self.row_height
 
     def cell_at(self, column: Column, row: Column) -> Column:
         """The id of the cell in a column and row, or null beyond the grid."""

@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         preparation.zoned_calls,
         preparation.calls_with_weather,
         preparation.training_frame,
+        preparation.staged_training_frame,
         ingest.crash_files_ingest,
         ingest.calls_typed_load,
         ingest.agency_calls_union,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.categories import VEHICLE_ACCIDENT
+from sirengrid.functions.grid import CITY_GRID, Grid
 from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import (
     MINUTE,
@@ -20,6 +21,7 @@ from sirengrid.operators.joins import lookup
 from sirengrid.operators.ordering import with_position
 from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.sources.schemas import MINUTES
+from sirengrid.sources.tables import LayoutError
 
 Role = int | str
 
@@ -37,9 +39,9 @@ class CallRoles:
     call_id: Role = 0
 
 
-# The column positions in the exports of the two known agencies.
-CITY_ROLES = CallRoles(event_type=11, dispatch=14, arrival=15, location=(17, 18), call_id="row_id")
-ZIP_ROLES = CallRoles(event_type=1, dispatch=10, arrival=11, location=(18,))
+# The columns of the two known agencies. Names, unlike positions, notice a missing column.
+CITY_ROLES = CallRoles("typ_desc", "disp_ts", "arrivd_ts", ("latitude", "longitude"), "row_id")
+ZIP_ROLES = CallRoles("type_text", "time_dispatch", "time_arrive", ("zip_code",), "item_id")
 
 
 def select_roles(export: DataFrame, **roles: Role) -> DataFrame:
@@ -49,14 +51,17 @@ def select_roles(export: DataFrame, **roles: Role) -> DataFrame:
     def column(role: str, choice: Role) -> Column:
         name = names[choice] if isinstance(choice, int) and 0 <= choice < len(names) else choice
         if name not in names:
-            raise ValueError(f"the {role} role, {choice!r}, names none of the columns {names}")
+            raise LayoutError(f"the {role} role, {choice!r}, names none of the columns {names}")
         return F.col(quoted(name)).alias(role)
 
     return export.select(*(column(role, choice) for role, choice in roles.items()))
 
 
 def in_common_layout(export: DataFrame, roles: CallRoles) -> DataFrame:
-    """Cut an export with coordinates down to its role columns, under the names used here."""
+    """Cut an export with coordinates down to its role columns, under the names used here.
+
+    The id must be whole numbers or their text, and every other role text.
+    """
     if len(roles.location) != 2:
         raise ValueError("the location roles must be a latitude and a longitude")
     calls = select_roles(
@@ -69,6 +74,9 @@ def in_common_layout(export: DataFrame, roles: CallRoles) -> DataFrame:
         disp_ts=roles.dispatch,
         arrivd_ts=roles.arrival,
     )
+    for role, kind in calls.dtypes:
+        if kind != "string" and not (role == "row_id" and kind.endswith("int")):
+            raise LayoutError(f"the {role} role names a column of type {kind}")
     return calls.withColumn("row_id", F.col("row_id").cast("bigint"))
 
 
@@ -93,14 +101,14 @@ def usable_calls(export: DataFrame) -> DataFrame:
     return answered_calls(export, ["incident_date", "typ_desc", "latitude", "longitude"])
 
 
-def located_calls(export: DataFrame) -> DataFrame:
+def located_calls(export: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """The usable calls that have a readable date and lie in a zone. No row is shuffled.
 
     The date is read first, then the times, then the point, so that a later filter on one of them
     spares the reading of the rest.
     """
     dated = compute_once(export, event_date=read_date("incident_date"))
-    return keep_located(with_place(usable_calls(dated)))
+    return keep_located(with_place(usable_calls(dated), grid=grid))
 
 
 def is_vehicle_accident() -> Column:

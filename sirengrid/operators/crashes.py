@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirengrid.functions.grid import CITY_GRID, Grid
 from sirengrid.functions.parsing import all_filled
 from sirengrid.operators.joins import lookup
 from sirengrid.operators.zones import keep_located, with_place
@@ -17,7 +18,9 @@ def is_counted(first_year: int = FIRST_YEAR) -> Column:
     return (F.year("event_date") >= first_year) & F.col("zone").isNotNull()
 
 
-def screen_crashes(reports: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+def screen_crashes(
+    reports: DataFrame, first_year: int = FIRST_YEAR, grid: Grid = CITY_GRID
+) -> DataFrame:
     """Place every report and give it a `status`: 'kept', or the first check that it fails."""
     status = (
         F.when(~all_filled("crash_date", "latitude", "longitude"), "missing_field")
@@ -28,17 +31,17 @@ def screen_crashes(reports: DataFrame, first_year: int = FIRST_YEAR) -> DataFram
         .when(F.col("zone").isNull(), "off_grid")
         .otherwise(KEPT)
     )
-    return with_place(reports, "crash_date").withColumn("status", status)
+    return with_place(reports, "crash_date", grid).withColumn("status", status)
 
 
-def located_crashes(reports: DataFrame) -> DataFrame:
+def located_crashes(reports: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """The reports of any year that have a readable date and lie in a zone."""
-    return keep_located(with_place(reports, "crash_date"))
+    return keep_located(with_place(reports, "crash_date", grid))
 
 
-def counted_crashes(reports: DataFrame) -> DataFrame:
+def counted_crashes(reports: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """The reports that screening keeps, with their date, 32-bit point and zone."""
-    return located_crashes(reports).where(is_counted())
+    return located_crashes(reports, grid).where(is_counted())
 
 
 def count_by_day_and_zone(crashes: DataFrame) -> DataFrame:
@@ -46,9 +49,9 @@ def count_by_day_and_zone(crashes: DataFrame) -> DataFrame:
     return crashes.groupBy(DAY_AND_ZONE).agg(F.count("*").alias("accident_count"))
 
 
-def crash_counts(reports: DataFrame) -> DataFrame:
+def crash_counts(reports: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """The number of kept reports per day and zone. A repeated report counts each time."""
-    return count_by_day_and_zone(counted_crashes(reports))
+    return count_by_day_and_zone(counted_crashes(reports, grid))
 
 
 def add_up_counts(counts: DataFrame) -> DataFrame:

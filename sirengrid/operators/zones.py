@@ -42,7 +42,7 @@ def grid_cells(spark: SparkSession, grid: Grid = CITY_GRID) -> DataFrame:
     """Every zone of a grid with its column, row, bounds and centre."""
     zone = F.col("id").cast("int")
     column, row, size = F.col("grid_column"), F.col("grid_row"), grid.cell_size
-    xmin, ymax = grid.west + column * size, grid.north - row * size
+    xmin, ymax = grid.west + column * size, grid.north - row * grid.row_height
     numbered = spark.range(grid.n_cells).select(
         zone.alias("zone"),
         grid.column_of(zone).alias("grid_column"),
@@ -52,9 +52,9 @@ def grid_cells(spark: SparkSession, grid: Grid = CITY_GRID) -> DataFrame:
         {
             "xmin": xmin,
             "xmax": xmin + size,
-            "ymin": ymax - size,
+            "ymin": ymax - grid.row_height,
             "ymax": ymax,
-            "cell_lat": grid.north - (row + 0.5) * size,
+            "cell_lat": grid.north - (row + 0.5) * grid.row_height,
             "cell_lon": grid.west + (column + 0.5) * size,
         }
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sirengrid.functions.grid import CITY_GRID, Grid
 from sirengrid.ml.model import DEFAULT_TREES, TreeSettings
 from sirengrid.ml.tuning import Search
 from sirengrid.operators.calls import CITY_ROLES, CallRoles, in_common_layout
@@ -30,6 +31,7 @@ class RunSettings:
     """The choices of a full run. A `Search` for `trees` tunes them by cross-validation."""
 
     roles: CallRoles = CITY_ROLES
+    grid: Grid = CITY_GRID
     first_crash_year: int = FIRST_YEAR
     cap: int = SLOW_MINUTES
     trees: TreeSettings | Search = DEFAULT_TREES
@@ -69,7 +71,7 @@ def full_run_zone_report(
 
     crash_stages = {
         "crash_counts": lambda: preparation.store_crash_counts(
-            out, crashes, settings.first_crash_year
+            out, crashes, settings.first_crash_year, settings.grid
         ),
     }
     call_stages = {
@@ -78,7 +80,7 @@ def full_run_zone_report(
             out, table("usable_calls", schemas.USABLE_CALLS)
         ),
         "zoned_calls": lambda: preparation.store_zoned_calls(
-            out, shards("call_shards", schemas.USABLE_CALLS)
+            out, shards("call_shards", schemas.USABLE_CALLS), grid=settings.grid
         ),
         "calls_with_weather": lambda: preparation.store_calls_with_weather(
             out, shards("zoned_calls", schemas.ZONED_CALLS), daily_weather(weather)

@@ -1,17 +1,20 @@
 """The stages that lead from the raw exports to the stored training frame.
 
-Each job can start from the exports, in one plan without intermediate tables, or from the stored
-output of the stage before it. The `store_` functions are the stages themselves.
+Each job can start from the exports or from the stored output of the stage before it. Those that
+read calls take the export's column `roles`, and those that place points take the `grid`. The
+`store_` functions are the stages themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirengrid.functions.grid import CITY_GRID, Grid
 from sirengrid.operators.calls import (
     CITY_ROLES,
     CallRoles,
     event_dictionary,
     in_common_layout,
+    located_calls,
     usable_calls,
     with_event_index,
 )
@@ -19,18 +22,19 @@ from sirengrid.operators.crashes import (
     DAY_AND_ZONE,
     FIRST_YEAR,
     KEPT,
+    crash_counts,
     screen_crashes,
     with_crash_counts,
 )
 from sirengrid.operators.frame import SLOW_MINUTES, capped_calls, is_slow
 from sirengrid.operators.weather import with_weather
 from sirengrid.operators.zones import keep_located, with_place
-from sirengrid.plans.inputs import load_calls, load_crash_counts, load_weather
-from sirengrid.runtime import materialize, observed
+from sirengrid.plans.inputs import load_weather
+from sirengrid.runtime import materialize, observed, run_concurrently
 from sirengrid.sources import schemas
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.shards import only_shard, read_shards, shard_sizes, store_shards, with_shard
-from sirengrid.sources.tables import CSV, read_export, read_table
+from sirengrid.sources.tables import CSV, read_export, read_table, spool
 
 
 def crash_zone_counts(
@@ -38,6 +42,7 @@ def crash_zone_counts(
     data_dir: str,
     out_dir: str | None = None,
     first_year: int = FIRST_YEAR,
+    grid: Grid = CITY_GRID,
     fmt: str = CSV,
 ) -> DataFrame:
     """Count crashes per day and zone, the model's measure of traffic trouble.
@@ -45,7 +50,8 @@ def crash_zone_counts(
     Stores `crash_counts`, highest count first, and reports how many rows each check dropped.
     """
     reports = read_export(spark, data_dir, "crashes")
-    return store_crash_counts(open_output(spark, out_dir, data_dir, fmt=fmt), reports, first_year)
+    out = open_output(spark, out_dir, data_dir, fmt=fmt)
+    return store_crash_counts(out, reports, first_year, grid)
 
 
 def call_response_times(
@@ -65,13 +71,22 @@ def call_response_times(
 
 
 def call_shards(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = CSV
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calls_dir: str | None = None,
+    roles: CallRoles = CITY_ROLES,
+    fmt: str = CSV,
 ) -> DataFrame:
     """Deal the usable calls out to four shards, so that later stages can run on a quarter each.
 
-    Stores `call_shards/shard=0` to `shard=3` and reports their sizes.
+    `calls_dir` is the output of `call_response_times`. Stores `call_shards/shard=0` to `shard=3`
+    and reports their sizes.
     """
-    calls = usable_calls(read_export(spark, data_dir, "service_calls"))
+    if calls_dir is None:
+        calls = usable_calls(_read_calls(spark, data_dir, roles))
+    else:
+        calls = read_table(spark, calls_dir, schemas.USABLE_CALLS)
     stored = store_call_shards(open_output(spark, out_dir, data_dir, fmt=fmt), calls)
     return stored.select("row_id", "shard", schemas.MINUTES)
 
@@ -82,6 +97,8 @@ def zoned_calls(
     out_dir: str | None = None,
     shard: int | None = None,
     shards_dir: str | None = None,
+    roles: CallRoles = CITY_ROLES,
+    grid: Grid = CITY_GRID,
     fmt: str = CSV,
 ) -> DataFrame:
     """Give the usable calls a zone, a day of the year and the index of their event type.
@@ -90,11 +107,11 @@ def zoned_calls(
     the output of `call_shards`. Stores `zoned_calls` and reports the calls it could not place.
     """
     if shards_dir is None:
-        calls = with_shard(usable_calls(read_export(spark, data_dir, "service_calls")))
+        calls = _usable_once(spark, data_dir, roles)
     else:
         calls = read_shards(spark, shards_dir, schemas.USABLE_CALLS)
     out = open_output(spark, out_dir, data_dir, fmt=fmt)
-    return store_zoned_calls(out, calls, shard).drop("shard")
+    return store_zoned_calls(out, calls, shard, grid).drop("shard")
 
 
 def calls_with_weather(
@@ -104,6 +121,8 @@ def calls_with_weather(
     shard: int | None = None,
     shards_dir: str | None = None,
     refuse_repeats: bool = False,
+    roles: CallRoles = CITY_ROLES,
+    grid: Grid = CITY_GRID,
     fmt: str = CSV,
 ) -> DataFrame:
     """Add the day's precipitation and mean temperature to the zoned calls.
@@ -113,8 +132,8 @@ def calls_with_weather(
     the output of `zoned_calls`. Stores `calls_with_weather`.
     """
     if shards_dir is None:
-        usable = with_shard(usable_calls(read_export(spark, data_dir, "service_calls")))
-        calls = _zoned(with_place(usable, "incident_date"), event_dictionary(usable))
+        usable = _usable_once(spark, data_dir, roles)
+        calls = _zoned(with_place(usable, "incident_date", grid), event_dictionary(usable))
     else:
         calls = read_shards(spark, shards_dir, schemas.ZONED_CALLS, shard)
     out = open_output(spark, out_dir, data_dir, fmt=fmt)
@@ -130,6 +149,8 @@ def training_frame(
     shards_dir: str | None = None,
     counts_dir: str | None = None,
     cap: int = SLOW_MINUTES,
+    roles: CallRoles = CITY_ROLES,
+    grid: Grid = CITY_GRID,
     fmt: str = CSV,
 ) -> DataFrame:
     """Build the model's input: calls under `cap` minutes with class, weather and crash count.
@@ -138,19 +159,61 @@ def training_frame(
     Calls without weather stay. Stores `training_frame` and reports the size of each shard.
     """
     if shards_dir is None:
-        calls = with_shard(with_weather(load_calls(spark, data_dir), load_weather(spark, data_dir)))
+        calls = located_calls(_read_calls(spark, data_dir, roles), grid)
+        calls = with_shard(with_weather(calls, load_weather(spark, data_dir)))
     else:
         calls = read_shards(spark, shards_dir, schemas.CALLS_WITH_WEATHER)
     if counts_dir is None:
-        counts = load_crash_counts(spark, data_dir)
+        counts = crash_counts(read_export(spark, data_dir, "crashes"), grid)
     else:
         counts = read_table(spark, counts_dir, schemas.CRASH_COUNTS)
     return store_training_frame(open_output(spark, out_dir, data_dir, fmt=fmt), calls, counts, cap)
 
 
-def store_crash_counts(out: Output, reports: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+def staged_training_frame(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    roles: CallRoles = CITY_ROLES,
+    grid: Grid = CITY_GRID,
+    fmt: str = CSV,
+) -> DataFrame:
+    """Take any city's exports to a training frame, storing every stage on the way.
+
+    The exports and the roles are checked before anything is written. Each stage is the job of its
+    name, started from what the one before it stored, so any of them can later be run again alone.
+    """
+    _read_calls(spark, data_dir, roles)
+    for name in ("crashes", "weather_daily"):
+        read_export(spark, data_dir, name)
+    out = open_output(spark, out_dir, data_dir)
+    place = (spark, data_dir, out.folder)
+
+    def prepare_calls() -> None:
+        call_response_times(*place, roles=roles, fmt=fmt)
+        call_shards(*place, calls_dir=out.path("usable_calls"), fmt=fmt)
+        zoned_calls(*place, shards_dir=out.path("call_shards"), grid=grid, fmt=fmt)
+        calls_with_weather(*place, shards_dir=out.path("zoned_calls"), fmt=fmt)
+
+    run_concurrently(spark, prepare_calls, lambda: crash_zone_counts(*place, grid=grid, fmt=fmt))
+    return training_frame(*place, out.path("calls_with_weather"), out.path("crash_counts"), fmt=fmt)
+
+
+def _read_calls(spark: SparkSession, data_dir: str, roles: CallRoles) -> DataFrame:
+    return in_common_layout(read_export(spark, data_dir, "service_calls"), roles)
+
+
+def _usable_once(spark: SparkSession, data_dir: str, roles: CallRoles) -> DataFrame:
+    """The usable calls in shards, spooled so that indexing their types reads no time again."""
+    calls = usable_calls(_read_calls(spark, data_dir, roles)).select(schemas.USABLE_CALLS.names)
+    return with_shard(spool(calls, "usable-calls"))
+
+
+def store_crash_counts(
+    out: Output, reports: DataFrame, first_year: int = FIRST_YEAR, grid: Grid = CITY_GRID
+) -> DataFrame:
     """Count the reports. One scan gives both the counts and the reasons for dropped rows."""
-    screened = screen_crashes(reports, first_year).groupBy("status", *DAY_AND_ZONE)
+    screened = screen_crashes(reports, first_year, grid).groupBy("status", *DAY_AND_ZONE)
     tallies = materialize(screened.agg(F.count("*").alias("accident_count")))
     counts = tallies.where(F.col("status") == KEPT).drop("status")
     stored = out.store("crash_counts", counts.orderBy(F.desc("accident_count"), *DAY_AND_ZONE))
@@ -177,11 +240,13 @@ def store_call_shards(out: Output, calls: DataFrame) -> DataFrame:
     return stored
 
 
-def store_zoned_calls(out: Output, calls: DataFrame, shard: int | None = None) -> DataFrame:
+def store_zoned_calls(
+    out: Output, calls: DataFrame, shard: int | None = None, grid: Grid = CITY_GRID
+) -> DataFrame:
     """Place the calls of one shard or of all. `calls` must hold all, for the type index."""
     dated = F.col("event_date").isNotNull()
     placed, dropped = observed(
-        with_place(only_shard(calls, shard), "incident_date"),
+        with_place(only_shard(calls, shard), "incident_date", grid),
         dropped_for_date=F.count_if(~dated),
         dropped_for_point=F.count_if(dated & F.col("zone").isNull()),
     )

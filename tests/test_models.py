@@ -14,6 +14,7 @@ from sirengrid.jobs import JOBS
 from sirengrid.ml.features import FEATURES, distinct_points, tally
 from sirengrid.ml.model import TreeSettings, add_trees, fit_encoder, load_model, score
 from sirengrid.ml.tuning import FULL_SEARCH, Search, cross_validate, with_fold
+from sirengrid.operators.calls import CallRoles
 from sirengrid.plans import clusters, forecasts, full_run, predictions, training
 from sirengrid.plans.inputs import load_model_rows
 from sirengrid.sources.schemas import MINUTES
@@ -346,3 +347,15 @@ def test_a_full_run_checks_its_inputs_before_writing(spark, small_dir, tmp_path)
     with pytest.raises(LayoutError, match="obs_date"):
         full_run.full_run_zone_report(spark, small_dir, tmp_path, weather_path=crashes)
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("lost", ["incident_date", "typ_desc", "disp_ts", "arrivd_ts", "longitude"])
+def test_a_full_run_refuses_calls_that_lack_a_column(spark, small_dir, tmp_path, lost):
+    path, out = f"{tmp_path}/calls.parquet", tmp_path / "out"
+    pq.write_table(pq.read_table(f"{small_dir}/service_calls.parquet").drop_columns(lost), path)
+    with pytest.raises(LayoutError, match=lost):
+        full_run.full_run_zone_report(spark, small_dir, out, calls_path=path)
+    by_position = full_run.RunSettings(roles=CallRoles(11, 14, 15, (17, 18)))
+    with pytest.raises(LayoutError):
+        full_run.full_run_zone_report(spark, small_dir, out, by_position, calls_path=path)
+    assert not out.exists()

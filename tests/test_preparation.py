@@ -1,11 +1,13 @@
 """What the preparation stages store, report and refuse."""
 
+import datetime as dt
 import math
 from dataclasses import replace
 
 import pandas as pd
 import pytest
 
+from sirengrid.functions.grid import Grid
 from sirengrid.operators.calls import CITY_ROLES, CallRoles
 from sirengrid.plans import influences, preparation
 from sirengrid.sources import schemas
@@ -30,7 +32,7 @@ def chain(spark, odd_dir, tmp_path_factory):
     out = tmp_path_factory.mktemp("chain")
     preparation.crash_zone_counts(spark, odd_dir, out)
     preparation.call_response_times(spark, odd_dir, out)
-    preparation.call_shards(spark, odd_dir, out)
+    preparation.call_shards(spark, odd_dir, out, calls_dir=f"{out}/usable_calls")
     preparation.zoned_calls(spark, odd_dir, out, shards_dir=f"{out}/call_shards")
     preparation.calls_with_weather(spark, odd_dir, out, shards_dir=f"{out}/zoned_calls")
     return out
@@ -152,3 +154,36 @@ def test_shards_unite_by_name_and_must_all_match(spark, tmp_path):
             read()
     write(3, "event_type_index,typ_desc\n7,FIRE\n")
     assert_same_rows(read(), [("FIRE", 7, shard) for shard in range(4)])
+
+
+def test_another_citys_exports_reach_a_frame_stage_by_stage(spark, tmp_path):
+    # Exports with other names, no ids and other coordinates, made up for the test.
+    times = "1/5/2019 1:00:00 PM,1/5/2019 1:04:30 PM"
+    exports = {
+        "service_calls": [
+            "X,Y,Incident Date,Left,There,Kind",
+            *[f"12.5,49.9,1/5/2019,{times},FIRE"] * 2,
+            f"10.5,48.7,1/5/2019,{times},THEFT",
+            f"-73.9,40.7,1/5/2019,{times},FAR",
+        ],
+        "crashes": ["CRASH DATE,LATITUDE,LONGITUDE", "1/5/2019,49.6,12.1", "1/5/2019,49.4,12.1"],
+        "weather_daily": ["DATE,PRCP,TMIN,TMAX", "2019-01-05,0.5,41,47"],
+    }
+    (data := tmp_path / "data").mkdir()
+    for name, lines in exports.items():
+        (data / f"{name}.csv").write_text("\n".join(lines))
+    options = {
+        "roles": CallRoles("Kind", 3, "There", (1, 0), "row_id"),
+        "grid": Grid(west=10, east=13, south=48, north=50, cell_size=1, cell_height=0.5),
+    }
+    day = dt.date(2019, 1, 5)
+    expected = [*[(day, 8, "FIRE", 44.0, 1)] * 2, (day, 2, "THEFT", 44.0, 0)]
+    for job in (preparation.staged_training_frame, preparation.training_frame):
+        frame = job(spark, data, tmp_path / "out", **options)
+        assert_same_rows(frame["event_date", "zone", "typ_desc", "tavg", "accident_count"], expected)
+
+    with pytest.raises(LayoutError, match="typ_desc"):
+        preparation.staged_training_frame(spark, data, tmp_path / "refused")
+    assert not (tmp_path / "refused").exists()
+    with pytest.raises(ValueError, match="no cells"):
+        replace(options["grid"], cell_height=0)
