@@ -27,6 +27,9 @@ Role = int | str
 
 UNSEEN_TYPE = -1
 
+# The text that a usable call must state, besides its times.
+STATED = ("incident_date", "typ_desc", "latitude", "longitude")
+
 
 @dataclass(frozen=True)
 class CallRoles:
@@ -98,7 +101,12 @@ def answered_calls(calls: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def usable_calls(export: DataFrame) -> DataFrame:
     """The answered calls that state a type, a date and a point, which stay raw text here."""
-    return answered_calls(export, ["incident_date", "typ_desc", "latitude", "longitude"])
+    return answered_calls(export, STATED)
+
+
+def is_usable() -> Column:
+    """Whether `usable_calls` keeps a row that went through `with_response_time`."""
+    return (all_filled(*STATED) & (F.col("response_seconds") >= MINUTE)).eqNullSafe(True)
 
 
 def located_calls(export: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:

@@ -9,7 +9,7 @@ from sirengrid.operators.calls import event_dictionary, usable_calls, with_event
 from sirengrid.operators.frame import HOLDOUT_START, is_before, with_event_class
 from sirengrid.operators.ordering import histogram, quantile
 from sirengrid.operators.zones import keep_located, with_place
-from sirengrid.plans.inputs import load_calls
+from sirengrid.plans.inputs import load_calls, load_placed_rows
 from sirengrid.runtime import materialize, small_table
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import EVENT_TYPES
@@ -77,7 +77,7 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are sketched once, by zone and year. The totals are unions of those HyperLogLog sketches.
     """
-    rows = keep_located(with_place(read_export(spark, data_dir, "service_calls"), "incident_date"))
+    rows = keep_located(load_placed_rows(spark, data_dir))
     counted = {"events": F.col("event_id"), "locations": F.xxhash64("latitude", "longitude")}
     sketches = rows.groupBy("zone", F.year("event_date").alias("event_year")).agg(
         F.count("*").alias("n_rows"),

@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.functions.parsing import as_timestamp, read_date, read_number, read_text, read_time
-from sirengrid.operators.calls import CITY_ROLES, ZIP_ROLES, CallRoles, answered_calls, select_roles
+from sirengrid.operators.calls import (
+    CITY_ROLES,
+    ZIP_ROLES,
+    CallRoles,
+    answered_calls,
+    is_usable,
+    select_roles,
+    with_response_time,
+)
 from sirengrid.operators.uploads import OK, parse_uploads
-from sirengrid.plans.inputs import OTHER_TIMES, load_calls, load_located_crashes
+from sirengrid.operators.zones import with_place
+from sirengrid.plans.inputs import with_times
 from sirengrid.sources.files import Files
 from sirengrid.sources.output import open_output
-from sirengrid.sources.schemas import EXPORTS, MINUTES, SNAPSHOT_TABLES
+from sirengrid.sources.schemas import EXPORTS, MINUTES, SNAPSHOT_COLUMNS
 from sirengrid.sources.tables import CSV, PARQUET, export_path, read_export, read_table
 
 # So small an export may be read by a single task, which would write a single file.
 ONE_TASK_BYTES = 256 * 2**20
 
-# The small exports that a snapshot holds unchanged, so that it can stand in for the data folder.
-COPIED_EXPORTS = ("weather_daily", "weather_sheet", "service_areas")
-
 
 @dataclass(frozen=True)
 class Agency:
@@ -90,27 +96,29 @@ def calls_typed_load(
 def typed_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the text of the calls and crashes once, into a folder that stands in for the exports.
 
-    Reading text is most of what a report costs. Given this folder as their data, the reports, maps
-    and models scan a few typed columns instead, and their filters reach the Parquet files. Returns
-    the size and the span of dates of both typed tables.
+    Reading text is most of what a report costs. The snapshot keeps every export with all its rows
+    and raw columns, and adds typed ones, so every job gives the same result from it. Most then scan
+    a few typed columns, with filters that reach the Parquet files. Returns the rows of both typed
+    exports, how many have a date and a zone, and their span of dates.
     """
-    out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
-    located = {
-        "located_calls": load_calls(spark, data_dir, OTHER_TIMES),
-        "located_crashes": load_located_crashes(spark, data_dir),
+    present = (name for name in EXPORTS if Files(spark).count(f"{data_dir}/{name}.*"))
+    tables = {name: read_export(spark, data_dir, name) for name in {*present, *SNAPSHOT_COLUMNS}}
+    calls = with_times(with_response_time(with_place(tables["service_calls"], "incident_date")))
+    typed = {
+        "service_calls": calls.withColumn("is_usable", is_usable()),
+        "crashes": with_place(tables["crashes"], "crash_date"),
     }
-    tables = {name: rows.to(SNAPSHOT_TABLES[name]) for name, rows in located.items()}
-    present = (name for name in COPIED_EXPORTS if Files(spark).count(f"{data_dir}/{name}.*"))
-    tables |= {name: read_export(spark, data_dir, name) for name in present}
-    stored = out.store_all({f"{name}.{PARQUET}": rows for name, rows in tables.items()})
+    out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
+    stored = out.store_all({f"{name}.{PARQUET}": rows for name, rows in (tables | typed).items()})
     spans = (
         stored[f"{name}.{PARQUET}"].select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
+            F.expr("count(event_date, zone)").alias("n_located"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )
-        for name in located
+        for name in typed
     )
     return reduce(DataFrame.unionByName, spans)
 

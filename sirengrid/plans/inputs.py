@@ -6,6 +6,7 @@ The data folder may also be one that `typed_snapshot` wrote, which spares them r
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import read_time
@@ -18,29 +19,50 @@ from sirengrid.operators.weather import (
     daily_weather,
     weather_readings,
 )
-from sirengrid.sources.files import Files
-from sirengrid.sources.schemas import SNAPSHOT_TABLES, TRAINING_FRAME
-from sirengrid.sources.tables import PARQUET, read_export, read_table
+from sirengrid.operators.zones import keep_located, with_place
+from sirengrid.sources.schemas import TRAINING_FRAME
+from sirengrid.sources.tables import export_path, is_typed, read_export, read_export_at, read_table
 
-# The times of a call that few jobs need, and the export's columns that hold them.
-OTHER_TIMES = {"entry_second": "add_ts", "close_second": "closng_ts"}
+# The times of a call, and the export's columns that hold them.
+CALL_TIMES = {
+    "entry_second": "add_ts",
+    "dispatch_second": "disp_ts",
+    "arrival_second": "arrivd_ts",
+    "close_second": "closng_ts",
+}
 
 
-def _from_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    path = f"{data_dir}/{name}.{PARQUET}"
-    if not Files(spark).exists(path):
-        return None
-    return read_table(spark, path, SNAPSHOT_TABLES[name])
+def _read(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, bool]:
+    """An export, and whether it comes with the typed columns of a snapshot."""
+    export = read_export_at(spark, export_path(spark, data_dir, name), name, keep_typed=True)
+    return export, is_typed(export, name)
+
+
+def with_times(calls: DataFrame, times: Iterable[str] = CALL_TIMES) -> DataFrame:
+    """Read some of the `CALL_TIMES`. One that the export does not record is null."""
+    recorded = {name for name in times if CALL_TIMES[name] in calls.columns}
+    calls = calls.withColumns({name: F.lit(None).cast("bigint") for name in {*times} - recorded})
+    return compute_once(calls, **{name: read_time(CALL_TIMES[name]) for name in sorted(recorded)})
+
+
+def load_timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dispatch row, usable or not, with all its `CALL_TIMES`."""
+    export, typed = _read(spark, data_dir, "service_calls")
+    return export if typed else with_times(export)
+
+
+def load_placed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dispatch row, usable or not, with its date, point and zone where it has them."""
+    export, typed = _read(spark, data_dir, "service_calls")
+    return export if typed else with_place(export, "incident_date")
 
 
 def load_calls(spark: SparkSession, data_dir: str, times: Iterable[str] = ()) -> DataFrame:
-    """All answered calls with a type, a date and a zone, however slow, and any `OTHER_TIMES`."""
-    stored = _from_snapshot(spark, data_dir, "located_calls")
-    if stored is not None:
-        return stored
-    calls = located_calls(read_export(spark, data_dir, "service_calls"))
-    recorded = (name for name in times if OTHER_TIMES[name] in calls.columns)
-    return compute_once(calls, **{name: read_time(OTHER_TIMES[name]) for name in recorded})
+    """All answered calls with a type, a date and a zone, however slow, and any `CALL_TIMES`."""
+    export, typed = _read(spark, data_dir, "service_calls")
+    if typed:
+        return keep_located(export.where("is_usable"))
+    return with_times(located_calls(export), times)
 
 
 def load_capped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +85,8 @@ def load_weather_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def load_located_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash reports of any year with a date and a zone."""
-    stored = _from_snapshot(spark, data_dir, "located_crashes")
-    return located_crashes(read_export(spark, data_dir, "crashes")) if stored is None else stored
+    export, typed = _read(spark, data_dir, "crashes")
+    return keep_located(export) if typed else located_crashes(export)
 
 
 def load_crashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.functions.once import compute_once
-from sirengrid.functions.parsing import MINUTE, all_filled, read_date, read_number
+from sirengrid.functions.parsing import MINUTE, all_filled, quoted, read_date, read_number
 from sirengrid.ml.features import FEATURES
 from sirengrid.operators.calls import with_response_time
 from sirengrid.operators.crashes import KEPT, screen_crashes
@@ -62,18 +62,19 @@ def crash_screening(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Validate each collision once, however often it was delivered.
 
     Stores the clean points in calendar order as `crash_points`, and the other reports with their
-    raw columns and status as `crash_quarantine`.
+    raw columns and status as `crash_quarantine`. Only those carry their text through the shuffle.
     """
     export = read_export(spark, data_dir, "crashes")
-    reports = export.groupBy(export.columns).agg(F.count("*").alias("n_copies"))
-    screened = materialize(screen_crashes(reports))
+    is_kept, raw = F.col("status") == KEPT, F.struct(*map(quoted, export.columns))
+    screened = with_stored_point(screen_crashes(export).withColumn("raw", F.when(~is_kept, raw)))
+    point = F.when(is_kept, F.struct("event_date", "latitude", "longitude", "zone")).alias("point")
+    by_report = screened.groupBy("collision_id", "status", point, "raw")
+    reports = materialize(by_report.agg(F.count("*").alias("n_copies")))
     verdict = ["collision_id", "n_copies", "status"]
-    is_kept = F.col("status") == KEPT
-    points = with_stored_point(screened.where(is_kept))
-    points = points.select(*verdict, "event_date", "latitude", "longitude", "zone")
+    points = reports.where(is_kept).select(*verdict, "point.*")
     tables = {
         "crash_points": points.orderBy("event_date", "collision_id"),
-        "crash_quarantine": screened.where(~is_kept).select(*reports.columns, "status"),
+        "crash_quarantine": reports.where(~is_kept).select("raw.*", "n_copies", "status"),
     }
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
     kept, rejected = out.store_all(tables).values()

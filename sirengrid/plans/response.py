@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import DAY, HOUR, read_integer, read_text, read_zip_code
 from sirengrid.functions.statistics import weighted_mean
 from sirengrid.operators.calls import ZIP_ROLES, answered_calls, select_roles
 from sirengrid.operators.frame import SLOW_MINUTES, has_weather, is_slow, with_event_class
 from sirengrid.operators.ordering import histogram, quantile
-from sirengrid.plans.inputs import OTHER_TIMES, load_calls, load_frame
+from sirengrid.plans.inputs import CALL_TIMES, load_calls, load_frame, load_timed_rows
 from sirengrid.sources.schemas import MINUTES
 from sirengrid.sources.tables import read_export
 
@@ -111,24 +110,25 @@ def call_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a call's time goes: 'waiting' for dispatch, 'travel' and 'on_scene'.
 
     Response time covers only the travel, though the caller also sits through the wait. One row per
-    event class, urgency and stage; a stage counts where it has both ends, in the right order.
+    event class, urgency and stage. A stage counts in every dispatch row that has both its ends, in
+    the right order, even if no unit ever arrived. A span of over a day is mostly a record left open
+    or a mistyped date: it is counted in `n_over_a_day`, and enters the mean as one day.
     """
-    calls = with_event_class(load_calls(spark, data_dir, OTHER_TIMES))
-    calls = compute_once(calls, dispatch_second=F.col("dispatch_second"))
-    dispatch, travel = F.col("dispatch_second"), F.col("response_seconds")
-    stages = calls.select(
+    entry, dispatch, arrival, close = map(F.col, CALL_TIMES)
+    stages = with_event_class(load_timed_rows(spark, data_dir)).select(
         "event_type_value",
         F.coalesce(read_text("urgency"), F.lit("unknown")).alias("urgency"),
-        (dispatch - F.col("entry_second")).alias("waiting"),
-        travel.alias("travel"),
-        (F.col("close_second") - dispatch - travel).alias("on_scene"),
+        (dispatch - entry).alias("waiting"),
+        (arrival - dispatch).alias("travel"),
+        (close - arrival).alias("on_scene"),
     )
-    keys = ["event_type_value", "urgency", "stage"]
-    spans = stages.unpivot(keys[:2], None, "stage", "seconds").where(F.col("seconds") >= 0)
+    keys, seconds, n = ["event_type_value", "urgency", "stage"], F.col("seconds"), F.col("n")
+    spans = stages.unpivot(keys[:2], None, "stage", "seconds").where(seconds >= 0)
     by_stage = histogram(spans, "seconds", keys).groupBy(keys)
     return by_stage.agg(
-        F.sum("n").alias("n_calls"),
-        weighted_mean(F.col("seconds").cast("double"), F.col("n")).alias("avg_seconds"),
+        F.sum(n).alias("n_calls"),
+        F.sum(F.when(seconds > DAY, n).otherwise(0)).alias("n_over_a_day"),
+        weighted_mean(F.least(seconds, F.lit(DAY)), n).alias("avg_seconds"),
         quantile("seconds", 50).alias("median_seconds"),
         quantile("seconds", 90).alias("p90_seconds"),
     )

@@ -1,4 +1,5 @@
-SELECT event_type_value, urgency, stage, count(*) AS n_calls, avg(span) AS avg_seconds,
+SELECT event_type_value, urgency, stage, count(*) AS n_calls,
+    count(*) FILTER (span > 86400) AS n_over_a_day, avg(least(span, 86400)) AS avg_seconds,
     list_sort(list(span))[(n_calls + 1) // 2] AS median_seconds,
     list_sort(list(span))[(9 * n_calls + 9) // 10] AS p90_seconds
 FROM (
@@ -9,7 +10,7 @@ FROM (
             seconds,
             date_diff('second', arrived_at, closed_at)
         ]) AS span
-    FROM located_call_rows
+    FROM typed_call_rows
 )
 WHERE span >= 0
 GROUP BY event_type_value, urgency, stage

@@ -1,7 +1,8 @@
-SELECT 'located_calls' AS table_name, count(*) AS n_rows,
+SELECT 'service_calls' AS table_name, count(*) AS n_rows,
+    count(zone) FILTER (event_date IS NOT NULL) AS n_located,
     min(event_date) AS first_date, max(event_date) AS last_date
-FROM located_call_rows
+FROM typed_call_rows
 UNION ALL
-SELECT 'located_crashes', count(event_date), min(event_date), max(event_date)
+SELECT 'crashes', count(*), count(zone) FILTER (event_date IS NOT NULL),
+    min(event_date), max(event_date)
 FROM typed_crash_rows
-WHERE zone IS NOT NULL

@@ -90,18 +90,21 @@ def zone_mean_baseline(
 def zone_credible_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the zones by measured response time, without letting a few lucky calls lead the list.
 
-    Each zone's mean is drawn toward the city's, the more so the fewer calls it has. `credibility`
-    is the weight left on its own mean, by the estimator of Bühlmann and Straub (1970).
+    Every answered call counts, however slow. Zones are compared by the mean of log minutes, which a
+    call that was left open for days cannot dominate; `typical_response_time` is that geometric
+    mean. It is drawn toward the city's, the more so the fewer calls a zone has. `credibility` is
+    the weight left on the zone's own, by the estimator of Bühlmann and Straub (1970).
     """
-    by_zone = load_capped_calls(spark, data_dir).groupBy("zone")
+    by_zone = load_calls(spark, data_dir).groupBy("zone")
     zones = materialize(
         by_zone.agg(
             F.count("*").alias("n_calls"),
             F.avg(MINUTES).alias("avg_response_time"),
-            F.var_pop(MINUTES).alias("variance"),
+            F.avg(F.log(MINUTES)).alias("mean_log"),
+            F.var_pop(F.log(MINUTES)).alias("variance"),
         )
     )
-    n, own, n_zones = F.col("n_calls").cast("double"), F.col("avg_response_time"), F.count("*")
+    n, own, n_zones = F.col("n_calls").cast("double"), F.col("mean_log"), F.count("*")
     (city,) = zones.agg(weighted_mean(own, n)).first()
     within = F.try_divide(F.sum(n * F.col("variance")), F.sum(n) - n_zones)
     beyond_chance = F.sum(n * F.pow(own - city, 2)) - (n_zones - 1) * within
@@ -109,7 +112,13 @@ def zone_credible_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     (calls_for_half,) = zones.agg(F.when(between > 0, within / between)).first()
 
     credibility = F.lit(0.0) if calls_for_half is None else n / (n + calls_for_half)
-    adjusted = zones.drop("variance").withColumns(
-        {"credibility": credibility, "credible_response_time": credibility * (own - city) + city}
+    adjusted = zones.select(
+        "zone",
+        "n_calls",
+        "avg_response_time",
+        F.exp(own).alias("typical_response_time"),
+        credibility.alias("credibility"),
+        # Rounded, so that the order in which logarithms were added breaks no tie.
+        F.round(F.exp(credibility * (own - city) + city), 9).alias("credible_response_time"),
     )
     return with_position(adjusted, "best_rank", ["credible_response_time", "zone"])

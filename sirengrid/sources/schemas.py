@@ -1,6 +1,7 @@
 """The declared layouts of the exports and of the tables that jobs hand to each other."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -95,23 +96,17 @@ OTHER_HEADERS = {
     "zip_profiles": {"COUNT PARTICIPANTS": "count_surveyed"},
 }
 
-_PLACE = (
-    ("event_date", DateType),
-    ("zone", IntegerType),
-    ("lat lon", DoubleType),
-    ("latitude longitude", FloatType),
-)
+_PLACE = (("event_date", DateType), ("zone", IntegerType), ("lat lon", DoubleType))
 
-# The tables of a snapshot, in which the text of the two large exports has been read already.
-SNAPSHOT_TABLES = {
-    "located_calls": _schema(
-        ("row_id event_id", LongType),
-        ("typ_desc precinct urgency", StringType),
+# The columns that a snapshot adds to the two large exports, whose text has then been read already.
+SNAPSHOT_COLUMNS = {
+    "service_calls": _schema(
         *_PLACE,
-        ("entry_second dispatch_second close_second response_seconds", LongType),
-        (f"{MINUTES} day_of_year", IntegerType),
+        ("entry_second dispatch_second arrival_second close_second response_seconds", LongType),
+        (MINUTES, IntegerType),
+        ("is_usable", BooleanType),
     ),
-    "located_crashes": _schema(("collision_id", LongType), *_PLACE),
+    "crashes": _schema(*_PLACE),
 }
 
 CRASH_COUNTS = _schema(

@@ -10,7 +10,13 @@ from pyspark.sql.types import StructField, StructType
 from sirengrid.functions.parsing import quoted
 from sirengrid.runtime import scratch_folder
 from sirengrid.sources.files import Files
-from sirengrid.sources.schemas import ESSENTIAL_COLUMNS, EXPORTS, MULTI_LINE_COLUMNS, OTHER_HEADERS
+from sirengrid.sources.schemas import (
+    ESSENTIAL_COLUMNS,
+    EXPORTS,
+    MULTI_LINE_COLUMNS,
+    OTHER_HEADERS,
+    SNAPSHOT_COLUMNS,
+)
 
 CSV = "csv"
 PARQUET = "parquet"
@@ -190,15 +196,25 @@ def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_export_at(spark, export_path(spark, data_dir, name), name)
 
 
-def read_export_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_export_at(
+    spark: SparkSession, path: str, name: str, keep_typed: bool = False
+) -> DataFrame:
     """Read an export as its source wrote it, whatever the case and spacing of its header.
 
     Columns keep their positions, so roles can address them. An export without its id column gets
-    one at the end, which numbers the rows as they lie in the files.
+    one at the end, which numbers the rows as they lie in the files. The columns that a snapshot
+    has added are left out, unless `keep_typed` is set.
     """
     schema, other_headers = EXPORTS[name], OTHER_HEADERS.get(name, {})
     required = ESSENTIAL_COLUMNS.get(name, schema.names)
     export = _open(spark, str(path), schema, required, other_headers)
+    if is_typed(export, name) and not keep_typed:
+        export = export.drop(*SNAPSHOT_COLUMNS[name].names)
     if schema.names[0] in export.columns:
         return export
     return export.withColumn(schema.names[0], F.monotonically_increasing_id())
+
+
+def is_typed(export: DataFrame, name: str) -> bool:
+    """Whether an export has all the columns that a snapshot adds."""
+    return name in SNAPSHOT_COLUMNS and set(SNAPSHOT_COLUMNS[name]) <= set(export.schema)

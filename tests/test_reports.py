@@ -140,11 +140,13 @@ def test_the_map_layer_is_geojson_whose_polygons_hold_the_calls(spark, odd_dir,
 
 
 def test_one_lucky_call_does_not_make_the_best_zone(spark, tmp_path):
-    zones = {"40.60": [1], "40.65": [1, 7] * 40, "40.70": [1, 9] * 40, "40.75": [3, 9] * 40}
+    zones = {"40.60": [1], "40.65": [1, 7] * 40, "40.70": [1, 15] * 40, "40.75": [1, 23] * 40}
     cases = [(latitude, minutes) for latitude, times in zones.items() for minutes in times]
     calls = [call(n, seconds=60 * minutes, latitude=at) for n, (at, minutes) in enumerate(cases)]
     ranking = zone_trends.zone_credible_ranking(spark, write_exports(tmp_path, service_calls=calls))
-    assert [row.avg_response_time for row in ranking.orderBy("best_rank").collect()] == [4, 1, 5, 6]
+    ranked = ranking.orderBy("best_rank").toPandas()
+    assert list(ranked.avg_response_time) == [4, 1, 8, 12]
+    assert list(ranked.typical_response_time**2) == pytest.approx([7, 1, 15, 23])
 
 
 def test_a_stored_dictionary_applies_to_other_calls(spark, small_dir, sample_dir, tmp_path):

@@ -52,7 +52,7 @@ def test_role_positions_are_those_of_the_file(spark, foreign_dir):
 
 def test_a_snapshot_does_without_the_columns_that_an_export_lacks(spark, foreign_dir):
     sizes = JOBS["typed_snapshot"](spark, foreign_dir).select("table_name", "n_rows")
-    assert_same_rows(sizes, [("located_calls", 2), ("located_crashes", 2)])
+    assert_same_rows(sizes, [("service_calls", 3), ("crashes", 2)])
 
 
 def test_a_stored_input_may_have_another_format_than_the_output(spark, odd_dir, tmp_path):
@@ -130,7 +130,9 @@ def snapshot_dir(spark, odd_dir, tmp_path_factory):
     "name",
     [
         *("training_frame", "dispatch_load_response", "call_stage_times"),
-        *("nearest_crash_match", "weather_calendar_audit"),
+        *("nearest_crash_match", "weather_calendar_audit", "approx_frequent_locations"),
+        *("event_type_dictionary", "feature_drift", "delivery_lateness", "zip_response_profile"),
+        *("input_profile", "call_quarantine", "typed_snapshot"),
     ],
 )
 def test_a_snapshot_stands_in_for_the_exports(spark, odd_dir, snapshot_dir, name):
@@ -140,4 +142,9 @@ def test_a_snapshot_stands_in_for_the_exports(spark, odd_dir, snapshot_dir, name
 def test_a_report_on_a_snapshot_reads_no_text_and_filters_in_the_scan(spark, snapshot_dir):
     plan = plan_of(JOBS["zone_year_change"](spark, snapshot_dir))
     assert f"LessThan({MINUTES},10)" in plan
-    assert f"ReadSchema: struct<event_date:date,zone:int,{MINUTES}:int>" in plan
+    assert f"ReadSchema: struct<event_date:date,zone:int,{MINUTES}:int,is_usable:boolean>" in plan
+
+
+def test_estimates_from_a_snapshot_equal_those_from_the_exports(spark, odd_dir, snapshot_dir):
+    job = JOBS["approx_distinct_events"]
+    assert_same_rows(job(spark, snapshot_dir), job(spark, odd_dir))
