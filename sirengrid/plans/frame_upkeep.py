@@ -3,13 +3,13 @@
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from sirengrid.functions.parsing import read_date
 from sirengrid.operators.calls import located_calls
-from sirengrid.operators.crashes import DAY_AND_ZONE, add_up_counts, crash_counts
+from sirengrid.operators.crashes import DAY_AND_ZONE, add_up_counts, counted_crashes, crash_counts
 from sirengrid.operators.frame import capped_calls, enrich, has_weather
 from sirengrid.operators.joins import lookup
 from sirengrid.plans.inputs import load_weather
@@ -26,6 +26,8 @@ from sirengrid.sources.tables import (
     replace_partitions,
 )
 
+_CALL_COLUMNS = TRAINING_FRAME.names[: TRAINING_FRAME.names.index("prcp")]
+
 FRAME_CHANGES = StructType(
     [
         *TRAINING_FRAME,
@@ -33,6 +35,8 @@ FRAME_CHANGES = StructType(
         StructField("old_accident_count", LongType()),
     ]
 )
+# A refresh's new crash reports, and all the reports that bear its last stamp.
+CRASH_DELIVERIES = StructType([*CRASH_COUNTS, StructField("n_at_mark", LongType())])
 MONTHLY_FRAME = StructType(
     [*TRAINING_FRAME, StructField("event_id", LongType()), StructField("month_start", DateType())]
 )
@@ -50,7 +54,8 @@ def frame_late_refresh(
     'inserted', and stored calls whose day and zone got a late crash report are 'updated'.
     """
     frame = RefreshedFrame(open_output(spark, out_dir, data_dir), *_sources(spark, data_dir))
-    frame.refresh(dt.datetime.fromisoformat(first_load_until))
+    if not frame.n_refreshes():
+        frame.refresh(dt.datetime.fromisoformat(first_load_until))
     frame.refresh()
     return frame.last_changes().select(
         "row_id", "change_kind", *DAY_AND_ZONE, "old_accident_count", "accident_count", MINUTES
@@ -81,70 +86,106 @@ def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     )
 
 
+def _stamp(moment: dt.datetime | str) -> Column:
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 class RefreshedFrame:
     """A stored training frame that follows the exports by their `received_at`.
 
-    A refresh reads only the rows delivered since the one before it, and rewrites only the months
-    that they fall in. Its span of deliveries is recorded before it starts, so a stopped refresh is
-    finished with exactly the same rows.
+    Each feed has its own mark, the last stamp applied, so one may lag behind the other. A refresh
+    reads the rows from that mark on, and rewrites only the months that they fall in. More rows can
+    come with the mark's own stamp, so it is read again: calls then apply by their id, and crash
+    reports, whose copies each count, by how far their number has grown. The new marks are recorded
+    first and the changes are logged, so a stopped refresh can be finished.
     """
 
     def __init__(
         self, out: Output, calls: DataFrame, crashes: DataFrame, weather: DataFrame
     ) -> None:
-        self.out, self.calls, self.crashes, self.weather = out, calls, crashes, weather
+        self.out, self.feeds, self.weather = out, {"calls": calls, "crashes": crashes}, weather
         spark, month = out.spark, by_month("event_date")
         self.frame = KeyedTable(spark, out.path("frame"), TRAINING_FRAME, ["row_id"], month)
         self.counts = KeyedTable(spark, out.path("frame_counts"), CRASH_COUNTS, DAY_AND_ZONE, month)
-        self.changes = StepLog(spark, out.path("frame_changes"), FRAME_CHANGES)
+        self.reports = StepLog(spark, out.path("frame_crashes"), CRASH_DELIVERIES, "event_date")
+        self.changes = StepLog(spark, out.path("frame_changes"), FRAME_CHANGES, "row_id")
         self._files = Files(spark)
 
+    def n_refreshes(self) -> int:
+        """How many refreshes have begun, the first load included."""
+        return self._files.count(self._marks_note("*"))
+
     def refresh(self, until: dt.datetime | None = None) -> None:
         """Apply the new deliveries: those before `until`, or by default all of them."""
-        step = self._files.count(self._span_note("*"))
-        start = None
+        step = self.n_refreshes()
         if step > 0:
             self._apply(step - 1)
-            start = dt.datetime.fromisoformat(self._span(step - 1)["until"])
-        until = until or self._after_last_delivery()
-        if until is not None and (start is None or until > start):
-            self._files.commit_note(self._span_note(step), {"from": start, "until": until})
+        before = self._marks(step - 1)
+        marks = {feed: self._next_mark(feed, before[feed], until) for feed in self.feeds}
+        if step == 0 or marks != before:
+            self._files.commit_note(self._marks_note(step), marks)
             self._apply(step)
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest refresh inserted or updated. The first load does not count."""
-        n_steps = self.changes.n_steps()
-        return self.changes.read_step(n_steps - 1) if n_steps else self.changes.read()
+        return self.changes.read_step(self.changes.n_steps() - 1)
 
-    def _span_note(self, step: int | str) -> str:
+    def _marks_note(self, step: int | str) -> str:
         return self.out.path(f"frame_deliveries/{step}.json")
 
-    def _span(self, step: int) -> dict[str, str | None]:
-        return self._files.read_note(self._span_note(step))
-
-    def _after_last_delivery(self) -> dt.datetime | None:
-        times = self.calls.select("received_at").union(self.crashes.select("received_at"))
-        (last,) = times.agg(F.max("received_at")).first()
-        return None if last is None else last + dt.timedelta(microseconds=1)
+    def _marks(self, step: int) -> dict[str, dict]:
+        """Each feed's last `stamp` after a step, and the number of rows that bore it."""
+        nothing_yet = dict.fromkeys(self.feeds, {"stamp": str(dt.datetime.min), "n_rows": 0})
+        return self._files.read_note(self._marks_note(step)) or nothing_yet
+
+    def _next_mark(self, feed: str, mark: dict, until: dt.datetime | None) -> dict:
+        received = F.col("received_at")
+        rows = self.feeds[feed].where(received >= _stamp(mark["stamp"]))
+        if until is not None:
+            rows = rows.where(received < _stamp(until))
+        (last,) = rows.agg(F.max(received).cast("string")).first()
+        if last is None:
+            return mark
+        return {"stamp": last, "n_rows": rows.where(received == _stamp(last)).count()}
+
+    def _span(self, feed: str, step: int) -> tuple[DataFrame, Column, Column]:
+        """A step's rows of a feed, and whether a row bears the old mark's stamp or the new one's."""
+        received = F.col("received_at")
+        old, new = (_stamp(self._marks(each)[feed]["stamp"]) for each in (step - 1, step))
+        return self.feeds[feed].where(received.between(old, new)), received == old, received == new
 
     def _apply(self, step: int) -> None:
-        if self.frame.has_applied(step):
-            return
-        span = self._span(step)
-        in_span = F.col("received_at") < F.lit(span["until"]).cast("timestamp_ntz")
-        if span["from"] is not None:
-            in_span &= F.col("received_at") >= F.lit(span["from"]).cast("timestamp_ntz")
-
-        new_counts = materialize(crash_counts(self.crashes.where(in_span)))
-        self.counts.merge(step, new_counts, add_up_counts, reread=True)
-        new_calls = capped_calls(located_calls(self.calls.where(in_span)))
-        rows = enrich(new_calls, self.weather, self.counts.read()).select(TRAINING_FRAME.names)
-        if step > 0:
-            inserted = rows.withColumn("change_kind", F.lit("inserted"))
-            changes = self._recounted(new_counts).unionByName(inserted, allowMissingColumns=True)
-            rows = self.changes.append(step - 1, changes)
-        self.frame.upsert(step, rows, reread=True)
-        self.out.report("frame_refresh", refreshes=step, applied_until=span["until"])
+        if self.frame.next_step() <= step:
+            new_counts = self._new_crash_counts(step)
+            self.counts.merge(step, new_counts, add_up_counts, reread=True)
+            rows = enrich(self._new_calls(step), self.weather, self.counts.read())
+            rows = rows.select(TRAINING_FRAME.names)
+            if step > 0:
+                inserted = rows.withColumn("change_kind", F.lit("inserted"))
+                rows = self._recounted(new_counts).unionByName(inserted, allowMissingColumns=True)
+                rows = self.changes.append(step - 1, rows)
+            self.frame.upsert(step, rows, reread=True)
+        stamps = {feed: mark["stamp"] for feed, mark in self._marks(step).items()}
+        latest = max(stamps.values())
+        self.out.report("frame_refresh", refreshes=step, applied_until=latest, marks=stamps)
+
+    def _new_crash_counts(self, step: int) -> DataFrame:
+        reports, _, at_new_mark = self._span("crashes", step)
+        read = counted_crashes(reports).select(*DAY_AND_ZONE, F.lit(1), at_new_mark.cast("int"))
+        applied = self.reports.read_step(step - 1).where(F.col("n_at_mark") > 0)
+        applied = applied.select(*DAY_AND_ZONE, -F.col("n_at_mark"), F.lit(0))
+        sums = (F.sum(name).alias(name) for name in ("accident_count", "n_at_mark"))
+        net = read.union(applied).toDF(*CRASH_DELIVERIES.names).groupBy(DAY_AND_ZONE).agg(*sums)
+        return self.reports.append(step, net).where(F.col("accident_count") > 0).drop("n_at_mark")
+
+    def _new_calls(self, step: int) -> DataFrame:
+        rows, at_old_mark, _ = self._span("calls", step)
+        calls = capped_calls(located_calls(rows))
+        if step == 0:
+            return calls
+        tied = materialize(calls.where(at_old_mark).select(_CALL_COLUMNS))
+        unseen = tied.join(self.frame.read_near(tied), "row_id", "left_anti")
+        return calls.where(~at_old_mark).select(_CALL_COLUMNS).unionByName(unseen)
 
     def _recounted(self, new_counts: DataFrame) -> DataFrame:
         added = new_counts.withColumnRenamed("accident_count", "added")

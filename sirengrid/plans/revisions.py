@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.operators.crashes import DAY_AND_ZONE, add_up_counts, is_counted
+from sirengrid.operators.spans import near
 from sirengrid.operators.weather import gapless_weather
 from sirengrid.operators.zones import with_place, with_stored_point
 from sirengrid.plans.inputs import load_weather_sources
-from sirengrid.runtime import materialize, run_concurrently
-from sirengrid.sources.incremental import DEFAULT_RANGES, KeyedTable, StepLog, by_month
+from sirengrid.runtime import materialize, measure, run_concurrently
+from sirengrid.sources.incremental import KeyedTable, StepLog, VersionedTable, by_month
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, EXPORTS
 from sirengrid.sources.tables import read_export
@@ -61,29 +62,26 @@ class CrashStore:
     """
 
     def __init__(self, out: Output) -> None:
-        spark, by_collision = out.spark, DEFAULT_RANGES.of("collision_id")
+        spark, key = out.spark, "collision_id"
         self.spark = spark
-        self.crashes = KeyedTable(
-            spark, out.path("crashes"), STORED_CRASHES, ["collision_id"], by_collision
-        )
+        self.crashes = VersionedTable(spark, out.path("crashes"), STORED_CRASHES, key, _last_revised)
         self.counts = KeyedTable(
             spark, out.path("revised_counts"), CRASH_COUNTS, DAY_AND_ZONE, by_month("event_date")
         )
-        self.quarantine = KeyedTable(
+        self.quarantine = VersionedTable(
             spark,
             out.path("revision_quarantine"),
             EXPORTS["crash_revisions"],
-            ["revision_id"],
-            DEFAULT_RANGES.of("revision_id"),
+            "revision_id",
+            lambda copies: copies.distinct(),
         )
-        self.changes = StepLog(spark, out.path("crash_changes"), f"{STORED_CRASHES}, sign int")
+        self.changes = StepLog(spark, out.path("crash_changes"), f"{STORED_CRASHES}, sign int", key)
 
     def load(self, reports: DataFrame) -> None:
         """Store the crash export and its counts, unless that has been done."""
         copies = reports.groupBy("collision_id", *REPORTED).agg(F.count("*").alias("n_copies"))
         unrevised = copies.withColumns(dict.fromkeys(VERSION, F.lit(None)))
-        self.crashes.upsert(0, self._placed(unrevised))
-        loaded = self.crashes.read().withColumn("sign", F.lit(1))
+        loaded = self.crashes.append(0, self._placed(unrevised)).withColumn("sign", F.lit(1))
         self.counts.upsert(0, _count_changes(loaded))
 
     def revise(self, revisions: DataFrame) -> None:
@@ -93,12 +91,14 @@ class CrashStore:
             self._apply(step - 1)
         is_known = F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS), F.lit(False))
         unknown = revisions.where(~is_known).distinct()
-        run_concurrently(
+        _, changes = run_concurrently(
             self.spark,
-            lambda: self.quarantine.upsert(self.quarantine.next_step(), unknown),
-            lambda: self.changes.append(step, self._changes_from(revisions.where(is_known))),
+            lambda: self.quarantine.append(self.quarantine.n_steps(), unknown),
+            lambda: measure(self._changes_from(revisions.where(is_known))),
         )
-        self._apply(step)
+        if changes.n_rows:
+            self.changes.append(step, changes.table)
+            self._apply(step)
 
     def counts_then_and_now(self) -> DataFrame:
         """`old_count` as loaded and `accident_count` as revised, where either is above zero."""
@@ -127,7 +127,7 @@ class CrashStore:
         def version(side: str) -> Column:
             return F.struct(*(f"{side}.{name}" for name in VERSION))
 
-        stored = packed(self.crashes.read_near(winners), "old", -1)
+        stored = packed(near(self.crashes.current(), winners, "collision_id"), "old", -1)
         pairs = packed(winners, "new", 1).join(stored, "collision_id", "left")
         newer = pairs.where(F.col("old.revised_at").isNull() | (version("new") > version("old")))
         return newer.select(F.inline(F.array_compact(F.array("old", "new"))))
@@ -138,10 +138,16 @@ class CrashStore:
         run_concurrently(
             self.spark,
             lambda: self.counts.merge(step + 1, _count_changes(changes), add_up_counts),
-            lambda: self.crashes.upsert(step + 1, changes.where("sign = 1"), reread=True),
+            lambda: self.crashes.append(step + 1, changes.where("sign = 1")),
         )
 
 
+def _last_revised(versions: DataFrame) -> DataFrame:
+    others = (name for name in versions.columns if name not in ("collision_id", *VERSION))
+    latest = F.max(F.struct(*VERSION, *others)).alias("latest")
+    return versions.groupBy("collision_id").agg(latest).select("collision_id", "latest.*")
+
+
 def _count_changes(signed: DataFrame) -> DataFrame:
     counted = signed.where(is_counted())
     return add_up_counts(counted.withColumn("accident_count", F.col("sign") * F.col("n_copies")))

@@ -3,8 +3,8 @@
 Steps count up from 0, as the batches of a stream do. A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,69 +16,122 @@ from sirengrid.sources.tables import PARQUET, gathered_by, load_table, replace_p
 
 PART = "part"
 
+# So many runs of a log are merged into one run of the next level.
+RUNS_PER_LEVEL = 8
+
 
 def by_month(column: str) -> Column:
     """Partition by the calendar month of a date or timestamp, written like 201907."""
     return F.year(column) * 100 + F.month(column)
 
 
-@dataclass(frozen=True)
-class IdRanges:
-    """Partitions that take turns in holding ranges of ids.
-
-    Ids issued close together share a partition, so a delivery touches few of them, and their
-    number stays bounded however the ids are spread.
-    """
+def _as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
-    n_partitions: int = 1024
-    ids_per_range: int = 2**26
 
-    def of(self, column: str) -> Column:
-        """The partition of the id in a column."""
-        return F.expr(f"int(pmod({column} div {self.ids_per_range}, {self.n_partitions}))")
+def _count_steps(files: Files, path: str) -> int:
+    """How many steps are on record as done, found by bisection rather than by listing them."""
 
+    def is_missing(step: int) -> bool:
+        return not files.exists(f"{path}/done/{step}.json")
 
-DEFAULT_RANGES = IdRanges()
+    limit = 1
+    while not is_missing(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit), True, limit // 2, key=is_missing)
 
 
-def _as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+def _runs(n_steps: int) -> list[str]:
+    """The runs that hold so many steps, oldest first: on each level as many as its digit says."""
+    runs, level = [], 0
+    while n_steps:
+        n_steps, digit = divmod(n_steps, RUNS_PER_LEVEL)
+        runs[:0] = [f"run-{level}-{place}" for place in range(digit)]
+        level += 1
+    return runs
 
 
 class StepLog:
-    """An append-only table with one folder per step."""
+    """An append-only table, kept as a few runs that are each sorted by the `order` column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, _as_struct(schema)
-        self._files = Files(spark)
+    A step writes its rows as a new run. Every eighth also takes in the runs of the seven before it,
+    every sixty-fourth those of the next level too, and so on. The number of runs, and of times that
+    a row is written, thus grows with the logarithm of the steps. A run that was taken in is no
+    longer read, and its folder is used again. A filter on `order` skips most of every run.
+    """
 
-    def _folder(self, step: int) -> str:
-        return f"{self.path}/rows/step={step}"
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, order: str) -> None:
+        self.spark, self.path, self.schema, self.order = spark, path, _as_struct(schema), order
+        self._files = Files(spark)
 
     def n_steps(self) -> int:
         """How many steps are complete."""
-        return self._files.count(f"{self.path}/done/*.json")
+        return _count_steps(self._files, self.path)
 
     def append(self, step: int, rows: DataFrame) -> DataFrame:
         """Store a step's rows unless that is already done, and return them as stored."""
         done = f"{self.path}/done/{step}.json"
         if not self._files.exists(done):
-            writer(rows.to(self.schema), PARQUET).save(self._folder(step))
+            *untouched, target = _runs(step + 1)
+            rows = rows.to(self.schema).withColumn("step", F.lit(step).cast("bigint"))
+            if taken_in := _runs(step)[len(untouched) :]:
+                rows = self._compact(self._load(taken_in).union(rows), step)
+                rows = rows.repartitionByRange(self.order)
+            writer(rows.sortWithinPartitions(self.order), PARQUET).save(self._folder(target))
             self._files.commit_note(done, {})
         return self.read_step(step)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows of one complete step."""
-        return load_table(self.spark, self._folder(step), self.schema, PARQUET)
+        n_steps = self.n_steps()
+        runs = _runs(n_steps)[-1:] if step == n_steps - 1 else _runs(n_steps)
+        return self._load(runs).where(F.col("step") == step).drop("step")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the steps before the given one, by default of all complete steps."""
-        before = self.n_steps() if before is None else before
-        if before == 0:
-            return small_table(self.spark, [], self.schema)
+        rows = self._load(_runs(self.n_steps()))
+        return (rows if before is None else rows.where(F.col("step") < before)).drop("step")
+
+    def _compact(self, rows: DataFrame, step: int) -> DataFrame:
+        return rows
+
+    def _folder(self, run: str) -> str:
+        return f"{self.path}/rows/{run}"
+
+    def _load(self, runs: list[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("step", LongType())])
-        rows = load_table(self.spark, f"{self.path}/rows", schema, PARQUET)
-        return rows.where(F.col("step") < before).drop("step")
+        if not runs:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, runs))
+
+
+class VersionedTable(StepLog):
+    """A table with one row per id, of which a step writes only the rows that it brings.
+
+    Each step appends at most one version per `key`. `combine` reduces any versions of a key to
+    one, in any grouping. It is applied on reading, and for good when runs are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, schema, key)
+        self._combine = combine
+
+    def current(self) -> DataFrame:
+        """One row per key. A filter on the key reaches the files."""
+        versions = self.read()
+        is_merged = len(_runs(self.n_steps())) <= 1
+        return versions if is_merged else self._combine(versions).to(self.schema)
+
+    def _compact(self, rows: DataFrame, step: int) -> DataFrame:
+        merged = self._combine(rows.drop("step")).to(self.schema)
+        return merged.withColumn("step", F.lit(step).cast("bigint"))
 
 
 class KeyedTable:
@@ -108,7 +161,7 @@ class KeyedTable:
 
     def next_step(self) -> int:
         """Finish a step that was stopped while being copied in, and return the first free one."""
-        step = self._files.count(f"{self.path}/done/*.json")
+        step = _count_steps(self._files, self.path)
         return step + 1 if self._resume(step) else step
 
     def read(self) -> DataFrame:

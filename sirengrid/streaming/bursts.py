@@ -7,11 +7,12 @@ from sirengrid.functions.parsing import as_seconds, as_timestamp
 from sirengrid.operators.calls import located_calls
 from sirengrid.operators.frame import call_totals
 from sirengrid.operators.joins import lookup
+from sirengrid.operators.spans import any_of, covering_spans, near
 from sirengrid.runtime import materialize
 from sirengrid.sources.incremental import KeyedTable, StepLog, by_month
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import MINUTES
-from sirengrid.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed, within_span
+from sirengrid.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed
 
 GAP_SECONDS = 900
 MIN_EVENTS = 3
@@ -59,7 +60,7 @@ class ChainTracker:
     """
 
     def __init__(self, out: Output) -> None:
-        self.slots = StepLog(out.spark, out.path("call_slots"), SLOTS_SCHEMA)
+        self.slots = StepLog(out.spark, out.path("call_slots"), SLOTS_SCHEMA, "slot")
         self.chains = KeyedTable(
             out.spark,
             out.path("call_chains"),
@@ -101,12 +102,13 @@ class ChainTracker:
         self.chains.upsert(step, chains, removed=replaced)
 
     def _stored_near(self, arrivals: DataFrame) -> DataFrame:
-        low, high = arrivals.agg(F.min("first") - GAP_SECONDS, F.max("last") + GAP_SECONDS).first()
-        near = self.chains.read().where(
-            (F.col("last_dispatch") >= as_timestamp(F.lit(low)))
-            & (F.col("first_dispatch") <= as_timestamp(F.lit(high)))
-        )
-        return near.select(
+        touches = [
+            (F.col("last_dispatch") >= as_timestamp(F.lit(low * GAP_SECONDS)))
+            & (F.col("first_dispatch") < as_timestamp(F.lit((high + 1) * GAP_SECONDS)))
+            for low, high in covering_spans(arrivals, "slot", margin=1)
+        ]
+        nearby = self.chains.read().where(any_of(touches))
+        return nearby.select(
             "zone",
             "n_calls",
             "total_minutes",
@@ -123,13 +125,13 @@ class ChainTracker:
         covered = others.select(*CHAIN, "base.first", "base.last", F.explode(slots).alias("slot"))
         history = self.slots.read(before=step + 1).select("zone", "slot", "event_id")
         if step > 0:
-            history = within_span(history, covered, "slot")
+            history = near(history, covered, "slot")
         events = lookup(history, covered, ["zone", "slot"], "inner").drop("slot").distinct()
         if step == 0:
             return events
 
         events = materialize(events)
-        earlier = within_span(self.slots.read(before=step), events, "event_id")
+        earlier = near(self.slots.read(before=step), events, "event_id")
         is_in_base = F.expr(
             "seen.zone = event.zone AND seen.event_id = event.event_id "
             "AND seen.first BETWEEN event.first AND event.last"

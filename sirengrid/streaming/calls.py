@@ -1,7 +1,5 @@
 """Tables of single calls, kept current as dispatch rows arrive."""
 
-from dataclasses import asdict
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from sirengrid.operators.zones import keep_located, with_place
 from sirengrid.plans.inputs import load_crash_counts, load_model_rows, load_weather
 from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files
-from sirengrid.sources.incremental import DEFAULT_RANGES, IdRanges, KeyedTable
+from sirengrid.sources.incremental import VersionedTable
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import MINUTES, TRAINING_FRAME
 from sirengrid.streaming.feeds import CATCH_UP, Pace, append_to_table, for_each_batch, read_feed
@@ -59,30 +57,30 @@ def stream_training_frame(
     )
 
 
+def current_events(out: Output) -> VersionedTable:
+    """The table of one record per event that `stream_call_upsert` keeps in a folder."""
+    path = out.path("current_events")
+    return VersionedTable(out.spark, path, CURRENT_EVENTS, "event_id", _latest_versions)
+
+
 def stream_call_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    ranges: IdRanges = DEFAULT_RANGES,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one record per event in `current_events`: its latest delivery, in any order of arrival.
 
-    A batch rewrites only the `ranges` of event ids that it touches. A table keeps the ranges that
-    it was started with.
+    A batch writes only its own events. The versions of an event are reduced to one when the table
+    is read, and in the stored files when they are merged.
     """
     out = open_output(spark, out_dir, data_dir)
-    layout = Files(spark).note_once(out.path("current_events/ranges.json"), lambda: asdict(ranges))
-    partition = IdRanges(**layout).of("event_id")
-    events = KeyedTable(spark, out.path("current_events"), CURRENT_EVENTS, ["event_id"], partition)
+    events = current_events(out)
     rows = with_response_time(read_feed(spark, data_dir, "service_calls", pace))
     rows = with_event_class(with_place(rows, "incident_date")).withColumn("n_versions", F.lit(1))
 
     def absorb(batch: DataFrame, step: int) -> None:
-        events.merge(step, _latest_versions(batch), _latest_versions)
+        events.append(step, _latest_versions(batch))
 
     for_each_batch(rows.select(events.schema.names), absorb, out, "current_events", pace)
-    return events.read()
+    return events.current()
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

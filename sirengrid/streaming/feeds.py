@@ -5,9 +5,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sirengrid.operators.spans import near
 from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files
 from sirengrid.sources.incremental import StepLog
@@ -88,12 +88,6 @@ def append_to_table(stream: DataFrame, out: Output, name: str, pace: Pace) -> Da
     return load_table(out.spark, out.path(name), stream.schema, PARQUET)
 
 
-def within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """The stored rows within a batch's range of a column; Parquet statistics skip the others."""
-    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
-    return stored.where(F.col(column).between(low, high))
-
-
 def first_sightings(seen: StepLog, step: int, batch: DataFrame, key: str) -> DataFrame:
     """Log and return the rows whose key no earlier batch had. Rows with one key must be copies.
 
@@ -103,5 +97,5 @@ def first_sightings(seen: StepLog, step: int, batch: DataFrame, key: str) -> Dat
     rows = batch.select(seen.schema.names).distinct()
     if step > 0:
         rows = materialize(rows)
-        rows = rows.join(within_span(seen.read(before=step), rows, key), key, "left_anti")
+        rows = rows.join(near(seen.read(before=step), rows, seen.order), key, "left_anti")
     return seen.append(step, rows)

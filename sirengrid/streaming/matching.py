@@ -7,18 +7,12 @@ from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import HOUR, as_timestamp, midnight, read_clock
 from sirengrid.operators.calls import is_vehicle_accident, located_calls
 from sirengrid.operators.joins import lookup
+from sirengrid.operators.spans import near
 from sirengrid.operators.zones import with_place
 from sirengrid.runtime import materialize
 from sirengrid.sources.incremental import StepLog
 from sirengrid.sources.output import open_output
-from sirengrid.streaming.feeds import (
-    CATCH_UP,
-    Pace,
-    first_sightings,
-    for_each_batch,
-    read_feed,
-    within_span,
-)
+from sirengrid.streaming.feeds import CATCH_UP, Pace, first_sightings, for_each_batch, read_feed
 
 TOLERANCE_SECONDS = 1800
 
@@ -37,21 +31,21 @@ def stream_crash_call_match(
 
     `collision_id` is the earliest of them. Either side may come first, however late: each batch
     matches its calls with all crashes so far, and its new crashes with the calls before it. What it
-    finds is appended to `crash_matches`, so nothing stored is ever rewritten.
+    finds is appended to `crash_matches`, so no stored match is ever updated.
     """
     out = open_output(spark, out_dir, data_dir)
-    crashes = StepLog(spark, out.path("timed_crashes"), EVENT_SCHEMA)
-    matches = StepLog(spark, out.path("crash_matches"), MATCH_SCHEMA)
+    crashes = StepLog(spark, out.path("timed_crashes"), EVENT_SCHEMA, "second")
+    matches = StepLog(spark, out.path("crash_matches"), MATCH_SCHEMA, "second")
 
     def absorb(batch: DataFrame, step: int) -> None:
         batch = materialize(batch)
         new_calls = batch.where("is_call").select(EVENT)
         new_crashes = first_sightings(crashes, step, batch.where("not is_call"), "id")
-        known = within_span(crashes.read(before=step + 1), new_calls, "second", TOLERANCE_SECONDS)
+        known = near(crashes.read(before=step + 1), new_calls, "second", TOLERANCE_SECONDS)
         found = match_crashes(new_calls, known).withColumn("is_first", F.lit(True))
         if step > 0:
             waiting = matches.read(before=step).where("is_first").select(EVENT)
-            waiting = within_span(waiting, new_crashes, "second", TOLERANCE_SECONDS)
+            waiting = near(waiting, new_crashes, "second", TOLERANCE_SECONDS)
             late = match_crashes(waiting, new_crashes).where(F.col("n_crashes") > 0)
             found = found.unionByName(late.withColumn("is_first", F.lit(False)))
         matches.append(step, found)

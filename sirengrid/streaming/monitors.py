@@ -14,7 +14,7 @@ from sirengrid.operators.crashes import (
 )
 from sirengrid.operators.evaluation import residual, typed_scores
 from sirengrid.operators.frame import is_slow
-from sirengrid.sources.incremental import DEFAULT_RANGES, KeyedTable, StepLog, by_month
+from sirengrid.sources.incremental import KeyedTable, StepLog, by_month
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, MINUTES
 from sirengrid.streaming.feeds import CATCH_UP, Pace, first_sightings, for_each_batch, read_feed
@@ -39,7 +39,7 @@ def stream_crash_counts(
     out = open_output(spark, out_dir, data_dir)
     crashes = counted_crashes(read_feed(spark, data_dir, "crashes", pace))
     crashes = crashes.select("collision_id", *DAY_AND_ZONE)
-    seen = StepLog(spark, out.path("counted_collisions"), crashes.schema)
+    seen = StepLog(spark, out.path("counted_collisions"), crashes.schema, "collision_id")
     counts = KeyedTable(
         spark, out.path("live_crash_counts"), CRASH_COUNTS, DAY_AND_ZONE, by_month("event_date")
     )
@@ -96,9 +96,8 @@ def stream_error_monitor(
     needed = ["zone", "prediction", MINUTES]
     scored = typed_scores(read_feed(spark, data_dir, "scored_calls", pace), *needed)
     scored = scored.select("score_id", *needed).dropna()
-    seen = StepLog(spark, out.path("monitored_scores"), scored.schema)
-    by_zone = DEFAULT_RANGES.of("zone")
-    errors = KeyedTable(spark, out.path("zone_errors"), ERROR_SCHEMA, ["zone"], by_zone)
+    seen = StepLog(spark, out.path("monitored_scores"), scored.schema, "score_id")
+    errors = KeyedTable(spark, out.path("zone_errors"), ERROR_SCHEMA, ["zone"], F.lit(0))
 
     def absorb(batch: DataFrame, step: int) -> None:
         errors.merge(step, _zone_errors(first_sightings(seen, step, batch, "score_id")), _pool)

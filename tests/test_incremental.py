@@ -7,19 +7,23 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sirengrid.operators.spans import covering_spans, near
 from sirengrid.plans import frame_upkeep, revisions
 from sirengrid.plans.inputs import load_weather
 from sirengrid.runtime import small_table
 from sirengrid.sources import incremental
-from sirengrid.sources.incremental import KeyedTable, StepLog
+from sirengrid.sources.incremental import KeyedTable, StepLog, VersionedTable
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import TRAINING_FRAME
 from sirengrid.sources.tables import read_export
+from tests.odd_exports import call, crash
 from tests.support import (
     Stopped,
     assert_matches_twin,
     assert_same_rows,
     data_files,
+    deliver,
+    plan_of,
     read_report,
     stop_before_note,
     write_exports,
@@ -80,7 +84,7 @@ def test_a_stop_that_wrecks_a_partition_is_repaired(table, pairs, tmp_path, monk
 
 
 def test_a_log_ignores_unfinished_steps_and_keeps_finished_ones(spark, pairs, tmp_path):
-    log = StepLog(spark, str(tmp_path), PAIRS)
+    log = StepLog(spark, str(tmp_path), PAIRS, "k")
     log.append(0, pairs((0, 0)))
     with stop_before_note("done/1"):
         log.append(1, pairs((1, 1)))
@@ -90,6 +94,54 @@ def test_a_log_ignores_unfinished_steps_and_keeps_finished_ones(spark, pairs, tm
     assert_same_rows(log.read(), [(0, 0), (1, 2)])
 
 
+def test_a_long_log_has_few_files_and_a_late_row_reads_only_its_own_part(spark, pairs, tmp_path):
+    log = StepLog(spark, str(tmp_path), PAIRS, "k")
+    for step in range(66):
+        log.append(step, pairs(*((1000 * step + n, step) for n in range(3))).coalesce(1))
+    assert (log.n_steps(), log.read().count(), log.read(before=40).count()) == (66, 198, 120)
+    assert len(log.read().inputFiles()) == 3 and len(data_files(tmp_path)) == 15
+    assert_same_rows(log.read_step(9), [(9000, 9), (9001, 9), (9002, 9)])
+
+    nearby = near(log.read(), pairs((2001, 0), (65_000, 0), (65_001, 0)), "k")
+    assert_same_rows(nearby, [(2001, 2), (65_000, 65), (65_001, 65)])
+    assert "Or(And(GreaterThanOrEqual(k,2001),LessThanOrEqual(k,2001))" in plan_of(nearby)
+
+
+def test_spans_cover_every_value_and_leave_out_the_widest_gaps(spark):
+    values = [-(2**63), 2**63 - 1, None, *(n**9 for n in range(120))]
+    spans = covering_spans(small_table(spark, zip(values), "id bigint"), "id")
+    assert len(spans) == 32 and spans[0] == (-(2**63), -(2**63))
+    assert all(any(low <= value <= high for low, high in spans) for value in filter(None, values))
+
+
+def test_versions_are_combined_on_reading_and_on_merging(spark, pairs, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "k", add_up)
+    for step in range(10):
+        if step == 7:
+            with stop_before_note("done/7"):
+                table.append(step, pairs((0, 100)))
+        table.append(step, pairs((0, 1), (1 + step % 2, step)))
+    assert_same_rows(table.current(), [(0, 10), (1, 20), (2, 25)])
+    assert table.read().count() == 3 + 2 + 2
+
+
+def test_a_refresh_takes_rows_with_a_tied_stamp_and_a_lagging_feed(spark, tmp_path):
+    data = write_exports(tmp_path / "data", feeds=["service_calls", "crashes"])
+    early, late = dt.datetime(2020, 8, 1), dt.datetime(2020, 9, 1)
+
+    def changes_after(calls, crashes):
+        deliver(data, "service_calls", [call(n, received_at=late) for n in calls])
+        deliver(data, "crashes", [crash(n, received_at=early) for n in crashes])
+        changes = frame_upkeep.frame_late_refresh(spark, data, tmp_path / "out")
+        return changes.select("row_id", "change_kind", "old_accident_count", "accident_count")
+
+    assert_same_rows(changes_after([1], []), [(1, "inserted", None, 0)])
+    assert_same_rows(changes_after([], [7]), [(1, "updated", 0, 1)])
+    assert_same_rows(changes_after([2], [7, 8]), [(1, "updated", 1, 3), (2, "inserted", None, 3)])
+    stored = spark.read.parquet(f"{tmp_path}/out/frame/rows").select(TRAINING_FRAME.names)
+    assert_matches_twin(stored, "training_frame", data)
+
+
 def test_merging_the_same_weather_again_changes_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         merged = revisions.weather_source_merge(spark, odd_dir, tmp_path)

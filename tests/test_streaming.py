@@ -5,10 +5,10 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from sirengrid.jobs import JOBS
-from sirengrid.sources.incremental import IdRanges
 from sirengrid.sources.output import Output
 from sirengrid.sources.tables import LayoutError, read_export
 from sirengrid.streaming.feeds import Pace
@@ -16,6 +16,7 @@ from tests.odd_exports import MOMENTS, call, crash
 from tests.support import (
     assert_matches_twin,
     assert_same_rows,
+    data_files,
     deliver,
     stop_before_note,
     write_exports,
@@ -126,12 +127,16 @@ def test_a_crash_may_come_before_or_after_its_call(spark, tmp_path):
     assert_same_rows(matches_after("crashes", earlier_crash), [(1, 2, 9), (2, 1, 9)])
 
 
-def test_an_upsert_table_keeps_the_id_ranges_that_it_began_with(spark, tmp_path):
+def test_a_one_row_batch_writes_one_row_and_leaves_the_stored_ones_alone(spark, tmp_path):
     data, out = write_exports(tmp_path / "data", feeds=["service_calls"]), tmp_path / "out"
-    for row_id, ids_per_range in ((1, 2), (2, 100)):
-        deliver(data, "service_calls", [call(row_id, event_id=7)])
-        events = JOBS["stream_call_upsert"](spark, data, out, ranges=IdRanges(8, ids_per_range))
-    assert_same_rows(events.select("event_id", "row_id", "n_versions"), [(7, 2, 2)])
+    deliver(data, "service_calls", map(call, range(5000)))
+    JOBS["stream_call_upsert"](spark, data, out)
+    before = data_files(out)
+    deliver(data, "service_calls", [call(5000, event_id=7)])
+    events = JOBS["stream_call_upsert"](spark, data, out)
+    ((written, _),) = before.items() ^ data_files(out).items()
+    assert (pq.read_metadata(written).num_rows, events.count()) == (1, 5000)
+    assert_same_rows(events.where("event_id = 7").select("row_id", "n_versions"), [(5000, 2)])
 
 
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
