@@ -4,7 +4,7 @@ All six features follow from a call's class, zone and date. However many calls t
 fall on at most 4 x 2,352 points per day. Calls are therefore collapsed into distinct points that
 carry their number of calls and their mean label, and the many passes of k-means and boosting run
 over those. Weighted in this way, cluster centres, split gains and leaf values are the same as on
-the single calls.
+the single calls. Only a tree that draws a sample needs heavy points split again.
 """
 
 import math
@@ -23,6 +23,8 @@ WEIGHT = "n_calls"
 LABEL = "mean_label"
 
 POINTS_PER_PARTITION = 15_000
+# A tree draws calls singly, or in pieces that each hold at most one in so many of all calls.
+LEAST_DRAWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,10 +77,7 @@ class Points:
 
 
 def distinct_points(
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    label: str = MINUTES,
-    per_partition: int = POINTS_PER_PARTITION,
+    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = MINUTES
 ) -> Points | None:
     """Collapse calls, or a `tally` of them, into points; None if there are none.
 
@@ -92,7 +91,7 @@ def distinct_points(
     table, n_points, _ = measure(points)
     if n_points == 0:
         return None
-    table = table.repartition(math.ceil(n_points / per_partition), *features)
+    table = table.repartition(math.ceil(n_points / POINTS_PER_PARTITION), *features)
     table = materialize(table.sortWithinPartitions(*features))
 
     means = F.array(*(weighted_mean(F.col(name).cast("double"), weight) for name in features))
@@ -103,3 +102,16 @@ def distinct_points(
     )
     deviations = [math.sqrt(total / max(n_calls - 1, 1)) for total in table.agg(*squares).first()]
     return Points(table, features, n_points, n_calls, Scaling(features, means, deviations))
+
+
+def in_light_pieces(points: Points) -> DataFrame:
+    """The points, with heavy ones split evenly, which adds at most twice `LEAST_DRAWS` rows.
+
+    MLlib samples rows. A tree would otherwise get all calls of a busy address or none of them.
+    """
+    weight, n_pieces = F.col(WEIGHT), F.col("n_pieces")
+    heaviest = max(points.n_calls // LEAST_DRAWS, 1)
+    pieces = points.table.withColumn("n_pieces", F.ceil(weight / heaviest))
+    pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    share = F.floor((weight + F.col("piece")) / n_pieces)
+    return pieces.withColumn(WEIGHT, share).select(points.table.columns)

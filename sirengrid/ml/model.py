@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.parsing import quoted
 from sirengrid.ml.clustering import CLUSTER, SEED, fit_clusters
-from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, Points, distinct_points
+from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, Points, distinct_points, in_light_pieces
 
 N_TREES = 20
 STEP_SIZE = 0.1
@@ -23,7 +23,7 @@ LEVELS_PER_CHECKPOINT = 35
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How the trees grow. `min_instances` counts calls; `subsampling_rate` draws points."""
+    """How the trees grow. `min_instances` counts calls, and `subsampling_rate` draws calls."""
 
     max_depth: int = 5
     max_bins: int = 32
@@ -67,7 +67,8 @@ def fit_trees(encoded: DataFrame, n_calls: int, settings: TreeSettings) -> GBTRe
 
 def add_trees(encoder: PipelineModel, points: Points, settings: TreeSettings) -> PipelineModel:
     """Complete an encoder to a model by fitting trees on the points."""
-    trees = fit_trees(encoder.transform(points.table), points.n_calls, settings)
+    table = points.table if settings.subsampling_rate == 1 else in_light_pieces(points)
+    trees = fit_trees(encoder.transform(table), points.n_calls, settings)
     return PipelineModel([*encoder.stages, trees])
 
 
@@ -129,9 +130,12 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return scored.select(*inputs, *outputs)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save scaling, clusters and trees together, replacing an earlier model."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel | None, path: str) -> None:
+    """Save scaling, clusters and trees together, replacing an earlier model.
+
+    Where there was nothing to learn from, the saved model has no stages and predicts null.
+    """
+    (model or PipelineModel([])).write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

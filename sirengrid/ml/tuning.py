@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import product, starmap
 from statistics import fmean
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirengrid.functions.statistics import weighted_mean
+from sirengrid.functions.statistics import rmse
 from sirengrid.ml.clustering import SEED
-from sirengrid.ml.features import FEATURES, LABEL, WEIGHT, distinct_points
-from sirengrid.ml.model import TreeSettings, fit_trees
-from sirengrid.runtime import map_concurrently, materialize, small_table
+from sirengrid.ml.features import FEATURES, WEIGHT
+from sirengrid.ml.model import TreeSettings
+from sirengrid.ml.trials import Trial, with_predictions
+from sirengrid.runtime import materialize, measure, small_table
 from sirengrid.sources.schemas import MINUTES
 
 # The values tried for depth, bins, calls per leaf, gain per split and subsampling rate.
@@ -23,8 +24,9 @@ SEARCH_GRID = tuple(
     starmap(TreeSettings, product((5, 10), (20, 40), (1, 10), (0.01, 0.001), (0.5, 0.75)))
 )
 
-# Many fits at once keep the cluster busy, so each can do with fewer and larger tasks.
-POINTS_PER_SEARCH_PARTITION = 60_000
+# Every task sends histograms that must be added up, so the tasks grow only as the square root of
+# the points: one per this many in that root.
+ROOT_POINTS_PER_TASK = 25
 
 SCORES_SCHEMA = (
     "max_depth int, max_bins int, min_instances int, min_info_gain double, "
@@ -34,11 +36,10 @@ SCORES_SCHEMA = (
 
 @dataclass(frozen=True)
 class Search:
-    """The settings to try, the number of folds, and how many fits may run at once."""
+    """The settings to try, and the number of folds."""
 
     candidates: Sequence[TreeSettings] = SEARCH_GRID
     n_folds: int = 7
-    parallelism: int = 16
 
 
 FULL_SEARCH = Search()
@@ -46,62 +47,44 @@ FULL_SEARCH = Search()
 Scores = dict[TreeSettings, float | None]
 
 
-class _Fold(NamedTuple):
-    training: DataFrame
-    n_calls: int
-    held_out: DataFrame
-
-
 def with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     """Deal calls out to folds by a seeded hash of their id, which a repeated task reproduces."""
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), "row_id"), F.lit(n_folds)))
 
 
-def _label_moments(tallies: DataFrame) -> DataFrame:
-    """Each point's mean label and mean squared label, which is all that a squared error needs."""
-    minutes, weight = F.col(MINUTES).cast("double"), F.col(WEIGHT)
-    return tallies.groupBy(*FEATURES).agg(
-        F.sum(weight).alias(WEIGHT),
-        weighted_mean(minutes, weight).alias(LABEL),
-        weighted_mean(minutes * minutes, weight).alias("mean_square"),
-    )
-
-
-def cross_validate(tallies: DataFrame, encoder: PipelineModel, search: Search) -> Scores:
+def cross_validate(tallies: DataFrame, encoder: PipelineModel | None, search: Search) -> Scores:
     """Each candidate's held-out RMSE, averaged over the folds of a materialized tally.
 
-    Empty folds are left out, and with fewer than two folds every score is None. MLlib's own
-    cross-validator cannot collapse a fold's training calls into points, and waits for each fold
-    to end; here all fits share one pool, the deepest first.
+    Empty folds are left out, and with fewer than two folds every score is None. All candidates and
+    folds are fitted together, in one pass over the points for each level of each tree.
     """
-    spark = tallies.sparkSession
-    numbers = sorted(number for (number,) in tallies.select("fold").distinct().collect())
-    if len(numbers) < 2:
+    folds = sorted(number for (number,) in tallies.select("fold").distinct().collect())
+    if len(folds) < 2:
         return dict.fromkeys(search.candidates)
 
-    def prepare(number: int) -> _Fold:
-        others = tallies.where(F.col("fold") != number)
-        points = distinct_points(others, per_partition=POINTS_PER_SEARCH_PARTITION)
-        training = encoder.transform(points.table).select("features", LABEL, WEIGHT)
-        held_out = encoder.transform(_label_moments(tallies.where(F.col("fold") == number)))
-        held_out = held_out.select("features", LABEL, "mean_square", WEIGHT)
-        return _Fold(materialize(training), points.n_calls, materialize(held_out))
-
-    def held_out_error(trial: tuple[TreeSettings, _Fold]) -> float:
-        settings, fold = trial
-        scored = fit_trees(fold.training, fold.n_calls, settings).transform(fold.held_out)
-        prediction = F.col("prediction")
-        squared_error = F.col("mean_square") + prediction * (prediction - 2 * F.col(LABEL))
-        (mean_squared_error,) = scored.agg(weighted_mean(squared_error, F.col(WEIGHT))).first()
-        return math.sqrt(max(mean_squared_error, 0))
-
-    deepest_first = sorted(search.candidates, key=lambda settings: -settings.max_depth)
-    trials = list(product(deepest_first, map_concurrently(spark, prepare, numbers)))
-    errors = map_concurrently(spark, held_out_error, trials, search.parallelism)
-    by_settings = {settings: [] for settings in search.candidates}
-    for (settings, _), error in zip(trials, errors, strict=True):
-        by_settings[settings].append(error)
-    return {settings: fmean(fold_errors) for settings, fold_errors in by_settings.items()}
+    calls = F.struct("fold", F.col(MINUTES).cast("double").alias("label"), WEIGHT)
+    points = tallies.groupBy(*FEATURES).agg(F.sort_array(F.collect_list(calls)).alias("calls"))
+    points = encoder.transform(points).select(vector_to_array("features").alias("features"), "calls")
+    points, n_points, _ = measure(points)
+    n_tasks = math.ceil(math.sqrt(n_points) / ROOT_POINTS_PER_TASK)
+    points = materialize(points.repartition(n_tasks, "features").sortWithinPartitions("features"))
+
+    trials = [Trial(settings, fold) for fold in folds for settings in search.candidates]
+    n_candidates = len(search.candidates)
+    first_trial = (F.array_position(F.lit(folds), F.col("fold")) - 1) * n_candidates
+    unseen = F.slice("predictions", first_trial.cast("int") + 1, n_candidates)
+    errors = (
+        with_predictions(points, trials, n_tasks)
+        .select("predictions", F.inline("calls"))
+        .select("fold", "label", WEIGHT, F.posexplode(unseen).alias("candidate", "prediction"))
+        .groupBy("candidate", "fold")
+        .agg(rmse(F.col("label") - F.col("prediction"), F.col(WEIGHT)).alias("rmse"))
+        .collect()
+    )
+    return {
+        settings: fmean(row.rmse for row in errors if row.candidate == number)
+        for number, settings in enumerate(search.candidates)
+    }
 
 
 def best_settings(scores: Scores) -> TreeSettings:

@@ -45,7 +45,14 @@ from sirengrid.runtime import (
 )
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import MINUTES
-from sirengrid.sources.tables import PARQUET, gathered_by, load_table, replace_partitions, writer
+from sirengrid.sources.tables import (
+    PARQUET,
+    gathered_by,
+    load_table,
+    replace_partitions,
+    spool,
+    writer,
+)
 
 BACKTEST_PREDICTIONS = (
     f"row_id bigint, {MINUTES} int, n_train bigint, baseline double, prediction double, "
@@ -68,14 +75,14 @@ def saved_model_scoring(
     """
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
     rows = load_model_rows(spark, data_dir, frame_dir)
+    rows = spool(rows.select("row_id", "event_date", *FEATURES, MINUTES), "model-rows")
     past = materialize(tally(rows.where(is_before(split))))
     fitted, baselines = run_concurrently(
         spark, lambda: fit_response_model(past, trees), lambda: constant_baselines(past, WEIGHT)
     )
-    model = None
-    if fitted is not None:
-        save_model(fitted, out.path("model"))
-        model = load_model(out.path("model"))
+    save_model(fitted, out.path("model"))
+    model = fitted and load_model(out.path("model"))
+    if model is not None:
         check_same_scores(fitted, model, past)
 
     baseline = F.lit(baselines["mean"]).cast("double").alias("baseline")

@@ -78,10 +78,8 @@ def model_tuning_scores(
     rows = with_fold(load_model_rows(spark, data_dir, frame_dir), search.n_folds)
     tallies = materialize(tally(rows, "fold"))
     points = distinct_points(tallies)
-    if points is None:
-        return scores_table(spark, dict.fromkeys(search.candidates), 0)
     out = open_output(spark, out_dir, data_dir)
-    return _tune(out, tallies, points, fit_encoder(points), search)[1]
+    return _tune(out, tallies, points, points and fit_encoder(points), search)[1]
 
 
 def store_trained_model(out: Output, frame: DataFrame, trees: Search | TreeSettings) -> DataFrame:
@@ -90,36 +88,40 @@ def store_trained_model(out: Output, frame: DataFrame, trees: Search | TreeSetti
     all_tallies = materialize(tally(with_fold(frame, n_folds), "fold"))
     tallies = all_tallies.where(has_weather())
     points = distinct_points(tallies)
-    model = settings = None
-    if points is not None:
-        encoder = fit_encoder(points)
-        settings = trees
-        if isinstance(trees, Search):
-            settings, _ = _tune(out, tallies, points, encoder, trees)
-        model = add_trees(encoder, points, settings)
+    encoder = points and fit_encoder(points)
+    settings = trees
+    if isinstance(trees, Search):
+        settings, _ = _tune(out, tallies, points, encoder, trees)
+    model = points and add_trees(encoder, points, settings)
 
     def report() -> None:
         (dropped,) = all_tallies.where(~has_weather()).agg(F.sum(WEIGHT)).first()
         out.report(
             "training",
             dropped_for_missing_features=dropped or 0,
-            settings=settings and asdict(settings),
+            settings=model and asdict(settings),
             metrics=error_metrics(score(model, tallies), weight=WEIGHT),
         )
 
     predictions = score(model, frame.where(has_weather())).select(PREDICTIONS.names)
-    actions = [lambda: out.store("predictions", predictions), report]
-    if model is not None:
-        actions.append(lambda: save_model(model, out.path("model")))
-    return run_concurrently(out.spark, *actions)[0]
+    return run_concurrently(
+        out.spark,
+        lambda: out.store("predictions", predictions),
+        lambda: save_model(model, out.path("model")),
+        report,
+    )[0]
 
 
 def _tune(
-    out: Output, tallies: DataFrame, points: Points, encoder: PipelineModel, search: Search
+    out: Output,
+    tallies: DataFrame,
+    points: Points | None,
+    encoder: PipelineModel | None,
+    search: Search,
 ) -> tuple[TreeSettings, DataFrame]:
     scores = cross_validate(tallies, encoder, search)
     best = best_settings(scores)
-    table = scores_table(out.spark, scores, points.n_calls)
+    table = scores_table(out.spark, scores, points.n_calls if points else 0)
     out.write("tuning_scores", table)
     out.report("best_settings", **asdict(best), cv_rmse=scores[best])
     return best, table

@@ -1,7 +1,9 @@
 """The model jobs: their rows against SQL, their laws, and their accuracy on held-out calls."""
 
 import datetime as dt
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from sirengrid.ml.tuning import FULL_SEARCH, Search, cross_validate, with_fold
 from sirengrid.operators.calls import CallRoles
 from sirengrid.plans import clusters, forecasts, full_run, predictions, training
 from sirengrid.plans.inputs import load_model_rows
+from sirengrid.runtime import map_concurrently
 from sirengrid.sources.schemas import MINUTES
 from sirengrid.sources.tables import LayoutError
 from sirengrid.streaming.calls import stream_model_scoring
@@ -72,7 +75,7 @@ def result_of(spark, sample_dir, out):
     options = {
         clusters.kmeans_clusters: {},
         clusters.kmeans_k_sweep: {},
-        training.model_tuning_scores: {"out_dir": out / "tuned", "search": SHORT_SEARCH},
+        training.model_tuning_scores: {"out_dir": out / "tuned"},
         training.train_response_model: {"out_dir": out / "trained", "trees": SHORT_SEARCH},
         forecasts.saved_model_scoring: {"out_dir": out / "saved"},
         forecasts.quarterly_backtest: {"out_dir": out / "backtest"},
@@ -136,18 +139,94 @@ def test_the_sweep_describes_settled_clusters(result_of, frame, points):
         assert moved > 0.99 * found.cost.sum()
 
 
-def test_the_full_search_has_32_settings_and_7_folds():
+def test_the_full_search_scores_32_settings_in_7_folds(result_of, out, frame):
     assert (len(set(FULL_SEARCH.candidates)), FULL_SEARCH.n_folds) == (32, 7)
+    scores = result_of(training.model_tuning_scores).toPandas()
+    (best,) = scores[scores.is_best].itertuples()
+    assert len(scores) == len(read_csv_folder(out / "tuned" / "tuning_scores")) == 32
+    assert set(scores.n_rows) == {len(frame)}
+    assert (scores.cv_rmse / frame[MINUTES].std()).between(0.7, 1.4).all()
+    assert best.cv_rmse == scores.cv_rmse.min() < 0.95 * frame[MINUTES].std()
+    assert read_report(out / "tuned", "best_settings")["cv_rmse"] == best.cv_rmse
 
 
 def test_tuning_prefers_trees_to_a_constant(result_of, out, frame):
-    scores = result_of(training.model_tuning_scores)
-    stump, tree = scores.orderBy("max_depth").collect()
+    result_of(training.train_response_model)
+    scores = read_csv_folder(out / "trained" / "tuning_scores")
+    stump, tree = scores.sort_values("max_depth").itertuples()
     assert (stump.is_best, tree.is_best, tree.n_rows) == (False, True, len(frame))
     assert stump.cv_rmse == pytest.approx(frame[MINUTES].std(), rel=0.005)
     assert 0.7 < tree.cv_rmse / frame[MINUTES].std() < 0.95
-    assert read_report(out / "tuned", "best_settings")["max_depth"] == TREE.max_depth
-    assert len(read_csv_folder(out / "tuned" / "tuning_scores")) == 2
+    assert read_report(out / "trained", "best_settings")["max_depth"] == TREE.max_depth
+
+
+def mllib_on_calls(encoded, settings):
+    return GBTRegressor(
+        labelCol=MINUTES,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_instances,
+        minInfoGain=settings.min_info_gain,
+        subsamplingRate=settings.subsampling_rate,
+        seed=1,
+    ).fit(encoded)
+
+
+def test_trials_in_shared_passes_score_like_separate_mllib_fits(spark):
+    features = {name: F.pmod(F.hash("row_id", F.lit(name)), F.lit(4)) for name in FEATURES}
+    label = F.pmod(F.hash("row_id"), F.lit(29)) + 3 * F.col("zone") * F.col("tavg")
+    rows = spark.range(2000).toDF("row_id").withColumns(features).withColumn(MINUTES, label)
+    rows = with_fold(rows.coalesce(1), 2)
+    tallies = tally(rows, "fold")
+    encoder = fit_encoder(distinct_points(tallies), use_cluster=False)
+    search = Search([TreeSettings(4, min_instances=40), TreeSettings(2, min_info_gain=1.5)], 2)
+
+    def held_out_error(trial):
+        settings, fold = trial
+        trees = mllib_on_calls(encoder.transform(rows.where(F.col("fold") != fold)), settings)
+        scored = trees.transform(encoder.transform(rows.where(F.col("fold") == fold)))
+        return rmse(*np.array(scored.select(MINUTES, "prediction").collect()).T)
+
+    errors = map_concurrently(spark, held_out_error, product(search.candidates, range(2)))
+    found = list(cross_validate(tallies, encoder, search).values())
+    assert found == pytest.approx(np.reshape(errors, (2, 2)).mean(axis=1), rel=1e-9)
+
+
+def test_subsampling_draws_calls_when_a_third_of_them_share_a_point(spark):
+    is_hot = F.col("row_id") % 3 == 0
+    spread = {name: F.pmod(F.hash("row_id", F.lit(name)), F.lit(5)) for name in FEATURES}
+    features = {name: F.when(is_hot, 4).otherwise(value) for name, value in spread.items()}
+    label = F.when(is_hot, 8).otherwise(1 + F.col("zone")) + F.pmod(F.hash("row_id"), F.lit(2))
+    rows = spark.range(9000).toDF("row_id").withColumns(features).withColumn(MINUTES, label)
+    rows = with_fold(rows.coalesce(1), 3)
+    tallies, past, unseen = tally(rows, "fold"), rows.where("fold > 0"), rows.where("fold = 0")
+    collapsed = distinct_points(past)
+    encoder = fit_encoder(collapsed, use_cluster=False)
+    search = Search([TreeSettings(subsampling_rate=rate) for rate in (0.5, 0.75)], 3)
+
+    def error_and_bias(scored):
+        actual, predicted = np.array(scored.select(MINUTES, "prediction").collect()).T
+        return rmse(actual, predicted), np.mean(predicted - actual)
+
+    def check(trial):
+        settings, validated_error = trial
+        on_calls = mllib_on_calls(encoder.transform(past), settings)
+        expected = error_and_bias(on_calls.transform(encoder.transform(unseen)))
+        found = error_and_bias(score(add_trees(encoder, collapsed, settings), unseen))
+        assert (*found, validated_error) == pytest.approx((*expected, expected[0]), abs=0.03)
+
+    map_concurrently(spark, check, cross_validate(tallies, encoder, search).items())
+
+
+def test_a_run_without_rows_replaces_the_model_and_scores_of_an_earlier_one(
+    spark, empty_dir, sample_dir, result_of, out, tmp_path
+):
+    result_of(training.train_response_model)
+    folder = shutil.copytree(out / "trained", tmp_path / "trained")
+    assert training.train_response_model(spark, empty_dir, folder).isEmpty()
+    scored = score(load_model(folder / "model"), load_model_rows(spark, sample_dir))
+    assert scored.where("prediction IS NOT NULL").isEmpty()
+    scores = read_csv_folder(folder / "tuning_scores")
+    assert len(scores) == 32 and scores.cv_rmse.isna().all() and scores.is_best.sum() == 1
 
 
 def test_a_score_is_the_mean_of_the_errors_on_the_held_out_folds(spark):
