@@ -1,6 +1,6 @@
 """Connected components of a graph, and connected regions of grid cells."""
 
-from itertools import cycle
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from sirengrid.functions.grid import Grid
 from sirengrid.operators.joins import spread_join
 from sirengrid.runtime import materialize, observed
+from sirengrid.sources.tables import spooling
+
+# Checkpoints are cheaper, but every so many passes a table must reset the size estimates.
+PASSES_PER_SPOOL = 3
 
 
 def connected_regions(cells: DataFrame, grid: Grid) -> DataFrame:
@@ -38,28 +42,37 @@ def star_forest(links: DataFrame) -> DataFrame:
     not with its length. A node's neighbours are only ever aggregated, never gathered, so one node
     may be linked to all others.
     """
-    low, high, node, lowest = F.col("low"), F.col("high"), F.col("node"), F.col("lowest")
+    with spooling(links.sparkSession) as spool:
+        for number in count():
+            store = spool if number % PASSES_PER_SPOOL == PASSES_PER_SPOOL - 1 else materialize
+            links = store(links.distinct())
+            moved = _star_move(links, is_large_star=number % 2 == 0)
+            if moved is None:
+                return materialize(links) if store is spool else links
+            links = moved
+
+
+def _star_move(links: DataFrame, is_large_star: bool) -> DataFrame | None:
+    """The links after one move, or None if they are stars already."""
+    low, high, lowest = F.col("low"), F.col("high"), F.col("lowest")
     both_ways = F.array(
         F.struct(low.alias("node"), high.alias("other")),
         F.struct(high.alias("node"), low.alias("other")),
     )
+    ends = links.select(F.inline(both_ways)).groupBy("node")
+    nodes = ends.agg(
+        F.min("other").alias("lowest"),
+        F.max("other").alias("highest"),
+        F.count("*").alias("n_rows"),
+    )
     # In a forest of stars, a node with a lower neighbour has no other.
-    is_unsettled = (lowest < node) & (lowest != F.col("highest"))
-    for is_large_star in cycle((True, False)):
-        links = materialize(links.distinct())
-        ends = links.select(F.inline(both_ways)).groupBy("node")
-        nodes = ends.agg(
-            F.min("other").alias("lowest"),
-            F.max("other").alias("highest"),
-            F.count("*").alias("n_rows"),
-        )
-        nodes, progress = observed(nodes, n_unsettled=F.count_if(is_unsettled))
-        moving = links.withColumn("node", low if is_large_star else high)
-        moving = spread_join(moving, nodes, ["node"], ["low", "high"])
-        if not progress.get["n_unsettled"]:
-            return links
-        if is_large_star:
-            links = moving.select(F.least(low, lowest).alias("low"), high)
-        else:
-            other = F.when(low == lowest, high).otherwise(low)
-            links = moving.select(lowest.alias("low"), other.alias("high"))
+    is_unsettled = (lowest < F.col("node")) & (lowest != F.col("highest"))
+    nodes, progress = observed(nodes, n_unsettled=F.count_if(is_unsettled))
+    moving = links.withColumn("node", low if is_large_star else high)
+    moving = spread_join(moving, nodes, ["node"], ["low", "high"])
+    if not progress.get["n_unsettled"]:
+        return None
+    if is_large_star:
+        return moving.select(F.least(low, lowest).alias("low"), high)
+    other = F.when(low == lowest, high).otherwise(low)
+    return moving.select(lowest.alias("low"), other.alias("high"))

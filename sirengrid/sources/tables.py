@@ -1,14 +1,16 @@
 """Tables as folders of header CSV or Parquet files, always read with a declared schema."""
 
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sirengrid.functions.parsing import quoted
-from sirengrid.runtime import scratch_folder
+from sirengrid.runtime import scratch_folder, shared_folder
 from sirengrid.sources.files import Files
 from sirengrid.sources.schemas import (
     ESSENTIAL_COLUMNS,
@@ -151,7 +153,21 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
 
     For single calls this is much smaller than a checkpoint, and a pass reads only its own columns.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    return _stored_at(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def spooling(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `spool` whose tables last only for the block, such as the passes of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply. In a loop that number
+    soon has millions of digits, and planning stalls. A stored table has its true size.
+    """
+    with Files(spark).work_folder(shared_folder(spark)) as folder:
+        yield lambda rows: _stored_at(f"{folder}/{uuid.uuid4().hex}", rows)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     writer(rows, PARQUET).save(path)
     return load_table(rows.sparkSession, path, rows.schema, PARQUET)
 
