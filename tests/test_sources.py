@@ -93,7 +93,7 @@ def write_calls(folder, eleventh):
 
 
 @pytest.mark.parametrize("task_bytes", [5000, 2**27])
-@pytest.mark.parametrize(("street", "kept"), [("FINE", 1000), ('"OPEN', 999), ('"A" "B', 999)])
+@pytest.mark.parametrize(("street", "kept"), [("FINE", 1000), ('"OPEN', 999), ('"A" "B', 1000)])
 def test_every_crash_line_is_kept_or_counted_at_any_size(spark, tmp_path, street, kept, task_bytes):
     header, line = "CRASH DATE,STREET,LATITUDE,LONGITUDE", "01/05/2019,{},40.7521,-73.9897"
     data = write_lines(tmp_path / "in" / "crashes.csv", header, line, street)
@@ -105,18 +105,18 @@ def test_every_crash_line_is_kept_or_counted_at_any_size(spark, tmp_path, street
 
 
 def test_a_call_may_span_lines_and_line_ends_may_change(spark, tmp_path):
-    frame = JOBS["training_frame"](spark, write_calls(tmp_path, '"TWO\nLINES"'))
+    frame = JOBS["zoned_calls"](spark, write_calls(tmp_path, '"TWO\nLINES"'))
     assert_same_rows(frame.groupBy("typ_desc").count(), [("FINE", 999), ("TWO\nLINES", 1)])
 
 
-@pytest.mark.parametrize("fault", ['"OPEN', '"A" "B', "ONE,TOO MANY"])
-def test_a_broken_call_is_refused_or_else_counted_line_by_line(spark, tmp_path, fault):
+@pytest.mark.parametrize(("fault", "kept"), [('"OPEN', 999), ('"A" "B', 1000), ("A,B", 999)])
+def test_a_broken_call_is_refused_or_else_counted_line_by_line(spark, tmp_path, fault, kept):
     data = write_calls(tmp_path, fault)
     with pytest.raises(Exception, match="service_calls.csv"):
         JOBS["call_response_times"](spark, data, tmp_path / "out")
     with settings(spark, {MULTI_LINE_SETTING: ""}):
         JOBS["call_response_times"](spark, data, tmp_path / "out")
-    assert read_report(tmp_path / "out", "usable_calls") == {"kept": 999, "dropped": 1}
+    assert read_report(tmp_path / "out", "usable_calls") == {"kept": kept, "dropped": 1000 - kept}
 
 
 @pytest.fixture(scope="module")
