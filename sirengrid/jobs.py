@@ -11,6 +11,7 @@ from sirengrid.plans import (
     forecasts,
     frame_upkeep,
     full_run,
+    incidents,
     influences,
     ingest,
     maps,
@@ -38,6 +39,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.calls_typed_load,
         ingest.agency_calls_union,
         ingest.typed_snapshot,
+        incidents.call_point_repair,
+        incidents.incident_call_linking,
         quality.call_quarantine,
         quality.crash_screening,
         quality.input_profile,
