@@ -44,7 +44,7 @@ class CallRoles:
 
 # The columns of the two known agencies. Names, unlike positions, notice a missing column.
 CITY_ROLES = CallRoles("typ_desc", "disp_ts", "arrivd_ts", ("latitude", "longitude"), "row_id")
-ZIP_ROLES = CallRoles("type_text", "time_dispatch", "time_arrive", ("zip_code",), "item_id")
+ZIP_ROLES = CallRoles("type_code", "time_dispatch", "time_arrive", ("zip_code",), "item_id")
 
 
 def select_roles(export: DataFrame, **roles: Role) -> DataFrame:

@@ -89,8 +89,9 @@ def writer(rows: DataFrame, fmt: str) -> DataFrameWriter:
 
 
 def load_table(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
-    """Read a table that is known to have exactly this schema."""
-    return _reader(spark, schema, fmt).schema(schema).load(path)
+    """Read a table that `writer` wrote with exactly this schema, whatever its text holds."""
+    reader = _reader(spark, schema, fmt).options(**MULTI_LINE_OPTIONS if fmt == CSV else {})
+    return reader.schema(schema).load(path)
 
 
 def read_table(

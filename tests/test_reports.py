@@ -12,13 +12,14 @@ from sirengrid.operators.evaluation import LINEAR_FEATURES, least_squares
 from sirengrid.plans import demand, ingest, maps, predictions, quality, zone_trends
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS, MINUTES
-from sirengrid.sources.tables import LayoutError, read_export
+from sirengrid.sources.tables import MULTI_LINE_SETTING, LayoutError, read_export
 from tests.odd_exports import call
 from tests.support import (
     assert_matches_twin,
     assert_same_rows,
     read_csv_folder,
     read_report,
+    settings,
     twin,
     write_exports,
 )
@@ -75,7 +76,8 @@ def test_analysis_stores_every_output_also_from_csv(spark, odd_dir, small_dir, t
     data, out = tmp_path / "data", tmp_path / "out"
     Output(spark, str(data)).write("scored_calls.csv", read_export(spark, odd_dir, "scored_calls"))
     predictions.prediction_analysis(spark, small_dir, out)
-    metrics = predictions.prediction_analysis(spark, data, out)
+    with settings(spark, {MULTI_LINE_SETTING: "prediction"}):
+        metrics = predictions.prediction_analysis(spark, data, out)
     assert_matches_twin(metrics, "prediction_analysis", odd_dir)
 
     ranking = twin("zone_ranking", odd_dir)
