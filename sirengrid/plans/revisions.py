@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.operators.crashes import DAY_AND_ZONE, add_up_counts, is_counted
-from sirengrid.operators.spans import near
+from sirengrid.operators.spans import first_sightings, near
 from sirengrid.operators.weather import gapless_weather
 from sirengrid.operators.zones import with_place, with_stored_point
 from sirengrid.plans.inputs import load_weather_sources
@@ -64,16 +64,12 @@ class CrashStore:
     def __init__(self, out: Output) -> None:
         spark, key = out.spark, "collision_id"
         self.spark = spark
-        self.crashes = VersionedTable(spark, out.path("crashes"), STORED_CRASHES, key, _last_revised)
+        self.crashes = VersionedTable(spark, out.path("crashes"), STORED_CRASHES, key, _newest)
         self.counts = KeyedTable(
             spark, out.path("revised_counts"), CRASH_COUNTS, DAY_AND_ZONE, by_month("event_date")
         )
-        self.quarantine = VersionedTable(
-            spark,
-            out.path("revision_quarantine"),
-            EXPORTS["crash_revisions"],
-            "revision_id",
-            lambda copies: copies.distinct(),
+        self.quarantine = StepLog(
+            spark, out.path("revision_quarantine"), EXPORTS["crash_revisions"], "revision_id"
         )
         self.changes = StepLog(spark, out.path("crash_changes"), f"{STORED_CRASHES}, sign int", key)
 
@@ -90,10 +86,10 @@ class CrashStore:
         if step > 0:
             self._apply(step - 1)
         is_known = F.coalesce(F.col("change_kind").isin(*CHANGE_KINDS), F.lit(False))
-        unknown = revisions.where(~is_known).distinct()
+        unknown, quarantine = revisions.where(~is_known), self.quarantine
         _, changes = run_concurrently(
             self.spark,
-            lambda: self.quarantine.append(self.quarantine.n_steps(), unknown),
+            lambda: first_sightings(quarantine, quarantine.n_steps(), unknown, "revision_id"),
             lambda: measure(self._changes_from(revisions.where(is_known))),
         )
         if changes.n_rows:
@@ -142,7 +138,7 @@ class CrashStore:
         )
 
 
-def _last_revised(versions: DataFrame) -> DataFrame:
+def _newest(versions: DataFrame) -> DataFrame:
     others = (name for name in versions.columns if name not in ("collision_id", *VERSION))
     latest = F.max(F.struct(*VERSION, *others)).alias("latest")
     return versions.groupBy("collision_id").agg(latest).select("collision_id", "latest.*")

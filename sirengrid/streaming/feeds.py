@@ -7,10 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sirengrid.operators.spans import near
-from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files
-from sirengrid.sources.incremental import StepLog
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS
 from sirengrid.sources.tables import (
@@ -86,16 +83,3 @@ def append_to_table(stream: DataFrame, out: Output, name: str, pace: Pace) -> Da
     """Append every row exactly once to a Parquet table, and return that table."""
     _run(stream.writeStream.format(PARQUET).option("path", out.path(name)), out, name, pace)
     return load_table(out.spark, out.path(name), stream.schema, PARQUET)
-
-
-def first_sightings(seen: StepLog, step: int, batch: DataFrame, key: str) -> DataFrame:
-    """Log and return the rows whose key no earlier batch had. Rows with one key must be copies.
-
-    Copies collapse before the shuffle, and the memory of keys is a table rather than stream state,
-    so it never has to expire.
-    """
-    rows = batch.select(seen.schema.names).distinct()
-    if step > 0:
-        rows = materialize(rows)
-        rows = rows.join(near(seen.read(before=step), rows, seen.order), key, "left_anti")
-    return seen.append(step, rows)

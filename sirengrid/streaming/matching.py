@@ -7,12 +7,12 @@ from sirengrid.functions.once import compute_once
 from sirengrid.functions.parsing import HOUR, as_timestamp, midnight, read_clock
 from sirengrid.operators.calls import is_vehicle_accident, located_calls
 from sirengrid.operators.joins import lookup
-from sirengrid.operators.spans import near
+from sirengrid.operators.spans import first_sightings, near
 from sirengrid.operators.zones import with_place
 from sirengrid.runtime import materialize
 from sirengrid.sources.incremental import StepLog
 from sirengrid.sources.output import open_output
-from sirengrid.streaming.feeds import CATCH_UP, Pace, first_sightings, for_each_batch, read_feed
+from sirengrid.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed
 
 TOLERANCE_SECONDS = 1800
 

@@ -14,10 +14,11 @@ from sirengrid.operators.crashes import (
 )
 from sirengrid.operators.evaluation import residual, typed_scores
 from sirengrid.operators.frame import is_slow
+from sirengrid.operators.spans import first_sightings
 from sirengrid.sources.incremental import KeyedTable, StepLog, by_month
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import CRASH_COUNTS, MINUTES
-from sirengrid.streaming.feeds import CATCH_UP, Pace, first_sightings, for_each_batch, read_feed
+from sirengrid.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed
 
 HOURLY_SCHEMA = (
     "zone int, hour_start timestamp_ntz, n_calls bigint, avg_response_time double, "
