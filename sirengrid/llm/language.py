@@ -50,7 +50,7 @@ VERDICT_SCHEMA = "lang string, score double, runner_up string, ambiguous boolean
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `codes` (language by bit, +1 or -1), each bit's `weights`, and the bits' `reliability`."""
+    """The `codes` (language by bit, +1 or -1), and the bits' `weights` and `reliability`."""
 
     languages: tuple[str, ...]
     codes: np.ndarray

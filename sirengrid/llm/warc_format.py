@@ -31,8 +31,9 @@ def digest_of(content: bytes) -> str:
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A whole record. Fields that are None are left out; the block's digest and length are added."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{digest_of(block)}", "Content-Length": len(block)}
+    """A whole record, without the fields that are None, and with the block's digest and length."""
+    digest = f"sha1:{digest_of(block)}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return b"".join((VERSION_LINE, "\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE))
 

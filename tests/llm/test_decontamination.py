@@ -28,7 +28,7 @@ def test_verbatim_reworded_and_partial_leaks_in_several_blocks(spark):
     harmless += [" ".join(item.split()[:4]) for item in items] + [""] * 100
     planted = [([item_id], text) for item_id, text in leaks] + [([], text) for text in harmless]
     rows = [
-        (n, f"{prose(draw, draw.randrange(100_000 if n == 0 else 150))} {text} {prose(draw, n % 50)}")
+        (n, f"{prose(draw, 7 * n % 150 if n else 100_000)} {text} {prose(draw, n % 50)}")
         for n, (_, text) in enumerate(planted)
     ]
     benchmark = small_table(spark, enumerate(items), ITEMS)

@@ -6,7 +6,6 @@ import re
 from sirengrid.llm.license_rules import RULES
 from sirengrid.llm.licenses import scan_licenses
 from sirengrid.llm.queries import license_scan
-from sirengrid.runtime import small_table
 from tests.llm.corpus import assert_matches_corpus_twin, documents
 from tests.support import assert_same_rows, plan_of
 
@@ -60,7 +59,7 @@ def test_gated_rules_find_what_all_rules_find_at_all_words(spark):
 def test_base_places_count_even_where_suppressed_and_in_a_very_long_text(spark, tmp_path):
     rows = [(1, "é CC_BY-nc; not released under the MIT\nlicense"), (2, "x cc by " * 20_000)]
     rows += [(None, None), (None, None)]
-    small_table(spark, rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = [
         (1, 10, 2, 1, 8, "cc-by,mit", "cc-by,cc-by-nc,mit", 0.75),
         (2, 60_000, 20_000, 1, 59_998, "cc-by", "cc-by", 0.5),

@@ -31,7 +31,8 @@ def test_a_line_in_most_documents_and_a_very_long_document(spark):
     hot, shared = prose(draw, 15, "far"), [prose(draw, 60, "east") for _ in range(20)]
 
     def line():
-        return draw.choice([hot, f" {hot.upper()}!", "ok", "", draw.choice(shared), prose(draw, 20)])
+        repeated = [hot, f" {hot.upper()}!", draw.choice(shared)]
+        return draw.choice([*repeated, "ok", "", prose(draw, 20)])
 
     rows = [(n, "\n".join(line() for _ in range(5000 if n == 7 else 6))) for n in range(300)]
     with settings(spark, {BROADCAST_LIMIT.setting: 0}):

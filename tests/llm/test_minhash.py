@@ -43,14 +43,15 @@ def test_chains_loose_families_and_a_hot_group_in_small_tiles(spark):
     expected = brute_force(texts, 4)
     assert 100 < sum(kept for *_, kept in expected) < 300
     with settings(spark, {BROADCAST_LIMIT.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        groups = near_duplicate_groups(documents(spark, enumerate(texts)), MinHash(4, block_docs=16))
-        assert_same_rows(groups, expected)
+        docs = documents(spark, enumerate(texts))
+        assert_same_rows(near_duplicate_groups(docs, MinHash(4, block_docs=16)), expected)
 
 
 def test_the_threshold_holds_exactly_and_odd_rows_are_defined(spark):
     long = prose(random.Random(2), 200_000)
     rows = [
-        *((1, "a b c d e f g h"), (2, "A  b\tc\nd e f g"), (3, "p q r s t u v"), (4, "p q r s t u")),
+        *((1, "a b c d e f g h"), (2, "A  b\tc\nd e f g")),
+        *((3, "p q r s t u v"), (4, "p q r s t u")),
         *((5, None), (6, ""), (7, " \n"), (8, "hi"), (9, "HI"), (9, "HI"), (None, "hi")),
         *((10, "É"), (11, "é"), (-(2**63), long), (2**63 - 1, f"{long} more")),
     ]

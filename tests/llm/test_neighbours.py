@@ -63,7 +63,8 @@ def test_ties_mixed_lengths_zero_vectors_and_huge_scores(spark, largest):
 
 def test_unsound_rows_take_no_part_and_few_candidates_give_few_rows(spark):
     embeddings = [[0.5, -0.001], [1.0, 1.0], None, [None, 1.0], [math.nan], [math.inf], [1e30]]
-    table = small_table(spark, [*enumerate(embeddings), (None, [1.0])], "vec_id long, e array<float>")
+    rows = [*enumerate(embeddings), (None, [1.0])]
+    table = small_table(spark, rows, "vec_id bigint, e array<float>")
     table = table.withColumn("vector", quantized(F.col("e")))
     assert_same_rows(top_inner_products(table, table, 5), [(0, 1, 1, 32512), (1, 1, 0, 32512)])
     nothing = vectors(spark, [])

@@ -35,9 +35,12 @@ def test_planted_cases_go_or_change_and_the_rest_stays(spark, tmp_path, monkeypa
     ]
     docs = write_corpus(spark, tmp_path, clean + planted, [item])
     spool, schemas = corpus_pipeline.spool, []
-    monkeypatch.setattr(
-        corpus_pipeline, "spool", lambda rows, name: schemas.append(rows.dtypes) or spool(rows, name)
-    )
+
+    def note_schema(rows, name):
+        schemas.append(rows.dtypes)
+        return spool(rows, name)
+
+    monkeypatch.setattr(corpus_pipeline, "spool", note_schema)
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     expected = [row[:2] for row in clean] + [(105, f"{before} [EMAIL]"), (None, unlabelled)]
     assert_same_rows(tokens.select("doc_id", decoded(spark, F.col("token_ids"))), expected)

@@ -23,7 +23,7 @@ def write(spark, rows, folder, **settings):
 def test_a_record_is_read_from_its_offset_with_the_embedded_dictionary(spark, tmp_path):
     draw, folder = random.Random(17), tmp_path / "two words"
     frame = prose(draw, 150)
-    rows = [(n, f"http://a.example/{n}", f"<nav>{frame}</nav>{prose(draw, 30)}") for n in range(300)]
+    rows = [(n, f"http://a.example/{n}", f"{frame}<p>{prose(draw, 30)}") for n in range(300)]
     records = write(spark, rows, folder, file_bytes=40_000).collect()
     assert_same_rows([(row.page_id, row.url, row.payload.decode()) for row in records], rows)
     assert len({row.file for row in records}) > 1

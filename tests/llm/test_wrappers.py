@@ -22,7 +22,7 @@ LONE_PAGES = {
     "<form><label>Mail</label></form><footer>c</footer>": "T & U\n\none two three\n\nfour A <p>",
     "<title>t</title><script>if (a<b) '</p>'</script><style>p{}</style><!-- <p>x -->a < b": "a < b",
     "<div class='has-sidebar'><p title='a>b'>x</p></div><div class='cookie-bar'>OK</div>": "x",
-    "<form><main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main></form>": "a\n\nb\n\nc\n\nd",
+    "<form><main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main>": "a\n\nb\n\nc\n\nd",
     "<div>" * 5000 + "deep": "deep",
     "<p>x</p>" * 20_000: "\n\n".join("x" * 20_000),
     "</p></div><p hidden>gone</p><p unclosed='": "",
@@ -40,7 +40,8 @@ def extract(spark, rows):
 def unmarked_page(draw, paragraphs):
     """Nothing in this markup tells template from content."""
     promotion = "<section><h2>Only today</h2></section>" if draw.random() < 0.8 else ""
-    links = "".join(f"<div><a href=/{n}>{prose(draw, 3)}</a></div>" for n in range(draw.randint(1, 4)))
+    titles = prose(draw, draw.randint(1, 4)).split()
+    links = "".join(f"<div><a href=/{title}>{title}</a></div>" for title in titles)
     body = "".join(f"<p>{paragraph}</p>" for paragraph in [*paragraphs, "Thanks for reading."])
     return f"<div><span>Welcome to our site</span></div>{promotion}<ul>{links}</ul>{body}"
 
