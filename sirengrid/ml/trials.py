@@ -246,8 +246,8 @@ def _best_splits(
     n = np.add.reduceat(n_calls, starts) / n_features
     mean = np.add.reduceat(residuals, starts) / n_features / n
     excess = np.cumsum(residuals - n_calls * mean.repeat(sizes))
-    before = n_features * (np.cumsum(n) - n).repeat(sizes) + cell_in_node // n_bins * n.repeat(sizes)
-    n_left = np.cumsum(n_calls) - before
+    in_earlier_nodes = n_features * (np.cumsum(n) - n).repeat(sizes)
+    n_left = np.cumsum(n_calls) - in_earlier_nodes - cell_in_node // n_bins * n.repeat(sizes)
     n_right = n.repeat(sizes) - n_left
     is_allowed = np.minimum(n_left, n_right) >= min_calls.repeat(sizes)
     # The fall in variance that a split after each cell brings.

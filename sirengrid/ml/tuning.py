@@ -64,8 +64,8 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel | None, search: Se
 
     calls = F.struct("fold", F.col(MINUTES).cast("double").alias("label"), WEIGHT)
     points = tallies.groupBy(*FEATURES).agg(F.sort_array(F.collect_list(calls)).alias("calls"))
-    points = encoder.transform(points).select(vector_to_array("features").alias("features"), "calls")
-    points, n_points, _ = measure(points)
+    features = vector_to_array("features").alias("features")
+    points, n_points, _ = measure(encoder.transform(points).select(features, "calls"))
     n_tasks = math.ceil(math.sqrt(n_points) / ROOT_POINTS_PER_TASK)
     points = materialize(points.repartition(n_tasks, "features").sortWithinPartitions("features"))
 

@@ -149,7 +149,7 @@ class RefreshedFrame:
         return {"stamp": last, "n_rows": rows.where(received == _stamp(last)).count()}
 
     def _span(self, feed: str, step: int) -> tuple[DataFrame, Column, Column]:
-        """A step's rows of a feed, and whether a row bears the old mark's stamp or the new one's."""
+        """A step's rows of a feed, and whether a row bears the old mark, and the new one."""
         received = F.col("received_at")
         old, new = (_stamp(self._marks(each)[feed]["stamp"]) for each in (step - 1, step))
         return self.feeds[feed].where(received.between(old, new)), received == old, received == new

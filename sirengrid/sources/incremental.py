@@ -60,7 +60,9 @@ class StepLog:
     longer read, and its folder is used again. A filter on `order` skips most of every run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, order: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, order: str
+    ) -> None:
         self.spark, self.path, self.schema, self.order = spark, path, _as_struct(schema), order
         self._files = Files(spark)
 

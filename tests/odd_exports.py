@@ -118,7 +118,7 @@ class _Maker(random.Random):
             precinct=self.choice(["1", "1", "1", "01", " ", "", None]),
             urgency=("ROUTINE", "CRITICAL", "", None)[row_id % 4],
             radio_code=("10", "10", "53", "", None)[row_id % 5],
-            geo_x=ODD_NUMBERS[row_id % len(ODD_NUMBERS)] if row_id % 3 == 0 else str(row_id % 11 * 15),
+            geo_x=str(row_id % 11 * 15) if row_id % 4 else ODD_NUMBERS[row_id % len(ODD_NUMBERS)],
             geo_y=str(row_id % 97 * 20 - 900),
             add_ts=time_text(moment - dt.timedelta(seconds=row_id % 200 - 9)),
             closng_ts=time_text(closed),

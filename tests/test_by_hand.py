@@ -54,7 +54,11 @@ EXPECTED = {
         "*",
         [(1108, 5, 240, 480, 480), (-1, 7, 240, 1200, 1200)],
     ),
-    "dispatch_load_response": ("true", "*", [("1", 0, 4, 4.75), ("1", 1, 1, 4.0), ("2", 0, 2, 10.5)]),
+    "dispatch_load_response": (
+        "true",
+        "*",
+        [("1", 0, 4, 4.75), ("1", 1, 1, 4.0), ("2", 0, 2, 10.5)],
+    ),
     "call_stage_times": (
         "true",
         "stage n_calls n_over_a_day avg_seconds median_seconds",

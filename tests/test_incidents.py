@@ -15,11 +15,13 @@ METRES_PER_DEGREE = 111_194.9
 
 def entered(row_id, seconds, north, east=0.0, **columns):
     moment = BEFORE_MIDNIGHT + dt.timedelta(seconds=seconds)
-    point = {
+    stated = {
+        "radio_code": "7",
+        "add_ts": time_text(moment),
         "latitude": str(40.75 + north / METRES_PER_DEGREE),
         "longitude": str(-73.9 + east / METRES_PER_DEGREE),
     }
-    return call(row_id, moment, **{"radio_code": "7", "add_ts": time_text(moment), **point, **columns})
+    return call(row_id, moment, **stated | columns)
 
 
 def test_a_lost_call_takes_the_commonest_point_of_the_nearest_position(spark, tmp_path):

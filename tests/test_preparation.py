@@ -180,7 +180,8 @@ def test_another_citys_exports_reach_a_frame_stage_by_stage(spark, tmp_path):
     expected = [*[(day, 8, "FIRE", 44.0, 1)] * 2, (day, 2, "THEFT", 44.0, 0)]
     for job in (preparation.staged_training_frame, preparation.training_frame):
         frame = job(spark, data, tmp_path / "out", **options)
-        assert_same_rows(frame["event_date", "zone", "typ_desc", "tavg", "accident_count"], expected)
+        found = frame.select("event_date", "zone", "typ_desc", "tavg", "accident_count")
+        assert_same_rows(found, expected)
 
     with pytest.raises(LayoutError, match="typ_desc"):
         preparation.staged_training_frame(spark, data, tmp_path / "refused")
