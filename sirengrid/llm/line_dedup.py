@@ -1,102 +1,168 @@
-"""Removing lines or paragraphs that the corpus has already said, by hashing them."""
+"""Removing lines, paragraphs and long passages that the corpus has already said, by hashing them.
+
+Every text is cut into normalized units, their digests are grouped over the whole corpus, and all
+but the first occurrence of each are cut out. A passage that was pasted into the middle of a line
+shares no line with its source. So runs of words are units too, at places that the words themselves
+choose (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), and hence the same in every copy.
+"""
 
 import re
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirengrid.llm.batches import Columns, map_texts, transposed
+from sirengrid.llm.batches import Columns, map_texts, offsets_of, transposed
 from sirengrid.llm.documents import column, id_and_text, row_key
-from sirengrid.llm.words import as_text, fold, strings_of
+from sirengrid.llm.words import GOLDEN, SPACE, fold, mix, plain_words, strings_of
 from sirengrid.operators.joins import lookup, spread_join
 from sirengrid.runtime import materialize
 
-# A unit, with the line breaks that end it. Paragraphs end at a blank line.
-UNITS = {
+# A line or paragraph, with the line breaks that end it. Paragraphs end at a blank line.
+PATTERNS = {
     "line": re.compile(r"[^\n]+\n?"),
     "paragraph": re.compile(r"\S.*?(?:\n[^\S\n]*\n\s*|\Z)", re.DOTALL),
 }
 SPANS = "array<struct<start: bigint, end: bigint, first_doc_id: bigint, first_start: bigint>>"
 
 
+@dataclass(frozen=True)
+class Units:
+    """What counts as a unit: each 'line' or each 'paragraph', and runs of words.
+
+    One with fewer than `min_chars` characters of words repeats by chance, and is none. The runs
+    are half as long as `passage_words`, and so dense that every repeated passage of that many words
+    holds one. What stays of such a passage is at most a run at each end. None turns runs off.
+    """
+
+    kind: str = "line"
+    min_chars: int = 40
+    passage_words: int | None = 50
+
+    def __post_init__(self) -> None:
+        if self.kind not in PATTERNS or (self.passage_words or 4) < 4:
+            raise ValueError(f"units are {list(PATTERNS)}, and a passage has four words or more")
+
+
+LINES_AND_PASSAGES = Units()
+
+
 def remove_repeated_units(
     docs: DataFrame,
-    unit: str = "line",
-    min_chars: int = 40,
+    units: Units = LINES_AND_PASSAGES,
     rank_column: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep the first occurrence of every line or paragraph in the corpus, and cut out all others.
+    """Keep the first occurrence of every unit in the corpus, and cut out all others.
 
-    Units are equal if their words are, whatever their case, punctuation and spacing. Those with
-    fewer than `min_chars` characters of such words repeat by chance, and always stay. The first
+    Units are equal if their words are, whatever their case, punctuation and spacing. The first
     occurrence has the lowest `rank_column`, if one is named, then the lowest id, then the lowest
     offset; a null rank or id comes last.
 
     Returns one row per input row: `doc_id`, the remaining `text`, `n_removed`, `removed_chars` and
     `removed`. That lists the `start` and `end` of each cut in code points of the original text, and
-    where the unit was kept. A null text stays null. Rows with the same id and text are one
-    document, and each gets its result.
+    where its first unit was kept; units that overlap make one cut. A null text stays null. Rows
+    with the same id and text are one document, and each gets its result.
     """
-    if unit not in UNITS:
-        raise ValueError(f"the unit must be one of {list(UNITS)}")
     ranked = docs.select(
         column(id_column).cast("bigint").alias("doc_id"),
         column(text_column).alias("text"),
         (column(rank_column) if rank_column else F.lit(0)).cast("double").alias("rank"),
     ).withColumn("text_hash", row_key()["text_hash"])
     schema = "doc_id bigint, text_hash bigint, rank double, start bigint, end bigint, digest binary"
-    units = materialize(map_texts(ranked, partial(_units, UNITS[unit], min_chars), schema))
+    cuts = _cuts(_later_occurrences(materialize(map_texts(ranked, partial(_hash, units), schema))))
 
-    place = F.struct(
+    texts = id_and_text(docs, id_column, text_column).withColumn("key", row_key())
+    marked = lookup(texts, cuts, ["key"], extra_bytes=48 * F.size("removed") + 24)
+    removed = F.coalesce("removed", F.array().cast(SPANS)).alias("removed")
+    schema = f"doc_id bigint, text string, n_removed bigint, removed_chars bigint, removed {SPANS}"
+    return map_texts(marked.select("doc_id", "text", removed), _cut, schema)
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """The units that lie wholly after the first one with their digest, and where that is."""
+    document = F.struct(
         F.isnull("rank").alias("no_rank"),
         "rank",
         F.isnull("doc_id").alias("no_id"),
         "doc_id",
         "text_hash",
-        "start",
     )
-    repeated = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
-    later = spread_join(units, repeated, ["digest"], ["doc_id", "text_hash", "start"])
-    span = F.struct("start", "end", F.col("first.doc_id"), F.col("first.start").alias("at"))
-    cuts = (
-        later.where(place != F.col("first"))
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.sort_array(F.collect_set(span)).cast(SPANS).alias("removed"))
+    first = F.min(F.struct(document.alias("document"), "start", "end")).alias("first")
+    digests = units.groupBy("digest").agg(first, F.count("*").alias("n_rows"))
+    repeated = digests.where(F.col("n_rows") > 1)
+    is_later = (document != F.col("first.document")) | (F.col("start") >= F.col("first.end"))
+    return (
+        spread_join(units, repeated, ["digest"], ["doc_id", "text_hash", "start"])
+        .where(is_later)
+        .select(
+            F.struct("doc_id", "text_hash").alias("key"),
+            "start",
+            "end",
+            F.struct("first.document.doc_id", "first.start").alias("kept_at"),
+        )
+        .distinct()
     )
 
-    texts = id_and_text(docs, id_column, text_column).withColumn("key", row_key())
-    marked = lookup(texts, cuts, ["key"], extra_bytes=48 * F.size("removed") + 24)
-    removed = F.coalesce("removed", F.array().cast(SPANS)).alias("removed")
-    schema = f"doc_id bigint, text string, n_removed bigint, removed_chars bigint, removed {SPANS}"
-    return map_texts(marked.select("doc_id", "text", removed), _cut, schema)
+
+def _cuts(later: DataFrame) -> DataFrame:
+    """Each document's `removed` spans, in which units that overlap are merged."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opens_cut = reached.isNull() | (F.col("start") >= reached)
+    span = F.struct("cut", "end", "opening.kept_at.doc_id", "opening.kept_at.start")
+    return (
+        later.withColumn("cut", F.when(opens_cut, F.col("start")))
+        .withColumn("cut", F.max("cut").over(in_order))
+        .groupBy("key", "cut")
+        .agg(F.max("end").alias("end"), F.min(F.struct("start", "kept_at")).alias("opening"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("removed"))
+    )
 
 
-def _units(pattern: re.Pattern, min_chars: int, batch: pa.RecordBatch) -> Columns:
-    """The offsets and the digest of every unit that is long enough."""
-    found = []
+def _hash(units: Units, batch: pa.RecordBatch) -> Columns:
+    """The offsets and the digest of every unit."""
+    words, found = plain_words(batch["text"]), []
     for row, text in enumerate(strings_of(batch["text"])):
-        folded = as_text(fold(text))
-        for unit in pattern.finditer(text):
-            start, end = unit.span()
-            words = " ".join(folded[start:end].split())
-            if len(words) >= max(min_chars, 1):
-                found.append((row, start, end, xxhash.xxh3_128_digest(words.encode())))
+        hashes = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+        content = memoryview(hashes)
+        for start, end, first, stop in _unit_places(units, text, hashes).tolist():
+            found.append((row, start, end, xxhash.xxh3_128_digest(content[first:stop])))
     if not found:
         return []
     rows, *columns = transposed(found)
     return *batch.select(["doc_id", "text_hash", "rank"]).take(np.array(rows)).columns, *columns
 
 
+def _unit_places(units: Units, text: str, hashes: np.ndarray) -> np.ndarray:
+    """One row per unit of a text: its start and end in characters, and in words."""
+    in_word = fold(f" {text} ") != SPACE
+    word_starts, word_ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    spans = np.array([unit.span() for unit in PATTERNS[units.kind].finditer(text)], int)
+    spans = spans.reshape(-1, 2)
+    first, stop = np.searchsorted(word_starts, spans).T
+    spaced_chars = offsets_of(word_ends - word_starts + 1)
+    is_long = spaced_chars[stop] - spaced_chars[first] > units.min_chars
+    places = np.column_stack([spans, first, stop])[is_long]
+    if units.passage_words is None or len(hashes) < units.passage_words:
+        return places
+
+    # Of all runs within each stretch of `passage_words`, the one with the lowest opening is taken.
+    run_words = units.passage_words // 2
+    openings = mix(hashes[:-1] * GOLDEN + hashes[1:])[: len(hashes) - run_words + 1]
+    lowest = sliding_window_view(openings, units.passage_words - run_words + 1).argmin(axis=1)
+    first = np.unique(lowest + np.arange(len(lowest)))
+    runs = [word_starts[first], word_ends[first + run_words - 1], first, first + run_words]
+    return np.vstack([places, np.column_stack(runs)])
+
+
 def _cut(batch: pa.RecordBatch) -> Columns:
     results = []
     is_null = batch["text"].is_null().to_pylist()

@@ -63,7 +63,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that stand earlier in the corpus, and where they were."""
+    """Every document without the lines and passages that stand earlier, and where they were."""
     return remove_repeated_units(read_corpus_table(spark, data_dir, "documents"))
 
 

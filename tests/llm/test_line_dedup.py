@@ -1,11 +1,11 @@
-"""Repeated lines and paragraphs go, and their first occurrence stays."""
+"""Repeated lines, paragraphs and passages go, and their first occurrence stays."""
 
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from sirengrid.llm.line_dedup import remove_repeated_units
+from sirengrid.llm.line_dedup import Units, remove_repeated_units
 from sirengrid.llm.queries import repeated_line_removal
 from sirengrid.runtime import BROADCAST_LIMIT
 from tests.llm.corpus import documents, prose
@@ -36,25 +36,64 @@ def test_a_line_in_most_documents_and_a_very_long_document(spark):
 
     rows = [(n, "\n".join(line() for _ in range(5000 if n == 7 else 6))) for n in range(300)]
     with settings(spark, {BROADCAST_LIMIT.setting: 0}):
-        assert_same_rows(remove_repeated_units(documents(spark, rows)), one_pass(rows))
+        found = remove_repeated_units(documents(spark, rows), Units(passage_words=None))
+        assert_same_rows(found, one_pass(rows))
+
+
+def test_every_passage_pasted_into_a_line_is_cut_and_nothing_around_it(spark):
+    draw = random.Random(19)
+    passages = [prose(draw, n_words, "south") for n_words in (*[50] * 40, *range(51, 91), 20)]
+    parts = [(prose(draw, n % 70), passages[n % 81], prose(draw, 30)) for n in range(3 * 81)]
+    texts = [" ".join(three) for three in parts]
+    for row in remove_repeated_units(documents(spark, enumerate(texts))).collect():
+        (before, passage, after), source = parts[row.doc_id], row.doc_id % 81
+        if source in (row.doc_id, 80):
+            assert (row.text, row.removed) == (texts[row.doc_id], [])
+            continue
+        assert row.text.startswith(before) and row.text.endswith(after)
+        for start, end, first_doc_id, first_start in row.removed:
+            assert first_doc_id in range(source, row.doc_id, 81)
+            assert texts[first_doc_id][first_start:].startswith(texts[row.doc_id][start:end])
+        n_cut = len(texts[row.doc_id].split()) - len(row.text.split())
+        assert n_cut >= max(25, len(passage.split()) - 50)
+
+
+def test_a_text_that_repeats_one_word_keeps_one_run_at_each_end(spark):
+    (row,) = remove_repeated_units(documents(spark, [(1, "ha " * 30_000)])).collect()
+    assert (row.text.split(), row.n_removed) == (["ha"] * 50, 1)
 
 
 def test_paragraphs_stay_in_the_best_ranked_document(spark):
     docs = documents(spark, [(1, "a\nb\n\nc\n \nA, b."), (2, "d\n\n\na b"), (3, "a")])
     docs = docs.withColumn("age", F.when(F.col("doc_id") == 2, 5))
-    found = remove_repeated_units(docs, "paragraph", min_chars=1, rank_column="age")
+    found = remove_repeated_units(docs, Units("paragraph", min_chars=1), rank_column="age")
     expected = [(1, "c\n \n", [(0, 5, 2, 4), (9, 14, 2, 4)]), (2, "d\n\n\na b", []), (3, "a", [])]
     assert_same_rows(found.select("doc_id", "text", "removed"), expected)
 
 
 def test_null_empty_and_repeated_rows(spark):
     rows = [(None, "same\nown"), (1, "same"), (1, "same"), (2, None), (3, ""), (4, "..\n..\nsame")]
-    found = remove_repeated_units(documents(spark, rows), min_chars=0)
+    found = remove_repeated_units(documents(spark, rows), Units(min_chars=0))
     expected = [(None, "own"), (1, "same"), (1, "same"), (2, None), (3, ""), (4, "..\n..\n")]
     assert_same_rows(found.select("doc_id", "text"), expected)
     assert remove_repeated_units(documents(spark, [])).isEmpty()
 
 
-def test_the_job_equals_one_pass_over_the_sample(spark, sample_dir):
+def test_the_job_cuts_all_repeated_lines_and_passages_and_only_repeats(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet")["doc_id", "text"].collect()
-    assert_same_rows(repeated_line_removal(spark, sample_dir), one_pass(rows))
+    results, seen = sorted(repeated_line_removal(spark, sample_dir).collect()), {}
+    for (_, text), result, (*_, lines) in zip(sorted(rows), results, one_pass(rows), strict=True):
+        cut, in_lines = (
+            {at for start, end, *_ in spans for at in range(start, end)}
+            for spans in (result.removed, lines)
+        )
+        places = list(re.finditer(r"[^\W_]+", text))
+        words, repeats = [place[0].lower() for place in places], {25: [], 50: []}
+        for size, found in repeats.items():
+            for at in range(len(words) - size + 1):
+                stretch, here = hash(tuple(words[at : at + size])), result.doc_id
+                if seen.setdefault(stretch, (here, at + size)) <= (here, at):
+                    found.append(range(places[at].start(), places[at + size - 1].end()))
+        assert in_lines <= cut <= in_lines.union(*repeats[25])
+        assert not any(map(cut.isdisjoint, repeats[50]))
+        assert result.text == "".join(char for at, char in enumerate(text) if at not in cut)
