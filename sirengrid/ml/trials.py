@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructType
 from sirengrid.ml.clustering import SEED
 from sirengrid.ml.features import WEIGHT
 from sirengrid.ml.model import N_TREES, STEP_SIZE, TreeSettings
-from sirengrid.runtime import materialize, ship_library
+from sirengrid.runtime import materialize, ship_library, spare_loaded_libraries
 
 # The trials whose histograms travel and are judged together.
 TRIALS_PER_BUNDLE = 8
@@ -176,6 +176,7 @@ def _nodes_to_judge(trees: _Trees) -> np.ndarray:
 def _messages(arrays_by_bundle: dict[int, tuple]) -> pa.RecordBatch:
     bundles, arrays = list(arrays_by_bundle), list(map(pickle.dumps, arrays_by_bundle.values()))
     columns = [pa.array(bundles, pa.int32()), pa.array(arrays, pa.binary())]
+    spare_loaded_libraries()
     return pa.record_batch(columns, _MESSAGES.names)
 
 

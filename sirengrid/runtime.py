@@ -1,5 +1,6 @@
 """Cluster services that the jobs share: scratch space, checkpoints, counters and concurrency."""
 
+import gc
 import io
 import tempfile
 import threading
@@ -7,6 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple, TypeVar
 from weakref import WeakSet
@@ -83,6 +85,15 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED_TO.add(spark.sparkContext)
 
 
+@cache
+def spare_loaded_libraries() -> None:
+    """Exempt what a Python worker has loaded so far from garbage collection, once.
+
+    Spark collects after every task, and walking pandas and pyarrow outlasts a short task.
+    """
+    gc.freeze()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle out to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
