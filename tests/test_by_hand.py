@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -139,8 +140,18 @@ def data_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Such tiny jobs leave most cores idle, so they run side by side."""
+
+    def run(name):
+        condition, columns, _ = EXPECTED[name]
+        return JOBS[name](spark, data_dir).where(condition).selectExpr(*columns.split()).collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in EXPECTED}
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_values_worked_out_by_hand(spark, data_dir, name):
-    condition, columns, expected = EXPECTED[name]
-    found = JOBS[name](spark, data_dir).where(condition).selectExpr(*columns.split())
-    assert_same_rows(found, expected)
+def test_values_worked_out_by_hand(results, name):
+    assert_same_rows(results[name].result(), EXPECTED[name][2])
