@@ -216,7 +216,8 @@ def _bridges(members: DataFrame, records: DataFrame, settings: MinHash) -> DataF
     A list's largest component is set apart from the rest, so that its members never meet.
     """
     sized = members.select("doc_id", "component_id", "keys", F.size("shingles").alias("size"))
-    posts = materialize(sized).withColumn("key", F.explode(_prefix("keys", settings)))
+    sized = materialize(sized)
+    posts = sized.withColumn("key", F.explode(_prefix("keys", settings))).drop("keys")
     n_docs, size, main = F.col("n_rows"), F.col("size"), F.col("main")
     lists = (
         posts.groupBy("key", "component_id")
@@ -242,6 +243,7 @@ def _bridges(members: DataFrame, records: DataFrame, settings: MinHash) -> DataF
     n_facing = F.when(in_main, n_rest).otherwise(n_rest + n_main)
     tiles = (
         spread_join(posts, lists, ["key"], ["doc_id"])
+        .join(sized.select("doc_id", "keys").distinct(), "doc_id")
         .withColumn("block", own_block)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
         .withColumn("first_block", F.least(block, "facing"))
