@@ -6,7 +6,7 @@ vocabulary, are summed. The right singular vectors follow from that sum by the N
 (Halko, Martinsson and Tropp, "Finding structure with randomness", 2011).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,8 +28,8 @@ PASSAGE_WORDS = 2 * BLOCK_WORDS
 SLOT_BITS = 20
 MAX_TERMS = 2**16 - 1
 
-_STRIPE_TERMS = 16
-_SKETCH_SLICE_BYTES = 2**21
+_STRIPE = 2**11
+_SLICE_BYTES = 2**21
 _CACHED_ROWS = 512
 
 
@@ -86,55 +86,85 @@ def fit_latent_space(
     over the tables, the SVD another, and each power iteration one more.
     """
     spark, tables = corpus.sparkSession, (corpus, queries)
-    in_corpus, in_queries = map_concurrently(spark, _block_frequencies, tables)
+    frequencies = map_concurrently(spark, _block_frequencies, tables)
+    term_of, idf, weights = _vocabulary(*frequencies, corpus_terms)
+    product = np.random.default_rng(0).standard_normal((len(weights), rank + rank // 8), np.float32)
+    for _ in range(1 + power_iterations):
+        test = _left_singular_vectors(product)
+        trial = spark.sparkContext.broadcast(LatentSpace(term_of, idf, weights * test))
+        parts = map_concurrently(spark, partial(_gram_product, trial, test.shape), tables)
+        product = weights * sum(part / (np.vdot(weights * test, part) or 1) for part in parts)
+    return LatentSpace(term_of, idf, weights * nystrom(test, product)[:, :rank])
+
+
+def nystrom(test: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of A, as columns, given `product` = A'A `test`."""
+    return _left_singular_vectors(product @ _inverse_root(test.T @ product))
+
+
+def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
+    return tall @ _inverse_root(tall.T @ tall)
+
+
+def _inverse_root(gram: np.ndarray) -> np.ndarray:
+    """The eigenvectors over the roots of their values, largest first, without those near zero."""
+    values, vectors = np.linalg.eigh(gram.astype(float))
+    kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
+    return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+
+
+def _vocabulary(
+    in_corpus: np.ndarray, in_queries: np.ndarray, corpus_terms: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each slot's term and inverse frequency, and the latter again as a column by term."""
     frequency = in_corpus + in_queries
-    idf = np.log((1 + frequency[0]) / (0.5 + frequency)).astype(np.float32)
+    idf = np.log1p((frequency[0] - frequency + 0.5) / (frequency + 0.5))
     in_queries[0] = frequency[0] = idf[0] = 0
     n_terms = min(np.count_nonzero(in_queries) + corpus_terms, np.count_nonzero(frequency))
     slots = np.concatenate(([0], np.lexsort((-frequency, in_queries == 0))[:n_terms][:MAX_TERMS]))
     term_of = np.zeros(2**SLOT_BITS, np.uint16)
     term_of[slots] = np.arange(len(slots))
-    weights = idf[slots, None]
+    return term_of, idf, idf[slots, None]
 
-    product = np.random.default_rng(0).standard_normal((len(slots), rank + rank // 8))
-    for _ in range(1 + power_iterations):
-        test = np.linalg.qr(product)[0]
-        trial = LatentSpace(term_of, idf, (weights * test).astype(np.float32))
-        multiply = partial(_gram_product, spark.sparkContext.broadcast(trial))
-        parts = [weights * part for part in map_concurrently(spark, multiply, tables)]
-        product = sum(part / (np.vdot(test, part) or 1) for part in parts)
-    return LatentSpace(term_of, idf, (weights * nystrom(test, product, rank)).astype(np.float32))
 
+def _sum_over_texts(
+    texts: DataFrame, add: Callable[[np.ndarray, Passages], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The array that results when `add` has been applied to the passages of all texts.
 
-def nystrom(test: np.ndarray, product: np.ndarray, rank: int) -> np.ndarray:
-    """The leading right singular vectors of A, as columns, given `product` = A'A `test`."""
-    values, rotation = np.linalg.eigh(test.T @ product)
-    kept = values > 1e-6 * max(values[-1], 0)
-    factor = product @ (rotation[:, kept] / np.sqrt(values[kept]))
-    return np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
+    Each task returns an array of the full size, so there are no more tasks than needed. Their
+    arrays are added up on the executors, stripe by stripe.
+    """
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = np.zeros(shape)
+        for batch in in_slices(batches, _SLICE_BYTES):
+            add(totals, passages_of(plain_words(batch["text"])))
+        flat, starts = totals.astype(np.float32).ravel(), range(0, totals.size, _STRIPE)
+        yield list(starts), [flat[start : start + _STRIPE].tobytes() for start in starts]
 
-def _in_few_tasks(texts: DataFrame) -> DataFrame:
-    """Each task returns a result of fixed size, so there should be no more than needed."""
-    return texts.select("text").coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    def sum_stripe(stripes: pa.Table) -> Iterator[tuple[int, bytes]]:
+        parts = [np.frombuffer(part, np.float32) for part in stripes["values"].to_pylist()]
+        total = np.sum(parts, axis=0, dtype=float)
+        yield stripes["start"][0].as_py(), total.astype(np.float32).tobytes()
+
+    schema, n_tasks = "start int, values binary", texts.sparkSession.sparkContext.defaultParallelism
+    partials = map_partitions(texts.select("text").coalesce(2 * n_tasks), sum_partition, schema)
+    totals = np.zeros(shape, np.float32)
+    for start, values in map_groups(partials, ["start"], sum_stripe, schema).collect():
+        totals.ravel()[start : start + _STRIPE] = np.frombuffer(values, np.float32)
+    return totals
 
 
 def _block_frequencies(texts: DataFrame) -> np.ndarray:
     """The number of blocks in which each slot occurs; slot 0 has the number of all blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2**SLOT_BITS, np.int64)
-        for batch in in_slices(batches):
-            blocks = np.sort(passages_of(plain_words(batch["text"])).blocks)
-            np.add.at(counts, blocks[np.diff(blocks, prepend=0) > 0], 1)
-            counts[0] += len(blocks)
-        yield np.flatnonzero(counts), counts[counts > 0]
+    def count(counts: np.ndarray, passages: Passages) -> None:
+        blocks = np.sort(passages.blocks)
+        np.add.at(counts, blocks[np.diff(blocks, prepend=0) > 0], 1.0)
+        counts[0] += len(blocks)
 
-    partials = map_partitions(_in_few_tasks(texts), count, "slot int, n bigint")
-    totals = partials.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2**SLOT_BITS, np.int64)
-    counts[np.asarray(totals["slot"])] = np.asarray(totals["n"])
-    return counts
+    return _sum_over_texts(texts, count, (2**SLOT_BITS,))
 
 
 def _sum_rows(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
@@ -161,30 +191,14 @@ def _add_by_term(totals: np.ndarray, terms: np.ndarray, by_block: np.ndarray) ->
         totals[present[at]] += sums[lines[at] + 1 : lines[at + 1]].sum(axis=0)
 
 
-def _gram_product(trial: Broadcast, texts: DataFrame) -> np.ndarray:
+def _gram_product(trial: Broadcast, shape: tuple[int, int], texts: DataFrame) -> np.ndarray:
     """C'C times the trial space's vectors, where C counts the terms of every passage."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        space = trial.value
-        totals = np.zeros(space.vectors.shape)
-        for batch in in_slices(batches, _SKETCH_SLICE_BYTES):
-            passages = passages_of(plain_words(batch["text"]))
-            projected = space.project(passages)
-            by_block = np.zeros((len(passages.blocks) + 1, totals.shape[1]), np.float32)
-            by_block[passages.first] = projected
-            by_block[passages.first + 1] += projected
-            _add_by_term(totals, space.term_of.take(passages.blocks), by_block)
-        starts = range(0, len(totals), _STRIPE_TERMS)
-        stripes = (totals[start : start + _STRIPE_TERMS].astype(np.float32) for start in starts)
-        yield list(starts), [stripe.tobytes() for stripe in stripes]
-
-    def add_up(stripes: pa.Table) -> Iterator[Sequence]:
-        parts = [np.frombuffer(part, np.float32) for part in stripes["values"].to_pylist()]
-        yield stripes["start"][0].as_py(), np.sum(parts, axis=0, dtype=float).tobytes()
-
-    schema = "start int, values binary"
-    partials = map_partitions(_in_few_tasks(texts), multiply, schema)
-    product = np.zeros(trial.value.vectors.shape)
-    for start, values in map_groups(partials, ["start"], add_up, schema).collect():
-        product[start : start + _STRIPE_TERMS] = np.frombuffer(values).reshape(-1, product.shape[1])
-    return product
+    def multiply(totals: np.ndarray, passages: Passages) -> None:
+        projected = trial.value.project(passages)
+        by_block = np.zeros((len(passages.blocks) + 1, totals.shape[1]), np.float32)
+        by_block[passages.first] = projected
+        by_block[passages.first + 1] += projected
+        _add_by_term(totals, trial.value.term_of.take(passages.blocks), by_block)
+
+    return _sum_over_texts(texts, multiply, shape)

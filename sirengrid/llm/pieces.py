@@ -75,8 +75,6 @@ def encode_documents(
     model is unigram or BPE, without user-defined symbols; only the submitting process reads it.
     """
     model = _broadcast_model(docs.sparkSession, model_path)
-    if chunk_chars < 4 * load_model(model.value).longest:
-        raise ValueError("a chunk must be four times as long as the longest piece")
     texts = id_and_text(docs, id_column, text_column)
     is_giant = (F.octet_length("text") > chunk_chars).eqNullSafe(True)
     encode = partial(_encode_whole, model)
@@ -162,6 +160,8 @@ def _encode_in_chunks(texts: DataFrame, model: Broadcast, size: int, fan_in: int
 def _cut_into_chunks(shared: Broadcast, size: int, batch: pa.RecordBatch) -> Columns:
     """Each chunk's text, how far into it each entry and exit state reaches, and its matrix."""
     model, chunks, seams = load_model(shared.value), [], []
+    if size < 4 * model.longest:
+        raise ValueError("a chunk must be four times as long as the longest piece")
     names = batch.select(["row", "doc_id"]).to_pylist()
     for name, raw in zip(names, strings_of(batch["text"]), strict=True):
         text, document = model.normalize(raw), (*name.values(), _digest(raw))
