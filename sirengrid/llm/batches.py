@@ -1,6 +1,7 @@
 """Running numpy code over Arrow batches inside Spark tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sirengrid.runtime import ship_library
+from sirengrid.runtime import ship_library, spare_loaded_libraries
 
 # Text is worked on in slices whose arrays stay in the processor's cache.
 SLICE_BYTES = 2**19
@@ -72,6 +73,19 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+@contextmanager
+def _lean_worker() -> Iterator[None]:
+    """Hand a task's memory back when it ends.
+
+    A Python worker outlives its tasks, and Arrow's own allocator would keep the most that any of
+    them ever needed, through all later stages.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+    spare_loaded_libraries()
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -80,7 +94,8 @@ def map_partitions(
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, target) for columns in function(batches) if columns)
+        with _lean_worker():
+            yield from (as_batch(columns, target) for columns in function(batches) if columns)
 
     return rows.mapInArrow(run, schema)
 
@@ -113,10 +128,14 @@ def text_function(
     ship_library(spark)
     target = arrow_schema(schema)
 
-    def run(texts: pa.Array) -> pa.Array:
+    def apply(texts: pa.Array) -> pa.Array:
         parts = [as_batch(function(texts[part]), target) for part in text_slices(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _lean_worker():
+            yield from map(apply, batches)
+
     return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
 
 

@@ -29,7 +29,7 @@ SLOT_BITS = 20
 MAX_TERMS = 2**16 - 1
 
 _STRIPE = 2**11
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 _CACHED_ROWS = 512
 
 

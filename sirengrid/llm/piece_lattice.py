@@ -28,7 +28,7 @@ _UNKNOWN_PENALTY = 10.0
 # One beyond the last code point, so that it is in no piece.
 _END = 0x110000
 _CHAR_BITS = 21
-_LATTICE_CHARS = 2**18
+_LATTICE_CHARS = 2**17
 _REMEMBERED_PAIRS = 4_000_037
 
 
