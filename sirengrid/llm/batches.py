@@ -17,6 +17,9 @@ from sirengrid.runtime import ship_library, spare_loaded_libraries
 # Text is worked on in slices whose arrays stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -73,6 +76,16 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session names their size.
+
+    Every task holds several copies of a batch outside the heap, in the JVM and in Python.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def _lean_worker() -> Iterator[None]:
     """Hand a task's memory back when it ends.
@@ -90,7 +103,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +138,7 @@ def text_function(
 
     It is marked as nondeterministic only so that Catalyst does not run it again inside a filter.
     """
-    ship_library(spark)
+    prepare_session(spark)
     target = arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sirengrid.llm.batches import Columns, in_slices, map_groups, map_partitions, offsets_of, ranges
 from sirengrid.llm.words import Words, plain_words

@@ -31,13 +31,14 @@ from sirengrid.llm.batches import (
     map_partitions,
     map_texts,
     offsets_of,
+    prepare_session,
     slices,
     transposed,
 )
 from sirengrid.llm.documents import id_and_text
 from sirengrid.llm.piece_lattice import WORD_MARK, Edge, PieceModel, Pieces, load_model
 from sirengrid.llm.words import code_points, strings_of
-from sirengrid.runtime import materialize, ship_library
+from sirengrid.runtime import materialize
 from sirengrid.sources.files import Files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -98,7 +99,7 @@ def decoded(spark: SparkSession, token_ids: Column, model_path: str | None = Non
 
 
 def _broadcast_model(spark: SparkSession, path: str | None) -> Broadcast:
-    ship_library(spark)
+    prepare_session(spark)
     return spark.sparkContext.broadcast(Files(spark).read_bytes(str(path or default_model_path())))
 
 
