@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from typing import get_args, get_type_hints
 
@@ -14,14 +14,14 @@ from sirengrid.sources.output import open_output
 from sirengrid.sources.tables import PARQUET
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sirengrid", description=__doc__)
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     describe = commands.add_parser("describe", help="explain a job and its options")
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="JOB")
+        command.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder of the exports")
     run.add_argument("--out", help="the folder for the job's tables and reports")
     run.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows")
@@ -90,15 +90,19 @@ def _run(job: Callable, arguments: argparse.Namespace, options: dict[str, object
         result.show(arguments.show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command; `argv` defaults to the process's arguments."""
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "sirengrid",
+) -> None:
+    """Carry out one command on a set of jobs; `argv` defaults to the process's arguments."""
+    parser = _parser(jobs, program)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:<29}{inspect.getdoc(job).splitlines()[0]}")
         return
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     if arguments.command == "describe":
         options = (f"  {name}={value!r}" for name, value in _defaults(job).items())
         print(inspect.getdoc(job), "", "Options:", *options, sep="\n")
