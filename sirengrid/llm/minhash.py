@@ -111,7 +111,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs` that `near_duplicate_groups` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, settings, id_column, text_column)
     verdicts = groups.groupBy(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")).count()
