@@ -1,5 +1,6 @@
 """Each corpus operator as a job over the tables of a data folder, with its production settings."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,3 +127,20 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warc.resolve_revisits(records).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        near_duplicates,
+        repeated_line_removal,
+        benchmark_leaks,
+        personal_data,
+        license_scan,
+        page_main_text,
+        piece_encoding,
+        nearest_embeddings,
+        archived_pages,
+    )
+}
