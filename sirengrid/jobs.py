@@ -56,6 +56,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         response.response_cap_impact,
         response.hour_of_week_response,
         response.call_stage_times,
+        response.arrival_curve,
         influences.feature_correlations,
         influences.weather_response_bands,
         influences.crash_load_response,

@@ -132,3 +132,34 @@ def call_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
         quantile("seconds", 50).alias("median_seconds"),
         quantile("seconds", 90).alias("p90_seconds"),
     )
+
+
+def arrival_curve(spark: SparkSession, data_dir: str, horizon: int = 24 * 60) -> DataFrame:
+    """The share of calls reached by each minute after dispatch, allowing for calls never reached.
+
+    A call that was closed without an arrival has no response time, yet shows that no unit had come
+    by then. Leaving such calls out, as `share_of_answered` does, flatters the service.
+    `share_reached` is the Kaplan-Meier estimate, in which they wait up to the minute of closing.
+
+    One row per event class and whole minute in which a wait ended; minute `horizon` also stands for
+    all later ones. Every dispatch row counts whose wait has both its ends, in the right order.
+    """
+    _, dispatch, arrival, close = map(F.col, CALL_TIMES)
+    seconds = F.coalesce(arrival, close) - dispatch
+    minute = F.least(F.floor(seconds / 60), F.lit(horizon)).cast("int").alias("minute")
+    waits = with_event_class(load_timed_rows(spark, data_dir)).where(seconds >= 0)
+    endings = waits.groupBy("event_type_value", minute).agg(
+        F.count(arrival).alias("n_reached"), F.count_if(arrival.isNull()).alias("n_closed")
+    )
+    # The horizon bounds these windows, however many calls there are.
+    whole_class = Window.partitionBy("event_type_value")
+    so_far, from_here = whole_class.orderBy("minute"), whole_class.orderBy(F.desc("minute"))
+    n_reached = F.col("n_reached")
+    n_waiting = F.sum(n_reached + F.col("n_closed")).over(from_here)
+    n_answered = F.sum(n_reached).over(whole_class)
+    return endings.withColumn("n_waiting", n_waiting).withColumns(
+        {
+            "share_reached": 1 - F.product(1 - n_reached / F.col("n_waiting")).over(so_far),
+            "share_of_answered": F.try_divide(F.sum(n_reached).over(so_far), n_answered),
+        }
+    )
