@@ -9,14 +9,16 @@ come back. The trees follow MLlib's rules for squared loss, so that a trial pred
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
@@ -28,6 +30,8 @@ from sirengrid.runtime import materialize, ship_library, spare_loaded_libraries
 # The trials whose histograms travel and are judged together.
 TRIALS_PER_BUNDLE = 8
 HISTOGRAMS_AT_ONCE = 8
+# The trials of a fold share a few samples: one for each subsampling rate and number of bins.
+SAMPLES_AT_ONCE = 4
 
 _MESSAGES = StructType().add("bundle", IntegerType()).add("arrays", BinaryType())
 
@@ -73,20 +77,23 @@ class _Trees:
         return may_deepen & has_parent if self.level else may_deepen
 
     def route(self, trial: int, bins: np.ndarray) -> np.ndarray:
-        """The node at which each row of `bins` ends."""
-        nodes, rows = np.ones(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
-        features, last_left_bins = self.feature[trial], self.last_left_bin[trial]
+        """The node at which each point ends, given as a column of `bins`."""
+        n_points, is_split = bins.shape[1], self.feature[trial] != LEAF
+        starts = self.feature[trial].astype(np.intp) * n_points
+        # A leaf sends all its points left, to itself.
+        left_children = np.arange(len(is_split)) * (1 + is_split)
+        last_left_bins = np.where(is_split, self.last_left_bin[trial], np.intp(max(self.edges)))
+        nodes, points = np.ones(n_points, np.intp), np.arange(n_points)
         for _ in range(min(self.level, self.trials[trial].settings.max_depth)):
-            feature = features[nodes]
-            goes_right = bins.take(rows + feature) > last_left_bins[nodes]
-            nodes += (feature != LEAF) * (nodes + goes_right)
+            goes_right = bins.take(starts.take(nodes) + points) > last_left_bins.take(nodes)
+            nodes = left_children.take(nodes) + goes_right
         return nodes
 
     def binned(self, points: pa.RecordBatch) -> dict[int, np.ndarray]:
-        """The bins of the points' features, for each number of bins."""
+        """The bins of the points' features, one row per feature, for each number of bins."""
         values = np.asarray(points["features"].flatten()).reshape(len(points), -1).T
         return {
-            n_bins: np.stack(list(map(np.searchsorted, edges, values)), axis=1)
+            n_bins: np.stack(list(map(np.searchsorted, edges, values)))
             for n_bins, edges in self.edges.items()
         }
 
@@ -108,10 +115,24 @@ def with_predictions(points: DataFrame, trials: Sequence[Trial], n_tasks: int) -
             trees, values = _grow_level(points, trees, values, n_tasks)
         # The first tree fits the labels, and later ones the gradient: twice the residual.
         steps = values * (2 * STEP_SIZE if number else 1)
-        points = materialize(points.mapInArrow(partial(_add_trees, trees, steps), points.schema))
+        with _lent(points.sparkSession, (trees, steps)) as shared:
+            points = materialize(points.mapInArrow(partial(_add_trees, shared), points.schema))
     return points
 
 
+@contextmanager
+def _lent(spark: SparkSession, trees: object) -> Iterator[Broadcast]:
+    """Broadcast trees for one pass. Their size follows from the trials and their depth alone.
+
+    In a closure they would be part of the plan, which Catalyst copies and compares many times.
+    """
+    shared = spark.sparkContext.broadcast(trees)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _bin_edges(points: DataFrame, sizes: set[int]) -> dict[int, list[np.ndarray]]:
     """Cut each feature at the quantiles of its calls. Calendar and grid bound its values."""
     n_calls = F.aggregate(F.col(f"calls.{WEIGHT}"), F.lit(0.0), lambda total, n: total + n)
@@ -131,16 +152,18 @@ def _grow_level(
     points: DataFrame, trees: _Trees, values: np.ndarray, n_tasks: int
 ) -> tuple[_Trees, np.ndarray]:
     """One pass: the trees with one more level, and the mean residual of all their nodes."""
-    judged = (
-        points.mapInArrow(partial(_histograms, trees), _MESSAGES)
-        .repartitionById(n_tasks, "bundle")
-        .mapInArrow(partial(_judge, trees), _MESSAGES)
-    )
+    with _lent(points.sparkSession, trees) as shared:
+        judged = (
+            points.mapInArrow(partial(_histograms, shared), _MESSAGES)
+            .repartitionById(n_tasks, "bundle")
+            .mapInArrow(partial(_judge, shared), _MESSAGES)
+            .collect()
+        )
     feature, last_left_bin, values = (
         np.hstack([table, np.full_like(table, LEAF)])
         for table in (trees.feature, trees.last_left_bin, values)
     )
-    for _, splits in judged.collect():
+    for _, splits in judged:
         trial, node, *found = pickle.loads(splits)
         feature[trial, node], last_left_bin[trial, node], *means = found
         values[trial, node], values[trial, 2 * node], values[trial, 2 * node + 1] = means
@@ -180,28 +203,35 @@ def _messages(arrays_by_bundle: dict[int, tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, _MESSAGES.names)
 
 
-def _histograms(trees: _Trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _histograms(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The calls and the residual sum in each occupied cell: a trial's node, feature and bin."""
     if not (batches := list(batches)):
         return
+    trees = shared.value
     points, is_open = pa.concat_batches(batches), _nodes_to_judge(trees)
     binned, drawn = trees.binned(points), _drawn_calls(points, trees)
     predictions, (n_features, n_bins) = _predictions(points), trees.cells
     per_node, found = n_features * n_bins, defaultdict(list)
+
+    @lru_cache(SAMPLES_AT_ONCE)
+    def sample(rate: float, fold: int, max_bins: int) -> tuple[np.ndarray, ...]:
+        """The drawn points' bins, their cells within a node, and their calls for each feature."""
+        rows, weights, _ = drawn[rate, fold]
+        bins = binned[max_bins].take(rows, axis=1)
+        return bins, bins + np.arange(0, per_node, n_bins)[:, None], np.tile(weights, n_features)
+
     for trial in np.flatnonzero(is_open.any(axis=1)).tolist():
         settings, fold = trees.trials[trial]
         rows, weights, sums = drawn[settings.subsampling_rate, fold]
-        bins = binned[settings.max_bins].take(rows, axis=0)
-        nodes = trees.route(trial, bins) - 2**trees.level
-        live = np.flatnonzero(nodes >= 0)
-        # Only the open nodes get cells, numbered on from those of the bundle's earlier trials.
-        places = (is_open[trial].cumsum() - 1)[nodes[live]]
-        cells = bins.take(live, axis=0) + np.arange(0, per_node, n_bins)
-        cells = (cells + per_node * places[:, None]).ravel()
-        n_calls, residuals = (
-            np.bincount(cells, amount[live].repeat(n_features))
-            for amount in (weights, sums - weights * predictions[rows, trial])
-        )
+        bins, cells, calls = sample(settings.subsampling_rate, fold, settings.max_bins)
+        # Each open node has cells of its own. Points in leaves share spare ones, which are cut off.
+        open_nodes = np.flatnonzero(is_open[trial]) + 2**trees.level
+        n_cells = per_node * len(open_nodes)
+        node_starts = np.full(2 * 2**trees.level, n_cells)
+        node_starts[open_nodes] = np.arange(0, n_cells, per_node)
+        cells = (cells + node_starts.take(trees.route(trial, bins))).ravel()
+        residuals = np.tile(sums - weights * predictions[rows, trial], n_features)
+        n_calls, residuals = np.bincount(cells, calls)[:n_cells], np.bincount(cells, residuals)
         cells, bundle = np.flatnonzero(n_calls > 0), trial // TRIALS_PER_BUNDLE
         first_cell = per_node * np.count_nonzero(is_open[bundle * TRIALS_PER_BUNDLE : trial])
         found[bundle].append((np.int32(cells + first_cell), n_calls[cells], residuals[cells]))
@@ -219,9 +249,9 @@ def _added_up(histograms: list[tuple]) -> tuple[np.ndarray, ...]:
     return cells[order[starts]], *(np.add.reduceat(each[order], starts) for each in amounts)
 
 
-def _judge(trees: _Trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the tasks' histograms, a few at a time, and choose each bundle's splits."""
-    waiting = defaultdict(list)
+    trees, waiting = shared.value, defaultdict(list)
     for batch in batches:
         for bundle, arrays in zip(batch["bundle"].to_pylist(), batch["arrays"], strict=True):
             waiting[bundle].append(pickle.loads(arrays.as_buffer()))
@@ -265,9 +295,8 @@ def _best_splits(
     return trial, node, np.where(splits, feature, LEAF), last_left_bin, mean, left, right
 
 
-def _add_trees(
-    trees: _Trees, steps: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _add_trees(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees, steps = shared.value
     for points in batches:
         binned, predictions = trees.binned(points), _predictions(points).copy()
         for trial, (settings, _) in enumerate(trees.trials):

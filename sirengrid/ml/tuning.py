@@ -66,7 +66,7 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel | None, search: Se
     points = tallies.groupBy(*FEATURES).agg(F.sort_array(F.collect_list(calls)).alias("calls"))
     features = vector_to_array("features").alias("features")
     points, n_points, _ = measure(encoder.transform(points).select(features, "calls"))
-    n_tasks = math.ceil(math.sqrt(n_points) / ROOT_POINTS_PER_TASK)
+    n_tasks = _n_tasks(n_points)
     points = materialize(points.repartition(n_tasks, "features").sortWithinPartitions("features"))
 
     trials = [Trial(settings, fold) for fold in folds for settings in search.candidates]
@@ -87,6 +87,11 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel | None, search: Se
     }
 
 
+def _n_tasks(n_points: int) -> int:
+    """A power of two, so that a pass seldom waits for a last wave that leaves most cores idle."""
+    return 2 ** max(round(math.log2(math.sqrt(n_points) / ROOT_POINTS_PER_TASK)), 0)
+
+
 def best_settings(scores: Scores) -> TreeSettings:
     """The candidate with the lowest error; the earliest wins a tie, or where none has a score."""
     return min(scores, key=lambda settings: scores[settings] or 0.0)
