@@ -35,13 +35,13 @@ SPANS = "array<struct<start: bigint, end: bigint, first_doc_id: bigint, first_st
 class Units:
     """What counts as a unit: each 'line' or each 'paragraph', and runs of words.
 
-    One with fewer than `min_chars` characters of words repeats by chance, and is none. The runs
+    Every one that has a word counts, unless `min_chars` is set to spare shorter ones. The runs
     are half as long as `passage_words`, and so dense that every repeated passage of that many words
     holds one. What stays of such a passage is at most a run at each end. None turns runs off.
     """
 
     kind: str = "line"
-    min_chars: int = 40
+    min_chars: int = 0
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:

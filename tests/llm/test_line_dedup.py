@@ -18,7 +18,7 @@ def one_pass(rows):
         kept, removed, start = "", [], 0
         for line in re.findall(".*\n|.+", text):
             words = " ".join(re.findall(r"[^\W_]+", line.lower()))
-            if len(words) >= 40 and first_at.setdefault(words, (doc_id, start)) != (doc_id, start):
+            if words and first_at.setdefault(words, (doc_id, start)) != (doc_id, start):
                 removed.append((start, start + len(line), *first_at[words]))
             else:
                 kept += line
@@ -40,6 +40,14 @@ def test_a_line_in_most_documents_and_a_very_long_document(spark):
         assert_same_rows(found, one_pass(rows))
 
 
+def test_short_lines_go_whether_many_documents_share_them_or_two(spark):
+    rows = [(n, f"page {n}\n---\nAll rights reserved.") for n in range(50)]
+    rows += [(50, "Ok\nx"), (51, "ok!\ny\nY")]
+    expected = [rows[0], *((n, f"page {n}\n---\n") for n in range(1, 50)), rows[50], (51, "y\n")]
+    found = remove_repeated_units(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text"), expected)
+
+
 def test_every_passage_pasted_into_a_line_is_cut_and_nothing_around_it(spark):
     draw = random.Random(19)
     passages = [prose(draw, n_words, "south") for n_words in (*[50] * 40, *range(51, 91), 20)]
