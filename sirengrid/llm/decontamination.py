@@ -1,16 +1,18 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
-space. Around each candidate, the longest common subsequence of words with the item decides, and a
+space. Since the words around a copy can outweigh it there, short runs of words are also looked up
+exactly. Around each candidate, the longest common subsequence of words with the item decides, and a
 looser match counts if the item's answer stands there too. The corpus is only scanned, never
 shuffled; the benchmark is broadcast in blocks of bounded size.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirengrid.llm.batches import Columns, map_texts, transposed
+from sirengrid.llm.batches import Columns, map_texts, ranges, slices, transposed
 from sirengrid.llm.documents import column, id_and_text, row_key
 from sirengrid.llm.latent import (
     BLOCK_WORDS,
     PASSAGE_WORDS,
     LatentSpace,
+    Passages,
     fit_latent_space,
     passages_of,
     slots_of,
 )
-from sirengrid.llm.words import plain_words
+from sirengrid.llm.words import GOLDEN, Words, mix, plain_words
 from sirengrid.operators.joins import lookup
 from sirengrid.runtime import materialize, measure
 
@@ -41,6 +44,8 @@ MATCH = (
 CLOSING_WORDS = 3
 # The cosines that a task holds at once.
 STRIP_SCORES = 2**19
+# The pairs of passages with a shared run whose vectors a task holds at once.
+STRIP_PAIRS = 2**13
 
 
 @dataclass(frozen=True)
@@ -48,10 +53,13 @@ class Leakage:
     """When a stretch of a document leaks an item.
 
     A passage is a candidate from `min_cosine` with a passage of the item, if it also reaches
-    `min_reach` of that passage's length along its direction. The item leaks if `min_overlap` of its
-    words stand there in order, or `min_overlap_with_answer` of them and its answer, or
-    `min_excerpt` of one full passage of it. Half as large a share of its rare words must be among
-    them, so that common words alone never do. Items of under `min_words` words identify nothing.
+    `min_reach` of that passage's length along its direction. It is one at any cosine if it shares
+    `min_words` consecutive words with the item, so no verbatim copy is missed.
+
+    The item leaks if `min_overlap` of its words stand there in order, or `min_overlap_with_answer`
+    of them and its answer, or `min_excerpt` of one full passage of it.
+    Half as large a share of its rare words must be among them, so that common words alone never do.
+    Items of under `min_words` words identify nothing.
     """
 
     rank: int = 128
@@ -100,10 +108,18 @@ class _Item(NamedTuple):
     answer: bytes
 
 
+class _Seeds(NamedTuple):
+    """The sorted hashes of short runs of words, and the passage in which each starts."""
+
+    hashes: np.ndarray
+    passage: np.ndarray
+
+
 class _Index(NamedTuple):
-    """A block of the benchmark: its items, and one entry in all other fields for each passage."""
+    """A block of the benchmark: its items and seeds, and in all other fields its passages."""
 
     items: list[_Item]
+    seeds: _Seeds
     item_of: np.ndarray
     start: np.ndarray
     excerpts: list[Phrase]
@@ -123,9 +139,9 @@ def find_leaks(
     """One row per input row: `doc_id`, `contaminated`, `n_items` and the `matches`.
 
     The benchmark has `item_id` and `text`. A match gives, for the item's best stretch, the share of
-    its words that `overlap`, the `cosine` that found it, the word near which it starts, and whether
-    it `has_answer`. Case and punctuation do not matter. Null and empty texts match nothing, on
-    either side, and items that are repeated in full count once.
+    its words that `overlap`, the `cosine` of its passage, the word near which it starts, and
+    whether it `has_answer`. Case and punctuation do not matter. Null and empty texts match nothing,
+    on either side, and items that are repeated in full count once.
     """
     texts = id_and_text(docs, id_column, text_column)
     leaks = _leaks(texts, benchmark, settings, answer_column)
@@ -191,7 +207,9 @@ def _build_index(block: pa.Table, space: LatentSpace, settings: Leakage) -> _Ind
     passages = passages_of(words)
     vectors = space.project(passages)
     lengths = np.linalg.norm(vectors, axis=1)
-    used = (words.counts[passages.text] >= settings.min_words) & (lengths > 0)
+    used = words.counts[passages.text] >= settings.min_words
+    hashes, passage = _seeds(words, passages, settings.min_words)
+    seeds = _Seeds(hashes, (np.cumsum(used) - 1)[passage])
     item_of, start, lengths = passages.text[used], passages.start[used], lengths[used]
     excerpts = []
     for item, first in zip(item_of, start, strict=True):
@@ -199,8 +217,49 @@ def _build_index(block: pa.Table, space: LatentSpace, settings: Leakage) -> _Ind
         excerpts.append(Phrase(whole.words[part], whole.rarity[part]))
     # A short item fills only part of a passage, which lowers the cosine even of a verbatim copy.
     filled = np.array([len(excerpt.words) for excerpt in excerpts]) / PASSAGE_WORDS
-    thresholds = settings.min_cosine * np.sqrt(filled), settings.min_reach * lengths
-    return _Index(items, item_of, start, excerpts, vectors[used] / lengths[:, None], *thresholds)
+    # A passage outside the latent space has no direction, and is found by its seeds alone.
+    min_product = np.where(lengths > 0, settings.min_reach * lengths, np.inf)
+    thresholds = settings.min_cosine * np.sqrt(filled), min_product
+    return _Index(items, seeds, item_of, start, excerpts, _directions(vectors[used]), *thresholds)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` consecutive words."""
+    rolled = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for step in range(size):
+        rolled *= GOLDEN
+        rolled += hashes[step : step + len(rolled)]
+    return mix(rolled)
+
+
+def _seeds(words: Words, passages: Passages, size: int) -> _Seeds:
+    """Every run of `size` words within a text."""
+    n_runs = np.maximum(words.counts - max(size, 1) + 1, 0)
+    starts = ranges(words.offsets[:-1], n_runs)
+    hashes = _run_hashes(words.hashes, max(size, 1))[starts]
+    origins = words.offsets[passages.text] + passages.start
+    passage = np.repeat(np.arange(len(origins)), np.diff(origins, append=len(words.hashes)))
+    order = np.argsort(hashes)
+    return _Seeds(hashes[order], passage[starts[order]])
+
+
+def _seeded(seeds: _Seeds, vectors: np.ndarray, index: _Index) -> Iterator[tuple[int, int, float]]:
+    """Every passage and benchmark passage that share a seed, with their cosine."""
+    low, high = (index.seeds.hashes.searchsorted(seeds.hashes, side) for side in ("left", "right"))
+    hits = np.column_stack([part[high > low] for part in (seeds.passage, low, high - low)])
+    passage, low, counts = np.unique(hits, axis=0).T
+    n_queries = len(index.directions)
+    for part in slices(counts, STRIP_PAIRS):
+        rows = np.repeat(passage[part], counts[part])
+        queries = index.seeds.passage[ranges(low[part], counts[part])]
+        rows, queries = np.divmod(np.unique(rows * n_queries + queries), n_queries)
+        cosines = np.einsum("ij,ij->i", _directions(vectors[rows]), index.directions[queries])
+        yield from zip(rows.tolist(), queries.tolist(), cosines.tolist(), strict=True)
 
 
 def _candidates(vectors: np.ndarray, index: _Index) -> list[tuple[int, int, float]]:
@@ -223,7 +282,9 @@ def _search(
 ) -> Columns:
     index, words = shared.value, plain_words(batch["text"])
     passages, best = passages_of(words), {}
-    for passage, query, cosine in _candidates(space.value.project(passages), index):
+    vectors, seeds = space.value.project(passages), _seeds(words, passages, settings.min_words)
+    candidates = chain(_candidates(vectors, index), _seeded(seeds, vectors, index))
+    for passage, query, cosine in candidates:
         text, number = passages.text[passage], index.item_of[query]
         item, excerpt = index.items[number], index.excerpts[query]
         start, length = int(passages.start[passage] - index.start[query]), len(item.phrase.words)

@@ -37,6 +37,18 @@ def test_verbatim_reworded_and_partial_leaks_in_several_blocks(spark):
     assert_same_rows(found.select("doc_id", "contaminated", "matches.item_id"), expected)
 
 
+def test_short_items_of_a_large_benchmark_are_found_amid_repetitive_text(spark):
+    draw = random.Random(20)
+    items = [prose(draw, 6 + n % 19) for n in range(600)]
+    # Made up for the test: one word, repeated before and after each item.
+    fillers = [f"{prose(draw, 1)} " for _ in items]
+    texts = [f"{fillers[n] * (n % 47)}{item} {fillers[n] * 30}" for n, item in enumerate(items)]
+    benchmark = small_table(spark, enumerate(items), ITEMS)
+    rows = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    n_found = sum((row.doc_id, 1.0) in [match[:2] for match in row.matches] for row in rows)
+    assert n_found == len(items)
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     draw = random.Random(12)
     question = " ".join(f"term{n}" for n in range(28))
