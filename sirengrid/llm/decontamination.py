@@ -32,7 +32,7 @@ from sirengrid.llm.latent import (
     passages_of,
     slots_of,
 )
-from sirengrid.llm.words import GOLDEN, Words, mix, plain_words
+from sirengrid.llm.words import GOLDEN, Words, mix, split_words
 from sirengrid.operators.joins import lookup
 from sirengrid.runtime import materialize, measure
 
@@ -57,9 +57,9 @@ class Leakage:
     `min_words` consecutive words with the item, so no verbatim copy is missed.
 
     The item leaks if `min_overlap` of its words stand there in order, or `min_overlap_with_answer`
-    of them and its answer, or `min_excerpt` of one full passage of it.
+    of them and its answer, or `min_excerpt` of one full passage of it, or `min_run` in a row.
     Half as large a share of its rare words must be among them, so that common words alone never do.
-    Items of under `min_words` words identify nothing.
+    Items of under `min_words` words identify nothing. A kana or Chinese character is a word.
     """
 
     rank: int = 128
@@ -70,6 +70,7 @@ class Leakage:
     min_excerpt: float = 0.8
     min_words: int = 6
     block_bytes: int = 2**21
+    min_run: int = 13
 
 
 DEFAULT_LEAKAGE = Leakage()
@@ -101,11 +102,18 @@ class Phrase:
         """The share of the phrase's squared TF-IDF weight whose words occur in a stretch."""
         return (self.rarity[np.isin(self.words, stretch)] ** 2).sum() / (self.rarity**2).sum()
 
+    def telling_runs(self, size: int) -> np.ndarray:
+        """The hashes of the runs of `size` words that carry at least half their share of weight."""
+        totals = np.concatenate(([0], np.cumsum(self.rarity**2, dtype=float)))
+        weights = totals[size:] - totals[:-size]
+        return _run_hashes(self.words, size)[2 * weights * len(self.words) >= size * totals[-1]]
+
 
 class _Item(NamedTuple):
     item_id: int | None
     phrase: Phrase
     answer: bytes
+    runs: np.ndarray
 
 
 class _Seeds(NamedTuple):
@@ -195,14 +203,14 @@ def _leaks(
 
 
 def _build_index(block: pa.Table, space: LatentSpace, settings: Leakage) -> _Index:
-    words, answers = (plain_words(block[name].combine_chunks()) for name in ("text", "answer"))
+    words, answers = (split_words(block[name].combine_chunks()) for name in ("text", "answer"))
     rarity = space.idf[slots_of(words.hashes)]
     items = []
     bounds = zip(pairwise(words.offsets), pairwise(answers.offsets), strict=True)
     for item_id, (own, stated) in zip(block["item_id"].to_pylist(), bounds, strict=True):
         phrase = Phrase(words.hashes[slice(*own)], rarity[slice(*own)])
         answer = answers.hashes[slice(*stated)].tobytes() or phrase.words[-CLOSING_WORDS:].tobytes()
-        items.append(_Item(item_id, phrase, answer))
+        items.append(_Item(item_id, phrase, answer, phrase.telling_runs(settings.min_run)))
 
     passages = passages_of(words)
     vectors = space.project(passages)
@@ -280,7 +288,7 @@ def _candidates(vectors: np.ndarray, index: _Index) -> list[tuple[int, int, floa
 def _search(
     space: Broadcast, shared: Broadcast, settings: Leakage, batch: pa.RecordBatch
 ) -> Columns:
-    index, words = shared.value, plain_words(batch["text"])
+    index, words = shared.value, split_words(batch["text"])
     passages, best = passages_of(words), {}
     vectors, seeds = space.value.project(passages), _seeds(words, passages, settings.min_words)
     candidates = chain(_candidates(vectors, index), _seeded(seeds, vectors, index))
@@ -314,4 +322,8 @@ def _judge(
         and excerpt.n_in_order(words) >= settings.min_excerpt * PASSAGE_WORDS
         and excerpt.rare_share(stretch) >= settings.min_excerpt / 2
     )
-    return (overlap, has_answer) if is_excerpt else None
+    shares_run = (
+        n_common >= settings.min_run
+        and np.isin(item.runs, _run_hashes(stretch, settings.min_run)).any()
+    )
+    return (overlap, has_answer) if is_excerpt or shares_run else None

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from sirengrid.llm.batches import Columns, in_slices, map_groups, map_partitions, offsets_of, ranges
-from sirengrid.llm.words import Words, plain_words
+from sirengrid.llm.words import Words, split_words
 from sirengrid.runtime import map_concurrently
 
 # A passage is two consecutive blocks of words, so passages overlap by half.
@@ -138,7 +138,7 @@ def _sum_over_texts(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(shape)
         for batch in in_slices(batches, _SLICE_BYTES):
-            add(totals, passages_of(plain_words(batch["text"])))
+            add(totals, passages_of(split_words(batch["text"])))
         flat, starts = totals.astype(np.float32).ravel(), range(0, totals.size, _STRIPE)
         yield list(starts), [flat[start : start + _STRIPE].tobytes() for start in starts]
 

@@ -1,5 +1,6 @@
 """Words and characters of many texts at once, as numpy arrays."""
 
+import re
 import sys
 from functools import cache
 from typing import NamedTuple
@@ -18,6 +19,12 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _ASCII_FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 
+# Kana and Chinese characters, which are written without spaces.
+_FIRST_UNSPACED = 0x3040
+_UNSPACED = re.compile(
+    "[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+
 
 class Words(NamedTuple):
     """The words of some texts: text n has `hashes[offsets[n]:offsets[n + 1]]`."""
@@ -79,6 +86,17 @@ def plain_words(texts: pa.Array) -> Words:
     return _hash_words([as_text(fold(text)).encode() for text in strings_of(texts)])
 
 
+def split_words(texts: pa.Array) -> Words:
+    """Like `plain_words`, but each kana or Chinese character is a word of its own."""
+
+    def spaced(points: np.ndarray) -> str:
+        if points.max(initial=0) < _FIRST_UNSPACED:
+            return as_text(points)
+        return _UNSPACED.sub(r" \g<0> ", as_text(points))
+
+    return _hash_words([spaced(fold(text)).encode() for text in strings_of(texts)])
+
+
 def _hash_words(texts: list[bytes]) -> Words:
     """Hash what lies between spaces, reading every word eight bytes at a time."""
     joined = b" ".join([b"", *texts, b" " * 8])

@@ -49,6 +49,27 @@ def test_short_items_of_a_large_benchmark_are_found_amid_repetitive_text(spark):
     assert n_found == len(items)
 
 
+def test_a_run_of_thirteen_words_leaks_unless_they_are_all_common(spark):
+    draw = random.Random(21)
+    items = [[f"item{n}word{at}" for at in range(55)] for n in range(43)]
+    common = " ".join(f"usual{n}" for n in range(14))
+    parts = [" ".join(item[n : n + size]) for size in (13, 12) for n, item in enumerate(items)]
+    texts = [f"{prose(draw, n)} {part} {prose(draw, 40)} {common}" for n, part in enumerate(parts)]
+    questions = [*map(" ".join, items), " ".join([common, *(f"rare{n}" for n in range(40))])]
+    benchmark = small_table(spark, enumerate(questions), ITEMS)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark).where("contaminated")
+    leaks = sorted(map(tuple, found.select("doc_id", "matches.item_id").collect()))
+    assert leaks == [(n, [n]) for n in range(43)]
+
+
+def test_items_in_scripts_without_spaces(spark):
+    # The questions and the sentences around them are made up for the test.
+    items = ["一列火车每小时行驶六十公里三小时后走了多远", "りんごが五つあり二つ食べると残りはいくつですか"]
+    rows = [(0, f"老师问{items[0]}大家都会"), (1, f"先生は{items[1]}と聞いた"), (2, "今天的火车很准时")]
+    kept = drop_contaminated(documents(spark, rows), small_table(spark, enumerate(items), ITEMS))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     draw = random.Random(12)
     question = " ".join(f"term{n}" for n in range(28))
