@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirengrid.llm.batches import Columns, map_partitions, transposed
 from sirengrid.llm.pii_patterns import Span, digits_of, iban_remainder, passes_luhn
-from sirengrid.llm.pii_segments import TITLES
+from sirengrid.llm.pii_segments import SECRET_CUES, TITLES
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -28,10 +28,11 @@ _FORMATS = {
     "national_id": "###-##-####",
     "iban": "DE00 #### #### #### #### ##|GB00 &&&& #### #### #### ##|ES00####################"
     "|FR00 #### #### #### #### #### ###|NL00&&&&##########",
-    "secret": "|".join(("^" * 32, "^" * 40, "^" * 64, "*" * 32, "<_" + "*" * 30, "&" * 20)),
-    "name": ">|> >|> >|> > >|> >->",
+    "secret": "|".join(("^" * 32, "^" * 40, "^" * 64, "*" * 32, "<_" + "*" * 30, "&" * 20))
+    + "|<<|>>",
+    "name": ">|> >|> >|> > >|> >->|> van >",
     "address": "### > Street|## > Avenue|#### > > Road|# > Lane|### > Drive|## > Boulevard"
-    "|### > St|## > Ave",
+    "|### > St|## > Ave|## rue de la >|# rue >|## avenue des >",
     None: "#|##|###|####|19##|20##|######|#.#|#.#.#|##.##|#,###,###|20##-##-##|##/##/20##|##:##"
     "|##:##:##|19##-20##|##-##|978-#-##-######-#|9##.~.7##.~|v#.##|<#|>#|&&-&& #.#|> #.#|> #"
     "|> >, > #.#|> > 20##|## > 20##|## ## ##|#.# #.# ##.#|## >|### > >|20## > >|<-##|##th"
@@ -45,12 +46,18 @@ _CUES = {
     "phone": "|||call |Tel. |phone: |tel:",
     "national_id": "||SSN |SSN: ",
     "iban": "||IBAN |IBAN: |account ",
-    "secret": "token = \"|token: |api_key=|secret = '|password: |Bearer |key = \"|TOKEN=",
-    "name": "|".join([*(f"{title}{dot} " for title in TITLES for dot in ("", ".")), "my name is "]),
+    "secret": "token = \"|token: |api_key=|secret = '|password: |Bearer |key = \"|TOKEN="
+    "|password=",
+    "name": "|".join([*(f"{title}{dot} " for title in TITLES for dot in ("", ".")), "my name is "])
+    + "|Contact |contact |Dear " * 2,
     "address": "||at |lives at |Address: ",
     None: "||||version |Version |page |in |order |$|No. |ISBN |chapter ",
 }
 _HARMLESS_DIGESTS = ("commit ", "sha1 ", "checksum: ", "revision ", "md5 ", "hash ")
+_HARMLESS_CAPITALS = (
+    "> >|> >|> > >|> > > > >|&&& > > >|<. > >|<.\n> >|Contact Us|Dear Customer|# ms. >|name. >"
+    "|contact. >"
+)
 _SEPARATORS = (" ", " ", " ", " ", ", ", ". ", "\n", " | ", "! ", "; ", '" ')
 _COMMON_WORDS = "the of and to in is for with at on de la le et der die und en el que".split()
 _ALPHABETS = {
@@ -79,10 +86,19 @@ def example(draw: random.Random) -> tuple[str, list[Span]]:
         cue, value = draw.choice(_CUES[kind].split("|")), _value(draw, kind)
         if kind == "secret" and draw.random() < 0.3:
             kind, cue = None, draw.choice(_HARMLESS_DIGESTS)
+        elif kind == "name" and draw.random() < 0.15:
+            cue, value = cue.upper(), value.upper()
+        elif kind is None and draw.random() < 0.2:
+            cue = draw.choice(SECRET_CUES) + draw.choice((" ", " ", " is ", ". ", ", "))
+            value = _filler(draw, 1).strip()
+        elif kind is None and draw.random() < 0.35:
+            cue, value = "", _written(draw, draw.choice(_HARMLESS_CAPITALS.split("|")))
         text += cue + value
         if kind:
             spans.append(Span(kind, len(text) - len(value), len(text)))
         text += draw.choice(_SEPARATORS)
+        if kind == "name" and draw.random() < 0.2:
+            break
         if kind == "name" or draw.random() < 0.7:
             text += f"{draw.choice([draw.choice(_COMMON_WORDS), _word(draw)])} "
         text += _filler(draw, draw.randint(0, 2))
@@ -106,9 +122,13 @@ def _symbol(draw: random.Random, symbol: str) -> str:
     return draw.choice(_ALPHABETS.get(symbol, symbol))
 
 
+def _written(draw: random.Random, form: str) -> str:
+    return "".join(_symbol(draw, symbol) for symbol in form)
+
+
 def _value(draw: random.Random, kind: str | None) -> str:
     """Half of the card numbers keep a wrong check digit, since a mistyped one is still private."""
-    value = "".join(_symbol(draw, symbol) for symbol in draw.choice(_FORMATS[kind].split("|")))
+    value = _written(draw, draw.choice(_FORMATS[kind].split("|")))
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
     if kind == "card" and draw.random() < 0.5:

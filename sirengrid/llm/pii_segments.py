@@ -1,13 +1,14 @@
 """The candidate segments of a text for personal data, and the features of each whole segment.
 
-An entity has at most `LONGEST_ENTITY` tokens on one line. None is a plain lower-case word, and one
-is an anchor: it has a digit or an @, or follows a title. All other text can only be outside, so the
-field falls apart into short independent runs, and prose costs no more than one search for anchors.
+An entity has at most `LONGEST_ENTITY` tokens on one line. One is an anchor: it has a digit or an @,
+follows a cue word, or is one of several capitalized words in a row. Other lower-case words can
+stand inside it, but not at its ends. All other text can only be outside, so the field falls apart
+into short independent runs, and prose costs no more than one search for anchors.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from sirengrid.llm.pii_patterns import digits_of, iban_remainder, pattern_spans
 from sirengrid.llm.segment_crf import Run, Segment
@@ -16,7 +17,16 @@ LONGEST_ENTITY = 8
 
 # Words that announce a person's name.
 TITLES = ("Mr", "Mrs", "Ms", "Mx", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Name")
-ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES)}|name is)\b"
+ADDRESSING = ("contact", "dear")
+NAME_CUES = (*(title.lower() for title in TITLES), *ADDRESSING)
+# Words that announce a secret, also at the end of a name such as "api_key".
+SECRET_CUES = ("password", "passphrase", "passwd", "pwd", "secret", "token", "key", "bearer")
+
+_CAPITALS = "".join(filter(str.isupper, map(chr, range(2**16))))
+ANCHOR = (
+    rf"[0-9@]|[\[(]at[\])]|(?:\b|_)(?i:{'|'.join(NAME_CUES + SECRET_CUES)})\b"
+    rf"|[{_CAPITALS}][^\s{_CAPITALS}]* [{_CAPITALS}]"
+)
 
 _CONTEXT_CHARS = 100
 _ANCHORS = re.compile(ANCHOR)
@@ -45,12 +55,17 @@ def runs_of(text: str) -> Iterator[tuple[list[tuple[int, int]], Run]]:
         tokens = list(_TOKEN.finditer(text, start, end))
         words = ["", "", *(token[0] for token in tokens), ""]
         is_anchor = [_is_anchor(*words[at : at + 3]) for at in range(len(tokens))]
-        can_belong = [is_anchor[at] or token[0][0].isupper() for at, token in enumerate(tokens)]
+        is_capital = [token[0][0].isupper() for token in tokens]
+        spans = [token.span() for token in tokens]
+        for at in range(1, len(tokens)):
+            if is_capital[at - 1] and is_capital[at] and _is_joined(text, spans, at):
+                is_anchor[at - 1] = is_anchor[at] = True
+        can_belong = _bridged(text, spans, list(map(max, is_anchor, is_capital)))
         for belongs, members in groupby(range(len(tokens)), can_belong.__getitem__):
             first, *rest = members
             stop = first + len(rest) + 1
             if belongs and any(is_anchor[first:stop]):
-                places = [token.span() for token in tokens[first:stop]]
+                places = spans[first:stop]
                 segments = _segments(text, places, words[first : stop + 3], is_anchor[first:stop])
                 yield places, Run(len(places), segments)
 
@@ -70,20 +85,46 @@ def _surroundings(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _is_anchor(earlier: str, previous: str, word: str) -> bool:
-    is_announced = previous in TITLES or (earlier, previous) == ("name", "is")
-    return bool(_ANCHOR_TOKEN.search(word)) or (is_announced and word[0].isupper())
+    earlier, previous = earlier.lower(), previous.lower()
+    is_name = previous in NAME_CUES or (earlier, previous) == ("name", "is")
+    cue = earlier if previous == "is" else previous
+    is_secret = cue.replace("-", "_").rpartition("_")[2] in SECRET_CUES
+    return bool(_ANCHOR_TOKEN.search(word)) or is_secret or (is_name and word[0].isupper())
+
+
+def _announcement(earlier: str, previous: str, word: str) -> str:
+    """How the words before one say that it begins a name, if they do. "5 ms" holds no title."""
+    if previous in TITLES or ((previous + word).isupper() and previous.title() in TITLES):
+        return "title"
+    is_addressed = previous.lower() in ADDRESSING or f"{earlier} {previous}".lower() == "name is"
+    return "phrase" if is_addressed else ""
+
+
+def _bridged(text: str, places: list[tuple[int, int]], can_end: list[bool]) -> list[bool]:
+    """The tokens that can end an entity, and those between two that one entity could hold."""
+    can_belong = can_end.copy()
+    for left, right in pairwise(at for at, ends in enumerate(can_end) if ends):
+        if 1 < right - left < LONGEST_ENTITY and all(
+            _is_joined(text, places, at + 1) for at in range(left, right)
+        ):
+            can_belong[left:right] = [True] * (right - left)
+    return can_belong
 
 
 def _segments(
     text: str, places: list[tuple[int, int]], words: list[str], is_anchor: list[bool]
 ) -> Iterator[Segment]:
     """`words` has two words before the run's own, and one after."""
+    can_end = [anchors or words[at + 2][0].isupper() for at, anchors in enumerate(is_anchor)]
+    announced = [_announcement(*words[at : at + 3]) for at in range(len(places))]
     words = [_shape(word)[1] if _ANCHOR_TOKEN.search(word) else word.lower() for word in words]
     joined = [_is_joined(text, places, token) for token in range(len(places) + 1)]
+    continues = [joins and can_end[at - 1] and can_end[at] for at, joins in enumerate(joined)]
     for end in range(1, len(places) + 1):
         for start in range(end - 1, max(end - LONGEST_ENTITY, 0) - 1, -1):
-            if any(is_anchor[start:end]):
+            if can_end[start] and can_end[end - 1] and any(is_anchor[start:end]):
                 low, high = places[start][0], places[end - 1][1]
+                lead = _NOT_MARKS.sub("", text[max(low - 3, 0) : low])
                 context = [
                     f"tokens={end - start}",
                     f"earlier={words[start]}",
@@ -91,9 +132,15 @@ def _segments(
                     f"first={words[start + 2]}",
                     f"last={words[end + 1]}",
                     f"next={words[end + 2]}",
-                    f"lead={_NOT_MARKS.sub('', text[max(low - 3, 0) : low])}",
-                    f"continues={joined[start]},{joined[end]}",
+                    f"lead={lead}",
+                    f"continues={continues[start]},{continues[end]}",
+                    f"cue={words[start + 1]},{lead}",
+                    f"announced={announced[start]},{lead}",
+                    f"is_announced={bool(announced[start])},{text[low].isupper()}",
                 ]
+                inner = [f"inner={words[at + 2]}" for at in range(start, end) if not can_end[at]]
+                if inner:
+                    context += ["has_inner", *inner]
                 yield Segment(start, end, context + _content_features(text[low:high]))
             if not joined[start]:
                 break

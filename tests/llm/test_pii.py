@@ -14,10 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sirengrid.llm.pii import fit_pii_model, model_spans, pii_spans, redacted
-from sirengrid.llm.pii_examples import example, generated_examples
+from sirengrid.llm.pii_examples import EXAMPLE_SCHEMA, example, generated_examples
 from sirengrid.llm.pii_patterns import pattern_spans
 from sirengrid.llm.queries import personal_data
 from sirengrid.llm.segment_crf import Run, Segment, SegmentCRF
+from sirengrid.runtime import small_table
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows
 
@@ -118,6 +119,28 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, model):
     assert_same_rows(masked, enumerate([*MASKED.values(), *HARMLESS]))
 
 
+def test_names_secrets_and_addresses_without_a_digit_or_capital_in_each_word(spark, model):
+    cases = {
+        "Contact John Smith": "Contact [NAME]",
+        "ask DR. SMITH about it": "ask DR. [NAME] about it",
+        "password: correcthorse": "password: [SECRET]",
+        "lives at 12 rue de la Paix": "lives at [ADDRESS]",
+    }
+    harmless = ["the key to the secret garden", "a password is required", "the Apache License"]
+    docs = documents(spark, enumerate([*cases, *harmless]))
+    masked = docs.select("doc_id", redacted(spark, model, F.col("text")))
+    assert_same_rows(masked, enumerate([*cases.values(), *harmless]))
+
+
+def test_own_examples_can_teach_names_that_no_cue_announces(spark):
+    names = [f"Ann{'e' * (n % 3)} Made{'up' * n}" for n in range(30)]
+    rows = [(f"we met {name} there", [("name", 7, 7 + len(name))]) for name in names]
+    fitted = fit_pii_model(small_table(spark, rows, EXAMPLE_SCHEMA), n_shards=1)
+    docs = documents(spark, [(1, "we met Émile Ångström there")])
+    masked = docs.select(redacted(spark, fitted, F.col("text")))
+    assert_same_rows(masked, [("we met [NAME] there",)])
+
+
 def test_very_long_runs_take_linear_time(spark, model):
     runs = ["a" * 300_000 + "@", "7" * 300_000, "1 " * 3000, "+1" + " " * 300_000, "a." * 100_000]
     docs = documents(spark, [(None, f"{run}\n; mail a@b.example") for run in runs])
