@@ -2,36 +2,35 @@
 
 MLlib makes one pass for each level of each tree of each fit, so a full search takes tens of
 thousands. Here one pass grows a level for all fits at once. Each task sums the split histograms of
-its own points, the histograms are added up and judged on the executors, and only the chosen splits
+its own blocks, the histograms are added up and judged on the executors, and only the chosen splits
 come back. The trees follow MLlib's rules for squared loss, so that a trial predicts its final fit.
 """
 
+import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from dataclasses import dataclass, replace
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from sirengrid.ml.clustering import SEED
-from sirengrid.ml.features import WEIGHT
 from sirengrid.ml.model import N_TREES, STEP_SIZE, TreeSettings
+from sirengrid.ml.samples import Edges, Sample, bin_edges, sample_blocks
 from sirengrid.runtime import materialize, ship_library, spare_loaded_libraries
 
 # The trials whose histograms travel and are judged together.
 TRIALS_PER_BUNDLE = 8
 HISTOGRAMS_AT_ONCE = 8
-# The trials of a fold share a few samples: one for each subsampling rate and number of bins.
-SAMPLES_AT_ONCE = 4
+# The most combinations of bins that a node counts in one table.
+JOINT_CELLS = 2048
 
 _MESSAGES = StructType().add("bundle", IntegerType()).add("arrays", BinaryType())
 
@@ -46,16 +45,23 @@ class Trial(NamedTuple):
     settings: TreeSettings
     fold: int
 
+    @property
+    def sample(self) -> Sample:
+        """The sample that the trial learns from."""
+        return Sample(self.settings.max_bins, self.settings.subsampling_rate, self.fold)
+
 
 @dataclass(frozen=True)
 class _Trees:
     """The tree that each trial is growing. Node 1 is the root; node n has children 2n and 2n + 1.
 
-    A point goes left if its bin of the node's `feature` is at most the node's `last_left_bin`.
+    A row goes left if its bin of the node's `feature` is at most the node's `last_left_bin`.
+    `columns` names, for each sample, the trial whose predictions lie in each column of its blocks.
     """
 
     trials: Sequence[Trial]
-    edges: dict[int, list[np.ndarray]]
+    columns: Sequence[dict[str, int]]
+    edges: Edges
     number: int
     feature: np.ndarray
     last_left_bin: np.ndarray
@@ -76,48 +82,67 @@ class _Trees:
         may_deepen = np.array([[trial.settings.max_depth > self.level] for trial in self.trials])
         return may_deepen & has_parent if self.level else may_deepen
 
-    def route(self, trial: int, bins: np.ndarray) -> np.ndarray:
-        """The node at which each point ends, given as a column of `bins`."""
-        n_points, is_split = bins.shape[1], self.feature[trial] != LEAF
-        starts = self.feature[trial].astype(np.intp) * n_points
-        # A leaf sends all its points left, to itself.
-        left_children = np.arange(len(is_split)) * (1 + is_split)
-        last_left_bins = np.where(is_split, self.last_left_bin[trial], np.intp(max(self.edges)))
-        nodes, points = np.ones(n_points, np.intp), np.arange(n_points)
-        for _ in range(min(self.level, self.trials[trial].settings.max_depth)):
-            goes_right = bins.take(starts.take(nodes) + points) > last_left_bins.take(nodes)
-            nodes = left_children.take(nodes) + goes_right
-        return nodes
-
-    def binned(self, points: pa.RecordBatch) -> dict[int, np.ndarray]:
-        """The bins of the points' features, one row per feature, for each number of bins."""
-        values = np.asarray(points["features"].flatten()).reshape(len(points), -1).T
-        return {
-            n_bins: np.stack(list(map(np.searchsorted, edges, values)))
-            for n_bins, edges in self.edges.items()
-        }
-
-
-def with_predictions(points: DataFrame, trials: Sequence[Trial], n_tasks: int) -> DataFrame:
-    """Boost every trial, and add its prediction for each point to the array `predictions`.
+    def route(self, trial: int, above: np.ndarray, n_rows: int) -> np.ndarray:
+        """Each row's place among the nodes of the deepest level. A leaf sends all its rows left.
+
+        The rows of a node are a bitmap, which one of the bitmaps `above` splits 64 rows at a time.
+        """
+        feature, last_left_bin = self.feature[trial], self.last_left_bin[trial]
+        nodes, members = np.ones(1, np.intp), ~np.zeros_like(above[0, :1])
+        places = np.zeros(n_rows, np.min_scalar_type(2**self.level))
+        for level in range(1, self.level + 1):
+            is_split = feature[nodes] != LEAF
+            nodes, members = nodes[is_split], members[is_split]
+            right = members & above[feature[nodes], last_left_bin[nodes]]
+            places *= 2
+            places += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=n_rows)
+            if level < self.level:
+                nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
+                members = np.concatenate([members ^ right, right])
+        return places
+
+
+def held_out_errors(points: DataFrame, trials: Sequence[Trial], n_cores: int) -> dict[Trial, float]:
+    """Boost every trial, and measure its RMSE on the fold that it never saw.
 
     The materialized `points` have an array of `features`, and `calls`, which lists `fold`, `label`
     and `n_calls`. Each tree draws a point's calls binomially, as sampling single calls would.
     """
-    ship_library(points.sparkSession)
-    edges = _bin_edges(points, {trial.settings.max_bins for trial in trials})
-    points = points.withColumn("predictions", F.array_repeat(F.lit(0.0), len(trials)))
+    spark = points.sparkSession
+    ship_library(spark)
+    samples = sorted({trial.sample for trial in trials})
+    edges = bin_edges(points, {sample.max_bins for sample in samples})
+    # The trials of a block have a column each, so that a pass leaves the finished ones out.
+    columns = [{} for _ in samples]
+    for number, trial in enumerate(trials):
+        own = columns[samples.index(trial.sample)]
+        own[f"predictions_{len(own)}"] = number
+    blocks = sample_blocks(points, edges, samples, N_TREES, n_cores)
+    blocks = blocks.withColumns({name: F.lit(b"") for own in columns for name in own})
+
     for number in range(N_TREES):
         no_splits = np.full((len(trials), 1), LEAF, np.int16)
-        trees = _Trees(trials, edges, number, no_splits, no_splits)
+        trees = _Trees(trials, columns, edges, number, no_splits, no_splits)
         values = np.zeros((len(trials), 2))
-        while trees.level == 0 or trees.is_open.any():
-            trees, values = _grow_level(points, trees, values, n_tasks)
+        drawn = blocks.withColumn("drawn", F.col("draws")[0]).drop("draws", "held_out").persist()
+        try:
+            while trees.level == 0 or trees.is_open.any():
+                trees, values = _grow_level(drawn, trees, values, n_cores)
+        finally:
+            drawn.unpersist()
         # The first tree fits the labels, and later ones the gradient: twice the residual.
-        steps = values * (2 * STEP_SIZE if number else 1)
-        with _lent(points.sparkSession, (trees, steps)) as shared:
-            points = materialize(points.mapInArrow(partial(_add_trees, shared), points.schema))
-    return points
+        steps = values[:, 2**trees.level :] * (2 * STEP_SIZE if number else 1)
+        with _lent(spark, (trees, steps)) as shared:
+            blocks = blocks.withColumn("draws", F.slice("draws", 2, N_TREES))
+            blocks = materialize(blocks.mapInArrow(partial(_add_trees, shared), blocks.schema))
+
+    errors = (
+        blocks.mapInArrow(partial(_squared_errors, columns), "trial long, total double, n double")
+        .groupBy("trial")
+        .sum("total", "n")
+        .collect()
+    )
+    return {trials[number]: math.sqrt(total / n) for number, total, n in errors}
 
 
 @contextmanager
@@ -133,62 +158,56 @@ def _lent(spark: SparkSession, trees: object) -> Iterator[Broadcast]:
         shared.destroy()
 
 
-def _bin_edges(points: DataFrame, sizes: set[int]) -> dict[int, list[np.ndarray]]:
-    """Cut each feature at the quantiles of its calls. Calendar and grid bound its values."""
-    n_calls = F.aggregate(F.col(f"calls.{WEIGHT}"), F.lit(0.0), lambda total, n: total + n)
-    values = points.select(n_calls.alias("n"), F.posexplode("features").alias("feature", "value"))
-    counts = values.groupBy("feature", "value").sum("n").toArrow().to_pandas().sort_values("value")
-    edges = {n_bins: [] for n_bins in sizes}
-    for _, own in counts.groupby("feature"):
-        value, n = own["value"].to_numpy(), own["sum(n)"].to_numpy()
-        midpoints, shares = (value[1:] + value[:-1]) / 2, (np.cumsum(n) - n / 2) / n.sum()
-        for n_bins, found in edges.items():
-            is_edge = (np.diff(np.floor(shares * n_bins)) > 0) | (len(value) <= n_bins)
-            found.append(midpoints[is_edge])
-    return edges
-
-
 def _grow_level(
-    points: DataFrame, trees: _Trees, values: np.ndarray, n_tasks: int
+    blocks: DataFrame, trees: _Trees, values: np.ndarray, n_cores: int
 ) -> tuple[_Trees, np.ndarray]:
     """One pass: the trees with one more level, and the mean residual of all their nodes."""
-    with _lent(points.sparkSession, trees) as shared:
+    is_growing = _nodes_to_judge(trees).any(axis=1)
+    needed = {name for own in trees.columns for name in own if is_growing[own[name]]}
+    n_judges = min(n_cores, math.ceil(len(trees.trials) / TRIALS_PER_BUNDLE))
+    with _lent(blocks.sparkSession, trees) as shared:
         judged = (
-            points.mapInArrow(partial(_histograms, shared), _MESSAGES)
-            .repartitionById(n_tasks, "bundle")
+            blocks.select("sample", "n_rows", "bins", "drawn", *sorted(needed))
+            .mapInArrow(partial(_histograms, shared), _MESSAGES)
+            .repartitionById(n_judges, "bundle")
             .mapInArrow(partial(_judge, shared), _MESSAGES)
             .collect()
         )
-    feature, last_left_bin, values = (
+    feature, last_left_bin = (
         np.hstack([table, np.full_like(table, LEAF)])
-        for table in (trees.feature, trees.last_left_bin, values)
+        for table in (trees.feature, trees.last_left_bin)
     )
+    # A leaf hands its mean down, so that the deepest level has a value for every row.
+    values = np.hstack([values, values[:, 2**trees.level :].repeat(2, axis=1)])
     for _, splits in judged:
         trial, node, *found = pickle.loads(splits)
-        feature[trial, node], last_left_bin[trial, node], *means = found
-        values[trial, node], values[trial, 2 * node], values[trial, 2 * node + 1] = means
-    return _Trees(trees.trials, trees.edges, trees.number, feature, last_left_bin), values
-
-
-def _predictions(points: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(points["predictions"].flatten()).reshape(len(points), -1)
-
-
-def _drawn_calls(points: pa.RecordBatch, trees: _Trees) -> dict[tuple[float, int], tuple]:
-    """For each rate and left-out fold: the points with drawn calls, their number and label sum."""
-    calls, point = points["calls"].flatten(), np.asarray(pc.list_parent_indices(points["calls"]))
-    folds, labels, counts = (np.asarray(calls.field(name)) for name in ("fold", "label", WEIGHT))
-    # The first point tells batches apart, and is the same when a lost task is repeated.
-    seed = [SEED, trees.number, *np.asarray(points["features"][0].values).view(np.uint32)]
-    drawn = {}
-    for rate in {trial.settings.subsampling_rate for trial in trees.trials}:
-        sample = np.random.default_rng(seed).binomial(counts, rate)
-        for fold in {trial.fold for trial in trees.trials}:
-            training = sample * (folds != fold)
-            weights, sums = np.bincount(point, training), np.bincount(point, training * labels)
-            rows = np.flatnonzero(weights)
-            drawn[rate, fold] = rows, weights[rows], sums[rows]
-    return drawn
+        feature[trial, node], last_left_bin[trial, node], mean, left, right = found
+        values[trial, 2 * node] = np.where(feature[trial, node] == LEAF, mean, left)
+        values[trial, 2 * node + 1] = right
+    return replace(trees, feature=feature, last_left_bin=last_left_bin), values
+
+
+def _unpacked(
+    blocks: pa.RecordBatch, columns: Sequence[dict[str, int]], *names: str
+) -> Iterator[tuple]:
+    """For each block, its trials' predictions, which start at 0, and the named columns' arrays."""
+    sizes = zip(blocks["sample"].to_pylist(), blocks["n_rows"].to_pylist(), strict=True)
+    for block, (sample, n_rows) in enumerate(sizes):
+        predictions = {}
+        for name, trial in columns[sample].items():
+            if name in blocks.schema.names:
+                stored = blocks[name][block].as_buffer()
+                predictions[trial] = np.frombuffer(stored) if len(stored) else np.zeros(n_rows)
+        yield predictions, *(pickle.loads(blocks[name][block].as_buffer()) for name in names)
+
+
+def _rows_above(bins: np.ndarray, n_bins: int) -> np.ndarray:
+    """For each feature and bin, a bitmap of the rows that lie in a higher bin."""
+    above = np.zeros((len(bins), n_bins, math.ceil(bins.shape[1] / 64)), np.uint64)
+    for bitmaps, line in zip(above.view(np.uint8), bins, strict=True):
+        packed = np.packbits(line > np.arange(line.max(), dtype=line.dtype)[:, None], axis=1)
+        bitmaps[: len(packed), : packed.shape[1]] = packed
+    return above
 
 
 def _nodes_to_judge(trees: _Trees) -> np.ndarray:
@@ -203,38 +222,81 @@ def _messages(arrays_by_bundle: dict[int, tuple]) -> pa.RecordBatch:
     return pa.record_batch(columns, _MESSAGES.names)
 
 
+class _Histogram:
+    """The calls and residuals of one trial's nodes, as the two parts of complex numbers.
+
+    Adding a row to a table is the costly step. While nodes are few, a table therefore counts the
+    combined bins of several features, and is summed down to each of them at the end.
+    """
+
+    def __init__(self, edges: list[np.ndarray], n_nodes: int, n_rows: int) -> None:
+        limit, groups = min(JOINT_CELLS, n_rows // n_nodes), []
+        for feature in sorted(range(len(edges)), key=lambda feature: -len(edges[feature])):
+            size = len(edges[feature]) + 1
+            group = next((own for own in groups if math.prod(own.values()) * size <= limit), None)
+            if group is None:
+                groups.append(group := {})
+            group[feature] = size
+        # Rows in leaves go to a spare last node.
+        self.tables = {
+            tuple(group.items()): np.zeros((n_nodes + 1, *group.values()), complex)
+            for group in groups
+        }
+
+    def add(
+        self, nodes: np.ndarray, combined: Callable, amounts: np.ndarray, rows: np.ndarray | slice
+    ) -> None:
+        nodes, amounts = nodes[rows], amounts[rows]
+        for group, table in self.tables.items():
+            np.add.at(table.reshape(-1), nodes * table[0].size + combined(group)[rows], amounts)
+
+    def by_cell(self, n_features: int, n_bins: int) -> np.ndarray:
+        n_nodes = len(next(iter(self.tables.values()))) - 1
+        cells = np.zeros((n_nodes, n_features, n_bins), complex)
+        for group, table in self.tables.items():
+            for axis, (feature, size) in enumerate(group, start=1):
+                cells[:, feature, :size] = np.einsum(table[:-1], range(table.ndim), [0, axis])
+        return cells.ravel()
+
+
+def _combined_bins(bins: np.ndarray, group: tuple[tuple[int, int], ...]) -> np.ndarray:
+    """Each row's place in a table over some features, each given with its number of bins."""
+    places = np.zeros(bins.shape[1], np.uint32)
+    for feature, size in group:
+        places *= size
+        places += bins[feature]
+    return places.astype(np.intp)
+
+
 def _histograms(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The calls and the residual sum in each occupied cell: a trial's node, feature and bin."""
-    if not (batches := list(batches)):
-        return
-    trees = shared.value
-    points, is_open = pa.concat_batches(batches), _nodes_to_judge(trees)
-    binned, drawn = trees.binned(points), _drawn_calls(points, trees)
-    predictions, (n_features, n_bins) = _predictions(points), trees.cells
-    per_node, found = n_features * n_bins, defaultdict(list)
-
-    @lru_cache(SAMPLES_AT_ONCE)
-    def sample(rate: float, fold: int, max_bins: int) -> tuple[np.ndarray, ...]:
-        """The drawn points' bins, their cells within a node, and their calls for each feature."""
-        rows, weights, _ = drawn[rate, fold]
-        bins = binned[max_bins].take(rows, axis=1)
-        return bins, bins + np.arange(0, per_node, n_bins)[:, None], np.tile(weights, n_features)
-
-    for trial in np.flatnonzero(is_open.any(axis=1)).tolist():
-        settings, fold = trees.trials[trial]
-        rows, weights, sums = drawn[settings.subsampling_rate, fold]
-        bins, cells, calls = sample(settings.subsampling_rate, fold, settings.max_bins)
-        # Each open node has cells of its own. Points in leaves share spare ones, which are cut off.
-        open_nodes = np.flatnonzero(is_open[trial]) + 2**trees.level
-        n_cells = per_node * len(open_nodes)
-        node_starts = np.full(2 * 2**trees.level, n_cells)
-        node_starts[open_nodes] = np.arange(0, n_cells, per_node)
-        cells = (cells + node_starts.take(trees.route(trial, bins))).ravel()
-        residuals = np.tile(sums - weights * predictions[rows, trial], n_features)
-        n_calls, residuals = np.bincount(cells, calls)[:n_cells], np.bincount(cells, residuals)
-        cells, bundle = np.flatnonzero(n_calls > 0), trial // TRIALS_PER_BUNDLE
-        first_cell = per_node * np.count_nonzero(is_open[bundle * TRIALS_PER_BUNDLE : trial])
-        found[bundle].append((np.int32(cells + first_cell), n_calls[cells], residuals[cells]))
+    trees, histograms = shared.value, {}
+    is_open, (n_features, n_bins) = _nodes_to_judge(trees), trees.cells
+    n_open = is_open.sum(axis=1)
+    node_numbers = np.where(is_open, is_open.cumsum(axis=1) - 1, n_open[:, None])
+    blocks = (block for own in batches for block in _unpacked(own, trees.columns, "bins", "drawn"))
+    for predictions, bins, drawn in blocks:
+        if not (growing := [trial for trial in predictions if n_open[trial]]):
+            continue
+        above, combined = _rows_above(bins, n_bins), cache(partial(_combined_bins, bins))
+        weights, sums = np.array(drawn, float)
+        n_rows, amounts = len(weights), weights.astype(complex)
+        for trial in growing:
+            if trial not in histograms:
+                edges = trees.edges[trees.trials[trial].settings.max_bins]
+                histograms[trial] = _Histogram(edges, n_open[trial], n_rows)
+            nodes = node_numbers[trial].take(trees.route(trial, above, n_rows))
+            counts = nodes < n_open[trial]
+            rows = np.flatnonzero(counts) if 2 * np.count_nonzero(counts) < n_rows else slice(None)
+            np.subtract(sums, weights * predictions[trial], out=amounts.imag)
+            histograms[trial].add(nodes, combined, amounts, rows)
+
+    found = defaultdict(list)
+    for trial, histogram in histograms.items():
+        total = histogram.by_cell(n_features, n_bins)
+        cells, bundle = np.flatnonzero(total.real > 0), trial // TRIALS_PER_BUNDLE
+        first_cell = n_features * n_bins * n_open[bundle * TRIALS_PER_BUNDLE : trial].sum()
+        found[bundle].append((np.int32(cells + first_cell), total.real[cells], total.imag[cells]))
     yield _messages({bundle: _joined(parts) for bundle, parts in found.items()})
 
 
@@ -297,10 +359,24 @@ def _best_splits(
 
 def _add_trees(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trees, steps = shared.value
-    for points in batches:
-        binned, predictions = trees.binned(points), _predictions(points).copy()
-        for trial, (settings, _) in enumerate(trees.trials):
-            predictions[:, trial] += steps[trial, trees.route(trial, binned[settings.max_bins])]
-        lists = pa.FixedSizeListArray.from_arrays(predictions.ravel(), len(trees.trials))
-        field = points.schema.field("predictions")
-        yield points.drop_columns(field.name).append_column(field, lists.cast(field.type))
+    for blocks in batches:
+        for number, (predictions, bins) in enumerate(_unpacked(blocks, trees.columns, "bins")):
+            block, above = blocks.slice(number, 1), _rows_above(bins, trees.cells[1])
+            for name, trial in trees.columns[block["sample"][0].as_py()].items():
+                leaves = trees.route(trial, above, bins.shape[1])
+                added = (predictions[trial] + steps[trial].take(leaves)).tobytes()
+                place = block.schema.get_field_index(name)
+                block = block.set_column(place, block.schema.field(name), pa.array([added]))
+            yield block
+
+
+def _squared_errors(
+    columns: Sequence[dict[str, int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each block and trial, the sum of squared errors on the unseen calls, and their number."""
+    for blocks in batches:
+        for predictions, (n_calls, sums, spread) in _unpacked(blocks, columns, "held_out"):
+            means = sums / np.maximum(n_calls, 1)
+            totals = [spread + np.sum(n_calls * (means - own) ** 2) for own in predictions.values()]
+            sizes = [n_calls.sum(dtype=float)] * len(totals)
+            yield pa.record_batch({"trial": list(predictions), "total": totals, "n": sizes})

@@ -11,11 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirengrid.functions.statistics import rmse
 from sirengrid.ml.clustering import SEED
 from sirengrid.ml.features import FEATURES, WEIGHT
 from sirengrid.ml.model import TreeSettings
-from sirengrid.ml.trials import Trial, with_predictions
+from sirengrid.ml.trials import Trial, held_out_errors
 from sirengrid.runtime import materialize, measure, small_table
 from sirengrid.sources.schemas import MINUTES
 
@@ -24,8 +23,8 @@ SEARCH_GRID = tuple(
     starmap(TreeSettings, product((5, 10), (20, 40), (1, 10), (0.01, 0.001), (0.5, 0.75)))
 )
 
-# Every task sends histograms that must be added up, so the tasks grow only as the square root of
-# the points: one per this many in that root.
+# Every task that draws calls sends a piece to every shard of the samples, so those tasks grow only
+# as the square root of the points: one per this many in that root.
 ROOT_POINTS_PER_TASK = 25
 
 SCORES_SCHEMA = (
@@ -70,20 +69,11 @@ def cross_validate(tallies: DataFrame, encoder: PipelineModel | None, search: Se
     points = materialize(points.repartition(n_tasks, "features").sortWithinPartitions("features"))
 
     trials = [Trial(settings, fold) for fold in folds for settings in search.candidates]
-    n_candidates = len(search.candidates)
-    first_trial = (F.array_position(F.lit(folds), F.col("fold")) - 1) * n_candidates
-    unseen = F.slice("predictions", first_trial.cast("int") + 1, n_candidates)
-    errors = (
-        with_predictions(points, trials, n_tasks)
-        .select("predictions", F.inline("calls"))
-        .select("fold", "label", WEIGHT, F.posexplode(unseen).alias("candidate", "prediction"))
-        .groupBy("candidate", "fold")
-        .agg(rmse(F.col("label") - F.col("prediction"), F.col(WEIGHT)).alias("rmse"))
-        .collect()
-    )
+    n_cores = min(n_tasks, points.sparkSession.sparkContext.defaultParallelism)
+    errors = held_out_errors(points, trials, n_cores)
     return {
-        settings: fmean(row.rmse for row in errors if row.candidate == number)
-        for number, settings in enumerate(search.candidates)
+        settings: fmean(errors[Trial(settings, fold)] for fold in folds)
+        for settings in search.candidates
     }
 
 
