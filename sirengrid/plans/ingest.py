@@ -23,7 +23,15 @@ from sirengrid.plans.inputs import with_times
 from sirengrid.sources.files import Files
 from sirengrid.sources.output import open_output
 from sirengrid.sources.schemas import EXPORTS, MINUTES, SNAPSHOT_COLUMNS
-from sirengrid.sources.tables import CSV, PARQUET, export_path, read_export, read_table
+from sirengrid.sources.tables import (
+    CSV,
+    PARQUET,
+    csv_row_bytes,
+    export_path,
+    read_export,
+    read_table,
+    writer,
+)
 
 # So small an export may be read by a single task, which would write a single file.
 ONE_TASK_BYTES = 256 * 2**20
@@ -71,11 +79,12 @@ def calls_typed_load(
     out = open_output(spark, out_dir, data_dir, fmt=PARQUET)
     if csv_dir is None:
         export = read_export(spark, data_dir, "service_calls")
+        row_bytes = csv_row_bytes(export)
         n_bytes = Files(spark).size(export_path(spark, data_dir, "service_calls"))
         if n_bytes <= ONE_TASK_BYTES:
             export = export.repartition(max(2, spark.sparkContext.defaultParallelism), "row_id")
-        out.write("calls_csv", export, CSV)
         csv_dir = out.path("calls_csv")
+        writer(export, CSV, row_bytes).save(csv_dir)
     calls = read_table(spark, csv_dir, EXPORTS["service_calls"], allow_extra=False)
     typed = calls.select(
         "row_id",

@@ -45,6 +45,8 @@ class SizeLimit(NamedTuple):
 # The most that is broadcast, and that one task puts in order.
 BROADCAST_LIMIT = SizeLimit("spark.sirengrid.broadcastBytes", 128 * 2**20)
 RANGE_LIMIT = SizeLimit("spark.sirengrid.rangeBytes", 32 * 2**20)
+# A CSV file with quoted line breaks cannot be split between tasks, so none may grow large.
+CSV_FILE_LIMIT = SizeLimit("spark.sirengrid.csvFileBytes", 64 * 2**20)
 
 
 def shared_folder(spark: SparkSession) -> str:

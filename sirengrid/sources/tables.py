@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sirengrid.functions.parsing import quoted
-from sirengrid.runtime import scratch_folder, shared_folder
+from sirengrid.runtime import CSV_FILE_LIMIT, scratch_folder, shared_folder
 from sirengrid.sources.files import Files
 from sirengrid.sources.schemas import (
     ESSENTIAL_COLUMNS,
@@ -51,13 +51,16 @@ WRITE_OPTIONS = {
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        # A file with quoted line breaks cannot be split between tasks, so none may grow large.
-        "maxRecordsPerFile": 1_000_000,
     },
     PARQUET: {},
     TEXT: {},
 }
 
+# The room allowed for a CSV field that is not measured.
+FIELD_BYTES = 24
+# Rows are measured in runs of this many, so that a single long text does not shrink every file.
+ROWS_PER_RUN = 16_384
+
 # The number of salt values over which one partition of a table is spread for writing.
 PIECES_PER_PARTITION = 8
 
@@ -82,9 +85,28 @@ def _reader(spark: SparkSession, schema: StructType, fmt: str) -> DataFrameReade
     return spark.read.format(fmt).options(**read_options(spark, schema, fmt))
 
 
-def writer(rows: DataFrame, fmt: str) -> DataFrameWriter:
-    """A writer that replaces all earlier output, whatever the session's overwrite mode."""
+def csv_row_bytes(rows: DataFrame) -> int | None:
+    """About how long a CSV record is where the table is widest, in one pass; None without rows."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    # A text may need two quotes besides its separator.
+    width = F.lit(3 * len(texts) + FIELD_BYTES * (len(rows.columns) - len(texts)))
+    for name in texts:
+        width += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
+    run = F.floor(F.monotonically_increasing_id() / ROWS_PER_RUN)
+    runs = rows.select(run.alias("run"), width.alias("width")).groupBy("run")
+    sizes = runs.agg(F.sum("width").alias("n_bytes"), F.count("*").alias("n_rows"))
+    return sizes.agg(F.ceil(F.max("n_bytes") / F.max("n_rows"))).first()[0]
+
+
+def writer(rows: DataFrame, fmt: str, row_bytes: int | None = None) -> DataFrameWriter:
+    """A writer that replaces all earlier output, whatever the session's overwrite mode.
+
+    A CSV file ends near the size limit, judged by `row_bytes` or else by the number of columns.
+    """
     options = {**WRITE_OPTIONS[fmt], "partitionOverwriteMode": "static"}
+    if fmt == CSV:
+        row_bytes = row_bytes or FIELD_BYTES * len(rows.columns)
+        options["maxRecordsPerFile"] = max(CSV_FILE_LIMIT.of(rows.sparkSession) // row_bytes, 1)
     return rows.write.format(fmt).options(**options).mode("overwrite")
 
 

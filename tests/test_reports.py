@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sirengrid.operators.calls import CallRoles
 from sirengrid.operators.evaluation import LINEAR_FEATURES, least_squares
 from sirengrid.plans import demand, ingest, maps, predictions, quality, zone_trends
+from sirengrid.runtime import CSV_FILE_LIMIT
 from sirengrid.sources.output import Output
 from sirengrid.sources.schemas import EXPORTS, MINUTES
 from sirengrid.sources.tables import MULTI_LINE_SETTING, LayoutError, read_export
@@ -47,6 +48,24 @@ def test_typed_load_goes_through_several_files_and_refuses_another_header(spark,
         ingest.calls_typed_load(spark, odd_dir, csv_dir=f"{tmp_path}/other.csv")
 
 
+def test_typed_load_keeps_its_files_small_however_long_the_text(spark, tmp_path):
+    # Made-up descriptions, long and over several lines.
+    calls = [call(n, typ_desc=f"{n}\n{'x' * 5000}") for n in range(400)]
+    data = write_exports(tmp_path / "data", service_calls=calls)
+    with settings(spark, {CSV_FILE_LIMIT.setting: 30_000}):
+        loaded = ingest.calls_typed_load(spark, data, tmp_path / "out")
+    assert max(file.stat().st_size for file in tmp_path.glob("out/calls_csv/*.csv")) <= 30_000
+    assert_matches_twin(loaded, "calls_typed_load", data)
+
+
+def test_every_stored_csv_table_is_cut_into_small_files(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).withColumn("share", F.col("id") / 7)
+    with settings(spark, {CSV_FILE_LIMIT.setting: 30_000}):
+        stored = Output(spark, str(tmp_path)).store("shares", rows)
+    assert max(file.stat().st_size for file in tmp_path.glob("shares/*.csv")) <= 30_000
+    assert_same_rows(stored, rows)
+
+
 def test_an_agency_role_must_name_a_column(spark, odd_dir, tmp_path):
     agency = ingest.Agency("zip", "zip_calls", CallRoles(1, 10, 11, ("postcode",)))
     with pytest.raises(ValueError, match="postcode"):
