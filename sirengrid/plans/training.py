@@ -33,7 +33,7 @@ from sirengrid.plans.inputs import load_frame, load_model_rows
 from sirengrid.runtime import map_concurrently, materialize, run_concurrently, small_table
 from sirengrid.sources.output import Output, open_output
 from sirengrid.sources.schemas import PREDICTIONS
-from sirengrid.sources.tables import CSV
+from sirengrid.sources.tables import CSV, spool
 
 # What each variant of the ablation leaves out.
 ABLATIONS = {
@@ -63,8 +63,12 @@ def train_response_model(
     `saved_model_scoring` gives held-out ones.
     """
     frame = load_frame(spark, data_dir, frame_dir)
-    predictions = store_trained_model(open_output(spark, out_dir, data_dir, fmt=fmt), frame, trees)
-    return predictions.drop("latitude", "longitude")
+    out = open_output(spark, out_dir, data_dir, fmt=fmt)
+    if frame_dir is None:
+        # The fit and the predictions both need the frame, and reading the exports' text is costly.
+        needed = [name for name in frame.columns if name in PREDICTIONS.names]
+        frame = spool(frame.select(needed), "frame")
+    return store_trained_model(out, frame, trees).drop("latitude", "longitude")
 
 
 def model_tuning_scores(

@@ -262,6 +262,21 @@ def test_training_stores_the_winning_model_and_its_predictions(
     assert_same_rows(analysis, [metrics.values() for metrics in report["metrics"]])
 
 
+def test_training_does_not_read_the_exports_again_to_predict(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2019, 1, 1)
+    weather = [{"line_no": 1, "obs_date": "2019-01-01", "prcp": "0.1", "tmin": "1", "tmax": "2"}]
+    calls = [call(n, day) for n in range(9)]
+    data = write_exports(tmp_path, service_calls=calls, weather_daily=weather)
+
+    def empty_the_exports_and_fit(*arguments):
+        write_exports(tmp_path)
+        return add_trees(*arguments)
+
+    monkeypatch.setattr(training, "add_trees", empty_the_exports_and_fit)
+    trained = training.train_response_model(spark, data, trees=STUMP)
+    assert_same_rows(trained.select("row_id", "prediction"), [(n, 5.0) for n in range(9)])
+
+
 def test_a_reloaded_model_beats_the_mean_on_later_calls(result_of, out, frame):
     found = by_row_id(result_of(forecasts.saved_model_scoring))
     is_past = frame.event_date < "2020-01-01"
