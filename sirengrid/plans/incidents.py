call_point_repair: sort only the ties for the nearest position

Symptom: Where map positions lie close together, the search for the nearest one filled a task's memory and spilled to disk.
Evidence: Taking the minimum of a struct sorts its input, which was every pair of positions within reach: 90,379 pairs at 120,000 calls and 3,557,744 at 1.2 million.
Fix: A position with zoned calls takes its own point without a search. The others find their least distance as a running minimum, and only the pairs at that distance are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 417 s, shuffle 0.20 -> 0.18 GB, spill 1.40 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 744 -> 84 MB; at 6 GB of input CPU 1776 -> 1400 s, shuffle 0.84 -> 0.78 GB, spill 11.16 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 1887 -> 336 MB; with hot keys, at 1 GB of input CPU 505 -> 442 s, shuffle 0.21 -> 0.20 GB, spill 1.40 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 744 -> 84 MB.

@@ -51,7 +51,7 @@ def call_point_repair(
 def _donors(calls: DataFrame, reach: int) -> DataFrame:
     """The point `taken` by each position with lost calls, and its `map_distance`.
 
-    Positions are whole numbers, so a square as wide as the reach holds a bounded number of them.
+    A position that also has zoned calls is its own nearest, so only the others need a search.
     """
     point = F.when(F.col("zone").isNotNull(), F.struct(*POINT, "zone")).alias("point")
     counts = with_stored_point(calls).dropna(subset=POSITION).groupBy(*POSITION, point).count()
@@ -61,21 +61,40 @@ def _donors(calls: DataFrame, reach: int) -> DataFrame:
             F.min(by_rank)["point"].alias("taken"), F.bool_or(F.isnull("point")).alias("has_lost")
         )
     )
-    lost = positions.where("has_lost").select(POSITION)
+    lost = positions.where("has_lost").drop("has_lost")
     known = positions.dropna().drop("has_lost").toDF("known_x", "known_y", "taken")
+    same_place = lost.dropna().withColumn("map_distance", F.lit(0.0))
+    nearby = _nearest(lost.where(F.isnull("taken")).select(POSITION), known, reach)
+    return same_place.where(F.col("map_distance") <= reach).unionByName(nearby)
+
+
+def _nearest(lost: DataFrame, known: DataFrame, reach: int) -> DataFrame:
+    """The point `taken` from the nearest known position within reach, and its `map_distance`.
+
+    Spark keeps a running minimum of a number, but sorts all rows for the minimum of a struct. So
+    the least distance is found first, and only the pairs that tie for it are put in order.
+    """
+    distance = F.col("map_distance")
+    least = _pairs(lost, known, reach).groupBy(POSITION).agg(F.min(distance).alias("least"))
+    tied = _pairs(least, known, reach).where(distance == F.col("least"))
+    first = F.min(F.struct("known_x", "known_y", "taken", distance)).alias("first")
+    return tied.groupBy(POSITION).agg(first).select(*POSITION, "first.taken", "first.map_distance")
+
+
+def _pairs(lost: DataFrame, known: DataFrame, reach: int) -> DataFrame:
+    """Each lost position with every known one within reach, and their `map_distance`.
+
+    Positions are whole numbers, so a square as wide as the reach holds a bounded number of them.
+    """
     for axis in POSITION:
         own, other = (F.floor(F.col(name) / max(reach, 1)) for name in (axis, f"known_{axis}"))
         lost = lost.withColumn(f"square_{axis}", F.explode(F.sequence(own - 1, own + 1)))
         known = known.withColumn(f"square_{axis}", other)
     squares = (F.pow(F.col(axis) - F.col(f"known_{axis}"), 2) for axis in POSITION)
-    nearest = F.min(F.struct("map_distance", "known_x", "known_y", "taken")).alias("nearest")
     return (
         lost.join(known, ["square_x", "square_y"])
         .withColumn("map_distance", F.sqrt(sum(squares)))
         .where(F.col("map_distance") <= reach)
-        .groupBy(POSITION)
-        .agg(nearest)
-        .select(*POSITION, "nearest.taken", "nearest.map_distance")
     )
 
 

@@ -124,6 +124,25 @@ def plan_of(rows: DataFrame) -> str:
     return explained(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_sorted(rows: DataFrame) -> int:
+    """Compute `rows`, and count the rows that went into the largest sort of their plan."""
+
+    def below(node) -> Iterator:
+        yield node
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    def n_rows(node) -> int:
+        counters = (step.metrics().get("numOutputRows") for step in below(node))
+        return next(counter.get().value() for counter in counters if counter.isDefined())
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+    return max((n_rows(node) for node in below(plan) if node.nodeName() == "Sort"), default=0)
+
+
 def read_report(out_dir: Path | str, name: str) -> dict:
     return json.loads(Path(out_dir, "reports", f"{name}.json").read_text())
 

@@ -2,12 +2,22 @@
 
 import datetime as dt
 import random
+from itertools import product
+from unittest.mock import patch
 
 import pandas as pd
+import pytest
 
+from sirengrid.operators.joins import lookup
 from sirengrid.plans.incidents import call_point_repair, incident_call_linking
 from tests.odd_exports import HOT_POINT, call, time_text
-from tests.support import assert_matches_twin, assert_same_rows, write_exports
+from tests.support import (
+    assert_matches_twin,
+    assert_same_rows,
+    rows_sorted,
+    settings,
+    write_exports,
+)
 
 BEFORE_MIDNIGHT = dt.datetime(2019, 5, 31, 23, 50)
 METRES_PER_DEGREE = 111_194.9
@@ -38,6 +48,38 @@ def test_a_lost_call_takes_the_commonest_point_of_the_nearest_position(spark, tm
     assert set(stored.longitude[:4]) == {HOT_POINT[1]}
 
 
+def test_a_repair_among_dense_positions_does_not_sort_their_pairs(spark, tmp_path):
+    # Every lost position has hundreds of known ones within reach, and a tie for the nearest.
+    lost = set(product(range(-20, 20, 4), repeat=2))
+    calls = [
+        call(n, geo_x=str(x), geo_y=str(y), latitude=None if (x, y) in lost else f"40.7{n:04}")
+        for n, (x, y) in enumerate(product(range(-20, 20), repeat=2))
+    ]
+    data = write_exports(tmp_path, service_calls=calls)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        patch("sirengrid.plans.incidents.lookup", wraps=lookup) as joined,
+    ):
+        assert_matches_twin(call_point_repair(spark, data), "call_point_repair", data)
+        donors = joined.call_args.args[1]
+        assert rows_sorted(donors) <= len(calls)
+
+
+@pytest.mark.parametrize("reach", [-1, 0, 5, 100_000])
+def test_a_repair_keeps_null_positions_and_repeated_ids_at_any_reach(spark, tmp_path, reach):
+    known = [(1, "0", "0", "40.75"), (2, None, "0", "40.625"), (3, None, None, "40.625")]
+    lost = [(4, "0", "0", None), (5, "3", "4", ""), (6, "0", "90000", None)] * 2
+    unplaced = [(7, None, "0", None), (8, None, None, None), (9, "", "", None)]
+    calls = [call(n, geo_x=x, geo_y=y, latitude=lat) for n, x, y, lat in known + lost + unplaced]
+    found = call_point_repair(spark, write_exports(tmp_path, service_calls=calls), reach=reach)
+    expected = [
+        (n, status, 40.75, away) if away <= reach else (n, "no_match", None, None)
+        for n, status, away in [(4, "same_place", 0.0), (5, "nearby", 5.0), (6, "nearby", 9e4)] * 2
+    ]
+    expected += [(n, "no_position", None, None) for n in (7, 8, 9)]
+    assert_same_rows(found["row_id", "status", "latitude", "map_distance"], expected)
+
+
 def test_a_chain_crosses_midnight_and_ends_at_the_limits(spark, tmp_path):
     calls = [
         entered(1, 0, 0, arrivd_ts=time_text(BEFORE_MIDNIGHT - dt.timedelta(seconds=1))),
