@@ -213,13 +213,19 @@ def store_crash_counts(
     out: Output, reports: DataFrame, first_year: int = FIRST_YEAR, grid: Grid = CITY_GRID
 ) -> DataFrame:
     """Count the reports. One scan gives both the counts and the reasons for dropped rows."""
-    screened = screen_crashes(reports, first_year, grid).groupBy("status", *DAY_AND_ZONE)
-    tallies = materialize(screened.agg(F.count("*").alias("accident_count")))
-    counts = tallies.where(F.col("status") == KEPT).drop("status")
-    stored = out.store("crash_counts", counts.orderBy(F.desc("accident_count"), *DAY_AND_ZONE))
-    by_status = dict(tallies.groupBy("status").sum("accident_count").collect())
-    kept = by_status.pop(KEPT, 0)
-    out.report("crash_counts", kept=kept, dropped=sum(by_status.values()), reasons=by_status)
+    is_kept, count = F.col("status") == KEPT, F.col("accident_count")
+    # Dropped reports need no day or zone, which leaves a single tally for each reason.
+    place = (F.when(is_kept, F.col(name)).alias(name) for name in DAY_AND_ZONE)
+    screened = screen_crashes(reports, first_year, grid).groupBy("status", *place)
+    tallies, totals = observed(
+        screened.agg(F.count("*").alias("accident_count")),
+        kept=F.sum(F.when(is_kept, count)),
+        reasons=F.collect_list(F.when(~is_kept, F.struct("status", count))),
+    )
+    counts = materialize(tallies).where(is_kept).drop("status")
+    stored = out.store("crash_counts", counts.orderBy(count.desc(), *DAY_AND_ZONE))
+    kept, reasons = totals.get["kept"] or 0, dict(sorted(totals.get["reasons"]))
+    out.report("crash_counts", kept=kept, dropped=sum(reasons.values()), reasons=reasons)
     return stored
 
 
@@ -263,8 +269,10 @@ def store_calls_with_weather(
     refuse_repeats: bool = False,
 ) -> DataFrame:
     """Join zoned calls to `daily_weather`, and report the dates that had several lines."""
-    repeats = weather.where(F.col("n_lines") > 1).select("event_date")
-    repeated_dates = sorted(str(date) for (date,) in repeats.collect())
+    repeated = F.when(F.col("n_lines") > 1, F.col("event_date").cast("string"))
+    weather, repeats = observed(weather, dates=F.collect_list(repeated))
+    weather = materialize(weather)
+    repeated_dates = sorted(repeats.get["dates"])
     if repeated_dates and refuse_repeats:
         raise ValueError(f"the weather has several lines for {repeated_dates}")
     enriched = with_weather(calls, weather).select(*schemas.CALLS_WITH_WEATHER.names, "shard")

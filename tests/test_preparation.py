@@ -6,15 +6,18 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import Grid
 from sirengrid.operators.calls import CITY_ROLES, CallRoles
+from sirengrid.operators.weather import daily_weather
 from sirengrid.plans import influences, preparation
+from sirengrid.runtime import materialize
 from sirengrid.sources import schemas
 from sirengrid.sources.output import Output
 from sirengrid.sources.shards import read_shards
 from sirengrid.sources.tables import LayoutError, read_export
-from tests.odd_exports import call
+from tests.odd_exports import call, crash
 from tests.support import (
     assert_matches_twin,
     assert_same_rows,
@@ -72,6 +75,51 @@ def test_repeated_weather_dates_are_reported_or_refused(spark, odd_dir, chain):
         preparation.calls_with_weather(spark, odd_dir, refuse_repeats=True)
 
 
+def counting(rows, counter):
+    """The same rows, each of which adds one to an accumulator whenever it is read."""
+    return rows.where(F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()())
+
+
+def test_the_weather_is_read_once_for_the_join_and_the_report(spark, odd_dir, chain, tmp_path):
+    lines, n_read = read_export(spark, odd_dir, "weather_daily"), spark.sparkContext.accumulator(0)
+    calls = read_shards(spark, f"{chain}/zoned_calls", schemas.ZONED_CALLS)
+    weather = daily_weather(counting(lines, n_read))
+    preparation.store_calls_with_weather(Output(spark, str(tmp_path)), calls, weather)
+    assert n_read.value == lines.count()
+
+
+def test_crash_tallies_are_read_again_only_to_be_sorted(spark, tmp_path, monkeypatch):
+    days = [dt.datetime(year, 1, day) for year in (2017, 2019) for day in range(1, 11)]
+    data = write_exports(tmp_path, crashes=[crash(n, day) for n, day in enumerate(days)])
+    n_read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        preparation, "materialize", lambda rows: counting(materialize(rows), n_read)
+    )
+    assert preparation.crash_zone_counts(spark, data).count() == 10
+    # Ten counts and one tally of all that are too old. A sort takes a first pass for its ranges.
+    assert n_read.value == 2 * 11
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_staged_reports_count_null_and_repeated_rows_or_none(spark, tmp_path, copies):
+    crashes = [crash(1), crash(2, crash_date=None), crash(3, latitude=None), crash(4, latitude="0")]
+    crashes += [crash(n, dt.datetime(2017, 1, n)) for n in (5, 6)]
+    weather = [{"line_no": 1, "obs_date": "2019-03-10", "prcp": "0.5"}, {"line_no": 2}]
+    data = write_exports(
+        tmp_path / "data",
+        service_calls=[call(1), call(2, typ_desc=None)] * copies,
+        crashes=crashes * copies,
+        weather_daily=weather * copies,
+    )
+    frame = preparation.staged_training_frame(spark, data, out := tmp_path / "out")
+    assert_same_rows(frame["row_id", "prcp", "accident_count"], [(1, 0.5, copies)] * copies)
+    reasons = {"missing_field": 2 * copies, "too_old": 2 * copies, "zero_latitude": copies}
+    expected = {"kept": copies, "dropped": 5 * copies, "reasons": reasons if copies else {}}
+    assert read_report(out, "crash_counts") == expected
+    repeated_dates = read_report(out, "calls_with_weather")["repeated_dates"]
+    assert repeated_dates == (["2019-03-10"] if copies > 1 else [])
+
+
 def test_exports_may_be_csv(spark, odd_dir, tmp_path):
     for name in ("service_calls", "crashes", "weather_daily"):
         Output(spark, str(tmp_path)).write(f"{name}.csv", read_export(spark, odd_dir, name))
