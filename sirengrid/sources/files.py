@@ -68,6 +68,18 @@ class Files:
         finally:
             stream.close()
 
+    def first_bytes(self, pattern: str, n_bytes: int) -> bytes:
+        """The start of the first file that matches a glob pattern; empty if none does."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        if not matches:
+            return b""
+        stream = system.open(matches[0].getPath())
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         """Write a small JSON file. Dates and timestamps become text."""
         self.write_bytes(path, json.dumps(note, indent=2, default=str).encode() + b"\n")

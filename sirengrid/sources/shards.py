@@ -4,9 +4,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sirengrid.runtime import map_concurrently, observed
+from sirengrid.sources.files import Files
 from sirengrid.sources.output import Output
 from sirengrid.sources.tables import load_table, read_table, writer
 
@@ -61,10 +62,26 @@ def store_shards(
 def read_shards(
     spark: SparkSession, path: str, schema: StructType, shard: int | None = None
 ) -> DataFrame:
-    """Unite stored shards by column name. A missing shard or one with other columns is refused."""
+    """Unite stored shards by column name. A missing shard or one with other columns is refused.
+
+    Opening a table takes a Spark job, so shards of one layout are opened together.
+    """
+    if shard is None and _have_one_layout(spark, path, schema):
+        partitioned = StructType([*schema, StructField("shard", IntegerType())])
+        table = read_table(spark, path, partitioned, allow_extra=False)
+        # A joint scan would make larger tasks, which sort all their rows to store them by shard.
+        return reduce(DataFrame.union, (only_shard(table, n) for n in SHARDS))
 
     def read(n: int) -> DataFrame:
         rows = read_table(spark, f"{path}/shard={n}", schema, allow_extra=False)
         return rows.withColumn("shard", F.lit(n))
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, read, chosen_shards(shard)))
+
+
+def _have_one_layout(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a folder holds all shards and nothing else, each as CSV with the declared header."""
+    files, header = Files(spark), ",".join(schema.names).encode() + b"\n"
+    return files.count(f"{path}/[^._]*") == len(SHARDS) and all(
+        files.first_bytes(f"{path}/shard={n}/part-*.csv", len(header)) == header for n in SHARDS
+    )

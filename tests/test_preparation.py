@@ -12,11 +12,11 @@ from sirengrid.functions.grid import Grid
 from sirengrid.operators.calls import CITY_ROLES, CallRoles
 from sirengrid.operators.weather import daily_weather
 from sirengrid.plans import influences, preparation
-from sirengrid.runtime import materialize
+from sirengrid.runtime import materialize, small_table
 from sirengrid.sources import schemas
 from sirengrid.sources.output import Output
-from sirengrid.sources.shards import read_shards
-from sirengrid.sources.tables import LayoutError, read_export
+from sirengrid.sources.shards import read_shards, with_shard
+from sirengrid.sources.tables import PARQUET, LayoutError, read_export
 from tests.odd_exports import call, crash
 from tests.support import (
     assert_matches_twin,
@@ -204,6 +204,57 @@ def test_shards_unite_by_name_and_must_all_match(spark, tmp_path):
     assert_same_rows(read(), [("FIRE", 7, shard) for shard in range(4)])
 
 
+def store_odd_shards(out, copies=1):
+    """Store calls with null ids and odd text, and return them as CSV keeps them: empty as null."""
+    # Descriptions made up for the test.
+    types = [None, "", ' a,"b"\\\nc ', "FIRE"]
+    rows = [(n, "1/5/2019", kind, "40.7", None, 4) for n in (None, *range(20)) for kind in types]
+    calls = small_table(out.spark, rows * copies, schemas.USABLE_CALLS)
+    preparation.store_call_shards(out, calls)
+    return with_shard(calls).replace("", None)
+
+
+def stored_shards(out):
+    return read_shards(out.spark, out.path("call_shards"), schemas.USABLE_CALLS)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_shards_of_one_layout_are_opened_by_one_job(spark, tmp_path, copies):
+    calls = store_odd_shards(out := Output(spark, str(tmp_path)), copies)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    shards = stored_shards(out)
+    assert scheduler.numTotalJobs() - n_jobs == 1
+    assert shards.dtypes == calls.dtypes
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_shards_keep_odd_rows_and_share_no_task(spark, tmp_path, copies):
+    calls = store_odd_shards(out := Output(spark, str(tmp_path)), copies)
+    shards = stored_shards(out)
+    assert_same_rows(shards, calls)
+    tasks = shards.select(F.spark_partition_id().alias("task"), "shard").distinct()
+    assert tasks.toPandas().task.is_unique
+
+
+def test_a_shard_that_was_stored_anew_may_differ_in_layout_but_not_in_columns(spark, tmp_path):
+    calls = store_odd_shards(out := Output(spark, str(tmp_path)))
+    last = calls.where(F.col("shard") == 3).drop("shard")
+    out.write("call_shards/shard=3", last.select(last.columns[::-1]))
+    assert_same_rows(stored_shards(out), calls)
+    out.write("call_shards/shard=3", last, PARQUET)
+    assert_same_rows(stored_shards(out), calls)
+    out.write("call_shards/shard=3", last.withColumn("more", F.lit(1)))
+    with pytest.raises(LayoutError, match="unexpected columns"):
+        stored_shards(out)
+
+
+def test_other_folders_beside_the_shards_are_not_read(spark, tmp_path):
+    calls = store_odd_shards(out := Output(spark, str(tmp_path)))
+    out.write("call_shards/shard=4", calls.drop("shard"))
+    assert_same_rows(stored_shards(out), calls)
+
+
 def test_another_citys_exports_reach_a_frame_stage_by_stage(spark, tmp_path):
     # Exports with other names, no ids and other coordinates, made up for the test.
     times = "1/5/2019 1:00:00 PM,1/5/2019 1:04:30 PM"
